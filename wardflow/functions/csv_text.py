@@ -1,0 +1,43 @@
+"""Cut CSV text into rows and fields.
+
+Spark's CSV source applies one header to all files of a scan and cannot tell a short record from one
+that ends in empty fields. Landed files each bring their own header, so they are read as text and cut
+by these expressions. The quantifiers are possessive, which keeps matching linear in the text.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_ROW = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n|\z))++'
+_FIELD = r',((?:[^,"]++|"[^"]*+"?)*+)'
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+
+def split_rows(content: Column) -> Column:
+    """The non-empty rows of a file, header first. A line break inside quotes does not end a row."""
+    return F.regexp_extract_all(_without_mark(content), F.lit(_ROW), 0)
+
+
+def first_row(content: Column) -> Column:
+    """The header row of a file, or null if it has none."""
+    return F.nullif(F.regexp_extract(_without_mark(content), _ROW, 0), F.lit(""))
+
+
+def split_fields(row: Column) -> Column:
+    """The fields of a row, without their quoting and untrimmed."""
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), row), F.lit(_FIELD), 1), _unquoted)
+
+
+def field_at(fields: Column, position: Column) -> Column:
+    """The field at a position counted from 1. Null if it is empty, absent, or the position is 0."""
+    field = F.get(fields, position - 1)
+    return F.when(field != "", field)
+
+
+def _unquoted(field: Column) -> Column:
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def _without_mark(content: Column) -> Column:
+    return F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
