@@ -63,6 +63,10 @@ RESCUED = "rescued_data"
 BRONZE_AUDIT = (LOADED_AT, "source_file", "bronze_batch_id")
 SILVER_AUDIT = (SILVER_LOADED_AT, "silver_batch_id", "source_system")
 
+_LOAD_TYPES = f"{LOADED_AT} timestamp_ntz, source_file string, bronze_batch_id string"
+BRONZE_SCHEMA = f"{RECORD_ID} bigint, {' string, '.join(DISCHARGE_COLUMNS)} string, {_LOAD_TYPES}"
+DIRECTORY_SCHEMA = f"{RECORD_ID} bigint, {' string, '.join(FACILITY_COLUMNS)} string, {_LOAD_TYPES}"
+
 # What the loader adds to a record, as opposed to what the hospital sent.
 LOADER_COLUMNS = (RECORD_ID, RESCUED, *BRONZE_AUDIT)
 

@@ -19,6 +19,11 @@ def total(value: Column | str) -> Column:
     return exact_sum(value).cast("double")
 
 
+def mean(value: Column | str) -> Column:
+    """Mean of a group's values, from their exact sum; null if it has none."""
+    return ratio(exact_sum(value), F.count(value))
+
+
 def to_cents(value: Column | str) -> Column:
     """A decimal to two places, halves away from zero, as a double."""
     return F.round(value, 2).cast("double")

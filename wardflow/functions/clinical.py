@@ -38,6 +38,10 @@ def came_through_ed(indicator: str) -> Column:
     return F.col(indicator) == "Y"
 
 
+def is_extreme(label: str) -> Column:
+    return F.col(label) == GRAVITY_LABELS[-1]
+
+
 def gravity_rank(label: str) -> Column:
     """1 for Minor up to 4 for Extreme; 0 for null and any other text."""
     return F.coalesce(F.array_position(F.lit(list(GRAVITY_LABELS)), F.col(label)), F.lit(0)).cast("int")

@@ -35,6 +35,18 @@ def fan_out(variants: Sequence[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def by_dimension(columns: Mapping[str, Column | str]) -> Column:
+    """In a select, turn each row into one row per named ``dimension``, with that value as text in ``label``."""
+    labels = {name: F.col(value) if isinstance(value, str) else value for name, value in columns.items()}
+    return fan_out([{"dimension": F.lit(name), "label": label.cast("string")} for name, label in labels.items()])
+
+
+def with_overall_scope(rows: DataFrame, scope: str, slicers: Sequence[str]) -> DataFrame:
+    """Each row twice: as it is under the given ``scope``, and with null slicers under the scope 'all'."""
+    both = rows.withColumn("scope", F.explode(F.lit(["all", scope])))
+    return both.withColumns({column: F.when(F.col("scope") == scope, F.col(column)) for column in slicers})
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Expressions under their names, for ``select`` and ``agg``."""
     return [value.alias(name) for name, value in columns.items()]

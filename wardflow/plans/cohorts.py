@@ -11,14 +11,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.columns import UNKNOWN
+from wardflow.columns import COHORT_KEY, UNKNOWN
 from wardflow.functions import clinical
 from wardflow.functions.arithmetic import exact, rounded_ratio, to_cents
+from wardflow.functions.picks import candidate, first_known
 from wardflow.operators.joins import join_lookup
 from wardflow.operators.reshape import named
 from wardflow.operators.running import running_totals
 from wardflow.plans import gold_layout as gold
-from wardflow.plans.encounters import reported
+from wardflow.plans.encounters import GOLD_NAMES, reported
 from wardflow.sources.scratch import pin
 
 Combine = Callable[[Column], Column]
@@ -95,25 +96,20 @@ def _highest_severity(history: History) -> Column:
 
 
 def _highest_risk(history: History) -> Column:
-    risk = _candidate(F.col(gold.MORTALITY_RISK), -clinical.gravity_rank(gold.MORTALITY_RISK))
+    risk = candidate(F.col(gold.MORTALITY_RISK), [-clinical.gravity_rank(gold.MORTALITY_RISK)])
     return F.coalesce(history.lifetime(F.min, risk)["value"], F.lit(UNKNOWN))
 
 
 def _most_recent(column: str, default: str | int, history: History) -> Column:
-    latest = history.to_year_end(F.max, _candidate(F.col(column), *gold.COHORT_ORDER))
+    latest = history.to_year_end(F.max, candidate(F.col(column), gold.COHORT_ORDER))
     return F.coalesce(latest["value"], F.lit(default))
 
 
 def _first_payer(history: History) -> Column:
-    earliest = history.to_year_end(F.min, _candidate(reported(gold.PAYER), *gold.COHORT_ORDER))
+    earliest = history.to_year_end(F.min, candidate(reported(gold.PAYER), gold.COHORT_ORDER))
     return F.coalesce(earliest["value"], F.lit(UNKNOWN))
 
 
-def _candidate(value: Column, *order: Column | str) -> Column:
-    """A value behind what it is ranked by; null if there is no value, so that minima and maxima skip it."""
-    return F.when(value.isNotNull(), F.struct(*order, value.alias("value")))
-
-
 # The Gold columns that describe a cohort. Where there is no value, they show the default given here.
 MEASURES: dict[str, Callable[[History], Column]] = {
     "total_lifetime_encounters": _size,
@@ -146,20 +142,27 @@ MEASURES: dict[str, Callable[[History], Column]] = {
 }
 
 
-def measures(*names: str) -> list[Column]:
-    """Named ``MEASURES`` as aggregates, for encounters grouped by cohort or by patient."""
-    return [MEASURES[name](History()).alias(name) for name in names]
+# The Gold columns that count a cohort's different values. They cannot be added up from parts.
+DISTINCT_COUNTS = {"unique_diagnoses_count": gold.DIAGNOSIS_CODE, "unique_facilities_visited": gold.FACILITY}
+
+
+def measures(names: Sequence[str], group: Sequence[str]) -> list[Column]:
+    """Named ``MEASURES`` and ``DISTINCT_COUNTS`` as aggregates, for encounters grouped by cohort or patient."""
 
+    def aggregate(name: str) -> Column:
+        if name in MEASURES:
+            return MEASURES[name](History())
+        # Every further distinct count copies the rows before the shuffle, so it is spared where it can be.
+        column = DISTINCT_COUNTS[name]
+        return F.isnotnull(column).cast("bigint") if column in group else F.count_distinct(column)
 
-def distinct_counts(cohort: Sequence[str] = gold.COHORT) -> list[Column]:
-    """Aggregates for the number of different diagnoses and facilities of a cohort."""
-    # A second distinct count would double the rows before the shuffle, so it is spared where it can be.
-    one_facility = F.max(F.isnotnull(gold.FACILITY).cast("bigint"))
-    facilities = one_facility if gold.FACILITY in cohort else F.count_distinct(gold.FACILITY)
-    return [
-        F.count_distinct(gold.DIAGNOSIS_CODE).alias("unique_diagnoses_count"),
-        facilities.alias("unique_facilities_visited"),
-    ]
+    return [aggregate(name).alias(name) for name in names]
+
+
+def per_cohort(encounters: DataFrame, names: Sequence[str], cohort_key: Sequence[str] = COHORT_KEY) -> DataFrame:
+    """One row per cohort, with its key under Silver's names and some ``measures`` of its whole history."""
+    cohort = [GOLD_NAMES[column] for column in cohort_key]
+    return encounters.groupBy(*cohort).agg(*measures(names, cohort)).toDF(*cohort_key, *names)
 
 
 def payer_profile(encounters: DataFrame, cohort: Sequence[str] = gold.COHORT) -> DataFrame:
@@ -169,8 +172,8 @@ def payer_profile(encounters: DataFrame, cohort: Sequence[str] = gold.COHORT) ->
     )
     payer = F.col("payer")
     return payers.groupBy(*cohort).agg(
-        F.coalesce(F.min(_candidate(payer, "first_seen"))["value"], F.lit(UNKNOWN)).alias("first_payer"),
-        F.coalesce(F.min(_candidate(payer, -F.col("rows")))["value"], F.lit(UNKNOWN)).alias("modal_payer"),
+        F.coalesce(first_known(payer, ["first_seen"]), F.lit(UNKNOWN)).alias("first_payer"),
+        F.coalesce(first_known(payer, [-F.col("rows")]), F.lit(UNKNOWN)).alias("modal_payer"),
         F.max(F.when(payer.isNotNull(), F.col("rows")).otherwise(0)).alias("modal_payer_rows"),
         F.count(payer).alias("unique_payer_count"),
     )
@@ -179,7 +182,7 @@ def payer_profile(encounters: DataFrame, cohort: Sequence[str] = gold.COHORT) ->
 def with_running_totals(encounters: DataFrame, cohort: Sequence[str] = gold.COHORT) -> DataFrame:
     """Number each cohort's encounters and add its stay, charges and costs so far. Pass stored or pinned rows."""
     values = {
-        "encounter_sequence_number": F.lit(1),
+        gold.SEQUENCE: F.lit(1),
         "cumulative_length_of_stay": F.col(gold.STAY),
         "cumulative_charges": exact(gold.CHARGES),
         "cumulative_costs": exact(gold.COSTS),
@@ -188,6 +191,14 @@ def with_running_totals(encounters: DataFrame, cohort: Sequence[str] = gold.COHO
     return running.withColumns({name: to_cents(name) for name in ("cumulative_charges", "cumulative_costs")})
 
 
+def rebuilt_totals(encounters: DataFrame, lifetime: Sequence[str]) -> DataFrame:
+    """Each encounter's running totals and some ``lifetime`` totals, to hold against those that are stored."""
+    values = [gold.STAY, gold.CHARGES, gold.COSTS]
+    rows = pin(encounters.select(*gold.COHORT, *gold.COHORT_ORDER, *values, *map(gold.REPORTED_FLAGS.get, values)))
+    totals = rows.groupBy(*gold.COHORT).agg(*measures(lifetime, gold.COHORT))
+    return join_lookup(with_running_totals(rows), totals, gold.COHORT)
+
+
 def cohort_cells(
     rows: DataFrame,
     carried: Sequence[str],

@@ -19,7 +19,7 @@ GOLD_NAMES = {
     "age_group": gold.AGE,
     "zip_code_3_digits": "patient_zip_code_3_digits",
     "gender": gold.GENDER,
-    "race": "patient_race",
+    "race": gold.RACE,
     "ethnicity": "patient_ethnicity",
     "length_of_stay": gold.STAY,
     "type_of_admission": gold.ADMISSION,
@@ -54,7 +54,7 @@ _NUMBER_NAMES = {
 
 # What Gold shows in place of a missing value.
 _DEFAULTS = {
-    "patient_race": UNKNOWN,
+    gold.RACE: UNKNOWN,
     "patient_ethnicity": UNKNOWN,
     gold.PAYER: UNKNOWN,
     gold.CHARGES: 0.0,
@@ -69,7 +69,7 @@ BILL_KEY = (
     "discharge_year",
     gold.AGE,
     gold.GENDER,
-    "patient_race",
+    gold.RACE,
     "patient_ethnicity",
     gold.DIAGNOSIS_CODE,
     gold.PROCEDURE_CODE,

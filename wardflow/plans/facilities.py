@@ -1,5 +1,7 @@
 """The facility dimension, and the details it adds to discharges."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,12 +51,14 @@ def refresh_dimension(lake: Lakehouse, directory: DataFrame) -> None:
         run.succeed(loaded, rows, rows)
 
 
-def enrich(rows: DataFrame, facilities: DataFrame | None, id_column: str = "facility_id") -> DataFrame:
-    """Add the details of each row's facility. They are null without a match, or without a dimension."""
+def enrich(
+    rows: DataFrame, facilities: DataFrame | None, id_column: str = "facility_id", details: Sequence[str] = ()
+) -> DataFrame:
+    """Add some or all details of each row's facility. They are null without a match, or without a dimension."""
     if facilities is None:
-        return with_absent_as_null(rows, DETAIL_TYPES)
-    details = facilities.drop(RECORD_ID, "version_count").withColumnRenamed("facility_id", id_column)
-    return join_lookup(rows, details, [id_column])
+        return with_absent_as_null(rows, {name: DETAIL_TYPES[name] for name in details or DETAIL_TYPES})
+    chosen = facilities.select("facility_id", *details) if details else facilities.drop(RECORD_ID, "version_count")
+    return join_lookup(rows, chosen.withColumnRenamed("facility_id", id_column), [id_column])
 
 
 def match_coverage(bronze: DataFrame, facilities: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ FACILITY_NAME = "current_encounter_facility_name"
 SERVICE_AREA = "current_encounter_service_area"
 AGE = "patient_age_group"
 GENDER = "patient_gender"
+RACE = "patient_race"
 YEAR = "encounter_discharge_year"
+SEQUENCE = "encounter_sequence_number"
 ADMISSION = "encounter_admission_type"
 STAY = "encounter_length_of_stay"
 CHARGES = "current_encounter_charges"

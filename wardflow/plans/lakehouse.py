@@ -1,5 +1,6 @@
 """The tables of one lakehouse."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from wardflow.plans.gold_layout import GOLD_PARTITIONS
 from wardflow.settings import Settings
 from wardflow.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 BRONZE = "bronze_discharges"
 BRONZE_FACILITIES = "bronze_facilities"
 SILVER = "silver_discharges"
@@ -17,6 +20,8 @@ GOLD = "gold_encounters"
 
 SILVER_PARTITION = "year_partition"
 
+_LOGGED_LINES = 20
+
 
 class Lakehouse:
     """Names the tables that the jobs read and write. Making one touches no storage."""
@@ -44,6 +49,11 @@ class Lakehouse:
         table.overwrite(rows)
         return table.read()
 
+    def record_report(self, name: str, report: DataFrame) -> None:
+        """Store a short report as a table, and write its first lines to the log."""
+        for line in self.replace_table(name, report).take(_LOGGED_LINES):
+            log.info("%s: %s", name, line.asDict())
+
     def facilities(self) -> DataFrame | None:
         """The facility dimension, if a directory was ever loaded."""
         return self.silver_facilities.read() if self.silver_facilities.exists() else None

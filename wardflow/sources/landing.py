@@ -1,35 +1,33 @@
 """The folder in which CSV files wait to be loaded."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.sources.csv_files import CsvFiles, rows_of_lines, rows_of_whole_files
 from wardflow.sources.scratch import pin
 from wardflow.sources.storage import Location
-from wardflow.sources.values import frame_of
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_FACTS = (
-    "_metadata.file_name AS stored_name",
-    "length AS file_size",
-    "timestampadd(MILLISECOND, unix_millis(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS arrived_at",
-)
+_MODIFIED = "unix_millis(_metadata.file_modification_time)"
+_FILE_FACTS = ("_metadata.file_name AS stored_name", "length AS file_size", f"{_MODIFIED} AS modified")
+_MILLISECONDS_PER_HOUR = 3_600_000
 
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """A flat folder of CSV files.
+    """A flat folder of CSV files, which do not change once they have landed.
 
-    A listing has one row per file: ``stored_name``, ``file_name``, ``arrived_at`` and ``file_size``.
+    A listing has one row per file: ``stored_name``, ``file_size`` and ``modified`` as the file system
+    shows them, and the ``file_name`` and ``arrived_at`` that the load goes by.
 
     manifest: ``file_name`` and ``arrived_at`` by ``stored_name``, if they are not the name and the
-        modification time that the file system shows.
+        modification time in the file system. Only a manifest makes files of zero bytes known.
     whole_file_bytes: files up to this size are parsed in one piece; larger ones are split over tasks.
     """
 
@@ -40,43 +38,51 @@ class LandingFolder:
 
     def listing(self) -> DataFrame:
         """All files, without opening any."""
-        files = self.spark.read.format("binaryFile").load(self.path)
-        # A scan passes over files of zero bytes, so the names come from the list of its inputs.
-        names = [{"stored_name": url.rsplit("/", 1)[1]} for url in files.inputFiles()]
-        all_names = frame_of(self.spark, names, "stored_name string")
-        return self._named(all_names.join(files.selectExpr(*_FILE_FACTS), "stored_name", "left"))
+        files = self.spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(self.path)
+        return self._named(files.selectExpr(*_FILE_FACTS), "right")
 
     def arrivals(self, files_per_batch: int) -> DataFrame:
-        """The listing as a stream, in which each file appears once."""
+        """The listing as a stream, in which each file appears once, however old it is when it lands."""
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
         reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        return self._named(reader.load(self.path).selectExpr(*_FILE_FACTS))
+        return self._named(reader.load(self.path).selectExpr(*_FILE_FACTS), "inner")
 
     def open(self, listing: DataFrame) -> CsvFiles:
-        """Open the files of a listing. No other file is read."""
+        """Open the files of a listing.
+
+        Spark leaves out files by their modification time while it plans a scan, so files that landed
+        at other times than the listed ones are not read.
+        """
         listing = pin(listing)
-        is_small = F.col("file_size") <= self.whole_file_bytes
-        small, large = listing.agg(
-            F.collect_list(F.when(is_small, F.col("stored_name"))),
-            F.collect_list(F.when(~is_small, F.col("stored_name"))),
+        listed = listing.selectExpr(
+            "min(modified) AS first",
+            "max(modified) AS last",
+            f"collect_set(modified div {_MILLISECONDS_PER_HOUR}) AS hours",
+            "coalesce(max(file_size), 0) AS largest",
         ).first()
-        rows = rows_of_whole_files(self._text(small, wholetext="true"))
-        if large:
-            rows = rows.unionByName(rows_of_lines(self._text(large, lineSep="\n")))
+        in_listed_hour = F.expr(f"{_MODIFIED} div {_MILLISECONDS_PER_HOUR}").isin(listed.hours)
+        landed_then = F.expr(_MODIFIED).between(listed.first, listed.last) & in_listed_hour
+
+        is_small = F.col("_metadata.file_size") <= self.whole_file_bytes
+        rows = rows_of_whole_files(self._text(landed_then & is_small, wholetext="true"))
+        if listed.largest > self.whole_file_bytes:
+            rows = rows.unionByName(rows_of_lines(self._text(landed_then & ~is_small, lineSep="\n")))
         return CsvFiles(listing, rows)
 
-    def _text(self, stored_names: Sequence[str], **options: str) -> DataFrame:
-        """Scan some files. Their names are literals so that Spark leaves out the others while planning."""
-        literals = ", ".join(repr(name) for name in ("", *stored_names))
-        text = self.spark.read.format("text").options(**options).load(self.path)
-        return text.where(f"_metadata.file_name IN ({literals})").selectExpr(
+    def _text(self, file_filter: Column, **options: str) -> DataFrame:
+        text = self.spark.read.format("text").options(**options).load(self.path).where(file_filter)
+        return text.selectExpr(
             "_metadata.file_name AS stored_name", "_metadata.file_block_start AS block", "value AS text"
         )
 
-    def _named(self, files: DataFrame) -> DataFrame:
-        if self.manifest is None:
-            return files.withColumn("file_name", F.expr("url_decode(replace(stored_name, '+', '%2B'))"))
-        return files.drop("arrived_at").join(self.manifest, "stored_name")
+    def _named(self, files: DataFrame, how: str) -> DataFrame:
+        if self.manifest is not None:
+            return files.join(self.manifest, "stored_name", how)
+        return files.selectExpr(
+            "*",
+            "url_decode(replace(stored_name, '+', '%2B')) AS file_name",
+            "timestampadd(MILLISECOND, modified, TIMESTAMP_NTZ '1970-01-01') AS arrived_at",
+        )
 
 
 def unpack(archive: DataFrame, path: str) -> LandingFolder:
@@ -99,6 +105,7 @@ def unpack(archive: DataFrame, path: str) -> LandingFolder:
                 file_system.move(draft, f"{root}/{name}")
             yield batch.drop_columns("content")
 
-    files = archive.selectExpr("concat(sha2(file_name, 256), '.csv') AS stored_name", "file_name", "arrived_at", "content")
+    stored_name = F.concat(F.sha2("file_name", 256), F.lit(".csv"))
+    files = archive.select(stored_name.alias("stored_name"), "file_name", "arrived_at", "content")
     manifest = files.mapInArrow(write, files.drop("content").schema)
     return LandingFolder(archive.sparkSession, path, pin(manifest))

@@ -18,6 +18,9 @@ class Location:
     def child(self, name: str) -> "Location":
         return Location(self._spark, f"{self.url}/{name}")
 
+    def exists(self) -> bool:
+        return self.file_system.exists(self.hadoop_path)
+
     def matches(self, pattern: str) -> list[str]:
         """Paths below this folder that match a glob pattern, relative to it."""
         return [status.getPath().toString()[len(self.url) + 1 :] for status in self._glob(pattern)]
@@ -42,8 +45,7 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        taken = self.file_system.exists(target.hadoop_path)
-        if taken or not self.file_system.rename(draft.hadoop_path, target.hadoop_path):
+        if target.exists() or not self.file_system.rename(draft.hadoop_path, target.hadoop_path):
             raise FileExistsError(target.url)
 
     def _glob(self, pattern: str):

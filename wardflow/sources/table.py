@@ -69,7 +69,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Create the table, or replace all its rows and columns."""
-        self._publish(self.version(), rows.schema, self._write(rows))
+        self.publish(self._successor(self.version(), rows.schema, self._write(rows)))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. New columns widen the table; earlier files stay as they are and read them as null."""
@@ -79,13 +79,19 @@ class Table:
         """Put rows in place of some folders of ``base``. Raises if the table has moved on since."""
         schema = _widened(base.schema, rows.schema) if base else rows.schema
         kept = sorted(set(base.folders) - set(folders)) if base else []
-        self._publish(base, schema, kept + self._write(rows))
+        self.publish(self._successor(base, schema, kept + self._write(rows)))
 
     def adopt(self, parquet_path: str) -> None:
         """Start an unpartitioned table from existing Parquet data, which is neither copied nor changed."""
         if self.partition_by or self.exists():
             raise ValueError(f"only a new, unpartitioned table can adopt data: {self.path}")
-        self._publish(None, self.spark.read.parquet(parquet_path).schema, [Location(self.spark, parquet_path).url])
+        schema = self.spark.read.parquet(parquet_path).schema
+        self.publish(self._successor(None, schema, [Location(self.spark, parquet_path).url]))
+
+    def publish(self, version: Version) -> None:
+        """Make a version the current one. Every write ends with this step."""
+        state = vars(version) | {"schema": version.schema.jsonValue()}
+        self._location("versions").add_file(_version_file(version.number), json.dumps(state))
 
     def folder_url(self, folder: str) -> str:
         return f"{self.path}/data/{folder}" if folder.startswith("write=") else folder
@@ -105,10 +111,8 @@ class Table:
     def _folders_of(self, write: str) -> list[str]:
         return self._location("data").matches(write + "/*=*" * len(self.partition_by))
 
-    def _publish(self, base: Version | None, schema: StructType, folders: Sequence[str]) -> None:
-        number = base.number + 1 if base else 0
-        state = {"number": number, "schema": schema.jsonValue(), "partition_by": self.partition_by, "folders": folders}
-        self._location("versions").add_file(_version_file(number), json.dumps(state))
+    def _successor(self, base: Version | None, schema: StructType, folders: Sequence[str]) -> Version:
+        return Version(base.number + 1 if base else 0, schema, self.partition_by, tuple(folders))
 
     def _location(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
