@@ -28,10 +28,9 @@ def split_fields(row: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), row), F.lit(_FIELD), 1), _unquoted)
 
 
-def field_at(fields: Column, position: Column) -> Column:
-    """The field at a position counted from 1. Null if it is empty, absent, or the position is 0."""
-    field = F.get(fields, position - 1)
-    return F.when(field != "", field)
+def field_at(fields: str, position: str) -> str:
+    """SQL for the field at a position counted from 1. Null if it is empty, absent, or the position is 0."""
+    return f"nullif(get({fields}, {position} - 1), '')"
 
 
 def _unquoted(field: Column) -> Column:

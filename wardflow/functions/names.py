@@ -3,6 +3,7 @@
 import re
 import string
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,11 @@ def lenient_name(header: Column) -> Column:
     return _underscored(header, _LENIENT)
 
 
+def name_list(names: Sequence[str]) -> Column:
+    """Cleaned names as an array literal."""
+    return F.expr(f"cast(array({', '.join(map(repr, names))}) AS array<string>)")
+
+
 def with_clean_names(rows: DataFrame, strict: bool = True) -> DataFrame:
     """Rename all columns by one of the two rules. Raises if two of them end up with one name."""
     names = [re.sub(_STRICT if strict else _LENIENT, "_", column).strip("_") for column in rows.columns]

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardflow.functions.keys import quoted
+
 # Hospitals report every stay of 120 days or more with this text.
 OPEN_STAY_TEXT = "120 +"
 OPEN_STAY_DAYS = 120
@@ -13,38 +15,43 @@ _DECIMAL_NUMBER = r"\A *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *\
 
 def whole_number(column: str) -> Column:
     """An optional sign and digits that fit 32 bits, with spaces around them allowed."""
-    text = F.col(column)
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("int"))
+    return F.expr(_whole_number(quoted(column)))
 
 
 def amount(column: str) -> Column:
     """Money, ignoring every character but digits, point and minus: '(45.00)' is 45, '1e5' is 15."""
-    return _number(F.regexp_replace(column, "[^0-9.-]", ""))
+    return F.expr(_number(f"regexp_replace({quoted(column)}, '[^0-9.-]', '')"))
 
 
 def strict_amount(column: str) -> Column:
     """Money, ignoring only dollar signs and commas: '(45.00)' is null, '1e5' is 100000."""
-    text = F.regexp_replace(column, "[$,]", "")
-    return F.when(text.rlike(_DECIMAL_NUMBER), _number(text))
+    text = f"regexp_replace({quoted(column)}, '[$,]', '')"
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_DECIMAL_NUMBER}' THEN {_number(text)} END")
 
 
 def stay_days(column: str) -> Column:
     """Length of stay in days, counting an open-ended stay as its lower bound."""
-    return F.when(F.trim(column) == OPEN_STAY_TEXT, OPEN_STAY_DAYS).otherwise(whole_number(column))
+    text = quoted(column)
+    return F.expr(f"if(trim({text}) = '{OPEN_STAY_TEXT}', {OPEN_STAY_DAYS}, {_whole_number(text)})")
 
 
 def gender_word(column: str) -> Column:
     """Spell out the letters M and F; any other text stays as it is."""
-    letter = F.trim(column)
-    return F.when(letter.isin("M", "m"), "Male").when(letter.isin("F", "f"), "Female").otherwise(F.col(column))
+    text = F.col(quoted(column))
+    letter = F.trim(text)
+    return F.when(letter.isin("M", "m"), "Male").when(letter.isin("F", "f"), "Female").otherwise(text)
 
 
 def gender_code(column: str) -> Column:
     """M or F for the letter or the word in any case, and U for everything else, null included."""
-    text = F.col(column)
-    return F.when(text.rlike(r"(?i)\A *m(ale)? *\z"), "M").when(text.rlike(r"(?i)\A *f(emale)? *\z"), "F").otherwise("U")
+    is_male, is_female = (F.col(quoted(column)).rlike(rf"(?i)\A *{word} *\z") for word in ("m(ale)?", "f(emale)?"))
+    return F.when(is_male, "M").when(is_female, "F").otherwise("U")
+
+
+def _whole_number(text: str) -> str:
+    return f"CASE WHEN {text} RLIKE r'{_WHOLE_NUMBER}' THEN try_cast({text} AS int) END"
 
 
-def _number(text: Column) -> Column:
+def _number(text: str) -> str:
     # Adding zero turns -0.0 into 0.0, so that equal amounts also have equal fingerprints.
-    return text.try_cast("double") + 0.0
+    return f"try_cast({text} AS double) + 0D"

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.keys import fingerprint
+from wardflow.functions.keys import fingerprint, quoted
 
 
 def newest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
@@ -14,8 +14,9 @@ def newest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str])
     Spark applies the limit of one row before the shuffle as well as after it, so a hot key sends one
     row per task. The hash in front lets nearly every sort comparison end at one integer.
     """
-    versions = Window.partitionBy(F.xxhash64(*key), *key).orderBy(*map(F.desc, recency))
-    return rows.withColumn("_age", F.row_number().over(versions)).where("_age = 1").drop("_age")
+    columns, newest_first = ", ".join(map(quoted, key)), ", ".join(f"{quoted(name)} DESC" for name in recency)
+    age = f"row_number() OVER (PARTITION BY xxhash64({columns}), {columns} ORDER BY {newest_first})"
+    return rows.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")
 
 
 def collapse_copies(rows: DataFrame, compared: Sequence[str], recency: Sequence[str], keep: Sequence[str]) -> DataFrame:

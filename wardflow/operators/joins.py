@@ -28,11 +28,12 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     """Compute the right side of a join once, measure it, and mark it for broadcast if it is small.
 
     A broadcast spares the left side its shuffle, so hot keys cost nothing. Beyond the limit the join
-    shuffles both sides, and adaptive execution splits the partitions that hot keys inflate.
+    shuffles both sides, whatever Spark estimates, and adaptive execution splits the partitions that
+    hot keys inflate.
     """
     rows = pin(rows)
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(rows) if _size_in_bytes(rows) <= limit else rows
+    return F.broadcast(rows) if _size_in_bytes(rows) <= limit else rows.hint("merge")
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:

@@ -7,12 +7,12 @@ those are rewritten, and the change becomes visible in one step.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardflow.operators.joins import as_lookup, join_on
 from wardflow.operators.reshape import present
-from wardflow.sources.table import Table, Version, file_of_row, folder_of_file
+from wardflow.sources.table import Table, file_of_row, folder_of_file
 
 
 @dataclass(frozen=True)
@@ -53,11 +53,13 @@ def replace_groups(target: DataFrame, groups: DataFrame, key: Sequence[str], new
 def upsert(target: DataFrame, source: DataFrame, key: Sequence[str], nulls_match: bool = True) -> DataFrame:
     """SQL's MERGE: each matched target row becomes its source row, and other source rows are added.
 
-    The source has one row per key. If the target has several, the source row appears that often.
+    The source has one row per key. If the target has several, the source row appears that often. A
+    hot key of the target is always on a side of a join that adaptive execution can split.
     """
     untouched = join_on(target, source.select(*key), key, "left_anti", nulls_match)
-    written = join_on(source, target.select(*key), key, "left", nulls_match)
-    return untouched.unionByName(written, allowMissingColumns=True)
+    updated = join_on(source, target.select(*key), key, "inner", nulls_match)
+    inserted = join_on(source, target.select(*key).distinct(), key, "left_anti", nulls_match)
+    return untouched.unionByName(updated.union(inserted), allowMissingColumns=True)
 
 
 def delete_from(table: Table, doomed: DataFrame, key: Sequence[str]) -> Change:
@@ -67,11 +69,10 @@ def delete_from(table: Table, doomed: DataFrame, key: Sequence[str]) -> Change:
 
 
 def replace_groups_in(table: Table, groups: DataFrame, key: Sequence[str], new_rows: DataFrame) -> Change:
-    """``replace_groups`` on a stored table, which is created if it is missing."""
+    """``replace_groups`` on a stored table, which is created if it is missing. Pass the groups ``as_lookup``."""
     if not table.exists():
         return replace_all_in(table, new_rows)
-    keys = as_lookup(groups.select(*key).distinct())
-    return _rewrite_matches(table, keys, key, lambda stored: replace_groups(stored, keys, key, new_rows))
+    return _rewrite_matches(table, groups, key, lambda stored: replace_groups(stored, groups, key, new_rows))
 
 
 def replace_all_in(table: Table, new_rows: DataFrame) -> Change:
@@ -89,6 +90,11 @@ def upsert_into(table: Table, source: DataFrame, key: Sequence[str], nulls_match
     return _rewrite_matches(table, keys, key, lambda stored: upsert(stored, source, key, nulls_match), nulls_match)
 
 
+def upsert_small(table: Table, source: DataFrame, key: Sequence[str]) -> None:
+    """Upsert into a table with one row per key by rewriting all of it. For logs of a row per file, load or day."""
+    table.overwrite(replace_groups(table.read(), source, key, source) if table.exists() else source)
+
+
 def upsert_newer_into(table: Table, source: DataFrame, key: Sequence[str], recency: Sequence[str]) -> Change:
     """Upsert in which a stored row gives way only to a newer one, so order and replays do not matter.
 
@@ -102,15 +108,17 @@ def upsert_newer_into(table: Table, source: DataFrame, key: Sequence[str], recen
     pairs = join_on(old, source.select(*key, F.struct(*recency).alias("new")), key, "inner")
     pairs = as_lookup(pairs.selectExpr("file", f"old.{row_id} AS old", f"new.{row_id} AS new", "new > old AS wins"))
 
-    previous, outdated = stored.count(), pairs.where("wins")
-    folders, deleted = _folders_holding(outdated, base)
-    inserted = source.count() - (pairs.count() - deleted)
+    matched = _rows_per_folder(pairs, "wins")
+    outdated = {folder: rows for folder, wins, rows in matched if wins}
+    inserted = source.count() - sum(rows for _, wins, rows in matched if not wins)
     if inserted:
+        touched, kept = table.split(base, outdated)
         outcomes = pairs.selectExpr(f"new AS {row_id}", f"old AS replaced_{row_id}", "wins")
         winners = source.drop(f"replaced_{row_id}").join(outcomes, row_id, "left").where("wins IS NOT FALSE")
-        survivors = table.read(base, folders).join(outdated.selectExpr(f"old AS {row_id}"), row_id, "left_anti")
-        table.swap(base, folders, survivors.unionByName(winners.drop("wins"), allowMissingColumns=True))
-    return Change(previous, deleted, inserted)
+        losers = pairs.where("wins").selectExpr(f"old AS {row_id}")
+        survivors = table.read(base, touched).join(losers, row_id, "left_anti")
+        table.rewrite(base, kept, survivors.unionByName(winners.drop("wins"), allowMissingColumns=True))
+    return Change(stored.count(), sum(outdated.values()), inserted)
 
 
 def _rewrite_matches(
@@ -123,14 +131,14 @@ def _rewrite_matches(
     base = table.version()
     stored = table.read(base)
     matches = join_on(stored.select(*key, file_of_row().alias("file")), keys, key, "left_semi", nulls_match)
-    folders, deleted = _folders_holding(matches, base)
-    previous = stored.count()
-    table.swap(base, folders, rewrite(table.read(base, folders)))
+    matched = dict(_rows_per_folder(matches))
+    touched, kept = table.split(base, matched)
+    table.rewrite(base, kept, rewrite(table.read(base, touched)))
+    previous, deleted = stored.count(), sum(matched.values())
     return Change(previous, deleted, table.read().count() - previous + deleted)
 
 
-def _folders_holding(rows: DataFrame, version: Version) -> tuple[list[str], int]:
-    """The folders that hold these rows, given by their ``file``, and the number of rows."""
-    per_file = rows.groupBy("file").count()
-    per_folder = dict(per_file.groupBy(folder_of_file("file")).sum("count").collect())
-    return version.folders_named(per_folder), sum(per_folder.values())
+def _rows_per_folder(rows: DataFrame, *by: str) -> list[Row]:
+    """Count rows by the folder of their ``file``. The result is no longer than the table's list of folders."""
+    per_file = rows.groupBy("file", *by).count()
+    return per_file.groupBy(folder_of_file("file"), *by).sum("count").collect()

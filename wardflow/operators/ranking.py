@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 def ranked(labels: DataFrame, measure: str, label: str, within: Sequence[str] = ()) -> DataFrame:
     """Add ``position``, from 1 by descending measure. Ties go by label, null last."""
-    return labels.withColumn("position", F.row_number().over(Window.partitionBy(*within).orderBy(*_order(measure, label))))
+    best_first = Window.partitionBy(*within).orderBy(*_order(measure, label))
+    return labels.withColumn("position", F.row_number().over(best_first))
 
 
 def top(labels: DataFrame, count: int, measure: str, label: str, within: Sequence[str] = ()) -> DataFrame:

@@ -1,49 +1,80 @@
 """Running totals over groups that are too large for one task."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardflow.sources.table import ROWS_PER_FILE
+
+SLICE_ROWS_SETTING = "spark.wardflow.minSliceRows"
+DEFAULT_SLICE_ROWS = 20_000
+
 _MAX_RANGES = 4096
 
 
 def running_totals(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], values: Mapping[str, Column]
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    values: Mapping[str, Column],
+    cluster_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add, for each named value, its sum from the first row of the group up to the current one.
 
     Rows are ordered ascending, nulls first. The last ``order`` column must be a unique, non-null
-    number. Null values count as zero. ``rows`` is read three times, so pass stored or pinned rows.
+    number. Null values count as zero. ``rows`` is read several times, so pass stored or pinned rows.
 
     A plain window would sort each group in one task. Here groups are cut into slices by the leading
-    order columns and by quantile ranges of the last one. The totals of earlier slices enter each
-    slice as one opening row, so every slice is summed on its own and the rows are shuffled once.
+    order columns and, if that leaves any too large, by quantile ranges of the last one. The totals of
+    earlier slices enter each slice as one opening row, so every slice is summed on its own.
+
+    The rows are shuffled once. If they are to be written by partition, name the partition columns in
+    ``cluster_by``, and that shuffle also gathers them. They must be constant within a slice.
     """
+    if not group:
+        return running_totals(rows.withColumn("_all", F.lit(0)), ["_all"], order, values, cluster_by).drop("_all")
     *leading, unique = order
-    place = [*leading, "_range"]
-    sliced = rows.withColumns({"_range": _range_number(rows, unique), **values})
+    place, cluster = [*leading, "_range"], list(cluster_by or [*group, *leading])
+    ranges, pieces = _cuts_needed(rows, cluster)
+    sliced = rows.withColumns({"_range": _range_number(rows, unique, ranges), **values})
 
+    slice_key = list(dict.fromkeys([*cluster_by, *group, *place]))
     earlier = Window.partitionBy(*group).orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
-    slices = sliced.groupBy(*group, *place).agg(*[F.sum(name).alias(name) for name in values])
+    slices = sliced.groupBy(*slice_key).agg(*[F.sum(name).alias(name) for name in values])
     openings = slices.withColumns({name: F.sum(name).over(earlier) for name in values})
 
-    one_slice = Window.partitionBy(F.xxhash64(*group, *place), *group, *place).orderBy(F.asc_nulls_first(unique))
+    unit = F.xxhash64(*group, *leading)
+    one_slice = Window.partitionBy(*dict.fromkeys([*cluster_by, "_unit", "_piece", *slice_key])).orderBy(unique)
     so_far = one_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         sliced.unionByName(openings, allowMissingColumns=True)
+        .withColumns({"_unit": unit, "_piece": (F.pmod(unit, pieces) + F.col("_range")) % pieces})
+        .repartition(*cluster, "_piece")
         .withColumns({name: F.coalesce(F.sum(name).over(so_far), F.lit(0)) for name in values})
         .where(F.col(unique).isNotNull())
-        .drop("_range")
+        .drop("_range", "_unit", "_piece")
     )
 
 
-def _range_number(rows: DataFrame, column: str) -> Column:
+def _cuts_needed(rows: DataFrame, cluster: Sequence[str]) -> tuple[int, int]:
+    """Into how many ranges to cut all rows, and into how many pieces a cluster, for a fair share per task."""
+    sizes = rows.groupBy(*cluster).count()
+    total, largest = sizes.selectExpr("coalesce(sum(count), 1)", "coalesce(max(count), 1)").first()
+    setting = rows.sparkSession.conf.get
+    fair_share = min(ROWS_PER_FILE, total // (2 * int(setting("spark.sql.shuffle.partitions"))))
+    limit = max(fair_share, int(setting(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))))
+    if largest <= limit:
+        return 1, 1
+    return min(_MAX_RANGES, math.ceil(total / limit)), math.ceil(largest / limit)
+
+
+def _range_number(rows: DataFrame, column: str, ranges: int) -> Column:
     """Which of about equally filled ranges a value lies in, found by binary search in their bounds."""
-    ranges = min(_MAX_RANGES, max(2, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    bounds = rows.approxQuantile(column, [index / ranges for index in range(1, ranges)], 0.25 / ranges)
-    if not bounds:
+    if ranges == 1:
         return F.lit(0)
+    bounds = rows.approxQuantile(column, [index / ranges for index in range(1, ranges)], 0.25 / ranges)
     bound_list = F.expr(f"array({', '.join(f'{bound!r}D' for bound in sorted(bounds))})")
     steps = [2**power for power in reversed(range(len(bounds).bit_length()))]
 

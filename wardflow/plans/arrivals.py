@@ -34,7 +34,8 @@ def late_encounters(silver: DataFrame, current_year: int) -> DataFrame:
     Only plausible years count. A cohort is summed up by when it first saw each of them, which is a
     list no longer than the years there are, and every encounter is held against that list.
     """
-    dated = silver.select(RECORD_ID, *COHORT_KEY, whole_number("discharge_year").alias(YEAR), "bronze_batch_id", LOADED_AT)
+    year = whole_number("discharge_year").alias(YEAR)
+    dated = silver.select(RECORD_ID, *COHORT_KEY, year, "bronze_batch_id", LOADED_AT)
     dated = pin(dated.where(F.col(YEAR).between(EARLIEST_YEAR, current_year)))
     first_seen = dated.groupBy(*COHORT_KEY, YEAR).agg(F.min(LOADED_AT).alias("first_seen"))
     timelines = first_seen.groupBy(*COHORT_KEY).agg(F.collect_list(F.struct(YEAR, "first_seen")).alias("timeline"))

@@ -19,7 +19,7 @@ from wardflow.operators.joins import join_lookup
 from wardflow.operators.reshape import named
 from wardflow.operators.running import running_totals
 from wardflow.plans import gold_layout as gold
-from wardflow.plans.encounters import GOLD_NAMES, reported
+from wardflow.plans.encounters import gold_names, reported
 from wardflow.sources.scratch import pin
 
 Combine = Callable[[Column], Column]
@@ -42,14 +42,16 @@ class _CellHistory(History):
     def __init__(self, cohort: Sequence[str]) -> None:
         self.partials: dict[str, tuple[Combine, Column]] = {}
         self.key = list(cohort)
-        self._cohort = tuple(cohort)
+        self._yearly_key = [*cohort, gold.YEAR]
+        self._all_years = Window.partitionBy(*cohort)
+        self._years_so_far = self._all_years.orderBy(gold.YEAR)
 
     def lifetime(self, combine: Combine, value: Column) -> Column:
-        return self._across_cells(combine, value).over(Window.partitionBy(*self._cohort))
+        return self._across_cells(combine, value).over(self._all_years)
 
     def to_year_end(self, combine: Combine, value: Column) -> Column:
-        self.key = [*self._cohort, gold.YEAR]
-        return self._across_cells(combine, value).over(Window.partitionBy(*self._cohort).orderBy(gold.YEAR))
+        self.key = self._yearly_key
+        return self._across_cells(combine, value).over(self._years_so_far)
 
     def _across_cells(self, combine: Combine, value: Column) -> Column:
         name = f"_partial_{len(self.partials)}"
@@ -161,7 +163,7 @@ def measures(names: Sequence[str], group: Sequence[str]) -> list[Column]:
 
 def per_cohort(encounters: DataFrame, names: Sequence[str], cohort_key: Sequence[str] = COHORT_KEY) -> DataFrame:
     """One row per cohort, with its key under Silver's names and some ``measures`` of its whole history."""
-    cohort = [GOLD_NAMES[column] for column in cohort_key]
+    cohort = gold_names(cohort_key)
     return encounters.groupBy(*cohort).agg(*measures(names, cohort)).toDF(*cohort_key, *names)
 
 
@@ -179,7 +181,9 @@ def payer_profile(encounters: DataFrame, cohort: Sequence[str] = gold.COHORT) ->
     )
 
 
-def with_running_totals(encounters: DataFrame, cohort: Sequence[str] = gold.COHORT) -> DataFrame:
+def with_running_totals(
+    encounters: DataFrame, cohort: Sequence[str] = gold.COHORT, cluster_by: Sequence[str] = ()
+) -> DataFrame:
     """Number each cohort's encounters and add its stay, charges and costs so far. Pass stored or pinned rows."""
     values = {
         gold.SEQUENCE: F.lit(1),
@@ -187,7 +191,7 @@ def with_running_totals(encounters: DataFrame, cohort: Sequence[str] = gold.COHO
         "cumulative_charges": exact(gold.CHARGES),
         "cumulative_costs": exact(gold.COSTS),
     }
-    running = running_totals(encounters, cohort, gold.COHORT_ORDER, values)
+    running = running_totals(encounters, cohort, gold.COHORT_ORDER, values, cluster_by)
     return running.withColumns({name: to_cents(name) for name in ("cumulative_charges", "cumulative_costs")})
 
 
@@ -230,5 +234,6 @@ def cohort_cells(
         return cells.withColumns(values).drop(*partials)
 
     cells = pin(cells)
-    merged = cells.groupBy(*history.key).agg(*[combine(F.col(name)).alias(name) for name, (combine, _) in partials.items()])
+    recombined = [combine(F.col(name)).alias(name) for name, (combine, _) in partials.items()]
+    merged = cells.groupBy(*history.key).agg(*recombined)
     return join_lookup(cells.drop(*partials), merged.select(*history.key, *named(values)), history.key)

@@ -5,15 +5,13 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.clock import utc_now, wall_clock
 from wardflow.operators.dedup import newest_per_key
-from wardflow.operators.merge import upsert_into
-from wardflow.sources.scratch import pin
-from wardflow.sources.table import Table
-from wardflow.sources.values import frame_of
+from wardflow.operators.merge import upsert_small
+from wardflow.sources.ledger import Ledger
 
 RUNNING, SUCCESS, FAILED = "RUNNING", "SUCCESS", "FAILED"
 
@@ -58,31 +56,30 @@ class ControlEntry:
 class ControlTable:
     """One row per table and watermark column; each write replaces its row whole."""
 
-    def __init__(self, table: Table) -> None:
-        self.table = table
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = Ledger(spark, path, CONTROL_SCHEMA)
 
     def read(self) -> DataFrame:
         """All rows. The table is created if it is missing."""
         if not self.table.exists():
-            self.table.overwrite(frame_of(self.table.spark, [], CONTROL_SCHEMA))
+            self.table.put_records([])
         return self.table.read()
 
     def entry(self, table_name: str, layer: str, watermark_column: str) -> ControlEntry:
-        row = self.read().where(_has_key(table_name, watermark_column)).first()
-        if row is None:
-            return ControlEntry(table_name, layer, watermark_column)
-        return ControlEntry(**row.asDict() | {"metadata": dict(row.metadata or ())})
+        for row in self.table.records():
+            if _key_of(row) == (table_name, watermark_column):
+                metadata = {item.get("key"): item.get("value") for item in row.get("metadata") or () if item}
+                return ControlEntry(**row | {"metadata": metadata})
+        return ControlEntry(table_name, layer, watermark_column)
 
     def put(self, entry: ControlEntry) -> None:
-        metadata = [{"key": key, "value": value} for key, value in entry.metadata.items()]
-        row = frame_of(self.table.spark, [asdict(entry) | {"metadata": metadata}], CONTROL_SCHEMA)
-        others = self.read().where(~_has_key(entry.table_name, entry.watermark_column))
-        self.table.overwrite(others.unionByName(row).coalesce(1))
+        row = asdict(entry) | {"metadata": [{"key": key, "value": value} for key, value in entry.metadata.items()]}
+        self.table.put_records([other for other in self.table.records() if _key_of(other) != _key_of(row)] + [row])
 
     def apply(self, writes: DataFrame) -> None:
         """Apply a log of writes, with the result of putting them one by one in their order."""
         columns = self.read().columns
-        upsert_into(self.table, pin(newest_per_key(writes, CONTROL_KEY, WRITE_ORDER).select(columns)), CONTROL_KEY)
+        upsert_small(self.table, newest_per_key(writes, CONTROL_KEY, WRITE_ORDER).select(columns), CONTROL_KEY)
 
     @contextmanager
     def track(self, last: ControlEntry, later_than: datetime | None = None) -> Iterator["Run"]:
@@ -119,7 +116,8 @@ class Run:
         """Raise if a new watermark lies before the recorded one."""
         recorded = self.last.watermark_value
         if recorded is not None and (watermark is None or watermark < recorded):
-            raise WatermarkRegression(f"{self.last.table_name} has read up to {recorded}, but its source ends at {watermark}")
+            table = self.last.table_name
+            raise WatermarkRegression(f"{table} has read up to {recorded}, but its source ends at {watermark}")
 
     def succeed(self, watermark: datetime | None, batch_rows: int, total_rows: int, **metadata: object) -> None:
         self.mark(
@@ -131,13 +129,17 @@ class Run:
         )
 
 
+def is_past(column: str, watermark: datetime | None) -> Column:
+    """Whether a time is strictly later than a watermark; always true if there is none."""
+    return F.lit(True) if watermark is None else F.col(column) > wall_clock(watermark)
+
+
 def past_watermark(rows: DataFrame, column: str, watermark: datetime | None) -> DataFrame:
-    """The rows that are strictly later than a watermark; all rows if there is none."""
-    return rows if watermark is None else rows.where(F.col(column) > wall_clock(watermark))
+    return rows.where(is_past(column, watermark))
 
 
-def _has_key(table_name: str, watermark_column: str):
-    return (F.col("table_name") == table_name) & (F.col("watermark_column") == watermark_column)
+def _key_of(row: Mapping[str, object]) -> tuple:
+    return tuple(row[column] for column in CONTROL_KEY)
 
 
 def _start_time(*earlier: datetime | None) -> datetime:

@@ -1,5 +1,7 @@
 """Gold encounters: one row per bill, typed, with defaults filled in, before any cohort measures."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,6 +82,15 @@ BILL_KEY = (
 
 QUALITY_SCORES = (40, 60, 80, 100)
 
+_QUALITY_SCORE = f"""
+    CASE
+        WHEN {gold.FACILITY} IS NULL THEN 40
+        WHEN {gold.CHARGES} > 0 AND {gold.COSTS} > 0 AND {gold.STAY} >= 0 THEN 100
+        WHEN {gold.CHARGES} > 0 OR {gold.COSTS} > 0 THEN 80
+        ELSE 60
+    END
+"""
+
 _SILVER_TYPES = dict.fromkeys(DISCHARGE_COLUMNS, "string") | {
     "length_of_stay": "int",
     "total_charges": "double",
@@ -89,15 +100,15 @@ _SILVER_TYPES = dict.fromkeys(DISCHARGE_COLUMNS, "string") | {
 
 def encounters(silver: DataFrame) -> DataFrame:
     """The newest Silver row of each bill, under Gold's column names, with its quality score."""
-    return newest_per_key(in_gold_terms(silver), BILL_KEY, RECENCY).select(
+    bills = newest_per_key(in_gold_terms(silver), BILL_KEY, RECENCY).selectExpr(
         *present(silver, [RECORD_ID, LOADED_AT, SILVER_LOADED_AT]),
         gold.PATIENT,
         *GOLD_NAMES.values(),
         *_NUMBER_NAMES.values(),
         *gold.REPORTED_FLAGS.values(),
-        _quality_score().alias("data_quality_score"),
-        age_partition(F.col(gold.AGE)).alias(gold.AGE_PARTITION),
+        f"{_QUALITY_SCORE} AS data_quality_score",
     )
+    return bills.withColumn(gold.AGE_PARTITION, age_partition(F.col(gold.AGE)))
 
 
 def in_gold_terms(cleansed: DataFrame) -> DataFrame:
@@ -111,22 +122,15 @@ def in_gold_terms(cleansed: DataFrame) -> DataFrame:
     return renamed.withColumns(flags).fillna(_DEFAULTS)
 
 
+def gold_names(silver_columns: Sequence[str]) -> list[str]:
+    return [GOLD_NAMES[column] for column in silver_columns]
+
+
 def reported(column: str) -> Column:
     """The charges, costs, stay or payer as the hospital sent it: null where Gold shows a default."""
-    return F.when(F.col(gold.REPORTED_FLAGS[column]), F.col(column))
+    return F.expr(f"CASE WHEN {gold.REPORTED_FLAGS[column]} THEN {column} END")
 
 
 def age_partition(age_group: Column) -> Column:
     """The Gold partition that holds an age group."""
     return F.when(age_group.rlike(r"\A[A-Za-z0-9][A-Za-z0-9 +-]{0,39}\z"), age_group)
-
-
-def _quality_score() -> Column:
-    no_facility, unbilled, partly_billed, complete = QUALITY_SCORES
-    charged, costed = F.col(gold.CHARGES) > 0, F.col(gold.COSTS) > 0
-    return (
-        F.when(F.isnull(gold.FACILITY), no_facility)
-        .when(charged & costed & (F.col(gold.STAY) >= 0), complete)
-        .when(charged | costed, partly_billed)
-        .otherwise(unbilled)
-    )

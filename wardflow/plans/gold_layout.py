@@ -75,6 +75,9 @@ PUBLISHED_COLUMNS = tuple(
     """.split()
 )
 
+# Those of them that depend on when a row was written.
+RUN_STAMPS = ("created_timestamp", "updated_timestamp", "load_timestamp", "etl_batch_id")
+
 GOLD_COLUMNS = (
     *PUBLISHED_COLUMNS,
     "modal_payer",

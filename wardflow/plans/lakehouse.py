@@ -1,13 +1,16 @@
 """The tables of one lakehouse."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.plans.control import ControlTable
 from wardflow.plans.gold_layout import GOLD_PARTITIONS
 from wardflow.settings import Settings
+from wardflow.sources.ledger import Ledger
 from wardflow.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -17,9 +20,16 @@ BRONZE_FACILITIES = "bronze_facilities"
 SILVER = "silver_discharges"
 SILVER_FACILITIES = "silver_facilities"
 GOLD = "gold_encounters"
+GOLD_RUNS = "gold_runs"
+CONTROL = "control"
 
 SILVER_PARTITION = "year_partition"
 
+_RUN_LOG_SCHEMA = """
+    version int, operation string, affected_cohorts bigint, previous_rows bigint, deleted_rows bigint,
+    inserted_rows bigint, final_rows bigint, net_change bigint, run_timestamp timestamp_ntz
+"""
+
 _LOGGED_LINES = 20
 
 
@@ -29,7 +39,7 @@ class Lakehouse:
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         self.spark = spark
         self.settings = settings
-        self.control = ControlTable(self.table("control"))
+        self.control = ControlTable(spark, settings.location(CONTROL))
         self.bronze = self.table(BRONZE)
         self.bronze_facilities = self.table(BRONZE_FACILITIES)
         self.refused_files = self.table("refused_files")
@@ -38,7 +48,7 @@ class Lakehouse:
         self.silver = self.table(SILVER, [SILVER_PARTITION])
         self.silver_facilities = self.table(SILVER_FACILITIES)
         self.gold = self.table(GOLD, GOLD_PARTITIONS)
-        self.gold_runs = self.table("gold_runs")
+        self.gold_runs = Ledger(spark, settings.location(GOLD_RUNS), _RUN_LOG_SCHEMA)
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, self.settings.location(name), partition_by)
@@ -49,6 +59,16 @@ class Lakehouse:
         table.overwrite(rows)
         return table.read()
 
+    def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
+        """Create or replace several tables by name. They are written at the same time, as they share no step."""
+        with ThreadPoolExecutor(len(tables)) as pool:
+            writes = [
+                pool.submit(inheritable_thread_target(self.spark)(self.table(name).overwrite), rows)
+                for name, rows in tables.items()
+            ]
+        for write in writes:
+            write.result()
+
     def record_report(self, name: str, report: DataFrame) -> None:
         """Store a short report as a table, and write its first lines to the log."""
         for line in self.replace_table(name, report).take(_LOGGED_LINES):
@@ -58,5 +78,10 @@ class Lakehouse:
         """The facility dimension, if a directory was ever loaded."""
         return self.silver_facilities.read() if self.silver_facilities.exists() else None
 
+    def read(self, name: str) -> DataFrame:
+        """The rows of any table, by its name."""
+        ledgers = {CONTROL: self.control.table, GOLD_RUNS: self.gold_runs}
+        return ledgers.get(name, self.table(name)).read()
+
     def checkpoint(self, stream_name: str) -> str:
         return f"{self.settings.location('checkpoints')}/{stream_name}"

@@ -9,7 +9,6 @@ from wardflow.columns import DISCHARGE_COLUMNS, LOADED_AT, MERGE_KEY, RESCUED, S
 from wardflow.functions.arithmetic import exact, percent
 from wardflow.functions.keys import fingerprint
 from wardflow.functions.parsing import amount, whole_number
-from wardflow.operators.reshape import fan_out
 from wardflow.plans.bronze import sent_columns
 
 # A daily load is expected to bring at most this share of the table.
@@ -75,16 +74,14 @@ def key_collisions(
 ) -> DataFrame:
     """Per facility, how many distinct discharges each of two merge keys would keep apart."""
 
-    def describe(key: Sequence[str]) -> Column:
+    def describe(key: Sequence[str], is_long: bool) -> Column:
         has_null = F.expr(" OR ".join(f"{column} IS NULL" for column in key))
-        return F.struct(fingerprint(key).alias("key"), has_null.alias("has_null"))
+        return F.struct(F.lit(is_long).alias("is_long"), fingerprint(key).alias("key"), has_null.alias("has_null"))
 
-    distinct = cleansed.groupBy(
-        "facility_id", fingerprint(DISCHARGE_COLUMNS), describe(long_key).alias("long"), describe(short_key).alias("short")
-    ).count()
-    both = [{"is_long": F.lit(kind == "long"), "key": F.col(f"{kind}.key"), "has_null": F.col(f"{kind}.has_null")} for kind in ("long", "short")]
+    both_keys = F.array(describe(long_key, is_long=True), describe(short_key, is_long=False))
+    distinct = cleansed.groupBy("facility_id", fingerprint(DISCHARGE_COLUMNS), both_keys.alias("keys")).count()
     keys = (
-        distinct.select("facility_id", "count", fan_out(both))
+        distinct.select("facility_id", "count", F.inline("keys"))
         .groupBy("facility_id", "is_long", "key", "has_null")
         .agg(F.sum("count").alias("rows"), F.count("*").alias("members"))
     )

@@ -13,7 +13,7 @@ from wardflow.operators.dedup import newest_per_key
 from wardflow.operators.merge import Change, replace_all_in, upsert_into, upsert_newer_into, usable_key
 from wardflow.operators.reshape import with_absent_as_null
 from wardflow.plans.cleansing import cleanse
-from wardflow.plans.control import SUCCESS, ControlEntry, Run, past_watermark
+from wardflow.plans.control import SUCCESS, ControlEntry, Run, is_past, past_watermark
 from wardflow.plans.facilities import DIRECTORY_NAME, enrich
 from wardflow.plans.gates import GATE_COUNT, all_gates, enforce, require_first_batch
 from wardflow.plans.lakehouse import SILVER, SILVER_PARTITION, Lakehouse
@@ -53,13 +53,17 @@ def load_silver(lake: Lakehouse, bronze: DataFrame | None = None) -> Change | No
         if is_first:
             require_first_batch(checked.total_rows, limits)
         change = merge_batch(lake, batch, run)
-        coverage = lake.silver.read().agg(percent(F.count(DIRECTORY_NAME), F.count("*"))).first()[0]
+        taken_in, coverage = (
+            lake.silver.read()
+            .agg(F.count_if(is_past(LOADED_AT, watermark)), percent(F.count(DIRECTORY_NAME), F.count("*")))
+            .first()
+        )
         run.succeed(
             checked.loaded or watermark,
-            change.inserted_rows,
+            taken_in,
             change.final_rows,
             gates_passed=f"{checked.gates_passed}/{GATE_COUNT}",
-            duplicates_removed=checked.total_rows - change.inserted_rows,
+            duplicates_removed=checked.total_rows - taken_in,
             facility_coverage_pct=f"{coverage:.1f}",
             bronze_version=bronze_version,
         )

@@ -9,10 +9,17 @@ from wardflow.columns import DISCHARGE_COLUMNS, FACILITY_COLUMNS, LOADED_AT
 from wardflow.functions.clock import as_instant, wall_clock
 from wardflow.operators.reshape import with_absent_as_null
 from wardflow.plans import file_checks, profiling
-from wardflow.plans.bronze import ingest_discharges, refresh_facilities, rescued_values, sent_columns, start_bronze
+from wardflow.plans.bronze import (
+    ingest_backlog,
+    ingest_discharges,
+    refresh_facilities,
+    rescued_values,
+    sent_columns,
+    start_bronze,
+)
 from wardflow.queries.extract import Extract, new_lakehouse
 from wardflow.sources.landing import unpack
-from wardflow.sources.scratch import new_folder, pin
+from wardflow.sources.scratch import new_folder
 from wardflow.sources.values import frame_of
 from wardflow.streaming.ingest import ingest_arrivals
 
@@ -43,7 +50,7 @@ def bronze_skip_loaded_files(spark: SparkSession, folder: str) -> DataFrame:
     """Append to the existing Bronze history only the files it does not name yet, and account for every file."""
     extract, lake = Extract(spark, folder), new_lakehouse(spark)
     lake.bronze.adopt(extract.path("discharges"))
-    files = ingest_discharges(lake, extract.land("discharge_files"))
+    files = ingest_discharges(lake, extract.land("discharge_files")).outcomes()
     held = lake.bronze.read().groupBy(F.col("source_file").alias("file_name")).agg(F.count("*").alias("rows_after"))
     return files.join(held, "file_name", "left").fillna(0, "rows_after")
 
@@ -71,14 +78,10 @@ def schema_drift_rescue(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_with_schema_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Load files day by day into a table that gains their new columns, and show when each column came."""
-    lake, landing = new_lakehouse(spark, evolve_schema=True), Extract(spark, folder).land("discharge_files")
+    lake = new_lakehouse(spark, evolve_schema=True)
     start_bronze(lake)
-    listing, day = pin(landing.listing()), F.col("arrived_at").cast("date").cast("string")
-    added_on = dict.fromkeys(DISCHARGE_COLUMNS)
-    for date in sorted(listing.agg(F.collect_set(day)).first()[0]):
-        ingest_discharges(lake, landing, listing.where(day == date))
-        added_on = dict.fromkeys(sent_columns(lake.bronze.read()), date) | added_on
-    history = [{"column_name": name, "added_on": date} for name, date in added_on.items()]
+    added_on = dict.fromkeys(DISCHARGE_COLUMNS) | ingest_backlog(lake, Extract(spark, folder).land("discharge_files"))
+    history = [{"column_name": name, "added_on": day and day.isoformat()} for name, day in added_on.items()]
     columns = frame_of(spark, history, "column_name string, added_on date")
     return columns.join(profiling.column_fill(lake.bronze.read()), "column_name")
 

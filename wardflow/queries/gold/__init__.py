@@ -133,6 +133,14 @@ def late_arrivals(spark: SparkSession, folder: str, current_year: int = CURRENT_
     return arrivals.late_encounters(Extract(spark, folder).silver(), current_year)
 
 
+def gold_full_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The first Gold run: every encounter with its facility and its cohort's history, without the run's stamps."""
+    extract = Extract(spark, folder)
+    lake = extract.replay_lakehouse()
+    refresh_gold(lake, extract.silver())
+    return lake.gold.read().selectExpr(RECORD_ID, *gold.PUBLISHED_COLUMNS).drop(*gold.RUN_STAMPS)
+
+
 def gold_incremental_refresh(spark: SparkSession, folder: str, since: datetime = LATEST_RUN) -> DataFrame:
     """Build the layers from the older loads, add the rest, and mark the Gold rows that had to be recomputed."""
     extract = Extract(spark, folder)

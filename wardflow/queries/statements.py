@@ -16,10 +16,14 @@ _ALL_DISCHARGES = "SELECT *, 0 AS snapshot FROM discharges\n"
 
 def statement_of(job: Callable) -> str:
     """The whole SQL statement of a job."""
-    own_bronze = _file_of(job, "bronze.sql")
-    bronze = own_bronze.read_text() if own_bronze.is_file() else _ALL_DISCHARGES
+    select, own_bronze = _file_of(job, "sql").read_text(), _file_of(job, "bronze.sql")
+    return over_layers(select, own_bronze.read_text()) if own_bronze.is_file() else over_layers(select)
+
+
+def over_layers(select: str, bronze: str = _ALL_DISCHARGES) -> str:
+    """A statement that defines the landed files and the layers of some Bronze rows, and then selects from them."""
     landed, layers = ((files(__package__) / name).read_text() for name in ("files.sql", "layers.sql"))
-    return f"WITH\n{landed}, bronze AS (\n{bronze}),\n{layers}SELECT * FROM (\n{_file_of(job, 'sql').read_text()})"
+    return f"WITH\n{landed}, bronze AS (\n{bronze}),\n{layers}SELECT * FROM (\n{select})"
 
 
 def has_statement(job: Callable) -> bool:

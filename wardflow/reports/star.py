@@ -20,6 +20,7 @@ from wardflow.sources.scratch import pin
 
 FACT = "fact_encounter"
 LABELLED_DIMENSIONS = ("diagnosis", "payer", "facility")
+_MEMBER_FACTS = ("label", "label_variants", "encounters")
 
 # For each dimension, its key in the fact table and in its own table.
 KEYS = {
@@ -124,12 +125,8 @@ def calendar(discharges: DataFrame, current_year: int) -> DataFrame:
 
 def refresh_labelled_dimensions(lake: Lakehouse, silver: DataFrame) -> DataFrame:
     """Create or replace the diagnosis, payer and facility dimensions, and return the members they hold."""
-    found = pin(members(silver))
-    for dimension in LABELLED_DIMENSIONS:
-        key = F.col("member_key").cast("int" if dimension == "diagnosis" else "string").alias(KEYS[dimension][1])
-        rows = found.where(F.col("dimension") == dimension).select(key, "label", "label_variants", "encounters")
-        lake.table(f"dim_{dimension}").overwrite(rows)
-    return _stored_members(lake, LABELLED_DIMENSIONS, ["label", "label_variants", "encounters"])
+    lake.replace_tables(_labelled_tables(silver))
+    return _stored_members(lake, LABELLED_DIMENSIONS, _MEMBER_FACTS)
 
 
 def refresh_star(lake: Lakehouse, silver: DataFrame, current_year: int) -> DataFrame:
@@ -137,9 +134,8 @@ def refresh_star(lake: Lakehouse, silver: DataFrame, current_year: int) -> DataF
 
     Raises if a fact has a key without a row in its dimension.
     """
-    refresh_labelled_dimensions(lake, silver)
-    lake.table("dim_patient").overwrite(patients(silver))
-    lake.table("dim_date").overwrite(calendar(silver, current_year))
+    others = {"dim_patient": patients(silver), "dim_date": calendar(silver, current_year)}
+    lake.replace_tables(_labelled_tables(silver) | others)
     stored = lake.replace_table(FACT, facts(silver, lake.settings.merge_key))
     orphan = orphan_keys(lake).first()
     if orphan is not None:
@@ -173,6 +169,16 @@ def payer_mix_drilldown(silver: DataFrame) -> DataFrame:
     )
 
 
+def _labelled_tables(silver: DataFrame) -> dict[str, DataFrame]:
+    found = pin(members(silver))
+
+    def table(dimension: str) -> DataFrame:
+        key = F.col("member_key").try_cast("int" if dimension == "diagnosis" else "string").alias(KEYS[dimension][1])
+        return found.where(F.col("dimension") == dimension).select(key, *_MEMBER_FACTS)
+
+    return {f"dim_{dimension}": table(dimension) for dimension in LABELLED_DIMENSIONS}
+
+
 def _diagnosis_key() -> Column:
     return whole_number("ccs_diagnosis_code").alias("diagnosis_code")
 

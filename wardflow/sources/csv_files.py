@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.csv_text import field_at, split_fields, split_rows
-from wardflow.functions.names import strict_name
+from wardflow.functions.keys import quoted
+from wardflow.functions.names import name_list, strict_name, with_clean_names
 from wardflow.operators.joins import join_lookup
 from wardflow.operators.running import running_totals
 from wardflow.sources.scratch import pin
@@ -16,7 +17,8 @@ class CsvFiles:
     """Opened CSV files.
 
     ``files`` has one row per file: its listing, the cleaned ``names`` of its header (null if it has
-    none), whether these ``clash``, its ``record_count`` and the ``last_position`` of its rows.
+    none), whether these ``clash``, its ``record_count``, the ``last_position`` of its rows, and an
+    ``arrival_rank`` that rises with the time of arrival and then the name.
     """
 
     def __init__(self, listing: DataFrame, rows: DataFrame) -> None:
@@ -32,7 +34,8 @@ class CsvFiles:
             )
         )
         files = listing.join(outlines, "stored_name", "left").fillna(0, ["record_count", "last_position"])
-        self.files = pin(files.withColumn("clash", F.expr("(names <> array_distinct(names)) IS TRUE")))
+        facts = ["(names <> array_distinct(names)) IS TRUE AS clash", "monotonically_increasing_id() AS arrival_rank"]
+        self.files = pin(files.orderBy("arrived_at", "file_name").selectExpr("*", *facts))
 
     def records(self, files: DataFrame) -> DataFrame:
         """``position``, ``text`` and ``fields`` of the records of some ``files``, with their file's columns."""
@@ -45,24 +48,27 @@ class CsvFiles:
         Non-empty fields under other names are kept as a JSON object in the column ``rescue_as``.
         ``carry`` lists the columns of ``files`` to repeat on each record.
         """
-        wanted = F.lit(list(columns))
-        numbered = F.transform("names", lambda name, index: F.struct(name.alias("name"), (index + 1).alias("slot")))
-        layouts = files.select(
+        layouts = files.withColumn("wanted", name_list(list(columns))).selectExpr(
             "stored_name",
             *carry,
-            F.transform(wanted, lambda name: F.array_position("names", name).cast("int")).alias("slots"),
-            F.filter(numbered, lambda entry: ~F.array_contains(wanted, entry["name"])).alias("unknown"),
+            "transform(wanted, name -> int(array_position(names, name))) AS slots",
+            "transform(array_except(names, wanted), name -> (name, int(array_position(names, name)) AS slot)) AS other",
         )
-        fields = F.col("fields")
-        unknown = F.transform("unknown", lambda entry: F.struct(entry["name"], field_at(fields, entry["slot"])))
-        rescued = F.to_json(F.map_filter(F.map_from_entries(unknown), lambda _, value: value.isNotNull()))
-        return self.records(layouts).select(
-            *[field_at(fields, F.expr(f"slots[{index}]")).alias(name) for index, name in enumerate(columns.values())],
-            F.when(F.size("unknown") > 0, F.nullif(rescued, F.lit("{}"))).alias(rescue_as),
-            F.struct("position", *carry).alias("_origin"),
+        entries = f"map_from_entries(transform(other, entry -> (entry.name, {field_at('fields', 'entry.slot')})))"
+        rescued = f"nullif(to_json(map_filter({entries}, (name, value) -> value IS NOT NULL)), '{{}}')"
+        picked = [field_at("fields", f"slots[{index}]") for index in range(len(columns))]
+        return self.records(layouts).selectExpr(
+            *[f"{field} AS {quoted(column)}" for field, column in zip(picked, columns.values(), strict=True)],
+            f"CASE WHEN size(other) > 0 THEN {rescued} END AS {quoted(rescue_as)}",
+            f"struct(position, {', '.join(carry)}) AS _origin",
         )
 
 
+def read_uniform_csv(spark: SparkSession, path: str, strict_names: bool = True) -> DataFrame:
+    """Read files that all have the same header with Spark's CSV source: every value as text, clean column names."""
+    return with_clean_names(spark.read.csv(path, header=True, multiLine=True, escape='"'), strict_names)
+
+
 def rows_of_whole_files(files: DataFrame) -> DataFrame:
     """The rows of files that are held as one ``text`` each. Needs no shuffle."""
     rows = files.select("stored_name", F.posexplode(split_rows(F.col("text"))).alias("position", "text"))

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +36,7 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Hold rows as Parquet for the length of a block, in a new folder that is removed afterwards.
 
     For wide results: unlike ``pin``, each reader pays only for the columns it uses.
@@ -44,7 +44,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     own_folder = Location(spark, new_folder(spark, "staged"))
     try:
-        rows.write.parquet(own_folder.url)
+        rows.write.partitionBy(*partition_by).parquet(own_folder.url)
         yield spark.read.schema(rows.schema).parquet(own_folder.url)
     finally:
         own_folder.file_system.delete(own_folder.hadoop_path, True)

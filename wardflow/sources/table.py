@@ -11,11 +11,13 @@ import json
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardflow.functions.keys import quoted
 from wardflow.sources.storage import Location
 
 ROWS_PER_FILE = 4_000_000
@@ -23,21 +25,23 @@ ROWS_PER_FILE = 4_000_000
 
 @dataclass(frozen=True)
 class Version:
-    """A state of a table. Folders are relative to ``data/``, except for adopted ones, which are URLs."""
+    """A state of a table.
+
+    A folder is a whole write or one partition of a write, relative to ``data/``, or the URL of adopted data.
+    """
 
     number: int
     schema: StructType
     partition_by: tuple[str, ...]
     folders: tuple[str, ...]
 
-    def folders_named(self, names: Collection[str]) -> list[str]:
-        """The folders behind values of ``folder_of_file``."""
-        return [folder for folder in self.folders if (folder if folder.startswith("write=") else "") in names]
-
 
 class Table:
     """A stored table at a path. Writes keep the tasks they are given; see ``gathered``."""
 
+    file_format = "parquet"
+    write_options = {"maxRecordsPerFile": ROWS_PER_FILE, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
         self.spark = spark
         self.path = path
@@ -45,41 +49,40 @@ class Table:
 
     def version(self, number: int | None = None) -> Version | None:
         """The current version, or an earlier one by its number. None if the table was never written."""
-        versions = self._location("versions")
-        name = versions.last_match("*.json") if number is None else _version_file(number)
+        name = self._versions.last_match("*.json") if number is None else _version_file(number)
         if name is None:
             return None
-        state = json.loads(versions.child(name).read_text())
+        state = json.loads(self._versions.child(name).read_text())
         schema = StructType.fromJson(state["schema"])
         return Version(state["number"], schema, tuple(state["partition_by"]), tuple(state["folders"]))
 
     def exists(self) -> bool:
-        return self.version() is not None
+        return self._versions.last_match("*.json") is not None
 
     def read(self, version: Version | None = None, folders: Collection[str] | None = None) -> DataFrame:
         """The rows of a version, the current one by default, or only those in some of its folders."""
         version = version or self.version()
         if version is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        reader = self.spark.read.schema(version.schema)
+        reader = self.spark.read.format(self.file_format).schema(version.schema)
         urls = [self.folder_url(folder) for folder in (version.folders if folders is None else folders)]
-        if urls and version.partition_by:
-            reader = reader.option("basePath", f"{self.path}/data")
-        return reader.parquet(*urls).select(*version.schema.names)
+        if not (urls and version.partition_by):
+            return reader.load(urls)
+        return reader.option("basePath", self._data.url).load(urls).selectExpr(*map(quoted, version.schema.names))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Create the table, or replace all its rows and columns."""
-        self.publish(self._successor(self.version(), rows.schema, self._write(rows)))
+        self.publish(self._successor(self.version(), rows.schema, [self._write(rows)]))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. New columns widen the table; earlier files stay as they are and read them as null."""
-        self.swap(self.version(), (), rows)
+        base = self.version()
+        self.rewrite(base, base.folders if base else (), rows)
 
-    def swap(self, base: Version | None, folders: Collection[str], rows: DataFrame) -> None:
-        """Put rows in place of some folders of ``base``. Raises if the table has moved on since."""
+    def rewrite(self, base: Version | None, kept: Sequence[str], rows: DataFrame) -> None:
+        """Put rows in place of all but the ``kept`` folders of ``base``. Raises if the table has moved on since."""
         schema = _widened(base.schema, rows.schema) if base else rows.schema
-        kept = sorted(set(base.folders) - set(folders)) if base else []
-        self.publish(self._successor(base, schema, kept + self._write(rows)))
+        self.publish(self._successor(base, schema, [*kept, self._write(rows)]))
 
     def adopt(self, parquet_path: str) -> None:
         """Start an unpartitioned table from existing Parquet data, which is neither copied nor changed."""
@@ -91,31 +94,55 @@ class Table:
     def publish(self, version: Version) -> None:
         """Make a version the current one. Every write ends with this step."""
         state = vars(version) | {"schema": version.schema.jsonValue()}
-        self._location("versions").add_file(_version_file(version.number), json.dumps(state))
+        self._versions.add_file(_version_file(version.number), json.dumps(state))
+
+    def split(self, version: Version, names: Collection[str]) -> tuple[list[str], list[str]]:
+        """Divide a version into the folders behind some values of ``folder_of_file``, and the other folders."""
+        named, others = [], []
+        writes = {name.partition("/")[0] for name in names}
+        for folder in version.folders:
+            parts = self.partition_folders(folder) if folder in writes else [folder]
+            hits = [part for part in parts if (part if _is_own(part) else "") in names]
+            named += [folder] if hits == parts else hits
+            others += [part for part in parts if part not in hits]
+        return named, others
+
+    def partition_folders(self, folder: str) -> list[str]:
+        """The folders that directly hold the files of a folder of this table."""
+        is_whole_write = _is_own(folder) and "/" not in folder
+        return self._data.matches(folder + "/*=*" * len(self.partition_by)) if is_whole_write else [folder]
 
     def folder_url(self, folder: str) -> str:
-        return f"{self.path}/data/{folder}" if folder.startswith("write=") else folder
+        return f"{self._data.url}/{folder}" if _is_own(folder) else folder
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and of unfinished writes."""
         version = self.version()
         used = set(version.folders) if version else set()
-        return [self.folder_url(folder) for folder in self._folders_of("write=*") if folder not in used]
+        stored = self.partition_folders("write=*")
+        return [self.folder_url(folder) for folder in stored if used.isdisjoint({folder, folder.partition("/")[0]})]
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        write = f"write={uuid.uuid4()}"
-        writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(*self.partition_by)
-        writer.parquet(self.folder_url(write))
-        return self._folders_of(write)
-
-    def _folders_of(self, write: str) -> list[str]:
-        return self._location("data").matches(write + "/*=*" * len(self.partition_by))
+    def _write(self, rows: DataFrame) -> str:
+        folder = new_write()
+        writer = rows.write.format(self.file_format).options(**self.write_options).partitionBy(*self.partition_by)
+        writer.save(self.folder_url(folder))
+        return folder
 
     def _successor(self, base: Version | None, schema: StructType, folders: Sequence[str]) -> Version:
         return Version(base.number + 1 if base else 0, schema, self.partition_by, tuple(folders))
 
-    def _location(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+    @cached_property
+    def _data(self) -> Location:
+        return Location(self.spark, f"{self.path}/data")
+
+    @cached_property
+    def _versions(self) -> Location:
+        return Location(self.spark, f"{self.path}/versions")
+
+
+def new_write() -> str:
+    """A name for the folder of one write."""
+    return f"write={uuid.uuid4()}"
 
 
 def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -129,11 +156,15 @@ def file_of_row() -> Column:
 
 
 def folder_of_file(file: str) -> Column:
-    """The folder, as a version lists it, of a file that the table wrote; empty for an adopted file."""
+    """The folder, relative to ``data/``, of a file that the table wrote; empty for an adopted file."""
     encoded = F.regexp_extract(file, r"/data/(write=[^/]+(?:/[^/]+=[^/]*)*)/[^/]+\z", 1)
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
+def _is_own(folder: str) -> bool:
+    return folder.startswith("write=")
+
+
 def _version_file(number: int) -> str:
     return f"{number:012d}.json"
 

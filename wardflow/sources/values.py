@@ -12,4 +12,5 @@ from pyspark.sql import functions as F
 def frame_of(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """Like ``createDataFrame``, but in one partition and without starting Python workers to read it."""
     text = json.dumps(list(rows), default=datetime.isoformat)
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>")))
+    frame = spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>")))
+    return frame if rows else frame.where("false")

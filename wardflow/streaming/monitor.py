@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.columns import LOADED_AT
-from wardflow.operators.merge import upsert_into
+from wardflow.operators.merge import upsert_small
 from wardflow.operators.reshape import named
 from wardflow.plans.cleansing import cleanse
 from wardflow.plans.gates import negative_counts, null_counts
@@ -44,7 +44,7 @@ def monitor_quality(lake: Lakehouse, feed: BronzeFeed) -> None:
 
     def store(totals: DataFrame) -> None:
         totals = pin(totals)
-        upsert_into(lake.table(DAILY_QUALITY), totals, _KEY)
+        upsert_small(lake.table(DAILY_QUALITY), totals, _KEY)
         if alerts := totals.where("alert").count():
             log.warning("%d facility days exceed the gate limits; see %s", alerts, lake.table(DAILY_QUALITY).path)
 
