@@ -1,27 +1,67 @@
 """Sums and ratios that come out the same however the rows are partitioned."""
 
+from collections.abc import Callable
+from decimal import Decimal
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+class Amount(NamedTuple):
+    """A number to six decimal places, held as whole ``units`` and whole ``millionths`` in two doubles.
+
+    Whole doubles add up without rounding until about 9e15, in any order. Sums of amounts are thus as
+    exact as sums of decimals, without the cost of making a decimal of every row.
+    """
+
+    units: Column
+    millionths: Column
+
+    @classmethod
+    def of(cls, value: Column | str) -> "Amount":
+        units = F.rint(value)
+        return cls(units, F.rint((_column(value) - units) * 1e6))
+
+    def summed(self, add_up: Callable[[Column], Column] = F.sum) -> "Amount":
+        """The sum over a group; null if it has no values."""
+        return Amount(*map(add_up, self))
+
+    def minus(self, other: "Amount") -> "Amount":
+        return Amount(self.units - other.units, self.millionths - other.millionths)
+
+    def as_decimal(self) -> Column:
+        return exact(self.units) + self.millionths.try_cast("decimal(20,0)") * Decimal("0.000001")
+
+    def to_cents(self) -> Column:
+        """To two places, halves away from zero, as a double."""
+        return F.round(self.units * 100 + self.millionths / 1e4) / 100
+
+
 def exact(value: Column | str) -> Column:
     """A number as a decimal with six places. A value of 23 digits or more is no amount and gives null."""
     return _column(value).try_cast("decimal(28,6)")
 
 
-def exact_sum(value: Column | str) -> Column:
-    """Decimal sum of a group, zero if it has no values. Use it for sums that are added up again."""
-    return F.coalesce(F.sum(exact(value)), F.lit(0))
+def subtotal(value: Column | str) -> Column:
+    """The sum of a group's amounts as a decimal, zero if it has none. For sums that are added up again."""
+    return F.zeroifnull(Amount.of(value).summed().as_decimal())
+
+
+def grand_total(subtotals: Column | str) -> Column:
+    """The sum of subtotals as a double, zero if there are none."""
+    return F.zeroifnull(F.sum(subtotals)).cast("double")
 
 
 def total(value: Column | str) -> Column:
-    """``exact_sum`` as a double, for final results."""
-    return exact_sum(value).cast("double")
+    """The sum of a group's amounts as a double, zero if it has none."""
+    amount = Amount.of(value).summed()
+    return F.coalesce(amount.as_decimal().cast("double"), amount.units, F.lit(0.0))
 
 
 def mean(value: Column | str) -> Column:
-    """Mean of a group's values, from their exact sum; null if it has none."""
-    return ratio(exact_sum(value), F.count(value))
+    """The mean of a group's amounts; null if it has none."""
+    return ratio(total(value), F.count(value))
 
 
 def to_cents(value: Column | str) -> Column:

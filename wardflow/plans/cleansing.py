@@ -1,5 +1,7 @@
 """Type and standardise raw discharges. Columns that a batch lacks are passed over."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,10 +34,11 @@ def cleansed_values(rules: CleanseRules) -> dict[str, Column]:
     }
 
 
-def cleanse(bronze: DataFrame, rules: CleanseRules = CleanseRules()) -> DataFrame:
-    """Read the amounts, stay and gender; all other columns stay as they are."""
+def cleanse(bronze: DataFrame, rules: CleanseRules = CleanseRules(), only: Collection[str] | None = None) -> DataFrame:
+    """Read the amounts, stay and gender, or those of them that ``only`` names. Other columns stay as they are."""
     values = cleansed_values(rules)
-    return bronze.withColumns({column: values[column] for column in present(bronze, list(values))})
+    chosen = [column for column in values if only is None or column in only]
+    return bronze.withColumns({column: values[column] for column in present(bronze, chosen)})
 
 
 def with_whole_numbers(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardflow.columns import COHORT_KEY, UNKNOWN
 from wardflow.functions import clinical
-from wardflow.functions.arithmetic import exact, rounded_ratio, to_cents
+from wardflow.functions.arithmetic import Amount, rounded_ratio
 from wardflow.functions.picks import candidate, first_known
 from wardflow.operators.joins import join_lookup
 from wardflow.operators.reshape import named
@@ -67,21 +67,21 @@ def _count(test: Callable[[str], Column], column: str, history: History) -> Colu
     return history.lifetime(F.sum, F.when(test(column), 1).otherwise(0))
 
 
-def _sum(column: str, history: History) -> Column:
-    return history.lifetime(F.sum, exact(reported(column)))
+def _sum(column: str, history: History) -> Amount:
+    return Amount.of(reported(column)).summed(partial(history.lifetime, F.sum))
 
 
 def _total(column: str, history: History) -> Column:
-    return F.coalesce(to_cents(_sum(column, history)), F.lit(0.0))
+    return F.zeroifnull(_sum(column, history).to_cents())
 
 
 def _mean(column: str, history: History) -> Column:
     values = _count(F.col, gold.REPORTED_FLAGS[column], history)
-    return F.coalesce(rounded_ratio(_sum(column, history), values), F.lit(0.0))
+    return F.zeroifnull(rounded_ratio(_sum(column, history).as_decimal(), values))
 
 
 def _margin(history: History) -> Column:
-    return F.coalesce(to_cents(_sum(gold.CHARGES, history) - _sum(gold.COSTS, history)), F.lit(0.0))
+    return F.zeroifnull(_sum(gold.CHARGES, history).minus(_sum(gold.COSTS, history)).to_cents())
 
 
 def _home_rate(history: History) -> Column:
@@ -185,14 +185,12 @@ def with_running_totals(
     encounters: DataFrame, cohort: Sequence[str] = gold.COHORT, cluster_by: Sequence[str] = ()
 ) -> DataFrame:
     """Number each cohort's encounters and add its stay, charges and costs so far. Pass stored or pinned rows."""
-    values = {
-        gold.SEQUENCE: F.lit(1),
-        "cumulative_length_of_stay": F.col(gold.STAY),
-        "cumulative_charges": exact(gold.CHARGES),
-        "cumulative_costs": exact(gold.COSTS),
-    }
+    money = {"cumulative_charges": Amount.of(gold.CHARGES), "cumulative_costs": Amount.of(gold.COSTS)}
+    parts = {f"{name}_{part}": value for name, amount in money.items() for part, value in amount._asdict().items()}
+    values = {gold.SEQUENCE: F.lit(1), "cumulative_length_of_stay": F.col(gold.STAY), **parts}
     running = running_totals(encounters, cohort, gold.COHORT_ORDER, values, cluster_by)
-    return running.withColumns({name: to_cents(name) for name in ("cumulative_charges", "cumulative_costs")})
+    totals = {name: Amount(*(F.col(f"{name}_{part}") for part in Amount._fields)).to_cents() for name in money}
+    return running.withColumns(totals).drop(*parts)
 
 
 def rebuilt_totals(encounters: DataFrame, lifetime: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.columns import MERGE_KEY, RECENCY, RECORD_ID
 from wardflow.functions.keys import fingerprint, stable_id
+from wardflow.functions.picks import last_known
 from wardflow.operators.components import link_by_shared_values
 from wardflow.operators.joins import join_lookup, join_on
 from wardflow.operators.reshape import named
@@ -50,47 +51,55 @@ def encounter_clusters(cleansed: DataFrame) -> DataFrame:
 
 
 def identify_people(records: DataFrame, rules: Mapping[str, Sequence[str]] = PERSON_RULES) -> DataFrame:
-    """Add a ``person_id`` to the records of several systems, shared by all records of one person.
+    """Add to the records of several systems a ``person`` number, which all records of one person share.
 
-    Each record has its ``system``, its ``source_id`` there, and the columns that the rules name, null
-    where its system does not know them. Records that share no identifier are still linked through
-    others that do. The id is the smallest ``record_key`` of the person's records.
+    Each record has the columns that the rules name, null where its system does not know them. Records
+    that share no identifier are still linked through others that do. Those with exactly the same
+    identifiers, such as the bills of one patient, count as one node of the graph. ``records`` is read
+    twice, so pass stored or pinned rows.
     """
+    identifiers = sorted({column for columns in rules.values() for column in columns})
     links = {name: _link_value(columns) for name, columns in rules.items()}
-    keyed = pin(records.select("*", stable_id(["system", "source_id"]).alias("record_key"), *named(links)))
-    members = link_by_shared_values(keyed, "record_key", list(links))
-    people = members.groupBy("component").agg(F.min("record_key").alias("person_id"))
-    person_ids = join_lookup(members, people, ["component"]).drop("component")
-    identified = join_lookup(keyed.drop(*links), person_ids, ["record_key"])
-    return identified.withColumn("person_id", F.coalesce("person_id", "record_key"))
+    distinct = records.select(*identifiers).distinct()
+    identities = pin(distinct.select("*", F.monotonically_increasing_id().alias("node"), *named(links)))
+    components = link_by_shared_values(identities, "node", list(links))
 
+    linkable = identities.where(F.coalesce(*links).isNotNull())
+    people = join_on(linkable, components, ["node"], "left")
+    people = people.select(*identifiers, F.coalesce("component", "node").alias("person"))
+    return join_lookup(records, people, identifiers)
 
-def unify_people(identified: DataFrame, attributes: Sequence[str], totals: Sequence[str]) -> DataFrame:
-    """One row per person: the newest known value of each attribute, by ``updated_at``, and summed totals."""
 
-    def newest(column: str) -> Column:
-        return F.max(F.when(F.isnotnull(column), F.struct("updated_at", "record_key", column)))[column]
+def unify_people(identified: DataFrame, attributes: Sequence[str], totals: Sequence[str]) -> DataFrame:
+    """One row per person: the newest known value of each attribute, by ``updated_at``, and summed totals.
 
-    return identified.groupBy("person_id").agg(
+    A record without a ``person`` number has no usable identifier and stays on its own. The ``person_id``
+    comes from the ``system`` and ``source_id`` of the person's oldest record, so new records keep it.
+    """
+    origin = ["updated_at", "system", "source_id"]
+    alone = F.when(F.isnull("person"), F.struct("system", "source_id"))
+    people = identified.groupBy("person", alone.alias("alone")).agg(
+        F.min(F.struct(*origin)).alias("oldest"),
         F.count("*").alias("source_records"),
         F.array_join(F.sort_array(F.collect_set("system")), ",").alias("systems"),
-        *[newest(column).alias(column) for column in attributes],
+        *[last_known(F.col(column), origin).alias(column) for column in attributes],
         *[F.coalesce(F.sum(column), F.lit(0)).alias(column) for column in totals],
-        F.max("updated_at").alias("updated_at"),
+        F.max("updated_at").alias("last_updated"),
     )
+    person_id = stable_id(["system", "source_id"]).alias("person_id")
+    return people.select("*", "oldest.*").select(person_id, *people.drop("person", "alone", "oldest").columns)
 
 
 def _link_value(columns: Sequence[str]) -> Column:
-    """A digest of the comparable form of some identifiers; null if any is missing or blank."""
-    values = F.array(*map(_comparable, columns))
-    return F.when(F.forall(values, lambda value: value != ""), F.unhex(F.sha2(F.to_json(values), 256)))
+    """The comparable forms of some identifiers, one per line; null if any is missing or blank."""
+    return F.concat(*[F.concat(F.nullif(_comparable(column), F.lit("")), F.lit("\n")) for column in columns])
 
 
 def _comparable(column: str) -> Column:
     """An identifier without what systems write differently: case, spacing, punctuation, country code."""
     text = F.lower(F.col(column).cast("string"))
     if column == "email":
-        return F.trim(text)
+        return F.regexp_replace(text, r"\s", "")
     if column == "phone":
         return F.right(F.regexp_replace(text, "[^0-9]", ""), F.lit(10))
     words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.columns import DISCHARGE_COLUMNS, LOADED_AT, MERGE_KEY, RESCUED, SHORT_MERGE_KEY
-from wardflow.functions.arithmetic import exact, percent
+from wardflow.functions.arithmetic import percent, total
 from wardflow.functions.keys import fingerprint
 from wardflow.functions.parsing import amount, whole_number
 from wardflow.plans.bronze import sent_columns
@@ -32,11 +32,12 @@ def load_sizes(bronze: DataFrame) -> DataFrame:
 
 def file_totals(bronze: DataFrame) -> DataFrame:
     """Per loaded file, the figures to hold against what its sender reports."""
-    return bronze.groupBy("source_file").agg(
+    per_file = bronze.withColumn("charges", amount("total_charges")).groupBy("source_file")
+    return per_file.agg(
         F.count("*").alias("record_count"),
         F.count(RESCUED).alias("rescued_count"),
         F.count_distinct("facility_id").alias("facility_count"),
-        F.sum(exact(amount("total_charges"))).cast("double").alias("total_charges"),
+        F.when(F.count("charges") > 0, total("charges")).alias("total_charges"),
     )
 
 

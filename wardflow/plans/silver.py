@@ -22,8 +22,12 @@ from wardflow.sources.table import Table
 
 
 def silver_rows(bronze: DataFrame, merge_key: Sequence[str] = MERGE_KEY) -> DataFrame:
-    """What Silver holds for these Bronze rows, without facility details and audit columns."""
-    return newest_per_key(cleanse(bronze), merge_key, RECENCY)
+    """What Silver holds for these Bronze rows, without facility details and audit columns.
+
+    Only the key has to be cleansed on every row; the rest waits until the replaced versions are gone.
+    """
+    newest = newest_per_key(cleanse(bronze, only=merge_key), merge_key, RECENCY)
+    return cleanse(newest, only=set(bronze.columns) - set(merge_key))
 
 
 def silver_entry(lake: Lakehouse) -> ControlEntry:
@@ -73,20 +77,28 @@ def load_silver(lake: Lakehouse, bronze: DataFrame | None = None) -> Change | No
 def merge_batch(lake: Lakehouse, cleansed: DataFrame, run: Run) -> Change:
     """Reduce cleansed rows to one per encounter, enrich and stamp them, and upsert them into Silver."""
     key = usable_key(cleansed, lake.settings.merge_key)
-    rows = enrich(newest_per_key(cleansed, key, RECENCY), lake.facilities()).withColumns(
-        {
-            SILVER_LOADED_AT: wall_clock(run.started_at),
-            "silver_batch_id": F.lit(run.batch_id),
-            "source_system": F.lit(lake.settings.source_system),
-        }
-    )
+    stamps = {
+        SILVER_LOADED_AT: wall_clock(run.started_at),
+        "silver_batch_id": F.lit(run.batch_id),
+        "source_system": F.lit(lake.settings.source_system),
+    }
+    rows = enrich(newest_by_year(cleansed, key), lake.facilities()).withColumns(stamps)
     return keep_newest(lake.silver, rows, key)
 
 
-def keep_newest(table: Table, encounters: DataFrame, key: Sequence[str]) -> Change:
-    """Upsert one row per key into a table partitioned by year; a stored row yields only to a newer one."""
-    complete = with_absent_as_null(encounters, {"discharge_year": "string", "replaced_record_id": "bigint"})
-    rows = complete.withColumn(SILVER_PARTITION, whole_number("discharge_year"))
+def newest_by_year(cleansed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The newest row per key, with its Silver partition.
+
+    Each task's rows are put in the order of the partitions now, so that a write need not sort them
+    after they have been widened.
+    """
+    absent = {"discharge_year": "string", "replaced_record_id": "bigint"}
+    rows = with_absent_as_null(newest_per_key(cleansed, key, RECENCY), absent)
+    return rows.withColumn(SILVER_PARTITION, whole_number("discharge_year")).sortWithinPartitions(SILVER_PARTITION)
+
+
+def keep_newest(table: Table, rows: DataFrame, key: Sequence[str]) -> Change:
+    """Upsert the rows of ``newest_by_year`` into a table; a stored row yields only to a newer one."""
     if not table.exists():
         return replace_all_in(table, rows)
     with staged(rows) as source:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.columns import COHORT_KEY, LOADED_AT, RECORD_ID, SILVER_LOADED_AT
-from wardflow.functions.arithmetic import exact_sum, total
+from wardflow.functions.arithmetic import grand_total, subtotal, total
 from wardflow.functions.clock import as_instant, wall_clock
 from wardflow.operators.merge import delete_from
 from wardflow.plans import arrivals, cohorts, maintenance
@@ -207,7 +207,7 @@ def gold_delete_patients(spark: SparkSession, folder: str, since: datetime = LAT
     per_cohort = both.groupBy(*gold.COHORT).agg(
         F.count_if("before").alias("held"),
         F.count_if(~F.col("before")).alias("left"),
-        exact_sum(gold.CHARGES).alias("charges"),
+        subtotal(gold.CHARGES).alias("charges"),
         F.bool_or("is_new").alias("in_scope"),
     )
     deleted = F.col("held") - F.col("left")
@@ -215,7 +215,7 @@ def gold_delete_patients(spark: SparkSession, folder: str, since: datetime = LAT
         F.sum("held").alias("rows_before"),
         F.sum(deleted).alias("rows_deleted"),
         F.sum("left").alias("rows_left"),
-        total("charges").alias("charges_left"),
+        grand_total("charges").alias("charges_left"),
         F.sum(F.when(F.col("in_scope"), 0).otherwise(deleted)).alias("deleted_outside_scope"),
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.arithmetic import exact_sum, rounded_ratio, total
+from wardflow.functions.arithmetic import grand_total, rounded_ratio, subtotal, total
 from wardflow.operators.ranking import overall
 from wardflow.operators.reshape import by_dimension
 from wardflow.plans import gold_layout as gold
@@ -37,7 +37,7 @@ def check_breakdowns(rows: DataFrame, year: int) -> DataFrame:
     """
     columns = {dimension: GOLD_NAMES[dimension] for dimension in BREAKDOWNS}
     cube = rows.groupBy(*columns.values(), F.when(F.col(gold.YEAR) == year, str(year)).alias("year")).agg(
-        F.count("*").alias("encounters"), exact_sum(gold.CHARGES).alias("charges")
+        F.count("*").alias("encounters"), subtotal(gold.CHARGES).alias("charges")
     )
     scoped = pin(cube).withColumn("scope", F.explode(F.array_compact(F.array(F.lit("all"), "year"))))
     groups = (
@@ -46,7 +46,7 @@ def check_breakdowns(rows: DataFrame, year: int) -> DataFrame:
         .agg(row_count().alias("encounters"), F.sum("charges").alias("charges"))
         .withColumn("share", rounded_ratio(F.col("encounters") * 100, overall("encounters", ["scope", "dimension"]), 1))
     )
-    totals = [row_count().alias("encounters"), total("charges").alias("total_charges")]
+    totals = [row_count().alias("encounters"), grand_total("charges").alias("total_charges")]
     report = groups.groupBy("scope", "dimension").agg(
         F.count("*").alias("group_count"),
         *totals,

@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.arithmetic import exact_sum, total
+from wardflow.functions.arithmetic import grand_total, subtotal
 from wardflow.operators.joins import join_lookup
 from wardflow.operators.reshape import by_dimension
 from wardflow.plans import gold_layout as gold
@@ -46,7 +46,7 @@ def figures_per_selection(rows: DataFrame, selections: DataFrame) -> DataFrame:
     ``selections`` has a ``filter_id`` and a list for each of ``SHARED_FILTERS``. A selection is joined
     to the rows by equality on its most selective list, and its other lists are tested on the matches.
     """
-    own = {"charges": exact_sum(gold.CHARGES), "costs": exact_sum(gold.COSTS)}
+    own = {"charges": subtotal(gold.CHARGES), "costs": subtotal(gold.COSTS)}
     by = [*SHARED_FILTERS.values(), gold.PATIENT]
     cells = cohort_cells(rows, ["lifetime_total_charges"], by, own, many_cells=True)
     offered = cells.select("*", by_dimension(SHARED_FILTERS | {_UNFILTERED: F.lit("")}))
@@ -59,8 +59,8 @@ def figures_per_selection(rows: DataFrame, selections: DataFrame) -> DataFrame:
         .agg(
             row_count().alias("encounters"),
             F.count_distinct(gold.PATIENT).alias("unique_patients"),
-            total("charges").alias("total_charges"),
-            total("costs").alias("total_costs"),
+            grand_total("charges").alias("total_charges"),
+            grand_total("costs").alias("total_costs"),
             row_sum("lifetime_total_charges").alias("lifetime_charges"),
         )
     )
