@@ -59,6 +59,10 @@ def test_the_daily_run_ends_with_valid_layers_and_summaries(run):
     assert len(run("validate")) == 24
 
 
+def test_status_ends_with_the_closing_figures_of_gold(run):
+    assert run("status")[-1][:3] == ["3", "2", "2"]
+
+
 def test_a_filtered_report_keeps_the_lifetime_of_the_whole_cohort(run):
     ((encounter_count, lifetime_charges, *_),) = run("report", "headline", "--discharge-years", "2021", "1999")
     assert (encounter_count, lifetime_charges) == ("1", "150.0")

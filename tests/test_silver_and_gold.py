@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from tests.builders import bronze_frame, directory_frame, discharge, loaded_on, rows_of
 from tests.comparison import assert_same_table
-from wardflow.plans import drill, validation
+from wardflow.plans import control_log, drill, validation
 from wardflow.plans import gold_layout as gold
 from wardflow.plans.control import WatermarkRegression
 from wardflow.plans.daily import advance_layers
 from wardflow.plans.facilities import DIRECTORY_NAME, refresh_dimension
 from wardflow.plans.gates import GateFailure
 from wardflow.plans.gold import gold_entry, refresh_gold
-from wardflow.plans.lakehouse import Lakehouse
 from wardflow.plans.silver import load_silver, silver_entry
 from wardflow.queries.extract import new_lakehouse
 from wardflow.settings import CleanseRules, GateLimits
@@ -81,6 +80,16 @@ def test_the_restarted_run_reports_the_batch_that_it_found_written(story):
     assert silver.metadata["duplicates_removed"] == "0"
 
 
+def test_failures_stay_visible_in_the_history_of_the_control_table(story):
+    writes = story[0].control.history()
+    assert rows_of(control_log.last_runs(writes), "table_name", "status", "failed_writes") == [
+        ("gold_encounters", "SUCCESS", 1),
+        ("silver_discharges", "SUCCESS", 1),
+        ("silver_facilities", "SUCCESS", 0),
+    ]
+    assert control_log.regressions(writes).isEmpty()
+
+
 def test_silver_loses_and_doubles_no_row(story):
     lake, _ = story
     assert rows_of(lake.silver.read(), "record_id", "replaced_record_id", DIRECTORY_NAME) == [
@@ -152,9 +161,11 @@ def test_a_rejected_batch_stops_the_run_before_any_write(spark, rows, limits):
         advance_layers(lake, bronze_frame(spark, rows))
     assert (silver_entry(lake).status, gold_entry(lake).status) == ("FAILED", None)
     assert not lake.silver.exists()
+    if rows:
+        assert rows_of(lake.gate_verdicts.read(), "gates_passed", "verdict") == [(1, "FAILED")]
 
 
-def test_a_batch_without_any_key_column_fails(spark, lake: Lakehouse):
+def test_a_batch_without_any_key_column_fails(spark, lake):
     with pytest.raises(ValueError, match="none of the key columns"):
         load_silver(lake, bronze_frame(spark, FIRST_DAY).drop(*lake.settings.merge_key))
 

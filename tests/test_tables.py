@@ -61,7 +61,7 @@ def test_an_upsert_moves_a_row_out_of_its_old_partition(spark, table):
 def test_adopted_data_is_never_changed(spark, lake, tmp_path):
     path = str(tmp_path / "history")
     frame(spark, LAYOUT, ROWS).write.parquet(path)
-    lake.bronze.adopt(path)
+    lake.bronze.adopt(path, LAYOUT)
     merge.delete_from(lake.bronze, frame(spark, "id int", [(1,)]), ["id"])
     assert rows_of(lake.bronze.read()) == ROWS[1:]
     assert rows_of(spark.read.parquet(path)) == ROWS

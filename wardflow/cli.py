@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.functions.clock import utc_now
 from wardflow.operators.reshape import present
-from wardflow.plans import file_checks, maintenance, profiling, validation
+from wardflow.plans import control_log, file_checks, maintenance, profiling, validation
 from wardflow.plans.daily import run_daily
 from wardflow.plans.lakehouse import GOLD, Lakehouse
-from wardflow.reports import marts, star
+from wardflow.reports import executive, marts, star
 from wardflow.reports.catalog import VISUALS
 from wardflow.reports.filters import FILTERS, apply_filters
 from wardflow.session import cluster_session, local_session
@@ -62,6 +62,16 @@ def _marts(lake: Lakehouse, _: argparse.Namespace) -> None:
     star.refresh_star(lake, silver, utc_now().year)
 
 
+def _status(lake: Lakehouse, options: argparse.Namespace) -> None:
+    """Show each table's last run, the runs that went back in time or lost rows, and Gold's closing figures."""
+    writes = lake.control.history()
+    _print(control_log.last_runs(writes), options)
+    _print(control_log.regressions(writes), options)
+    if lake.gold.exists():
+        _print(executive.rows_by_batch(lake.gold.read()), options)
+        _print(executive.run_summary(lake.gold.read(), lake.facilities()), options)
+
+
 def _validate(lake: Lakehouse, options: argparse.Namespace) -> int:
     """Test the three layers. The exit status is 1 if a rule is broken."""
     settings = lake.settings
@@ -137,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=["bronze", *_FEED_JOBS])
     stream.add_argument("source")
     command("marts", _marts)
+    command("status", _status)
     command("validate", _validate)
     command("compact", _compact).add_argument("--catalog-name")
     command("audit", _audit).add_argument("source")

@@ -83,13 +83,10 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 def rounded_ratio(part: Column | str, count: Column | str, places: int = 2) -> Column:
     """An integer or decimal divided by a count, to ``places`` decimals, halves away from zero.
 
-    Division in doubles or decimals is itself inexact and can push a quotient across a half, so this
-    works with the remainder. The result is null for a count of zero.
+    Division in doubles can push a quotient across a half, so this divides decimals, to sixteen places.
+    The result is null for a count of zero.
     """
-    part, count, scale = _column(part), _column(count), 10**places
-    shifted = F.abs(part).cast("decimal(38,6)") * (2 * scale) + count
-    units = (shifted - shifted % (2 * count)) / (2 * count)
-    return F.when(count > 0, F.when(part < 0, -units).otherwise(units).cast("double") / scale)
+    return F.round(F.try_divide(exact(part), count), places).cast("double")
 
 
 def _column(value: Column | str) -> Column:

@@ -29,6 +29,9 @@ INPUTS = (
 # The prior variance of a category's log odds. It keeps rare codes from standing out after one death.
 _PRIOR_VARIANCE = 0.1
 
+# Further passes over the training rows lower the loss by well under one percent.
+_PASSES = 40
+
 # Risks that agree in this many decimals count as tied in the area under the curve.
 _RISK_DECIMALS = 5
 
@@ -50,7 +53,7 @@ class MortalityModel:
         if deaths in (0, rows):
             return cls(None, base_rate)
         penalty = 1 / (rows * _PRIOR_VARIANCE)
-        learner = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-4)
+        learner = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=_PASSES)
         return cls(learner.fit(with_features(cases, INPUTS)), base_rate)
 
     def score(self, silver: DataFrame) -> DataFrame:

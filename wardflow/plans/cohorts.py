@@ -42,6 +42,7 @@ class _CellHistory(History):
     def __init__(self, cohort: Sequence[str]) -> None:
         self.partials: dict[str, tuple[Combine, Column]] = {}
         self.key = list(cohort)
+        self._names: dict[tuple[Combine, str], str] = {}
         self._yearly_key = [*cohort, gold.YEAR]
         self._all_years = Window.partitionBy(*cohort)
         self._years_so_far = self._all_years.orderBy(gold.YEAR)
@@ -54,7 +55,8 @@ class _CellHistory(History):
         return self._across_cells(combine, value).over(self._years_so_far)
 
     def _across_cells(self, combine: Combine, value: Column) -> Column:
-        name = f"_partial_{len(self.partials)}"
+        """Measures that need the same partial, such as the total and the mean of charges, share it."""
+        name = self._names.setdefault((combine, str(value)), f"_partial_{len(self._names)}")
         self.partials[name] = (combine, value)
         return combine(F.col(name))
 

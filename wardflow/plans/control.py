@@ -65,6 +65,11 @@ class ControlTable:
             self.table.put_records([])
         return self.table.read()
 
+    def history(self) -> DataFrame:
+        """Every write that the table's earlier states still show, as a log for ``control_log``."""
+        earlier = self.read().union(self.table.read(folders=self.table.unused_folders()))
+        return earlier.distinct().withColumn("update_id", F.xxhash64(*CONTROL_KEY, "last_updated"))
+
     def entry(self, table_name: str, layer: str, watermark_column: str) -> ControlEntry:
         for row in self.table.records():
             if _key_of(row) == (table_name, watermark_column):
@@ -109,8 +114,9 @@ class Run:
         return f"{self.last.layer}_batch_{self.started_at:%Y%m%d_%H%M%S}"
 
     def mark(self, status: str, **changes: object) -> None:
-        stamps = {"last_batch_id": self.batch_id, "last_updated": max(utc_now(), self.started_at), "status": status}
-        self.control.put(replace(self.last, **{"last_batch_record_count": None} | stamps | changes))
+        now = self.started_at if status == RUNNING else max(utc_now(), self.started_at + timedelta.resolution)
+        row = {"last_batch_id": self.batch_id, "last_batch_record_count": None, "last_updated": now, "status": status}
+        self.control.put(replace(self.last, **row | changes))
 
     def require_progress(self, watermark: datetime | None) -> None:
         """Raise if a new watermark lies before the recorded one."""

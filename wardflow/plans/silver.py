@@ -15,7 +15,7 @@ from wardflow.operators.reshape import with_absent_as_null
 from wardflow.plans.cleansing import cleanse
 from wardflow.plans.control import SUCCESS, ControlEntry, Run, is_past, past_watermark
 from wardflow.plans.facilities import DIRECTORY_NAME, enrich
-from wardflow.plans.gates import GATE_COUNT, all_gates, enforce, require_first_batch
+from wardflow.plans.gates import GATE_COUNT, admit
 from wardflow.plans.lakehouse import SILVER, SILVER_PARTITION, Lakehouse
 from wardflow.sources.scratch import staged
 from wardflow.sources.table import Table
@@ -42,8 +42,7 @@ def load_silver(lake: Lakehouse, bronze: DataFrame | None = None) -> Change | No
     write, and a repeated write changes nothing, so a stopped run is simply started again. Returns
     None if nothing is new.
     """
-    last, limits = silver_entry(lake), lake.settings.gates
-    is_first = not lake.silver.exists()
+    last, is_first = silver_entry(lake), not lake.silver.exists()
     watermark, bronze_version = None if is_first else last.watermark_value, None
     if bronze is None:
         bronze, bronze_version = _unread_bronze(lake.bronze, watermark and last.metadata.get("bronze_version"))
@@ -53,21 +52,16 @@ def load_silver(lake: Lakehouse, bronze: DataFrame | None = None) -> Change | No
 
     with lake.control.track(last) as run:
         usable_key(batch, lake.settings.merge_key)
-        checked = enforce(all_gates(batch, limits, loaded=F.max(LOADED_AT)), limits).first()
-        if is_first:
-            require_first_batch(checked.total_rows, limits)
+        verdict = admit(lake, batch, F.lit(run.batch_id)).first()
         change = merge_batch(lake, batch, run)
-        taken_in, coverage = (
-            lake.silver.read()
-            .agg(F.count_if(is_past(LOADED_AT, watermark)), percent(F.count(DIRECTORY_NAME), F.count("*")))
-            .first()
-        )
+        figures = [F.count_if(is_past(LOADED_AT, watermark)), percent(F.count(DIRECTORY_NAME), F.count("*"))]
+        taken_in, coverage = lake.silver.read().agg(*figures).first()
         run.succeed(
-            checked.loaded or watermark,
+            verdict.loaded_until if verdict else watermark,
             taken_in,
             change.final_rows,
-            gates_passed=f"{checked.gates_passed}/{GATE_COUNT}",
-            duplicates_removed=checked.total_rows - taken_in,
+            gates_passed=verdict and f"{verdict.gates_passed}/{GATE_COUNT}",
+            duplicates_removed=verdict and verdict.total_rows - taken_in,
             facility_coverage_pct=f"{coverage:.1f}",
             bronze_version=bronze_version,
         )

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.columns import DISCHARGE_COLUMNS, FACILITY_COLUMNS, LOADED_AT
+from wardflow.columns import BRONZE_SCHEMA, DISCHARGE_COLUMNS, FACILITY_COLUMNS, LOADED_AT
 from wardflow.functions.clock import as_instant, wall_clock
 from wardflow.operators.reshape import with_absent_as_null
 from wardflow.plans import file_checks, profiling
@@ -49,7 +49,7 @@ def bronze_facility_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_skip_loaded_files(spark: SparkSession, folder: str) -> DataFrame:
     """Append to the existing Bronze history only the files it does not name yet, and account for every file."""
     extract, lake = Extract(spark, folder), new_lakehouse(spark)
-    lake.bronze.adopt(extract.path("discharges"))
+    lake.bronze.adopt(extract.path("discharges"), BRONZE_SCHEMA)
     files = ingest_discharges(lake, extract.land("discharge_files")).outcomes()
     held = lake.bronze.read().groupBy(F.col("source_file").alias("file_name")).agg(F.count("*").alias("rows_after"))
     return files.join(held, "file_name", "left").fillna(0, "rows_after")

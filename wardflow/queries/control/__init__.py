@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.columns import LOADED_AT, RECORD_ID
+from wardflow.columns import BRONZE_SCHEMA, LOADED_AT, RECORD_ID
 from wardflow.functions.arithmetic import total
 from wardflow.functions.clock import wall_clock
 from wardflow.operators.joins import join_on
@@ -23,7 +23,7 @@ def daily_run_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Build the layers from the history, run the day's files through them, and sum up Gold by age and gender."""
     extract = Extract(spark, folder)
     lake = extract.replay_lakehouse()
-    lake.bronze.adopt(extract.path("discharges"))
+    lake.bronze.adopt(extract.path("discharges"), BRONZE_SCHEMA)
     advance_layers(lake)
     history_ends = silver_entry(lake).watermark_value or datetime.min
 

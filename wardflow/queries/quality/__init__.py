@@ -1,6 +1,7 @@
 """Quality gates on incoming batches, and tests of the layers and reports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.plans import gates, validation
 from wardflow.plans.gold import refresh_gold
@@ -27,7 +28,9 @@ def gate_negative_amounts(spark: SparkSession, folder: str, limits: GateLimits =
 
 def gates_per_batch(spark: SparkSession, folder: str, limits: GateLimits = GateLimits()) -> DataFrame:
     """Run all three gates on every load, and store a verdict for each."""
-    return gates.record_verdicts(new_lakehouse(spark, gates=limits), Extract(spark, folder).cleansed())
+    lake, load = new_lakehouse(spark, gates=limits), "bronze_batch_id"
+    verdicts = gates.admit(lake, Extract(spark, folder).cleansed(), F.col(load))
+    return verdicts.withColumnRenamed("batch_id", load).drop("loaded_until")
 
 
 def bronze_validation(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,6 +98,11 @@ def score_distribution(rows: DataFrame) -> DataFrame:
     return scores.withColumn("share_pct", percent("row_count", overall("row_count")))
 
 
+def rows_by_batch(stored: DataFrame) -> DataFrame:
+    """How many rows of the stored Gold table each run wrote last, the newest run first."""
+    return stored.groupBy("etl_batch_id").agg(F.count("*").alias("row_count")).orderBy(F.desc("etl_batch_id"))
+
+
 def run_summary(rows: DataFrame, facilities: DataFrame | None) -> DataFrame:
     """One row to close a Gold run with: size, distinct patients and facilities, coverage and key averages."""
     own = {"scores": F.sum("data_quality_score")}

@@ -31,5 +31,6 @@ def local_session(cores: int = 8, memory: str = "8g", options: Mapping[str, str]
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }
     return cluster_session(resources | dict(options or {}))

@@ -56,9 +56,10 @@ class CsvFiles:
         )
         entries = f"map_from_entries(transform(other, entry -> (entry.name, {field_at('fields', 'entry.slot')})))"
         rescued = f"nullif(to_json(map_filter({entries}, (name, value) -> value IS NOT NULL)), '{{}}')"
-        picked = [field_at("fields", f"slots[{index}]") for index in range(len(columns))]
-        return self.records(layouts).selectExpr(
-            *[f"{field} AS {quoted(column)}" for field, column in zip(picked, columns.values(), strict=True)],
+        picked = F.expr(f"transform(slots, slot -> {field_at('fields', 'slot')})")
+        records = self.records(layouts).withColumn("picked", picked)
+        return records.selectExpr(
+            *[f"picked[{index}] AS {quoted(column)}" for index, column in enumerate(columns.values())],
             f"CASE WHEN size(other) > 0 THEN {rescued} END AS {quoted(rescue_as)}",
             f"struct(position, {', '.join(carry)}) AS _origin",
         )

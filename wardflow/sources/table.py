@@ -84,12 +84,11 @@ class Table:
         schema = _widened(base.schema, rows.schema) if base else rows.schema
         self.publish(self._successor(base, schema, [*kept, self._write(rows)]))
 
-    def adopt(self, parquet_path: str) -> None:
+    def adopt(self, parquet_path: str, layout: str) -> None:
         """Start an unpartitioned table from existing Parquet data, which is neither copied nor changed."""
         if self.partition_by or self.exists():
             raise ValueError(f"only a new, unpartitioned table can adopt data: {self.path}")
-        schema = self.spark.read.parquet(parquet_path).schema
-        self.publish(self._successor(None, schema, [Location(self.spark, parquet_path).url]))
+        self.publish(self._successor(None, StructType.fromDDL(layout), [Location(self.spark, parquet_path).url]))
 
     def publish(self, version: Version) -> None:
         """Make a version the current one. Every write ends with this step."""
