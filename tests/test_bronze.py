@@ -30,7 +30,7 @@ def test_any_written_records_are_read_back_exactly(spark, configure, folder, who
     chance = random.Random(4)
     pieces = ["a", " ", ",", '"', '""', "\n", "\r\n", "\n\n", "é", "\\", "\N{GRINNING FACE}"]
     records = [[str(i), *("".join(chance.choices(pieces, k=chance.randrange(5))) for _ in "xy")] for i in range(600)]
-    records[7][1] = "long, " * 3000
+    records[7][1] = "long, " * 50_000
     land(folder, "unix.csv", csv_text([["N", "X", "Y"], *records[:300]]))
     reordered = [["y", "x", "n"], *(record[::-1] for record in records[300:])]
     land(folder, "windows.csv", "\ufeff\r\n" + csv_text(reordered, "\r\n") + "\r\n")

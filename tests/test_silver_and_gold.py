@@ -11,7 +11,7 @@ from wardflow.plans import control_log, drill, validation
 from wardflow.plans import gold_layout as gold
 from wardflow.plans.control import WatermarkRegression
 from wardflow.plans.daily import advance_layers
-from wardflow.plans.facilities import DIRECTORY_NAME, refresh_dimension
+from wardflow.plans.facilities import DIRECTORY_NAME, current_facilities, enrich, refresh_dimension
 from wardflow.plans.gates import GateFailure
 from wardflow.plans.gold import gold_entry, refresh_gold
 from wardflow.plans.silver import load_silver, silver_entry
@@ -165,6 +165,12 @@ def test_a_rejected_batch_stops_the_run_before_any_write(spark, rows, limits):
         assert rows_of(lake.gate_verdicts.read(), "gates_passed", "verdict") == [(1, "FAILED")]
 
 
+def test_the_directory_outranks_a_sent_column_of_the_same_name(spark):
+    rows = bronze_frame(spark, [discharge(1)]).withColumn(DIRECTORY_NAME, F.lit("as sent"))
+    enriched = enrich(rows, current_facilities(directory_frame(spark, DIRECTORY)))
+    assert rows_of(enriched, DIRECTORY_NAME) == [("Hill",)]
+
+
 def test_a_batch_without_any_key_column_fails(spark, lake):
     with pytest.raises(ValueError, match="none of the key columns"):
         load_silver(lake, bronze_frame(spark, FIRST_DAY).drop(*lake.settings.merge_key))

@@ -54,11 +54,15 @@ def refresh_dimension(lake: Lakehouse, directory: DataFrame) -> None:
 def enrich(
     rows: DataFrame, facilities: DataFrame | None, id_column: str = "facility_id", details: Sequence[str] = ()
 ) -> DataFrame:
-    """Add some or all details of each row's facility. They are null without a match, or without a dimension."""
+    """Add some or all details of each row's facility. They are null without a match, or without a dimension.
+
+    Where a sender has added a column with the name of a detail, the directory's value takes its place.
+    """
     if facilities is None:
         return with_absent_as_null(rows, {name: DETAIL_TYPES[name] for name in details or DETAIL_TYPES})
     chosen = facilities.select("facility_id", *details) if details else facilities.drop(RECORD_ID, "version_count")
-    return join_lookup(rows, chosen.withColumnRenamed("facility_id", id_column), [id_column])
+    without_namesakes = rows.drop(*(set(rows.columns) & set(chosen.columns) - {"facility_id"}))
+    return join_lookup(without_namesakes, chosen.withColumnRenamed("facility_id", id_column), [id_column])
 
 
 def match_coverage(bronze: DataFrame, facilities: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ GOLD = "gold_encounters"
 GOLD_RUNS = "gold_runs"
 CONTROL = "control"
 
-SILVER_PARTITION = "year_partition"
+# Corrections mostly concern recent loads, so under this partitioning an upsert leaves old months alone.
+SILVER_PARTITION = "load_month"
 
 _RUN_LOG_SCHEMA = """
     version int, operation string, affected_cohorts bigint, previous_rows bigint, deleted_rows bigint,

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wardflow.columns import LOADED_AT, MERGE_KEY, RECENCY, SILVER_LOADED_AT
 from wardflow.functions.arithmetic import percent
 from wardflow.functions.clock import wall_clock
-from wardflow.functions.parsing import whole_number
 from wardflow.operators.dedup import newest_per_key
 from wardflow.operators.merge import Change, replace_all_in, upsert_into, upsert_newer_into, usable_key
 from wardflow.operators.reshape import with_absent_as_null
@@ -76,23 +75,23 @@ def merge_batch(lake: Lakehouse, cleansed: DataFrame, run: Run) -> Change:
         "silver_batch_id": F.lit(run.batch_id),
         "source_system": F.lit(lake.settings.source_system),
     }
-    rows = enrich(newest_by_year(cleansed, key), lake.facilities()).withColumns(stamps)
+    rows = enrich(newest_by_month(cleansed, key), lake.facilities()).withColumns(stamps)
     return keep_newest(lake.silver, rows, key)
 
 
-def newest_by_year(cleansed: DataFrame, key: Sequence[str]) -> DataFrame:
+def newest_by_month(cleansed: DataFrame, key: Sequence[str]) -> DataFrame:
     """The newest row per key, with its Silver partition.
 
     Each task's rows are put in the order of the partitions now, so that a write need not sort them
     after they have been widened.
     """
-    absent = {"discharge_year": "string", "replaced_record_id": "bigint"}
-    rows = with_absent_as_null(newest_per_key(cleansed, key, RECENCY), absent)
-    return rows.withColumn(SILVER_PARTITION, whole_number("discharge_year")).sortWithinPartitions(SILVER_PARTITION)
+    rows = with_absent_as_null(newest_per_key(cleansed, key, RECENCY), {"replaced_record_id": "bigint"})
+    month = F.year(LOADED_AT) * 100 + F.month(LOADED_AT)
+    return rows.withColumn(SILVER_PARTITION, month).sortWithinPartitions(SILVER_PARTITION)
 
 
 def keep_newest(table: Table, rows: DataFrame, key: Sequence[str]) -> Change:
-    """Upsert the rows of ``newest_by_year`` into a table; a stored row yields only to a newer one."""
+    """Upsert the rows of ``newest_by_month`` into a table; a stored row yields only to a newer one."""
     if not table.exists():
         return replace_all_in(table, rows)
     with staged(rows) as source:

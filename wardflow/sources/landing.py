@@ -17,6 +17,7 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 _MODIFIED = "unix_millis(_metadata.file_modification_time)"
 _FILE_FACTS = ("_metadata.file_name AS stored_name", "length AS file_size", f"{_MODIFIED} AS modified")
 _MILLISECONDS_PER_HOUR = 3_600_000
+_NEGLIGIBLE_BYTES = 2**18
 
 
 @dataclass(frozen=True)
@@ -59,12 +60,17 @@ class LandingFolder:
             "max(modified) AS last",
             f"collect_set(modified div {_MILLISECONDS_PER_HOUR}) AS hours",
             "coalesce(max(file_size), 0) AS largest",
+            "coalesce(sum(file_size), 0) AS total",
         ).first()
         in_listed_hour = F.expr(f"{_MODIFIED} div {_MILLISECONDS_PER_HOUR}").isin(listed.hours)
         landed_then = F.expr(_MODIFIED).between(listed.first, listed.last) & in_listed_hour
 
         is_small = F.col("_metadata.file_size") <= self.whole_file_bytes
         rows = rows_of_whole_files(self._text(landed_then & is_small, wholetext="true"))
+        cores = self.spark.sparkContext.defaultParallelism
+        if min(listed.largest, self.whole_file_bytes) > max(listed.total / cores, _NEGLIGIBLE_BYTES):
+            # One file is more than a core's share of the work, so its rows are dealt out before they are parsed.
+            rows = rows.repartition(cores, "stored_name", "position")
         if listed.largest > self.whole_file_bytes:
             rows = rows.unionByName(rows_of_lines(self._text(landed_then & ~is_small, lineSep="\n")))
         return CsvFiles(listing, rows)

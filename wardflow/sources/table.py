@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from wardflow.functions.keys import quoted
 from wardflow.sources.storage import Location
 
-ROWS_PER_FILE = 4_000_000
+ROWS_PER_FILE = 2_000_000
 
 
 @dataclass(frozen=True)

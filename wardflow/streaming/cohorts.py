@@ -9,7 +9,7 @@ from wardflow.plans.cleansing import cleanse
 from wardflow.plans.cohorts import per_cohort
 from wardflow.plans.encounters import encounters
 from wardflow.plans.lakehouse import SILVER_PARTITION, Lakehouse
-from wardflow.plans.silver import keep_newest, newest_by_year
+from wardflow.plans.silver import keep_newest, newest_by_month
 from wardflow.streaming.feed import BronzeFeed, catch_up
 
 COHORT_MEASURES = "cohort_measures"
@@ -42,7 +42,7 @@ def apply_batch(lake: Lakehouse, bronze: DataFrame) -> None:
     merge_key, cohort_key = lake.settings.merge_key, lake.settings.cohort_key
     batch = cleanse(bronze.select(*dict.fromkeys([*INPUT_COLUMNS, *merge_key])), lake.settings.cleansing)
     versions = lake.table(f"{COHORT_MEASURES}_inputs", [SILVER_PARTITION])
-    keep_newest(versions, newest_by_year(batch, merge_key), merge_key)
+    keep_newest(versions, newest_by_month(batch, merge_key), merge_key)
 
     touched = as_lookup(batch.select(*cohort_key).distinct())
     history = encounters(join_on(versions.read(), touched, cohort_key, "left_semi"))
