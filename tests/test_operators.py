@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,14 +29,15 @@ def test_running_totals_equal_a_plain_loop(spark, configure, slice_rows, cluster
     chance = random.Random(1)
     ids = [*range(-300, 300), *chance.sample(range(2**40, 2**62), 400)]
     rows = [(i, skewed_group(chance), chance.choice([None, 1, 2]), chance.choice([None, -5, 1, 7])) for i in ids]
-    totals, expected = defaultdict(int), []
-    for row_id, group, _, value in sorted(rows, key=lambda row: (row[2] or 0, row[0])):
+    totals, per_year, expected = defaultdict(int), Counter(row[1:3] for row in rows), []
+    for row_id, group, year, value in sorted(rows, key=lambda row: (row[2] or 0, row[0])):
         totals[group] += value or 0
-        expected.append((row_id, totals[group]))
+        expected.append((row_id, totals[group], per_year[group, year]))
 
     data = frame(spark, "id bigint, group string, year int, value int", rows)
-    result = running_totals(data, ["group"], ["year", "id"], {"so_far": F.col("value")}, cluster_by)
-    assert rows_of(result, "id", "so_far") == sorted(expected)
+    sizes = data.groupBy("group", "year").count()
+    result = running_totals(data, ["group"], ["year", "id"], {"so_far": F.col("value")}, cluster_by, attach=sizes)
+    assert rows_of(result, "id", "so_far", "count") == sorted(expected)
 
 
 def test_running_totals_spread_a_single_group_over_tasks(spark, configure):

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardflow.operators.joins import join_on
 from wardflow.sources.table import ROWS_PER_FILE
 
 SLICE_ROWS_SETTING = "spark.wardflow.minSliceRows"
@@ -20,42 +21,51 @@ def running_totals(
     order: Sequence[str],
     values: Mapping[str, Column],
     cluster_by: Sequence[str] = (),
+    attach: DataFrame | None = None,
 ) -> DataFrame:
     """Add, for each named value, its sum from the first row of the group up to the current one.
 
     Rows are ordered ascending, nulls first. The last ``order`` column must be a unique, non-null
     number. Null values count as zero. ``rows`` is read several times, so pass stored or pinned rows.
 
-    A plain window would sort each group in one task. Here groups are cut into slices by the leading
-    order columns and, if that leaves any too large, by quantile ranges of the last one. The totals of
-    earlier slices enter each slice as one opening row, so every slice is summed on its own.
+    A plain window would sort each group in one task. Here groups are cut into sections by the leading
+    order columns and, if that leaves any too large, into slices by quantile ranges of the last one. The
+    totals of earlier slices enter each slice as one opening row, so every slice is summed on its own.
 
-    The rows are shuffled once. If they are to be written by partition, name the partition columns in
-    ``cluster_by``, and that shuffle also gathers them. They must be constant within a slice.
+    The rows are shuffled once, and that shuffle can do two more things:
+
+    cluster_by: columns, constant within a section, by which to gather the rows for a partitioned write.
+    attach: one row per section, whose other columns are added to the section's rows. They travel in
+        the opening rows, so the rows themselves need no join, which a large section would skew.
     """
-    if not group:
-        return running_totals(rows.withColumn("_all", F.lit(0)), ["_all"], order, values, cluster_by).drop("_all")
     *leading, unique = order
-    place, cluster = [*leading, "_range"], list(cluster_by or [*group, *leading])
+    section = [*group, *leading]
+    cluster, slice_key = list(cluster_by or section), list(dict.fromkeys([*cluster_by, *section, "_range"]))
     ranges, pieces = _cuts_needed(rows, cluster)
     sliced = rows.withColumns({"_range": _range_number(rows, unique, ranges), **values})
 
-    slice_key = list(dict.fromkeys([*cluster_by, *group, *place]))
-    earlier = Window.partitionBy(*group).orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*group).orderBy(*leading, "_range").rowsBetween(Window.unboundedPreceding, -1)
     slices = sliced.groupBy(*slice_key).agg(*[F.sum(name).alias(name) for name in values])
     openings = slices.withColumns({name: F.sum(name).over(earlier) for name in values})
 
-    unit = F.xxhash64(*group, *leading)
-    one_slice = Window.partitionBy(*dict.fromkeys([*cluster_by, "_unit", "_piece", *slice_key])).orderBy(unique)
+    one_slice = Window.partitionBy(*dict.fromkeys([*cluster_by, "_hash", "_piece", *slice_key])).orderBy(unique)
     so_far = one_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
+    results = {name: F.zeroifnull(F.sum(name).over(so_far)) for name in values}
+    if attach is not None:
+        packed = attach.select(*section, F.struct(*attach.drop(*section).columns).alias("_attached"))
+        openings = join_on(openings, packed, section, "left")
+        results["_attached"] = F.first("_attached").over(so_far)
+
+    summed = (
         sliced.unionByName(openings, allowMissingColumns=True)
-        .withColumns({"_unit": unit, "_piece": (F.pmod(unit, pieces) + F.col("_range")) % pieces})
+        .withColumn("_hash", F.xxhash64(F.lit(0), *section))
+        .withColumn("_piece", (F.pmod("_hash", pieces) + F.col("_range")) % pieces)
         .repartition(*cluster, "_piece")
-        .withColumns({name: F.coalesce(F.sum(name).over(so_far), F.lit(0)) for name in values})
+        .withColumns(results)
         .where(F.col(unique).isNotNull())
-        .drop("_range", "_unit", "_piece")
+        .drop("_range", "_hash", "_piece")
     )
+    return summed if attach is None else summed.select("*", "_attached.*").drop("_attached")
 
 
 def _cuts_needed(rows: DataFrame, cluster: Sequence[str]) -> tuple[int, int]:
