@@ -5,8 +5,9 @@ import random
 
 import pytest
 
-from tests.builders import csv_text, discharge_file, rows_of
+from tests.builders import bronze_frame, csv_text, discharge, discharge_file, rows_of
 from wardflow.columns import LOADED_AT, RESCUED
+from wardflow.operators.merge import delete_from
 from wardflow.plans.bronze import ingest_discharges, refresh_facilities, sent_columns
 from wardflow.plans.drill import Interruption, StopsAfterWrite
 from wardflow.plans.lakehouse import BRONZE, BRONZE_FACILITIES, Lakehouse
@@ -73,6 +74,18 @@ def test_files_are_loaded_once_even_if_a_run_stops_before_its_control_row(spark,
     version = lake.bronze.version()
     ingest_discharges(lake, landing)
     assert lake.bronze.version() == version
+    indexed = rows_of(lake.loaded_files.read(), "bronze_version", "file_name")
+    assert indexed == [(0, "a.csv"), (0, "z 50%+.csv"), (1, "b.csv")]
+
+
+def test_a_file_whose_rows_were_deleted_can_be_loaded_again(spark, lake, folder):
+    landing = LandingFolder(spark, str(folder))
+    land(folder, "day_1.csv", discharge_file({"total_charges": "resent"}))
+    lake.bronze.overwrite(bronze_frame(spark, [discharge(1), discharge(2, day=2)]))
+    assert ingest_discharges(lake, landing).record_count == 0
+    delete_from(lake.bronze, bronze_frame(spark, [discharge(1)]), ["source_file"])
+    ingest_discharges(lake, landing)
+    assert rows_of(lake.bronze.read(), "record_id", "total_charges") == [(2, "$100.00"), (3, "resent")]
 
 
 def test_each_new_export_replaces_the_rows_and_columns_of_the_directory(spark, lake, folder):

@@ -1,5 +1,6 @@
 """The control table: how far each table has read its source, and how its last run ended."""
 
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -13,6 +14,8 @@ from wardflow.operators.dedup import newest_per_key
 from wardflow.operators.merge import upsert_small
 from wardflow.sources.ledger import Ledger
 
+log = logging.getLogger(__name__)
+
 RUNNING, SUCCESS, FAILED = "RUNNING", "SUCCESS", "FAILED"
 
 CONTROL_KEY = ("table_name", "watermark_column")
@@ -117,6 +120,7 @@ class Run:
         now = self.started_at if status == RUNNING else max(utc_now(), self.started_at + timedelta.resolution)
         row = {"last_batch_id": self.batch_id, "last_batch_record_count": None, "last_updated": now, "status": status}
         self.control.put(replace(self.last, **row | changes))
+        log.info("%s: %s %s", self.last.table_name, self.batch_id, status)
 
     def require_progress(self, watermark: datetime | None) -> None:
         """Raise if a new watermark lies before the recorded one."""

@@ -43,6 +43,7 @@ class Lakehouse:
         self.control = ControlTable(spark, settings.location(CONTROL))
         self.bronze = self.table(BRONZE)
         self.bronze_facilities = self.table(BRONZE_FACILITIES)
+        self.loaded_files = self.table("loaded_files")
         self.refused_files = self.table("refused_files")
         self.malformed_records = self.table("malformed_records")
         self.gate_verdicts = self.table("gate_verdicts")

@@ -1,7 +1,8 @@
 SELECT filter_id, count(record_id) AS encounters, count(DISTINCT patient_id) AS unique_patients,
     coalesce(sum(charges), 0)::DOUBLE AS total_charges, coalesce(sum(costs), 0)::DOUBLE AS total_costs,
-    coalesce(sum(cohort_charges), 0)::DOUBLE AS lifetime_charges
-FROM report_filters LEFT JOIN gold
+    coalesce(sum(all_charges), 0)::DOUBLE AS lifetime_charges
+FROM report_filters
+LEFT JOIN (SELECT *, sum(charges) OVER (PARTITION BY cohort) AS all_charges FROM bills)
     ON (coalesce(len(discharge_years), 0) = 0 OR list_contains(discharge_years, year))
     AND (coalesce(len(age_groups), 0) = 0 OR list_contains(age_groups, age_group))
     AND (coalesce(len(genders), 0) = 0 OR list_contains(genders, gender))

@@ -11,8 +11,8 @@ from wardflow.functions.arithmetic import grand_total, subtotal
 from wardflow.operators.joins import join_lookup
 from wardflow.operators.reshape import by_dimension
 from wardflow.plans import gold_layout as gold
-from wardflow.plans.cohorts import cohort_cells
 from wardflow.reports.weighting import row_count, row_sum
+from wardflow.sources.scratch import pin
 
 # The filters that all pages share and the Gold column behind each, the most selective first.
 SHARED_FILTERS = {
@@ -46,10 +46,16 @@ def figures_per_selection(rows: DataFrame, selections: DataFrame) -> DataFrame:
     ``selections`` has a ``filter_id`` and a list for each of ``SHARED_FILTERS``. A selection is joined
     to the rows by equality on its most selective list, and its other lists are tested on the matches.
     """
-    own = {"charges": subtotal(gold.CHARGES), "costs": subtotal(gold.COSTS)}
-    by = [*SHARED_FILTERS.values(), gold.PATIENT]
-    cells = cohort_cells(rows, ["lifetime_total_charges"], by, own, many_cells=True)
-    offered = cells.select("*", by_dimension(SHARED_FILTERS | {_UNFILTERED: F.lit("")}))
+    cells = pin(
+        rows.groupBy(gold.FACILITY, *SHARED_FILTERS.values(), gold.PATIENT).agg(
+            F.count("*").alias("encounters"),
+            subtotal(gold.CHARGES).alias("charges"),
+            subtotal(gold.COSTS).alias("costs"),
+        )
+    )
+    lifetimes = cells.groupBy(*gold.COHORT).agg(F.sum("charges").alias("cohort_charges"))
+    labels = by_dimension(SHARED_FILTERS | {_UNFILTERED: F.lit("")})
+    offered = join_lookup(cells, lifetimes, gold.COHORT).select("*", labels)
 
     passes = [~_is_set(name) | F.array_contains(name, F.col(column)) for name, column in SHARED_FILTERS.items()]
     figures = (
@@ -61,7 +67,7 @@ def figures_per_selection(rows: DataFrame, selections: DataFrame) -> DataFrame:
             F.count_distinct(gold.PATIENT).alias("unique_patients"),
             grand_total("charges").alias("total_charges"),
             grand_total("costs").alias("total_costs"),
-            row_sum("lifetime_total_charges").alias("lifetime_charges"),
+            row_sum("cohort_charges").alias("lifetime_charges"),
         )
     )
     return selections.select("filter_id").join(figures, "filter_id", "left").fillna(0)
