@@ -29,12 +29,14 @@ def land(folder, name: str, content: str, hour: int = 0) -> None:
 def test_any_written_records_are_read_back_exactly(spark, configure, folder, whole_file_bytes):
     configure("spark.sql.files.maxPartitionBytes", 2000)
     chance = random.Random(4)
-    pieces = ["a", " ", ",", '"', '""', "\n", "\r\n", "\n\n", "é", "\\", "\N{GRINNING FACE}"]
-    records = [[str(i), *("".join(chance.choices(pieces, k=chance.randrange(5))) for _ in "xy")] for i in range(600)]
+    pieces = [*"a ,\"\n\r\t\\#é\x00\uffff\N{GRINNING FACE}", '""', "\r\n", "\n\n", "NULL"]
+    records = [[str(i), *("".join(chance.choices(pieces, k=chance.randrange(5))) for _ in "xy")] for i in range(6000)]
     records[7][1] = "long, " * 50_000
-    land(folder, "unix.csv", csv_text([["N", "X", "Y"], *records[:300]]))
-    reordered = [["y", "x", "n"], *(record[::-1] for record in records[300:])]
+    land(folder, "unix.csv", csv_text([["N", "X", "Y"], *records[:3000]]))
+    reordered = [["y", "x", "n"], *(record[::-1] for record in records[3000:5900])]
     land(folder, "windows.csv", "\ufeff\r\n" + csv_text(reordered, "\r\n") + "\r\n")
+    filler = [f"extra {i}" for i in range(100)]
+    land(folder, "wide.csv", csv_text([filler + line for line in [["N", "X", "Y"], *records[5900:]]]))
 
     landing = LandingFolder(spark, str(folder), whole_file_bytes=whole_file_bytes)
     files = landing.open(landing.listing())

@@ -1,17 +1,22 @@
 """Cut CSV text into rows and fields.
 
 Spark's CSV source applies one header to all files of a scan and cannot tell a short record from one
-that ends in empty fields. Landed files each bring their own header, so they are read as text and cut
-by these expressions. The quantifiers are possessive, which keeps matching linear in the text.
+that ends in empty fields. Landed files each bring their own header, so they are read as text, cut into
+rows here, and handed to ``from_csv`` row by row. The quantifiers are possessive, which keeps matching
+linear in the text.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ROW = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n|\z))++'
 _FIELD = r',((?:[^,"]++|"[^"]*+"?)*+)'
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# from_csv needs a fixed number of fields, and it takes two characters for markers of its own.
+_PARSED_FIELDS = 48
+_PARSER_MARKERS = ("\x00", "\uffff")
+
 
 def split_rows(content: Column) -> Column:
     """The non-empty rows of a file, header first. A line break inside quotes does not end a row."""
@@ -24,13 +29,32 @@ def first_row(content: Column) -> Column:
 
 
 def split_fields(row: Column) -> Column:
-    """The fields of a row, without their quoting and untrimmed."""
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), row), F.lit(_FIELD), 1), _unquoted)
+    """Exactly the fields of any row, without their quoting and untrimmed."""
+    return F.transform(_quoted_fields(row), _unquoted)
+
+
+def field_count(row: Column) -> Column:
+    return F.size(_quoted_fields(row))
+
+
+def with_values(rows: DataFrame, text: Column, header_fields: Column) -> DataFrame:
+    """Add the array ``values``: the fields of each row, null where empty. Nulls may follow the last field.
+
+    Rows that ``from_csv`` cannot take are left to ``split_fields``, which is several times slower.
+    """
+    names = [f"c{index}" for index in range(_PARSED_FIELDS)]
+    is_plain = header_fields <= _PARSED_FIELDS
+    for marker in _PARSER_MARKERS:
+        is_plain &= ~text.contains(marker)
+    padded = F.concat(text, F.repeat(F.lit(","), _PARSED_FIELDS - header_fields))
+    parsed = F.from_csv(padded, ", ".join(f"{name} string" for name in names), {"escape": '"'})
+    exact = F.transform(split_fields(text), lambda field: F.when(field != "", field))
+    values = F.when(F.isnull("_parsed"), exact).otherwise(F.expr("array(_parsed.*)"))
+    return rows.withColumn("_parsed", F.when(is_plain, parsed)).withColumn("values", values).drop("_parsed")
 
 
-def field_at(fields: str, position: str) -> str:
-    """SQL for the field at a position counted from 1. Null if it is empty, absent, or the position is 0."""
-    return f"nullif(get({fields}, {position} - 1), '')"
+def _quoted_fields(row: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), row), F.lit(_FIELD), 1)
 
 
 def _unquoted(field: Column) -> Column:

@@ -5,13 +5,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions.csv_text import field_at, split_fields, split_rows
+from wardflow.functions.csv_text import split_fields, split_rows, with_values
 from wardflow.functions.keys import quoted
 from wardflow.functions.names import name_list, strict_name, with_clean_names
 from wardflow.operators.joins import join_lookup
 from wardflow.operators.running import running_totals
 from wardflow.sources.scratch import pin
 
+# The index of the field under a name; -1, which holds no value, if the header lacks the name.
+_SLOT = "int(array_position(names, name)) - 1"
+
 
 class CsvFiles:
     """Opened CSV files.
@@ -38,9 +41,8 @@ class CsvFiles:
         self.files = pin(files.orderBy("arrived_at", "file_name").selectExpr("*", *facts))
 
     def records(self, files: DataFrame) -> DataFrame:
-        """``position``, ``text`` and ``fields`` of the records of some ``files``, with their file's columns."""
-        records = join_lookup(self._rows.where("position > 0"), files, ["stored_name"], "inner")
-        return records.withColumn("fields", split_fields(F.col("text")))
+        """The ``position`` and ``text`` of the records of some ``files``, with their file's columns."""
+        return join_lookup(self._rows.where("position > 0"), files, ["stored_name"], "inner")
 
     def read(self, files: DataFrame, columns: Mapping[str, str], rescue_as: str, carry: Sequence[str]) -> DataFrame:
         """The records of some ``files``, with fields picked by name. ``columns`` maps names to columns.
@@ -51,15 +53,15 @@ class CsvFiles:
         layouts = files.withColumn("wanted", name_list(list(columns))).selectExpr(
             "stored_name",
             *carry,
-            "transform(wanted, name -> int(array_position(names, name))) AS slots",
-            "transform(array_except(names, wanted), name -> (name, int(array_position(names, name)) AS slot)) AS other",
+            "size(names) AS width",
+            f"transform(wanted, name -> {_SLOT}) AS slots",
+            f"transform(array_except(names, wanted), name -> (name, {_SLOT} AS slot)) AS other",
         )
-        entries = f"map_from_entries(transform(other, entry -> (entry.name, {field_at('fields', 'entry.slot')})))"
+        entries = "map_from_entries(transform(other, entry -> (entry.name, get(`values`, entry.slot))))"
         rescued = f"nullif(to_json(map_filter({entries}, (name, value) -> value IS NOT NULL)), '{{}}')"
-        picked = F.expr(f"transform(slots, slot -> {field_at('fields', 'slot')})")
-        records = self.records(layouts).withColumn("picked", picked)
+        records = with_values(self.records(layouts), F.col("text"), F.col("width"))
         return records.selectExpr(
-            *[f"picked[{index}] AS {quoted(column)}" for index, column in enumerate(columns.values())],
+            *[f"get(`values`, get(slots, {i})) AS {quoted(column)}" for i, column in enumerate(columns.values())],
             f"CASE WHEN size(other) > 0 THEN {rescued} END AS {quoted(rescue_as)}",
             f"struct(position, {', '.join(carry)}) AS _origin",
         )
