@@ -80,6 +80,11 @@ def test_marts_are_stamped_with_their_source(run, lake):
     assert lake.read("fact_encounter").count() == 3
 
 
+def test_bronze_itself_can_feed_a_stream(run, lake):
+    run("stream", "quality", f"{lake.bronze.path}/data")
+    assert rows_of(lake.read("daily_quality"), "facility_id", "total_rows") == [("1", 2), ("2", 1)]
+
+
 def test_files_can_be_checked_without_loading_them(run, site):
     assert run("audit", f"{site}/discharges")[0][:3] == ["day.csv", "ok", "11"]
     assert ["length_of_stay", "1"] in [row[:2] for row in run("profile", f"{site}/discharges")]
