@@ -36,6 +36,11 @@ _SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
 _CONTEXT_WORDS = 3
 _LEVEL = 12
 
+# zstandard starts no match in the last bytes of a dictionary or block, and stores a short block raw or with an
+# entropy code as it sees fit. These endings rule out all three, so that a saving comes from matches alone.
+_DICTIONARY_END = b"\1" * 8
+_BLOCK_END = bytes(32) + bytes(range(128, 256))
+
 
 @dataclass(frozen=True)
 class LicenseRules:
@@ -43,7 +48,7 @@ class LicenseRules:
 
     templates: the wordings of each license. Each must hold one of the ``cues``.
     min_saving: the share of what a template saves on itself that it must save on a block.
-    winners: how many of the best-compressing templates at a cue are compared word by word.
+    winners: how many of the templates with the highest such share at a cue are compared word by word.
     min_similarity: twice the words in common over the words of template and notice together.
     """
 
@@ -127,7 +132,8 @@ class Scanner:
             if saved >= self._rules.min_saving * template.own_saving:
                 candidates.append((saved, template, start, block))
 
-        for saved, template, start, block in nlargest(self._rules.winners, candidates, key=lambda entry: entry[0]):
+        winners = nlargest(self._rules.winners, candidates, key=lambda entry: entry[0] / entry[1].own_saving)
+        for saved, template, start, block in winners:
             first, last, missing, added = template.differences(block)
             similarity = 2 * (len(template.words) - len(missing)) / (len(template.words) + last - first)
             negated = start + first > 0 and words[start + first - 1] == "not"
@@ -150,13 +156,14 @@ class _Template:
     def __init__(self, name: str, wording: str, plain: zstandard.ZstdCompressor) -> None:
         self.license, self.words = name, _words(wording)
         content = " ".join(self.words)
-        dictionary = zstandard.ZstdCompressionDict(_padded(content), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        raw = f" {content} ".encode() + _DICTIONARY_END
+        dictionary = zstandard.ZstdCompressionDict(raw, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self._plain, self._primed = plain, zstandard.ZstdCompressor(_LEVEL, dict_data=dictionary)
-        self.own_saving = self.saving(content)
+        self.own_saving = max(1, self.saving(content))
 
     def saving(self, block: str) -> int:
         """By how many bytes the template shortens the compressed block."""
-        data = _padded(block)
+        data = f" {block} ".encode() + _BLOCK_END
         return len(self._plain.compress(data)) - len(self._primed.compress(data))
 
     def differences(self, block: list[str]) -> tuple[int, int, list[str], list[str]]:
@@ -168,11 +175,6 @@ class _Template:
         return first, last, missing, [block[place] for place in sorted(set(range(first, last)) - set(common.values()))]
 
 
-def _padded(text: str) -> bytes:
-    """zstandard starts no match in the last bytes of its input or dictionary, which would hide short wordings."""
-    return f" {text} ".encode() + bytes(range(8))
-
-
 def _words(text: str) -> list[str]:
     return list(map(_normal, _WORD.findall(text)))
 
