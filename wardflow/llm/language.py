@@ -1,7 +1,7 @@
 """Tell the language of each text, with a calibrated score, and reject the texts that are in doubt."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
@@ -39,21 +39,20 @@ class Calibration:
         return softmax(logits * (self.sharpness * trust)[:, None])
 
     @classmethod
-    def fit(cls, logits: np.ndarray, word_counts: np.ndarray, truth: np.ndarray, precision: float) -> "Calibration":
-        """The likeliest scaling, and the lowest threshold from which the predictions are right often enough."""
+    def fit(cls, logits: np.ndarray, word_counts: np.ndarray, truth: np.ndarray, max_loss: float) -> "Calibration":
+        """The likeliest scaling, and the threshold that rejects the share ``max_loss`` of the right predictions.
+
+        A prediction that is more likely wrong than right is rejected in any case.
+        """
 
         def log_loss(candidate: Calibration) -> float:
             return -np.log(candidate.probabilities(logits, word_counts)[np.arange(len(truth)), truth] + 1e-9).mean()
 
         grid = product(np.geomspace(0.25, 4, 17).tolist(), (0.0, 0.5, 1.0, 2.0, 4.0, 8.0))
         scaling = min((cls(*values) for values in grid), key=log_loss)
-        scores = scaling.probabilities(logits, word_counts).max(axis=1)
-        surest_first = np.argsort(-scores, kind="stable")
-        right_so_far = np.cumsum((logits.argmax(axis=1) == truth)[surest_first]) / np.arange(1, len(truth) + 1)
-        # Wrong labels put the wanted precision out of reach. It is then measured against the surer half.
-        accepted = np.flatnonzero(right_so_far >= precision * right_so_far[len(truth) // 2])[-1] + 1
-        first_refused = scores[surest_first[accepted]] if accepted < len(truth) else 0.0
-        return cls(scaling.sharpness, scaling.half_trust_words, max(_LEAST_THRESHOLD, float(first_refused)))
+        right = scaling.probabilities(logits, word_counts).max(axis=1)[logits.argmax(axis=1) == truth]
+        threshold = float(np.quantile(right, max_loss)) if len(right) * max_loss >= 1 else 0.0
+        return replace(scaling, threshold=max(_LEAST_THRESHOLD, threshold))
 
 
 @dataclass(frozen=True)
@@ -75,16 +74,16 @@ class LanguageModel:
 
 def fit_language_model(
     docs: DataFrame,
-    training: Training = Training(max_rows=2000),
-    precision: float = 0.99,
+    training: Training = Training(max_rows=2000, steps=8000, learning_rate=0.3),
+    max_loss: float = 0.002,
     text_column: str = "text",
     language_column: str = "lang",
 ) -> LanguageModel:
     """Fit on a sample, bounded by ``training``, in which every language has the same allowance.
 
     Rows without a text or language are passed over, and repeated rows count once. Every fifth example
-    of a language is set aside for calibration, which aims at ``precision`` among accepted predictions.
-    Whole texts are rarely in doubt, so both parts also get a short excerpt of each of their texts.
+    of a language is set aside for calibration; ``max_loss`` is the share of right predictions that may be
+    rejected. Whole texts are rarely in doubt, so both parts also get a short excerpt of each text.
     """
     columns = column(text_column).cast("string").alias("text"), column(language_column).cast("string").alias("label")
     labelled = docs.select(*columns).where("label IS NOT NULL")
@@ -105,7 +104,7 @@ def fit_language_model(
     if not aside.any():
         return LanguageModel(languages, classifier, Calibration())
     logits, word_counts = classifier.logits(pa.array(texts[aside], pa.string()))
-    return LanguageModel(languages, classifier, Calibration.fit(logits, word_counts, classes[aside], precision))
+    return LanguageModel(languages, classifier, Calibration.fit(logits, word_counts, classes[aside], max_loss))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:

@@ -14,8 +14,8 @@ from wardflow.llm.workers import with_text_results
 
 KEEP_FROM = 0.7
 
-# Case and punctuation stay, since shouting and runs of symbols are marks of junk.
-_SUBWORDS = Subwords(shortest=1, longest=3)
+# Case and punctuation stay, since shouting and runs of symbols are marks of junk, as is a word said over and over.
+_SUBWORDS = Subwords(shortest=1, longest=3, mark_repeats=True)
 
 
 @dataclass(frozen=True)

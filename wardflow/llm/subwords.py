@@ -28,7 +28,7 @@ class Subwords:
     shortest: int
     longest: int
     fold_case: bool = False
-    mark_repeats: bool = True
+    mark_repeats: bool = False
     bucket_bits: int = 18
 
     def words(self, texts: pa.Array) -> Words:
