@@ -11,7 +11,9 @@ from wardflow.operators.merge import delete_from
 from wardflow.plans.bronze import ingest_discharges, refresh_facilities, sent_columns
 from wardflow.plans.drill import Interruption, StopsAfterWrite
 from wardflow.plans.lakehouse import BRONZE, BRONZE_FACILITIES, Lakehouse
+from wardflow.sources.csv_files import MAX_FIELDS
 from wardflow.sources.landing import LandingFolder
+from wardflow.streaming.ingest import ingest_arrivals
 
 
 @pytest.fixture
@@ -25,8 +27,8 @@ def land(folder, name: str, content: str, hour: int = 0) -> None:
     os.utime(folder / name, (0, 1_700_000_000 + 3600 * hour))
 
 
-@pytest.mark.parametrize("whole_file_bytes", [2**20, 100], ids=["in one piece", "split over tasks"])
-def test_any_written_records_are_read_back_exactly(spark, configure, folder, whole_file_bytes):
+@pytest.mark.parametrize("widths", [(48, 256), (2, 3, 104)], ids=["usual widths", "widened twice"])
+def test_any_written_records_are_read_back_exactly(spark, configure, folder, widths):
     configure("spark.sql.files.maxPartitionBytes", 2000)
     chance = random.Random(4)
     pieces = [*"a ,\"\n\r\t\\#é\x00\uffff\N{GRINNING FACE}", '""', "\r\n", "\n\n", "NULL"]
@@ -38,12 +40,56 @@ def test_any_written_records_are_read_back_exactly(spark, configure, folder, who
     filler = [f"extra {i}" for i in range(100)]
     land(folder, "wide.csv", csv_text([filler + line for line in [["N", "X", "Y"], *records[5900:]]]))
 
-    landing = LandingFolder(spark, str(folder), whole_file_bytes=whole_file_bytes)
+    landing = LandingFolder(spark, str(folder), widths=widths)
     files = landing.open(landing.listing())
     found = files.read(files.files, {"n": "n", "x": "x", "y": "y"}, RESCUED, carry=["file_name"])
     assert rows_of(found, "n", "x", "y") == sorted(tuple(field or None for field in record) for record in records)
 
 
+def test_broken_quotes_and_surplus_fields_cost_no_other_record_at_any_width(spark, lake, folder):
+    # The stray quotes and surplus fields are deliberate.
+    odd = ['1,5" pin,White', '2,"St. Mary" East,White', '3, "Hill, North",White', "4,Long,White" + ",x" * 21_000]
+    records = "\n".join([*odd, *(f"{number},Plain,White" for number in range(5, 101))])
+    for width in (3, 47, 48, 49):
+        header = ["Facility Id", "Facility Name", "Race", *(f"More {number}" for number in range(width - 3))]
+        land(folder, f"{width}.csv", f"{','.join(header)}\n{records}\n")
+    ingest_discharges(lake, LandingFolder(spark, str(folder)))
+
+    readings = lake.bronze.read().groupBy("facility_id", "facility_name", "race").count()
+    assert rows_of(readings, "count") == [(4,)] * 100
+    assert rows_of(readings.where("facility_name <> 'Plain'"), "facility_name", "race") == [
+        (' "Hill', ' North"'),
+        ('"St. Mary" East', "White"),
+        ('5" pin', "White"),
+        ("Long", "White"),
+    ]
+
+
+@pytest.mark.parametrize("ingest", [ingest_discharges, ingest_arrivals], ids=["batch", "stream"])
+def test_a_file_that_cannot_be_read_is_refused_and_stops_no_other(spark, lake, folder, ingest):
+    land(folder, "it's endless.csv", "Facility Id\n1\n" + "," * 2 * MAX_FIELDS)
+    land(folder, "too wide.csv", "Facility Id," + ",".join(map(str, range(70))) + "\n2\n")
+    land(folder, "wide.csv", ",".join(map(str, range(50))) + ",Facility Id\n" + "," * 50 + "3\n")
+    land(folder, "sound.csv", "Facility Id\n4\n")
+    ingest(lake, LandingFolder(spark, str(folder), widths=(48, 64)))
+    assert rows_of(lake.bronze.read(), "facility_id") == [("3",), ("4",)]
+    refused = rows_of(lake.refused_files.read(), "file_name", "refusal")
+    assert refused == [("it's endless.csv", "not readable as CSV"), ("too wide.csv", "not readable as CSV")]
+
+
+def test_a_run_opens_only_new_files_and_refused_ones_that_were_sent_again(spark, lake, folder):
+    landing = LandingFolder(spark, str(folder))
+    for name, content in {"day 1": discharge_file({}), "header": "Gender\n", "menu": "dish\n", "bad": "a,a\n"}.items():
+        land(folder, f"{name}.csv", content)
+    ingest_discharges(lake, landing)
+    # Opening this file again would show, as the parser would give up on it.
+    land(folder, "day 1.csv", "," * 2 * MAX_FIELDS)
+    land(folder, "day 2.csv", discharge_file({}))
+    land(folder, "bad.csv", discharge_file({}))
+    opened = ingest_discharges(lake, landing).opened
+    assert rows_of(opened, "file_name", "record_count") == [("bad.csv", 1), ("day 2.csv", 1)]
+
+
 def test_files_are_loaded_once_even_if_a_run_stops_before_its_control_row(spark, lake, folder):
     landing = LandingFolder(spark, str(folder))
     land(folder, "z 50%+.csv", discharge_file({"total_charges": "1"}, {"total_charges": "2", "ward": "4,B"}))
@@ -94,6 +140,7 @@ def test_each_new_export_replaces_the_rows_and_columns_of_the_directory(spark, l
     landing = LandingFolder(spark, str(folder))
     land(folder, "old.csv", "Facility Id,Fax\n1,5\n2,6\n")
     refresh_facilities(lake, landing)
+    land(folder, "other.csv", "Beds\n7\n")
     land(folder, "new.csv", "Web Site,Facility Id\nx,3\n", hour=1)
     land(folder, "broken.csv", "City,city\n", hour=2)
     refresh_facilities(lake, landing)
@@ -101,6 +148,8 @@ def test_each_new_export_replaces_the_rows_and_columns_of_the_directory(spark, l
 
     directory = lake.bronze_facilities.read()
     assert rows_of(directory, *sent_columns(directory)) == [("x", "3")]
-    assert lake.bronze_facilities.version().number == 1
+    table = lake.bronze_facilities
+    assert table.version().number == 2
+    assert [list(sent_columns(table.read(table.version(n)))) for n in (0, 1)] == [["facility_id", "fax"], ["beds"]]
     entry = lake.control.entry(BRONZE_FACILITIES, "bronze", LOADED_AT)
     assert entry.last_batch_record_count == entry.total_record_count == 1

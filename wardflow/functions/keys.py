@@ -31,3 +31,8 @@ def patient_id() -> Column:
 def quoted(name: str) -> str:
     """A column name as an SQL identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def text_literal(value: str) -> str:
+    """A text as an SQL literal, whatever characters it holds."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"

@@ -35,7 +35,7 @@ def bronze_discharge_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_facility_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the Bronze facility table with the newest export, and name the columns that export adds."""
+    """Replace the Bronze facility table with each export in turn, and name the columns that the last one adds."""
     lake = new_lakehouse(spark)
     refresh_facilities(lake, Extract(spark, folder).land("facility_files"))
     table = lake.bronze_facilities
@@ -80,7 +80,9 @@ def append_with_schema_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Load files day by day into a table that gains their new columns, and show when each column came."""
     lake = new_lakehouse(spark, evolve_schema=True)
     start_bronze(lake)
-    added_on = dict.fromkeys(DISCHARGE_COLUMNS) | ingest_backlog(lake, Extract(spark, folder).land("discharge_files"))
+    added_on = dict.fromkeys(DISCHARGE_COLUMNS)
+    for day, names in ingest_backlog(lake, Extract(spark, folder).land("discharge_files")):
+        added_on = dict.fromkeys(names, day) | added_on
     history = [{"column_name": name, "added_on": day and day.isoformat()} for name, day in added_on.items()]
     columns = frame_of(spark, history, "column_name string, added_on date")
     return columns.join(profiling.column_fill(lake.bronze.read()), "column_name")
@@ -89,9 +91,11 @@ def append_with_schema_merge(spark: SparkSession, folder: str) -> DataFrame:
 def header_name_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """Show the column name that each raw header gets by the lenient and the strict rule, and where names clash."""
     extract = Extract(spark, folder)
-    discharges = extract.table("discharge_files").withColumn("dataset", F.lit("discharges"))
-    facilities = extract.table("facility_files").withColumn("dataset", F.lit("facilities"))
-    return file_checks.header_mapping(discharges.union(facilities))
+    discharges, facilities = (
+        file_checks.header_mapping(extract.land(archive)).select(F.lit(dataset).alias("dataset"), "*")
+        for dataset, archive in {"discharges": "discharge_files", "facilities": "facility_files"}.items()
+    )
+    return discharges.union(facilities)
 
 
 def landed_file_audit(spark: SparkSession, folder: str) -> DataFrame:

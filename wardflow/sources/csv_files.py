@@ -1,48 +1,121 @@
-"""Read a set of CSV files, each by its own header, with every value as text."""
+"""Read a set of CSV files, each by its own header, with every value as text.
+
+Spark's CSV source applies one header to all files of a scan. Here it is told that there is none, and
+reads all files in one scan into numbered text columns. A file's first row then says which of them
+holds which name.
+"""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from wardflow.functions.csv_text import split_fields, split_rows, with_values
 from wardflow.functions.keys import quoted
 from wardflow.functions.names import name_list, strict_name, with_clean_names
 from wardflow.operators.joins import join_lookup
-from wardflow.operators.running import running_totals
 from wardflow.sources.scratch import pin
 
+# The parser sets aside room for this many fields of a row. A file with a longer row is unreadable.
+MAX_FIELDS = 100_000
+
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 # The index of the field under a name; -1, which holds no value, if the header lacks the name.
 _SLOT = "int(array_position(names, name)) - 1"
 
+# What ties a file to its rows. A file with a wide header is scanned a second time, at a greater width.
+_FILE_KEY = ["stored_name", "width"]
+_TOO_WIDE = "unreadable AND names IS NOT NULL"
+
+
+def scan_rows(reader: DataFrameReader | DataStreamReader, path: str, width: int) -> DataFrame:
+    """The non-empty rows of a folder's files: the ``file``, the row's ``text`` and its first ``width`` ``values``.
+
+    Left to itself, the source would settle on one kind of line end per file and rewrite it inside
+    quotes too. Rows therefore end at a line feed, and a carriage return before it is taken off here.
+    """
+    options = {"multiLine": True, "lineSep": "\n", "columnNameOfCorruptRecord": "text", "maxColumns": MAX_FIELDS}
+    rows = reader.schema(f"{_text_schema(width)}, text string").options(**_QUOTING, **options).csv(path)
+    filled = [f"WHEN {name} IS NOT NULL THEN {index}" for index, name in enumerate(_numbered(width))]
+    values, last = F.expr(f"array({', '.join(_numbered(width))})"), F.expr(f"CASE {' '.join(reversed(filled))} END")
+    # The source shows the text, without its line end, of every row that has not exactly ``width`` fields.
+    text = F.coalesce("text", F.array_join(values, ",", ""))
+    rows = rows.select(F.col("_metadata").alias("file"), text.alias("text"), values.alias("values"), last.alias("last"))
+
+    holds_line_end = _returns_in(F.array_join("values", "")) > _returns_in(F.col("text"))
+    chopped = F.nullif(F.regexp_replace(F.get("values", F.col("last")), r"\r\z", ""), F.lit(""))
+    mended = F.when(holds_line_end, F.array_append(F.slice("values", 1, "last"), chopped)).otherwise(F.col("values"))
+    return rows.where(~F.col("text").isin("", _BYTE_ORDER_MARK)).select("file", "text", mended.alias("values"))
+
+
+def numbered_rows(scanned: DataFrame) -> DataFrame:
+    """Read the files, once. One task reads a whole file, so the ``line`` numbers of its rows have no gaps."""
+    return pin(scanned.withColumn("line", F.monotonically_increasing_id()))
+
 
+def with_field_count(rows: DataFrame, width: int, name: str) -> DataFrame:
+    """Add how many fields each row's ``text`` has, or ``width`` if it has more or a quote stays open.
+
+    Empty and absent fields both read as null, so a mark is appended to see in which column it lands.
+    """
+    marked = F.concat(F.translate("text", "#\uffff", "__"), F.lit(",#"))
+    options = _QUOTING | {"maxColumns": str(MAX_FIELDS + 1)}
+    parsed = rows.withColumn("_parsed", F.from_csv(marked, _text_schema(width), options))
+    count = F.expr(f"int(coalesce(nullifzero(array_position(array(_parsed.*), '#')) - 1, {width}))")
+    return parsed.withColumn(name, count).drop("_parsed")
+
+
+@dataclass(frozen=True)
 class CsvFiles:
     """Opened CSV files.
 
-    ``files`` has one row per file: its listing, the cleaned ``names`` of its header (null if it has
-    none), whether these ``clash``, its ``record_count``, the ``last_position`` of its rows, and an
-    ``arrival_rank`` that rises with the time of arrival and then the name.
+    ``files`` has one row per file: its listing, the ``raw_names`` and cleaned ``names`` of its header
+    (null if it has none), whether these ``clash``, its ``record_count``, and whether it is
+    ``unreadable`` at this ``width``.
     """
 
-    def __init__(self, listing: DataFrame, rows: DataFrame) -> None:
-        """Both are keyed by ``stored_name``. ``rows`` has each row's ``text`` and ``position``, 0 for the header."""
-        self._rows = rows
-        outlines = (
-            rows.select("stored_name", "position", F.when(F.col("position") == 0, F.col("text")).alias("header"))
-            .groupBy("stored_name")
-            .agg(
-                F.transform(split_fields(F.max("header")), strict_name).alias("names"),
-                F.count_if(F.col("position") > 0).alias("record_count"),
-                F.max("position").alias("last_position"),
-            )
-        )
-        files = listing.join(outlines, "stored_name", "left").fillna(0, ["record_count", "last_position"])
-        facts = ["(names <> array_distinct(names)) IS TRUE AS clash", "monotonically_increasing_id() AS arrival_rank"]
-        self.files = pin(files.orderBy("arrived_at", "file_name").selectExpr("*", *facts))
+    files: DataFrame
+    rows: DataFrame
+    width: int
 
-    def records(self, files: DataFrame) -> DataFrame:
-        """The ``position`` and ``text`` of the records of some ``files``, with their file's columns."""
-        return join_lookup(self._rows.where("position > 0"), files, ["stored_name"], "inner")
+    @classmethod
+    def of(cls, listing: DataFrame, rows: DataFrame, width: int, unreadable: Sequence[str] = ()) -> "CsvFiles":
+        """The listed files among some ``numbered_rows``. Both have a ``stored_name``."""
+        sizes = F.min("line").alias("line"), (F.count("*") - 1).alias("record_count")
+        spans = rows.groupBy("stored_name").agg(*sizes).drop("stored_name")
+        headers = with_field_count(join_lookup(rows, spans, ["line"], "inner"), width, "fields").select(
+            "stored_name",
+            F.col("line").alias("header_line"),
+            "record_count",
+            "fields",
+            F.expr("transform(slice(`values`, 1, fields), name -> coalesce(name, '')) AS raw_names"),
+        )
+        files = listing.join(headers, "stored_name", "left").withColumn("names", F.transform("raw_names", strict_name))
+        facts = {
+            "width": F.lit(width),
+            "record_count": F.zeroifnull("record_count"),
+            "clash": F.expr("(names <> array_distinct(names)) IS TRUE"),
+            "unreadable": F.col("fields").eqNullSafe(width) | F.col("stored_name").isin(*unreadable),
+        }
+        return cls(pin(files.withColumns(facts).drop("fields")), rows.withColumn("width", F.lit(width)), width)
+
+    def too_wide(self) -> DataFrame:
+        return self.files.where(_TOO_WIDE)
+
+    def with_reopened(self, wider: "CsvFiles") -> "CsvFiles":
+        """These files, with those that are ``too_wide`` as a wider scan has read them."""
+        files = self.files.where(f"NOT ({_TOO_WIDE})").union(wider.files)
+        return CsvFiles(files, self.rows.union(wider.rows), wider.width)
+
+    def records(self, files: DataFrame, *carry: Column | str) -> DataFrame:
+        """The ``position`` from 1, ``text`` and ``values`` of the records of some ``files``, with columns of theirs."""
+        rows = self.rows.select(*_FILE_KEY, "line", "text", "values")
+        records = join_lookup(rows, files.select(*_FILE_KEY, "header_line", *carry), _FILE_KEY, "inner")
+        positioned = records.withColumn("position", F.col("line") - F.col("header_line")).where("position > 0")
+        return positioned.drop(*_FILE_KEY, "line", "header_line")
 
     def read(self, files: DataFrame, columns: Mapping[str, str], rescue_as: str, carry: Sequence[str]) -> DataFrame:
         """The records of some ``files``, with fields picked by name. ``columns`` maps names to columns.
@@ -50,16 +123,14 @@ class CsvFiles:
         Non-empty fields under other names are kept as a JSON object in the column ``rescue_as``.
         ``carry`` lists the columns of ``files`` to repeat on each record.
         """
-        layouts = files.withColumn("wanted", name_list(list(columns))).selectExpr(
-            "stored_name",
+        records = self.records(
+            files.withColumn("wanted", name_list(list(columns))),
             *carry,
-            "size(names) AS width",
-            f"transform(wanted, name -> {_SLOT}) AS slots",
-            f"transform(array_except(names, wanted), name -> (name, {_SLOT} AS slot)) AS other",
+            F.expr(f"transform(wanted, name -> {_SLOT}) AS slots"),
+            F.expr(f"transform(array_except(names, wanted), name -> (name, {_SLOT} AS slot)) AS other"),
         )
         entries = "map_from_entries(transform(other, entry -> (entry.name, get(`values`, entry.slot))))"
         rescued = f"nullif(to_json(map_filter({entries}, (name, value) -> value IS NOT NULL)), '{{}}')"
-        records = with_values(self.records(layouts), F.col("text"), F.col("width"))
         return records.selectExpr(
             *[f"get(`values`, get(slots, {i})) AS {quoted(column)}" for i, column in enumerate(columns.values())],
             f"CASE WHEN size(other) > 0 THEN {rescued} END AS {quoted(rescue_as)}",
@@ -68,35 +139,17 @@ class CsvFiles:
 
 
 def read_uniform_csv(spark: SparkSession, path: str, strict_names: bool = True) -> DataFrame:
-    """Read files that all have the same header with Spark's CSV source: every value as text, clean column names."""
-    return with_clean_names(spark.read.csv(path, header=True, multiLine=True, escape='"'), strict_names)
+    """Read files that all have the same header: every value as text, under clean column names."""
+    return with_clean_names(spark.read.csv(path, header=True, multiLine=True, **_QUOTING), strict_names)
 
 
-def rows_of_whole_files(files: DataFrame) -> DataFrame:
-    """The rows of files that are held as one ``text`` each. Needs no shuffle."""
-    rows = files.select("stored_name", F.posexplode(split_rows(F.col("text"))).alias("position", "text"))
-    return rows.withColumn("position", F.col("position").cast("bigint"))
+def _numbered(width: int) -> list[str]:
+    return [f"c{index}" for index in range(width)]
 
 
-def rows_of_lines(lines: DataFrame) -> DataFrame:
-    """The rows of files that many tasks read line by line, each task one ``block``.
+def _text_schema(width: int) -> str:
+    return ", ".join(f"{name} string" for name in _numbered(width))
 
-    A quoted line break shows as a line with an odd number of quotes, and the record runs on to the
-    next such line. Counting those lines through the file tells which lines to put back together.
-    """
-    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
-    numbered = pin(lines.withColumns({"line": F.monotonically_increasing_id(), "odd": quotes % 2}))
-    counted = running_totals(
-        numbered, ["stored_name"], ["block", "line"], {"position": F.lit(1), "odd_lines": F.col("odd")}
-    )
-    is_fragment = (F.col("odd") == 1) | (F.col("odd_lines") % 2 == 1)
-    fragments = F.sort_array(F.collect_list(F.struct("position", "text")))
-    mended = (
-        counted.where(is_fragment)
-        .groupBy("stored_name", F.expr("(odd_lines + 1) div 2"))
-        .agg(F.min("position").alias("position"), F.array_join(fragments["text"], "\n").alias("text"))
-    )
-    columns = ["stored_name", "position", F.regexp_replace("text", r"\r\z", "").alias("text")]
-    rows = pin(counted.where(~is_fragment).select(columns).union(mended.select(columns)).where("text <> ''"))
-    headers = rows.groupBy("stored_name").agg(F.min("position").alias("start"))
-    return join_lookup(rows, headers, ["stored_name"]).selectExpr("stored_name", "position - start AS position", "text")
+
+def _returns_in(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\r")))

@@ -1,85 +1,95 @@
 """The folder in which CSV files wait to be loaded."""
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from wardflow.sources.csv_files import CsvFiles, rows_of_lines, rows_of_whole_files
+from wardflow.functions.keys import text_literal
+from wardflow.sources.csv_files import CsvFiles, numbered_rows, scan_rows
 from wardflow.sources.scratch import pin
 from wardflow.sources.storage import Location
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_MODIFIED = "unix_millis(_metadata.file_modification_time)"
-_FILE_FACTS = ("_metadata.file_name AS stored_name", "length AS file_size", f"{_MODIFIED} AS modified")
-_MILLISECONDS_PER_HOUR = 3_600_000
-_NEGLIGIBLE_BYTES = 2**18
+_FILE_FACTS = (
+    "file.file_name AS stored_name",
+    "file.file_size AS file_size",
+    "unix_millis(file.file_modification_time) AS modified",
+)
+_PARSER_FAILURE = re.compile(r"FAILED_READ_FILE[^\n]*/([^/\s]+)\. .*TextParsingException", re.DOTALL)
+
+
+class UnparsableFile(RuntimeError):
+    """The CSV parser gave up on the file of this stored name."""
 
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """A flat folder of CSV files, which do not change once they have landed.
+    """A flat folder of CSV files, which do not change once they have been loaded.
 
     A listing has one row per file: ``stored_name``, ``file_size`` and ``modified`` as the file system
     shows them, and the ``file_name`` and ``arrived_at`` that the load goes by.
 
     manifest: ``file_name`` and ``arrived_at`` by ``stored_name``, if they are not the name and the
         modification time in the file system. Only a manifest makes files of zero bytes known.
-    whole_file_bytes: files up to this size are parsed in one piece; larger ones are split over tasks.
+    widths: into how many columns files are read. Those whose header fills them are read again, in the
+        same way, at the next width. A header that fills the last makes its file unreadable.
     """
 
     spark: SparkSession
     path: str
     manifest: DataFrame | None = None
-    whole_file_bytes: int = 32 * 2**20
+    widths: tuple[int, ...] = (48, 256, 2048)
 
-    def listing(self) -> DataFrame:
-        """All files, without opening any."""
+    def listing(self, arrived: DataFrame | None = None) -> DataFrame:
+        """All files, without opening any; or the files that some ``arrived`` rows are from."""
+        if arrived is not None:
+            return self._named(arrived.select("stored_name", "file_size", "modified").distinct(), "inner")
         files = self.spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(self.path)
-        return self._named(files.selectExpr(*_FILE_FACTS), "right")
+        return self._named(files.selectExpr("_metadata AS file").selectExpr(*_FILE_FACTS), "right")
 
     def arrivals(self, files_per_batch: int) -> DataFrame:
-        """The listing as a stream, in which each file appears once, however old it is when it lands."""
-        reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        return self._named(reader.load(self.path).selectExpr(*_FILE_FACTS), "inner")
+        """The rows of the files as a stream, in which each file comes once, however old it is when it lands."""
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        return self._scan(reader, self.widths[0])
 
-    def open(self, listing: DataFrame) -> CsvFiles:
-        """Open the files of a listing.
+    def open(self, listing: DataFrame, arrived: DataFrame | None = None) -> CsvFiles:
+        """Open the files of a listing and no others, or find them among rows that were ``taken_in`` already.
 
-        Spark leaves out files by their modification time while it plans a scan, so files that landed
-        at other times than the listed ones are not read.
+        Each file gets an ``arrival_rank``, which rises with its time of arrival and then its name.
         """
-        listing = pin(listing)
-        listed = listing.selectExpr(
-            "min(modified) AS first",
-            "max(modified) AS last",
-            f"collect_set(modified div {_MILLISECONDS_PER_HOUR}) AS hours",
-            "coalesce(max(file_size), 0) AS largest",
-            "coalesce(sum(file_size), 0) AS total",
-        ).first()
-        in_listed_hour = F.expr(f"{_MODIFIED} div {_MILLISECONDS_PER_HOUR}").isin(listed.hours)
-        landed_then = F.expr(_MODIFIED).between(listed.first, listed.last) & in_listed_hour
-
-        is_small = F.col("_metadata.file_size") <= self.whole_file_bytes
-        rows = rows_of_whole_files(self._text(landed_then & is_small, wholetext="true"))
-        cores = self.spark.sparkContext.defaultParallelism
-        if min(listed.largest, self.whole_file_bytes) > max(listed.total / cores, _NEGLIGIBLE_BYTES):
-            # One file is more than a core's share of the work, so its rows are dealt out before they are parsed.
-            rows = rows.repartition(cores, "stored_name", "position")
-        if listed.largest > self.whole_file_bytes:
-            rows = rows.unionByName(rows_of_lines(self._text(landed_then & ~is_small, lineSep="\n")))
-        return CsvFiles(listing, rows)
-
-    def _text(self, file_filter: Column, **options: str) -> DataFrame:
-        text = self.spark.read.format("text").options(**options).load(self.path).where(file_filter)
-        return text.selectExpr(
-            "_metadata.file_name AS stored_name", "_metadata.file_block_start AS block", "value AS text"
-        )
+        in_order = listing.orderBy("arrived_at", "file_name")
+        listing, width = pin(in_order.withColumn("arrival_rank", F.monotonically_increasing_id())), self.widths[0]
+        opened = self._read(listing, width) if arrived is None else CsvFiles.of(listing, arrived, width)
+        for width in self.widths[1:]:
+            too_wide = opened.too_wide().select(listing.columns)
+            if too_wide.isEmpty():
+                break
+            opened = opened.with_reopened(self._read(too_wide, width))
+        return opened
+
+    def _read(self, listing: DataFrame, width: int) -> CsvFiles:
+        """Spark applies a filter on file names while it plans a scan. A file that fails is left out of the next try."""
+        names, unparsable = set(listing.select("stored_name").toArrow()[0].to_pylist()), []
+        while True:
+            is_listed = f"stored_name IN ({', '.join(map(text_literal, names))})" if names else "false"
+            try:
+                rows = taken_in(self._scan(self.spark.read, width).where(is_listed))
+            except UnparsableFile as failure:
+                names.remove(str(failure))
+                unparsable.append(str(failure))
+            else:
+                return CsvFiles.of(listing, rows, width, unparsable)
+
+    def _scan(self, reader: DataFrameReader | DataStreamReader, width: int) -> DataFrame:
+        return scan_rows(reader, self.path, width).selectExpr(*_FILE_FACTS, "text", "`values`")
 
     def _named(self, files: DataFrame, how: str) -> DataFrame:
         if self.manifest is not None:
@@ -91,6 +101,16 @@ class LandingFolder:
         )
 
 
+def taken_in(scanned: DataFrame) -> DataFrame:
+    """Read and keep the rows of a scan, or of a micro-batch of ``arrivals``. Raises ``UnparsableFile``."""
+    try:
+        return numbered_rows(scanned)
+    except Py4JJavaError as error:
+        if failure := _PARSER_FAILURE.search(str(error)):
+            raise UnparsableFile(failure[1]) from error
+        raise
+
+
 def unpack(archive: DataFrame, path: str) -> LandingFolder:
     """Land the files of an archive table (``file_name``, ``arrived_at``, ``content``) in a folder.
 

@@ -1,17 +1,27 @@
 """Load discharge files into Bronze as they land."""
 
+from pyspark.sql import DataFrame
+
 from wardflow.plans.bronze import ingest_discharges
 from wardflow.plans.lakehouse import BRONZE, Lakehouse
-from wardflow.sources.landing import LandingFolder
+from wardflow.sources.landing import LandingFolder, UnparsableFile, taken_in
 from wardflow.streaming.feed import catch_up
 
 
 def ingest_arrivals(lake: Lakehouse, landing: LandingFolder, files_per_batch: int = 50_000) -> None:
     """Append the records of all files that have landed since the last run, each file exactly once.
 
-    Records are read into the declared discharge columns, all text, and values under other headers go
-    to the rescue column. The checkpoint remembers the files; if a crash makes a micro-batch come
-    again, the files that Bronze already holds are skipped.
+    The stream reads the files under a declared schema of text columns, and values under unknown
+    headers go to the rescue column. The checkpoint remembers the files; if a crash makes a micro-batch
+    come again, the files that Bronze already holds are skipped.
     """
-    arrivals = landing.arrivals(files_per_batch)
-    catch_up(arrivals, lake.checkpoint(BRONZE), lambda listing: ingest_discharges(lake, landing, listing))
+
+    def load(rows: DataFrame) -> None:
+        try:
+            arrived = taken_in(rows)
+        except UnparsableFile:
+            # A micro-batch cannot leave out one of its files, but a batch load of the folder can.
+            arrived = None
+        ingest_discharges(lake, landing, arrived)
+
+    catch_up(landing.arrivals(files_per_batch), lake.checkpoint(BRONZE), load)
