@@ -7,12 +7,16 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DECIMAL = "decimal(28,6)"
+_WITHOUT_FRACTION = float(2**53)
+
 
 class Amount(NamedTuple):
     """A number to six decimal places, held as whole ``units`` and whole ``millionths`` in two doubles.
 
     Whole doubles add up without rounding until about 9e15, in any order. Sums of amounts are thus as
-    exact as sums of decimals, without the cost of making a decimal of every row.
+    exact as sums of decimals, without the cost of making a decimal of every row. Greater sums keep the
+    precision of a double, and have no limit.
     """
 
     units: Column
@@ -21,7 +25,7 @@ class Amount(NamedTuple):
     @classmethod
     def of(cls, value: Column | str) -> "Amount":
         units = F.rint(value)
-        return cls(units, F.rint((_column(value) - units) * 1e6))
+        return cls(units, F.nanvl(F.rint((_column(value) - units) * 1e6), F.lit(0.0)))
 
     def summed(self, add_up: Callable[[Column], Column] = F.sum) -> "Amount":
         """The sum over a group; null if it has no values."""
@@ -30,33 +34,29 @@ class Amount(NamedTuple):
     def minus(self, other: "Amount") -> "Amount":
         return Amount(self.units - other.units, self.millionths - other.millionths)
 
-    def as_decimal(self) -> Column:
-        return exact(self.units) + self.millionths.try_cast("decimal(20,0)") * Decimal("0.000001")
+    def times(self, count: Column) -> "Amount":
+        return Amount(self.units * count, self.millionths * count)
+
+    def as_double(self) -> Column:
+        return F.coalesce(self._as_decimal().cast("double"), self.units)
 
     def to_cents(self) -> Column:
         """To two places, halves away from zero, as a double."""
-        return F.round(self.units * 100 + self.millionths / 1e4) / 100
-
-
-def exact(value: Column | str) -> Column:
-    """A number as a decimal with six places. A value of 23 digits or more is no amount and gives null."""
-    return _column(value).try_cast("decimal(28,6)")
+        cents = F.round(self.units * 100 + self.millionths / 1e4)
+        return F.when(F.abs(self.units) < _WITHOUT_FRACTION, cents / 100).otherwise(self.units)
 
+    def per(self, count: Column) -> Column:
+        """Divided by a count and rounded like ``to_cents``; null for a count of zero."""
+        return F.coalesce(rounded_ratio(self._as_decimal(), count), ratio(self.units, count))
 
-def subtotal(value: Column | str) -> Column:
-    """The sum of a group's amounts as a decimal, zero if it has none. For sums that are added up again."""
-    return F.zeroifnull(Amount.of(value).summed().as_decimal())
-
-
-def grand_total(subtotals: Column | str) -> Column:
-    """The sum of subtotals as a double, zero if there are none."""
-    return F.zeroifnull(F.sum(subtotals)).cast("double")
+    def _as_decimal(self) -> Column:
+        """Null from 23 digits on, where a double has long lost the millionths."""
+        return self.units.try_cast(_DECIMAL) + self.millionths.try_cast("decimal(20,0)") * Decimal("0.000001")
 
 
 def total(value: Column | str) -> Column:
     """The sum of a group's amounts as a double, zero if it has none."""
-    amount = Amount.of(value).summed()
-    return F.coalesce(amount.as_decimal().cast("double"), amount.units, F.lit(0.0))
+    return F.zeroifnull(Amount.of(value).summed().as_double())
 
 
 def mean(value: Column | str) -> Column:
@@ -64,11 +64,6 @@ def mean(value: Column | str) -> Column:
     return ratio(total(value), F.count(value))
 
 
-def to_cents(value: Column | str) -> Column:
-    """A decimal to two places, halves away from zero, as a double."""
-    return F.round(value, 2).cast("double")
-
-
 def ratio(part: Column | str, whole: Column | str, default: float | None = None) -> Column:
     """``part / whole`` as a double, or ``default`` where that is undefined."""
     quotient = F.try_divide(_column(part).cast("double"), _column(whole).cast("double"))
@@ -86,7 +81,7 @@ def rounded_ratio(part: Column | str, count: Column | str, places: int = 2) -> C
     Division in doubles can push a quotient across a half, so this divides decimals, to sixteen places.
     The result is null for a count of zero.
     """
-    return F.round(F.try_divide(exact(part), count), places).cast("double")
+    return F.round(F.try_divide(_column(part).try_cast(_DECIMAL), count), places).cast("double")
 
 
 def _column(value: Column | str) -> Column:

@@ -79,7 +79,7 @@ def _total(column: str, history: History) -> Column:
 
 def _mean(column: str, history: History) -> Column:
     values = _count(F.col, gold.REPORTED_FLAGS[column], history)
-    return F.zeroifnull(rounded_ratio(_sum(column, history).as_decimal(), values))
+    return F.zeroifnull(_sum(column, history).per(values))
 
 
 def _margin(history: History) -> Column:

@@ -11,6 +11,7 @@ from wardflow.functions.parsing import whole_number
 from wardflow.operators.dedup import newest_per_key
 from wardflow.operators.reshape import present, with_absent_as_null
 from wardflow.plans import gold_layout as gold
+from wardflow.sources.table import NULL_FOLDER
 
 # The Gold names of Silver columns that keep their value.
 GOLD_NAMES = {
@@ -132,5 +133,10 @@ def reported(column: str) -> Column:
 
 
 def age_partition(age_group: Column) -> Column:
-    """The Gold partition that holds an age group."""
-    return F.when(age_group.rlike(r"\A[A-Za-z0-9][A-Za-z0-9 +-]{0,39}\z"), age_group)
+    """The Gold partition of an age group: the text itself if it is a plain one, else a digest of it.
+
+    Every age group so has its own. Only the texts that Spark reads as null in a partition share that of null.
+    """
+    is_plain = age_group.rlike(r"\A[A-Za-z0-9]([A-Za-z0-9 +-]{0,38}[A-Za-z0-9+])?\z")
+    digest = F.concat(F.lit("~"), F.sha2(age_group, 256))
+    return F.when(is_plain, age_group).when(~age_group.isin("", NULL_FOLDER), digest)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.columns import RECORD_ID
-from wardflow.functions.arithmetic import exact, ratio, to_cents
+from wardflow.functions.arithmetic import Amount, ratio
 from wardflow.functions.parsing import whole_number
 from wardflow.operators.joins import join_lookup
 from wardflow.operators.quantile import exact_percentile
@@ -62,6 +62,6 @@ def cost_outliers(silver: DataFrame, percentile: int = 99) -> DataFrame:
             *costs.columns,
             F.col("percentile").alias("cost_limit"),
             "group_rows",
-            to_cents(exact("total_costs") - exact("percentile")).alias("excess_costs"),
+            Amount.of("total_costs").minus(Amount.of("percentile")).to_cents().alias("excess_costs"),
         )
     )

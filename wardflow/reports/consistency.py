@@ -1,9 +1,12 @@
 """Do the dashboards' breakdowns agree with each other and with the Gold table?"""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.arithmetic import grand_total, rounded_ratio, subtotal, total
+from wardflow.functions.arithmetic import rounded_ratio, total
 from wardflow.operators.ranking import overall
 from wardflow.operators.reshape import by_dimension
 from wardflow.plans import gold_layout as gold
@@ -21,6 +24,9 @@ BREAKDOWNS = (
     "apr_severity_of_illness_description",
 )
 
+# The Gold columns that the breakdowns and their check read.
+INPUT_COLUMNS = (*map(GOLD_NAMES.get, BREAKDOWNS), gold.YEAR, gold.CHARGES)
+
 # A report may differ from the table by this share.
 TOLERANCE = 0.001
 
@@ -29,43 +35,46 @@ class InconsistentReport(RuntimeError):
     """A breakdown does not add up to the table that it was made from."""
 
 
-def check_breakdowns(rows: DataFrame, year: int) -> DataFrame:
-    """Add up each breakdown of the Gold rows again, over all years and for one.
-
-    Reports its groups, its totals, the sum of its rounded shares and its unlabelled rows. Raises if
-    its totals are not those of the rows.
-    """
+def breakdowns(rows: DataFrame, year: int) -> DataFrame:
+    """``encounters`` and ``charges`` by ``dimension`` and ``label``, in the ``scope`` 'all' and in that of a year."""
     columns = {dimension: GOLD_NAMES[dimension] for dimension in BREAKDOWNS}
-    cube = rows.groupBy(*columns.values(), F.when(F.col(gold.YEAR) == year, str(year)).alias("year")).agg(
-        F.count("*").alias("encounters"), subtotal(gold.CHARGES).alias("charges")
-    )
-    scoped = pin(cube).withColumn("scope", F.explode(F.array_compact(F.array(F.lit("all"), "year"))))
-    groups = (
-        scoped.select("scope", "encounters", "charges", by_dimension(columns))
-        .groupBy("scope", "dimension", "label")
-        .agg(row_count().alias("encounters"), F.sum("charges").alias("charges"))
-        .withColumn("share", rounded_ratio(F.col("encounters") * 100, overall("encounters", ["scope", "dimension"]), 1))
+    cube = rows.groupBy(*columns.values(), _scopes(year).alias("scopes")).agg(
+        F.count("*").alias("encounters"), total(gold.CHARGES).alias("charges")
     )
-    totals = [row_count().alias("encounters"), grand_total("charges").alias("total_charges")]
-    report = groups.groupBy("scope", "dimension").agg(
+    labelled = cube.withColumn("scope", F.explode("scopes")).select("*", by_dimension(columns))
+    groups = labelled.groupBy("scope", "dimension", "label")
+    return groups.agg(row_count().alias("encounters"), total("charges").alias("charges"))
+
+
+def check_breakdowns(groups: DataFrame, rows: DataFrame, year: int) -> DataFrame:
+    """Add up each of the ``breakdowns`` again: its groups, totals, rounded shares and unlabelled rows.
+
+    Raises unless every breakdown has the totals that the Gold rows themselves give.
+    """
+    share = rounded_ratio(F.col("encounters") * 100, overall("encounters", ["scope", "dimension"]), 1)
+    report = groups.withColumn("share", share).groupBy("scope", "dimension").agg(
         F.count("*").alias("group_count"),
-        *totals,
+        row_count().alias("encounters"),
+        total("charges").alias("total_charges"),
         total("share").alias("share_sum"),
         row_count(F.expr("(trim(label) <> '') IS NOT TRUE")).alias("unlabelled_rows"),
     )
     report = pin(report.withColumn("labels_ok", F.col("unlabelled_rows") == 0))
-    require_agreement(report, scoped.groupBy("scope").agg(*totals), "scope")
+    scopes = rows.select(F.explode(_scopes(year)).alias("scope"), gold.CHARGES).groupBy("scope")
+    expected = scopes.agg(F.count("*").alias("encounters"), total(gold.CHARGES).alias("total_charges"))
+    require_agreement(report, expected.withColumn("dimension", F.explode(F.lit([*BREAKDOWNS]))), "scope", "dimension")
     return report
 
 
-def require_agreement(report: DataFrame, expected: DataFrame, key: str, tolerance: float = TOLERANCE) -> None:
+def require_agreement(report: DataFrame, expected: DataFrame, *key: str, tolerance: float = TOLERANCE) -> None:
     """Raise unless each report row has the figures of the ``expected`` row with its key, within a tolerance."""
-    close = [
-        f"abs(report.{figure} - expected.{figure}) <= {tolerance} * abs(expected.{figure})"
-        for figure in expected.columns
-        if figure != key
-    ]
-    pairs = report.alias("report").join(expected.alias("expected"), key, "full")
-    mismatch = pairs.where(f"({' AND '.join(close)}) IS NOT TRUE").first()
+    figures = [(F.col(f"report.{name}"), F.col(f"expected.{name}")) for name in expected.columns if name not in key]
+    close = [(found == wanted) | (F.abs(found - wanted) <= tolerance * F.abs(wanted)) for found, wanted in figures]
+    pairs = report.alias("report").join(expected.alias("expected"), list(key), "full")
+    mismatch = pairs.where(~reduce(and_, close).eqNullSafe(True)).first()
     if mismatch is not None:
         raise InconsistentReport(f"a report is off by more than {tolerance:.1%}: {mismatch}")
+
+
+def _scopes(year: int) -> Column:
+    return F.when(F.col(gold.YEAR) == year, F.lit(["all", str(year)])).otherwise(F.lit(["all"]))

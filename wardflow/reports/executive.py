@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions import clinical
-from wardflow.functions.arithmetic import exact, grand_total, percent, ratio, rounded_ratio, subtotal
+from wardflow.functions.arithmetic import percent, ratio, total
 from wardflow.operators.ranking import overall, top
 from wardflow.operators.reshape import with_overall_scope
 from wardflow.plans import gold_layout as gold
 from wardflow.plans.cohorts import cohort_cells
 from wardflow.plans.facilities import DIRECTORY_NAME, enrich
-from wardflow.reports.weighting import row_count, row_mean, row_sum, row_tally
+from wardflow.reports.weighting import row_amount, row_count, row_mean, row_sum, row_tally
 
 # The headline cards, with the cohort measure that each one sums or averages.
 _SUM_CARDS = {
@@ -38,10 +38,7 @@ def headline_figures(rows: DataFrame) -> DataFrame:
     return cells.agg(
         row_count().alias("total_encounters"),
         *[row_sum(measure).alias(card) for card, measure in _SUM_CARDS.items()],
-        *[
-            rounded_ratio(F.sum(exact(measure) * F.col("encounters")), row_count()).alias(card)
-            for card, measure in _MEAN_CARDS.items()
-        ],
+        *[row_amount(measure).per(row_count()).alias(card) for card, measure in _MEAN_CARDS.items()],
     )
 
 
@@ -51,33 +48,33 @@ def figures_per_cohort(rows: DataFrame) -> DataFrame:
     ``overstatement`` is the factor by which the headline card, which counts a cohort once per
     encounter, exceeds the charges that were billed.
     """
-    own = {"charges": subtotal(gold.CHARGES), "costs": subtotal(gold.COSTS)}
+    own = {"charges": total(gold.CHARGES), "costs": total(gold.COSTS)}
     cohorts = cohort_cells(rows, ["emergency_encounter_count", "ever_expired"], own=own)
     return cohorts.groupBy(gold.AGE).agg(
         F.count("*").alias("cohorts"),
         row_count().alias("encounters"),
-        grand_total("charges").alias("lifetime_charges"),
-        grand_total("costs").alias("lifetime_costs"),
+        total("charges").alias("lifetime_charges"),
+        total("costs").alias("lifetime_costs"),
         F.sum("emergency_encounter_count").alias("emergency_encounters"),
-        ratio(grand_total("charges"), F.count("*")).alias("avg_cohort_charges"),
+        ratio(total("charges"), F.count("*")).alias("avg_cohort_charges"),
         percent(F.count_if(F.col("ever_expired") == "Yes"), F.count("*")).alias("expired_cohort_pct"),
-        ratio(row_sum("charges"), grand_total("charges"), default=0.0).alias("overstatement"),
+        ratio(row_sum("charges"), total("charges"), default=0.0).alias("overstatement"),
     )
 
 
 def trends_by_year(rows: DataFrame) -> DataFrame:
     """Volume, distinct patients, charges against costs and hospital transfers, by discharge year."""
     own = {
-        "charges": subtotal(gold.CHARGES),
-        "costs": subtotal(gold.COSTS),
+        "charges": total(gold.CHARGES),
+        "costs": total(gold.COSTS),
         "transfers": F.count_if(clinical.went_to_hospital(gold.DISPOSITION)),
     }
     cells = cohort_cells(rows, ["hospital_transfer_count"], by=[gold.YEAR, gold.PATIENT], own=own, many_cells=True)
     return cells.groupBy(gold.YEAR).agg(
         row_count().alias("encounters"),
         F.count_distinct(gold.PATIENT).alias("unique_patients"),
-        grand_total("charges").alias("total_charges"),
-        grand_total("costs").alias("total_costs"),
+        total("charges").alias("total_charges"),
+        total("costs").alias("total_costs"),
         row_tally("hospital_transfer_count").alias("hospital_transfer_sum"),
         F.sum("transfers").alias("own_hospital_transfers"),
     )

@@ -2,15 +2,16 @@
 
 from collections.abc import Collection
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.arithmetic import grand_total, subtotal
+from wardflow.functions.arithmetic import total
 from wardflow.operators.joins import join_lookup
 from wardflow.operators.reshape import by_dimension
 from wardflow.plans import gold_layout as gold
+from wardflow.plans.encounters import age_partition
 from wardflow.reports.weighting import row_count, row_sum
 from wardflow.sources.scratch import pin
 
@@ -34,9 +35,12 @@ def apply_filters(rows: DataFrame, **selected: Collection[str | int] | None) ->
     """The Gold rows that pass a selection for some of ``FILTERS``.
 
     Filter the stored Gold table to feed a report: its rows keep the measures of their whole cohort,
-    and a selection of years skips the other partitions.
+    and a selection of years or age groups skips the other partitions.
     """
     tests = [F.col(FILTERS[name]).isin(*values) for name, values in selected.items() if values]
+    if selected.get("age_groups") and gold.AGE_PARTITION in rows.columns:
+        folders = [age_partition(F.lit(age).cast("string")) for age in selected["age_groups"]]
+        tests.append(reduce(or_, map(F.col(gold.AGE_PARTITION).eqNullSafe, folders)))
     return rows.where(reduce(and_, tests, F.lit(True)))
 
 
@@ -49,11 +53,11 @@ def figures_per_selection(rows: DataFrame, selections: DataFrame) -> DataFrame:
     cells = pin(
         rows.groupBy(gold.FACILITY, *SHARED_FILTERS.values(), gold.PATIENT).agg(
             F.count("*").alias("encounters"),
-            subtotal(gold.CHARGES).alias("charges"),
-            subtotal(gold.COSTS).alias("costs"),
+            total(gold.CHARGES).alias("charges"),
+            total(gold.COSTS).alias("costs"),
         )
     )
-    lifetimes = cells.groupBy(*gold.COHORT).agg(F.sum("charges").alias("cohort_charges"))
+    lifetimes = cells.groupBy(*gold.COHORT).agg(total("charges").alias("cohort_charges"))
     labels = by_dimension(SHARED_FILTERS | {_UNFILTERED: F.lit("")})
     offered = join_lookup(cells, lifetimes, gold.COHORT).select("*", labels)
 
@@ -65,8 +69,8 @@ def figures_per_selection(rows: DataFrame, selections: DataFrame) -> DataFrame:
         .agg(
             row_count().alias("encounters"),
             F.count_distinct(gold.PATIENT).alias("unique_patients"),
-            grand_total("charges").alias("total_charges"),
-            grand_total("costs").alias("total_costs"),
+            total("charges").alias("total_charges"),
+            total("costs").alias("total_costs"),
             row_sum("cohort_charges").alias("lifetime_charges"),
         )
     )

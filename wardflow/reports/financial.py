@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.columns import RECORD_ID
-from wardflow.functions.arithmetic import grand_total, mean, percent, subtotal, to_cents
+from wardflow.functions.arithmetic import Amount, mean, percent, total
 from wardflow.operators.ranking import overall, top
 from wardflow.operators.reshape import by_dimension
 from wardflow.plans import gold_layout as gold
@@ -17,12 +17,12 @@ from wardflow.reports.weighting import row_count, row_sum
 
 def payer_mix(rows: DataFrame) -> DataFrame:
     """Per payer: encounters and charges as the primary payer, and the share of rows whose cohort it paid first."""
-    cells = cohort_cells(rows, ["most_frequent_payer"], by=[gold.PAYER], own={"charges": subtotal(gold.CHARGES)})
+    cells = cohort_cells(rows, ["most_frequent_payer"], by=[gold.PAYER], own={"charges": total(gold.CHARGES)})
     roles = cells.select("encounters", "charges", by_dimension({"primary": gold.PAYER, "first": "most_frequent_payer"}))
     is_primary = F.col("dimension") == "primary"
     payers = roles.groupBy(F.col("label").alias("payer")).agg(
         row_count(is_primary).alias("encounters"),
-        grand_total(F.when(is_primary, F.col("charges"))).alias("total_charges"),
+        total(F.when(is_primary, F.col("charges"))).alias("total_charges"),
         row_count(~is_primary).alias("mix_encounters"),
     )
     return payers.withColumn("mix_share_pct", percent("mix_encounters", overall("mix_encounters")))
@@ -31,11 +31,11 @@ def payer_mix(rows: DataFrame) -> DataFrame:
 def costliest_facilities(rows: DataFrame, count: int = 5) -> DataFrame:
     """The facility names whose rows carry the highest lifetime costs, beside the costs they incurred."""
     name = "most_recent_facility_name"
-    cells = cohort_cells(rows, [name, "lifetime_total_costs"], own={"costs": subtotal(gold.COSTS)})
+    cells = cohort_cells(rows, [name, "lifetime_total_costs"], own={"costs": total(gold.COSTS)})
     facilities = cells.groupBy(name).agg(
         row_count().alias("encounters"),
         row_sum("lifetime_total_costs").alias("lifetime_costs"),
-        grand_total("costs").alias("own_costs"),
+        total("costs").alias("own_costs"),
     )
     return top(facilities, count, "lifetime_costs", name).select("position", *facilities.columns)
 
@@ -53,12 +53,12 @@ def scatter_points(rows: DataFrame, severities: Sequence[str], age_groups: Seque
 
 def margins_by_area(rows: DataFrame) -> DataFrame:
     """Gross margin by service area: from the margins that cohorts carry, and from the encounters' own amounts."""
-    own = {"margin": subtotal(gold.CHARGES) - subtotal(gold.COSTS)}
+    own = {"margin": Amount.of(gold.CHARGES).minus(Amount.of(gold.COSTS)).summed().as_double()}
     cells = cohort_cells(rows, ["lifetime_gross_margin"], by=[gold.SERVICE_AREA], own=own)
     return cells.groupBy(F.col(gold.SERVICE_AREA).alias("service_area")).agg(
         row_count().alias("encounters"),
         row_sum("lifetime_gross_margin").alias("lifetime_gross_margin"),
-        to_cents(F.sum("margin")).alias("own_margin"),
+        Amount.of("margin").summed().to_cents().alias("own_margin"),
     )
 
 

@@ -7,7 +7,7 @@ per encounter. A cell stands for several rows and is weighted accordingly.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardflow.functions.arithmetic import exact, ratio
+from wardflow.functions.arithmetic import Amount, ratio
 
 
 def row_count(condition: Column | None = None) -> Column:
@@ -21,9 +21,13 @@ def row_tally(count_measure: str) -> Column:
     return F.sum(F.col(count_measure) * F.col("encounters"))
 
 
-def row_sum(measure: str) -> Column:
+def row_amount(measure: str) -> Amount:
     """The sum over Gold rows of an amount or rate that they carry; null without rows."""
-    return F.sum(exact(measure) * F.col("encounters")).cast("double")
+    return Amount.of(measure).times(F.col("encounters")).summed()
+
+
+def row_sum(measure: str) -> Column:
+    return row_amount(measure).as_double()
 
 
 def row_mean(measure: str) -> Column:
