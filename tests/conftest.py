@@ -49,6 +49,8 @@ def configure(spark: SparkSession) -> Iterator:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample extracts", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -104,6 +104,8 @@ def _odd_rows() -> dict[str, list[dict]]:
             write | {"update_id": -2, "total_record_count": 4, "metadata": [{"key": None, "value": "a\nb"}, None]},
             write | {"update_id": -1, "watermark_column": "b", "watermark_value": _LOAD_TIMES[0], "status": "success"},
         ],
+        "admissions": [{"record_id": -1, "person_id": 1, "admission_date": late.date(), "discharge_date": late.date()}],
+        "person_records": [{"record_id": -1, "source_system": "", "updated_at": late}] * 2,
         "report_filters": [
             {"filter_id": -1, "facility_names": [None]},
             {"filter_id": -2, "facility_names": ["", "a", "a", None], "discharge_years": [2024, -5, None]},

@@ -1,10 +1,11 @@
 """The command line, from CSV files in a folder to reports on the stored tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.builders import discharge_file, rows_of
+from tests.builders import discharge_file, plan_of, rows_of
 from tests.comparison import assert_same_table
 from wardflow.cli import main
 from wardflow.plans.encounters import encounters
@@ -70,8 +71,11 @@ def test_a_filtered_report_keeps_the_lifetime_of_the_whole_cohort(run):
 
 def test_gold_can_be_queried_in_sql(spark, run):
     assert run("sql", "SELECT count(facility_name_enriched) FROM gold_encounters") == [["2"]]
-    run("compact", "--catalog-name", "published_gold")
-    assert spark.table("published_gold").count() == 3
+    run("compact")
+    assert [spark.table(f"wardflow.{name}").count() for name in ("gold_encounters", "control")] == [3, 5]
+    children = spark.sql("SELECT record_id FROM wardflow.gold_encounters WHERE patient_age_group = '0-17'")
+    assert re.search(r"PartitionFilters: \[[^]]*patient_age_group", plan_of(children))
+    assert children.count() == 1
 
 
 def test_marts_are_stamped_with_their_source(run, lake):

@@ -74,3 +74,15 @@ def test_a_failed_gate_warns_unless_it_is_hard(spark, caplog, gate):
     assert "quality gate failed" in caplog.text
     with pytest.raises(gates.GateFailure):
         gates.enforce(report, GateLimits(hard=True))
+
+
+def test_every_failure_is_counted_and_named(spark, caplog):
+    report = spark.range(25).selectExpr("concat('load_', id) AS batch_id", "false AS passed")
+    with pytest.raises(gates.GateFailure, match="25 quality checks failed"):
+        gates.enforce(report, GateLimits(hard=True))
+    assert all(f"'load_{number}'" in caplog.text for number in range(25))
+
+
+def test_rows_that_differ_only_in_a_further_column_are_no_duplicates(spark):
+    batch = bronze_frame(spark, [discharge(i) for i in range(3)]).selectExpr("*", "string(record_id div 2) AS ward")
+    assert rows_of(gates.duplicate_gate(batch, GateLimits()), "duplicate_rows") == [(1,)]

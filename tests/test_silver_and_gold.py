@@ -1,12 +1,18 @@
 """The stored Silver and Gold tables, through first runs, daily runs, failures and restarts."""
 
+import re
+from contextlib import nullcontext
+from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import bronze_frame, directory_frame, discharge, loaded_on, rows_of
+from tests.builders import bronze_frame, directory_frame, discharge, loaded_on, plan_of, rows_of
 from tests.comparison import assert_same_table
+from wardflow.operators.merge import Change
 from wardflow.plans import control_log, drill, validation
 from wardflow.plans import gold_layout as gold
 from wardflow.plans.control import WatermarkRegression
@@ -16,7 +22,9 @@ from wardflow.plans.gates import GateFailure
 from wardflow.plans.gold import gold_entry, refresh_gold
 from wardflow.plans.silver import load_silver, silver_entry
 from wardflow.queries.extract import new_lakehouse
+from wardflow.reports.filters import apply_filters
 from wardflow.settings import CleanseRules, GateLimits
+from wardflow.sources.table import file_of_row
 
 DIRECTORY = [{"record_id": 1, "facility_id": " 1 ", "facility_name": " Hill "} | loaded_on(1)]
 FIRST_DAY = [
@@ -32,6 +40,7 @@ SECOND_DAY = [
     discharge(6, day=2, discharge_year="2018", total_charges="1"),
     discharge(7, day=2, facility_id=None, gender=None, zip_code_3_digits="200"),
 ]
+ODD_AGES = ["0-17", " 70+", "70+ ", "", "a/b=c%20", "é" * 300]
 
 
 @pytest.fixture(scope="module")
@@ -145,9 +154,9 @@ def test_validation_notices_tampered_rows_and_wrong_layouts(story, lake):
     assert rows_of(broken, "rule_name", "violations") == expected
 
     with pytest.raises(validation.LayoutError, match="wrong type"):
-        validation.validate_silver(silver.withColumn("total_costs", F.lit("1")), lake.settings.source_system)
+        validation.validate_silver(silver.withColumn("total_costs", F.lit("1")), lake.settings)
     with pytest.raises(validation.LayoutError, match="source_system"):
-        validation.validate_silver(silver, "another system")
+        validation.validate_silver(silver, replace(lake.settings, source_system="another system"))
     with pytest.raises(validation.LayoutError, match="not clean"):
         validation.validate_bronze(silver.withColumnRenamed("race", "Race - raw"))
 
@@ -189,3 +198,93 @@ def test_keys_and_rules_are_settings_and_absent_inputs_become_null(spark):
         (8, "F", 3, 2, "Unknown", None),
     ]
     assert silver_entry(lake).watermark_value == datetime(2026, 1, 1)
+
+
+@pytest.mark.parametrize("as_code", [True, False])
+def test_the_gender_rule_follows_the_setting(story, as_code):
+    settings = replace(story[0].settings, cleansing=CleanseRules(gender_as_code=as_code))
+    report = validation.validate_silver(story[0].silver.read().withColumn("gender", F.lit("F")), settings)
+    assert dict(rows_of(report, "rule_name", "passed"))["gender_standard"] == as_code
+
+
+def test_a_forced_rebuild_rewrites_every_row_with_the_same_values(story, lake):
+    lake.silver, lake.silver_facilities, before = story[0].silver, story[0].silver_facilities, story[0].gold.read()
+    lake.gold.overwrite(before.withColumn("cumulative_charges", F.lit(-1.0)))
+    lake.control.put(gold_entry(story[0]))
+    assert refresh_gold(lake) is None
+    assert refresh_gold(lake, rebuild=True) == Change(5, 5, 5)
+    assert_same_table(lake.gold.read().drop(*gold.RUN_STAMPS), before.drop(*gold.RUN_STAMPS))
+
+
+def test_validation_looks_at_where_the_files_really_lie(story, lake):
+    rows, flat = story[0].gold.read(), lake.table("flat")
+    flat.overwrite(rows)
+    flat.publish(replace(flat.version(), number=1, partition_by=gold.GOLD_PARTITIONS))
+    lake.gold.overwrite(rows.withColumn(gold.AGE_PARTITION, F.lit("0-17")))
+    for table in (flat, lake.gold):
+        with pytest.raises(validation.LayoutError, match="partitions"):
+            validation.validate_gold(table, current_year=2026)
+
+
+def test_a_killed_run_is_left_running_and_repaired_by_the_next(spark, lake):
+    drill.stop_after_silver(lake, bronze_frame(spark, FIRST_DAY), killed=True)
+    assert (silver_entry(lake).status, silver_entry(lake).watermark_value) == ("RUNNING", None)
+    load_silver(lake, bronze_frame(spark, FIRST_DAY))
+    assert (silver_entry(lake).status, silver_entry(lake).total_record_count) == ("SUCCESS", 4)
+    assert lake.silver.read().count() == 4
+
+
+@pytest.mark.parametrize(("hard", "stored"), [(True, 100), (False, 103)])
+def test_a_load_that_a_hard_gate_rejects_stays_out_after_clean_loads(spark, hard, stored):
+    lake = new_lakehouse(spark, gates=GateLimits(per_load=True, hard=hard))
+    bad = [discharge(i, facility_id=None, length_of_stay=str(i)) for i in range(3)]
+    clean = [discharge(i, day=2, length_of_stay=str(i)) for i in range(3, 103)]
+    with pytest.raises(GateFailure) if hard else nullcontext():
+        load_silver(lake, bronze_frame(spark, bad))
+    load_silver(lake, bronze_frame(spark, bad + clean))
+    assert load_silver(lake, bronze_frame(spark, bad + clean)) is None
+    assert lake.silver.read().count() == stored
+    assert rows_of(lake.gate_verdicts.read(), "total_rows", "verdict") == [(3, "FAILED"), (100, "PASSED")]
+    assert silver_entry(lake).metadata.get("rows_set_aside") == ("3" if hard else None)
+
+
+@pytest.fixture(scope="module")
+def one_correction(spark):
+    """A lakehouse of twelve facilities and some awkward age groups, after facility 1 has corrected a row."""
+    lake = new_lakehouse(spark, rows_per_bucket=4)
+    rows = [discharge(i, facility_id=str(i)) for i in range(12)]
+    rows += [discharge(20 + i, facility_id="2", age_group=age) for i, age in enumerate(ODD_AGES)]
+    advance_layers(lake, bronze_frame(spark, rows))
+    advance_layers(lake, bronze_frame(spark, [discharge(99, day=2, total_charges="7")]))
+    return lake
+
+
+def test_a_batch_for_one_facility_rewrites_only_files_with_its_rows(one_correction):
+    for table, facility in ((one_correction.silver, "facility_id"), (one_correction.gold, gold.FACILITY)):
+        before, after = table.read(table.version(0)), table.read()
+        holds_it = dict(before.groupBy(file_of_row()).agg(F.bool_or(F.col(facility) == "1")).collect())
+        kept = {file for (file,) in after.select(file_of_row()).collect()}
+        assert all((file in kept) != holds for file, holds in holds_it.items())
+        assert after.where(~file_of_row().isin(*holds_it)).count() <= 4
+        assert rows_of(after.where(F.col(facility) == "1"), "record_id") == [(99,)]
+
+
+def test_an_idle_gold_run_reads_no_silver_row(one_correction):
+    files = [Path(unquote(urlparse(file).path)) for file in one_correction.silver.read().inputFiles()]
+    contents = [file.read_bytes() for file in files]
+    try:
+        for file in files:
+            file.write_bytes(b"deliberately not Parquet")
+        assert refresh_gold(one_correction) is None
+    finally:
+        for file, content in zip(files, contents, strict=True):
+            file.write_bytes(content)
+
+
+@pytest.mark.parametrize("age", ODD_AGES, ids=range(len(ODD_AGES)))
+def test_an_age_filter_reads_only_that_partition(one_correction, age):
+    rows = apply_filters(one_correction.gold.read(), age_groups=[age])
+    assert re.search(rf"PartitionFilters: \[[^]]*{gold.AGE_PARTITION}", plan_of(rows))
+    ((found, partition),) = rows_of(rows, gold.AGE, gold.AGE_PARTITION)
+    assert found == age
+    assert one_correction.gold.read().where(F.col(gold.AGE_PARTITION).eqNullSafe(partition)).count() == 1

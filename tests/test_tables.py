@@ -10,7 +10,8 @@ from tests.builders import frame, rows_of
 from wardflow.operators import merge
 from wardflow.operators.merge import Change
 from wardflow.plans.drill import Interruption, StopsDuringWrite
-from wardflow.plans.maintenance import compact, publish_in_catalog
+from wardflow.plans.maintenance import compact
+from wardflow.plans.publishing import publish
 from wardflow.sources.ledger import Ledger
 from wardflow.sources.scratch import shared_folder, staged
 
@@ -77,11 +78,29 @@ def test_compaction_survives_a_stop_and_ends_with_statistics(spark, table):
     assert compact(table) == 2
     assert len(table.read().inputFiles()) == 3
     assert compact(table) == 0
-    publish_in_catalog(table, "compacted")
+    publish(table, "compacted", with_statistics=True)
     assert rows_of(spark.table("compacted")) == rows
     assert "6 rows" in spark.sql("DESCRIBE EXTENDED compacted").where("col_name = 'Statistics'").first().data_type
 
 
+def test_an_entry_follows_its_table_through_appends_deletes_and_compaction(spark, table):
+    steps = [
+        lambda: table.append(frame(spark, LAYOUT, [(5, 1, "70+")])),
+        lambda: merge.delete_from(table, frame(spark, "id int", [(3,)]), ["id"]),
+        lambda: compact(table),
+    ]
+    for step in steps:
+        step()
+        publish(table, "followed")
+        assert rows_of(spark.table("followed")) == rows_of(table.read())
+
+
+def test_a_managed_table_is_never_replaced(spark, table):
+    spark.sql("CREATE TABLE managed (id int) USING parquet")
+    with pytest.raises(ValueError, match="not replaced"):
+        publish(table, "managed")
+
+
 def test_a_ledger_reads_the_same_directly_and_through_spark(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path), "note string, time timestamp_ntz")
     records = [{"note": "line\nbreak \N{LINE SEPARATOR} é", "time": datetime(2026, 1, 2, 3, 4, 5, 678901)}]
@@ -90,6 +109,7 @@ def test_a_ledger_reads_the_same_directly_and_through_spark(spark, tmp_path):
     assert [row.asDict() for row in ledger.read().collect()] == records
     ledger.overwrite(ledger.read())
     assert ledger.records() == records
+    assert (ledger.all_states().count(), ledger.unused_folders()) == (2, [])
 
 
 def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):

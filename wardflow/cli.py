@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardflow.functions.clock import utc_now
 from wardflow.operators.reshape import present
 from wardflow.plans import control_log, file_checks, maintenance, profiling, validation
-from wardflow.plans.daily import run_daily
+from wardflow.plans.daily import publish_tables, run_daily
 from wardflow.plans.lakehouse import GOLD, Lakehouse
 from wardflow.reports import executive, marts, star
 from wardflow.reports.catalog import VISUALS
@@ -41,13 +41,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _daily(lake: Lakehouse, options: argparse.Namespace) -> None:
-    """Take landed files through Bronze, Silver and Gold to the summary tables."""
+    """Take landed files through Bronze, Silver and Gold to the summaries and marts, and publish all by name."""
     folders = [LandingFolder(lake.spark, path) if path else None for path in (options.discharges, options.facilities)]
     run_daily(lake, *folders, rebuild_gold=options.rebuild_gold)
 
 
 def _stream(lake: Lakehouse, options: argparse.Namespace) -> None:
-    """Catch up with a folder of CSV files (bronze) or of Bronze rows in Parquet (the others)."""
+    """Catch up with a folder of CSV files (bronze) or with a Bronze table or folder (the others)."""
     if options.job == "bronze":
         ingest_arrivals(lake, LandingFolder(lake.spark, options.source))
     else:
@@ -76,19 +76,19 @@ def _validate(lake: Lakehouse, options: argparse.Namespace) -> int:
     """Test the three layers. The exit status is 1 if a rule is broken."""
     settings = lake.settings
     bronze = validation.validate_bronze(lake.bronze.read())
-    silver = validation.validate_silver(lake.silver.read(), settings.source_system, settings.merge_key, settings.gates)
+    silver = validation.validate_silver(lake.silver.read(), settings)
     gold = validation.validate_gold(lake.gold, utc_now().year, settings.cohort_key)
     report = pin(bronze.union(silver).union(gold))
     _print(report, options)
     return 0 if report.where("NOT passed").isEmpty() else 1
 
 
-def _compact(lake: Lakehouse, options: argparse.Namespace) -> None:
-    """Merge the small files of Silver and Gold, and publish Gold in the SQL catalog with fresh statistics."""
+def _compact(lake: Lakehouse, _: argparse.Namespace) -> None:
+    """Merge the small files of Silver and Gold, and renew the entries in the SQL catalog."""
     for table in (lake.silver, lake.gold):
         maintenance.compact(table)
-    if options.catalog_name:
-        maintenance.publish_in_catalog(lake.gold, options.catalog_name)
+    if lake.settings.catalog_schema:
+        publish_tables(lake)
 
 
 def _audit(lake: Lakehouse, options: argparse.Namespace) -> None:
@@ -149,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     command("marts", _marts)
     command("status", _status)
     command("validate", _validate)
-    command("compact", _compact).add_argument("--catalog-name")
+    command("compact", _compact)
     command("audit", _audit).add_argument("source")
     command("profile", _profile).add_argument("source")
     report = command("report", _report)

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from wardflow.functions.keys import quoted
+from wardflow.functions.keys import quoted, text_literal
 from wardflow.sources.scratch import pin
 
 BROADCAST_LIMIT_SETTING = "spark.wardflow.broadcastLimitBytes"
@@ -41,6 +41,23 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     return join_on(rows, as_lookup(lookup), key, how)
 
 
+def within_values_of(rows: DataFrame, columns: Sequence[str], max_values: int = 1000) -> Column:
+    """A filter that passes at least the values which some rows have in these text columns.
+
+    Put on a stored table before a join with those rows, it reaches the Parquet scan, which skips the
+    row groups of other values. Beyond ``max_values`` combinations it passes everything.
+    """
+    combinations = rows.select(*columns).distinct().take(max_values + 1) if columns else []
+    if not columns or len(combinations) > max_values:
+        return F.lit(True)
+    tests = []
+    for column in columns:
+        values = {combination[column] for combination in combinations}
+        listed = ", ".join(map(text_literal, values - {None})) or "NULL"
+        tests.append(f"({quoted(column)} IN ({listed}) OR {None in values} AND {quoted(column)} IS NULL)")
+    return F.expr(" AND ".join(tests))
+
+
 def _size_in_bytes(rows: DataFrame) -> int:
     lengths = [
         f"coalesce(octet_length(cast({quoted(field.name)} AS string)), 0)"

@@ -1,16 +1,19 @@
 """Upsert, delete and replace, on DataFrames and on stored tables.
 
 On a stored table, a scan of the key columns first finds the folders that hold matching rows. Only
-those are rewritten, and the change becomes visible in one step.
+those are rewritten, new rows are simply added, and the change becomes visible in one step. Where a
+function takes ``narrow_by``, these are text columns of the key with few values, such as the facility.
+The scan then skips the stored rows whose values there do not occur on the other side.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wardflow.operators.joins import as_lookup, join_on
+from wardflow.operators.joins import as_lookup, join_on, within_values_of
 from wardflow.operators.reshape import present
 from wardflow.sources.table import Table, file_of_row, folder_of_file
 
@@ -68,11 +71,14 @@ def delete_from(table: Table, doomed: DataFrame, key: Sequence[str]) -> Change:
     return _rewrite_matches(table, keys, key, lambda stored: delete_matching(stored, keys, key))
 
 
-def replace_groups_in(table: Table, groups: DataFrame, key: Sequence[str], new_rows: DataFrame) -> Change:
+def replace_groups_in(
+    table: Table, groups: DataFrame, key: Sequence[str], new_rows: DataFrame, narrow_by: Sequence[str] = ()
+) -> Change:
     """``replace_groups`` on a stored table, which is created if it is missing. Pass the groups ``as_lookup``."""
     if not table.exists():
         return replace_all_in(table, new_rows)
-    return _rewrite_matches(table, groups, key, lambda stored: replace_groups(stored, groups, key, new_rows))
+    rewrite = partial(replace_groups, groups=groups, key=key, new_rows=new_rows)
+    return _rewrite_matches(table, groups, key, rewrite, narrow_by=narrow_by)
 
 
 def replace_all_in(table: Table, new_rows: DataFrame) -> Change:
@@ -95,7 +101,9 @@ def upsert_small(table: Table, source: DataFrame, key: Sequence[str]) -> None:
     table.overwrite(replace_groups(table.read(), source, key, source) if table.exists() else source)
 
 
-def upsert_newer_into(table: Table, source: DataFrame, key: Sequence[str], recency: Sequence[str]) -> Change:
+def upsert_newer_into(
+    table: Table, source: DataFrame, key: Sequence[str], recency: Sequence[str], narrow_by: Sequence[str] = ()
+) -> Change:
     """Upsert in which a stored row gives way only to a newer one, so order and replays do not matter.
 
     Both sides have one row per key, and the last ``recency`` column identifies a row. A row that
@@ -104,7 +112,8 @@ def upsert_newer_into(table: Table, source: DataFrame, key: Sequence[str], recen
     """
     row_id, base = recency[-1], table.version()
     stored = table.read(base)
-    old = stored.select(*key, F.struct(*recency).alias("old"), file_of_row().alias("file"))
+    candidates = stored.where(within_values_of(source, narrow_by))
+    old = candidates.select(*key, F.struct(*recency).alias("old"), file_of_row().alias("file"))
     pairs = join_on(old, source.select(*key, F.struct(*recency).alias("new")), key, "inner")
     pairs = as_lookup(pairs.selectExpr("file", f"old.{row_id} AS old", f"new.{row_id} AS new", "new > old AS wins"))
 
@@ -127,11 +136,12 @@ def _rewrite_matches(
     key: Sequence[str],
     rewrite: Callable[[DataFrame], DataFrame],
     nulls_match: bool = True,
+    narrow_by: Sequence[str] = (),
 ) -> Change:
     base = table.version()
     stored = table.read(base)
-    matches = join_on(stored.select(*key, file_of_row().alias("file")), keys, key, "left_semi", nulls_match)
-    matched = dict(_rows_per_folder(matches))
+    candidates = stored.where(within_values_of(keys, narrow_by)).select(*key, file_of_row().alias("file"))
+    matched = dict(_rows_per_folder(join_on(candidates, keys, key, "left_semi", nulls_match)))
     touched, kept = table.split(base, matched)
     table.rewrite(base, kept, rewrite(table.read(base, touched)))
     previous, deleted = stored.count(), sum(matched.values())

@@ -69,9 +69,9 @@ class ControlTable:
         return self.table.read()
 
     def history(self) -> DataFrame:
-        """Every write that the table's earlier states still show, as a log for ``control_log``."""
-        earlier = self.read().union(self.table.read(folders=self.table.unused_folders()))
-        return earlier.distinct().withColumn("update_id", F.xxhash64(*CONTROL_KEY, "last_updated"))
+        """Every write so far, as a log for ``control_log``."""
+        writes = self.table.all_states() if self.table.exists() else self.read()
+        return writes.distinct().withColumn("update_id", F.xxhash64(*CONTROL_KEY, "last_updated"))
 
     def entry(self, table_name: str, layer: str, watermark_column: str) -> ControlEntry:
         for row in self.table.records():

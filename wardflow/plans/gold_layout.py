@@ -1,5 +1,7 @@
 """The columns of the Gold table."""
 
+from wardflow.columns import FACILITY_BUCKET
+
 PATIENT = "patient_surrogate_id"
 FACILITY = "current_encounter_facility_id"
 FACILITY_NAME = "current_encounter_facility_name"
@@ -30,9 +32,9 @@ COHORT = (FACILITY, AGE, GENDER)
 # Discharges carry only a year, so the record id settles the order within one.
 COHORT_ORDER = (YEAR, "record_id")
 
-# The age group where it makes a safe folder name, else null. The exact text stays in the files.
+# The age group in a form that makes a safe folder name. The exact text stays in the files.
 AGE_PARTITION = "age_group_partition"
-GOLD_PARTITIONS = (YEAR, AGE_PARTITION)
+GOLD_PARTITIONS = (YEAR, AGE_PARTITION, FACILITY_BUCKET)
 
 # Gold shows a default for these values when they are missing; the flags tell the two cases apart.
 REPORTED_FLAGS = {CHARGES: "charges_reported", COSTS: "costs_reported", STAY: "stay_reported", PAYER: "payer_reported"}
@@ -85,4 +87,5 @@ GOLD_COLUMNS = (
     "record_id",
     "bronze_load_timestamp",
     AGE_PARTITION,
+    FACILITY_BUCKET,
 )

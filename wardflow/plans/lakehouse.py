@@ -5,8 +5,10 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardflow.columns import SILVER_PARTITIONS
 from wardflow.plans.control import ControlTable
 from wardflow.plans.gold_layout import GOLD_PARTITIONS
 from wardflow.settings import Settings
@@ -23,9 +25,6 @@ GOLD = "gold_encounters"
 GOLD_RUNS = "gold_runs"
 CONTROL = "control"
 
-# Corrections mostly concern recent loads, so under this partitioning an upsert leaves old months alone.
-SILVER_PARTITION = "load_month"
-
 _RUN_LOG_SCHEMA = """
     version int, operation string, affected_cohorts bigint, previous_rows bigint, deleted_rows bigint,
     inserted_rows bigint, final_rows bigint, net_change bigint, run_timestamp timestamp_ntz
@@ -45,9 +44,10 @@ class Lakehouse:
         self.bronze_facilities = self.table(BRONZE_FACILITIES)
         self.loaded_files = self.table("loaded_files")
         self.refused_files = self.table("refused_files")
+        self.empty_files = self.table("empty_files")
         self.malformed_records = self.table("malformed_records")
         self.gate_verdicts = self.table("gate_verdicts")
-        self.silver = self.table(SILVER, [SILVER_PARTITION])
+        self.silver = self.table(SILVER, SILVER_PARTITIONS)
         self.silver_facilities = self.table(SILVER_FACILITIES)
         self.gold = self.table(GOLD, GOLD_PARTITIONS)
         self.gold_runs = Ledger(spark, settings.location(GOLD_RUNS), _RUN_LOG_SCHEMA)
@@ -55,6 +55,15 @@ class Lakehouse:
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, self.settings.location(name), partition_by)
 
+    def facility_bucket(self, facility: Column | str, table_rows: int, least_buckets: int = 1) -> Column:
+        """The folder for a facility's rows in a table of some size, which limits what a change has to rewrite.
+
+        The buckets double as the table grows, so each new one is part of an old one. Rows are always
+        found by their keys, and so may stay in the bucket that they were written to.
+        """
+        buckets = max(least_buckets, 2 ** (table_rows // self.settings.rows_per_bucket).bit_length())
+        return F.pmod(F.xxhash64(facility), buckets).cast("int")
+
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace an unpartitioned table, and return what it now holds."""
         table = self.table(name)

@@ -1,23 +1,27 @@
 """Silver: the newest cleansed version of each encounter, with the details of its facility."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from wardflow.columns import LOADED_AT, MERGE_KEY, RECENCY, SILVER_LOADED_AT
+from wardflow.columns import FACILITY_BUCKET, LOADED_AT, MERGE_KEY, RECENCY, SILVER_LOADED_AT, SILVER_PARTITIONS
 from wardflow.functions.arithmetic import percent
 from wardflow.functions.clock import wall_clock
 from wardflow.operators.dedup import newest_per_key
 from wardflow.operators.merge import Change, replace_all_in, upsert_into, upsert_newer_into, usable_key
-from wardflow.operators.reshape import with_absent_as_null
+from wardflow.operators.reshape import present, with_absent_as_null
 from wardflow.plans.cleansing import cleanse
-from wardflow.plans.control import SUCCESS, ControlEntry, Run, is_past, past_watermark
+from wardflow.plans.control import SUCCESS, ControlEntry, Run, past_watermark
 from wardflow.plans.facilities import DIRECTORY_NAME, enrich
 from wardflow.plans.gates import GATE_COUNT, admit
-from wardflow.plans.lakehouse import SILVER, SILVER_PARTITION, Lakehouse
+from wardflow.plans.lakehouse import SILVER, Lakehouse
 from wardflow.sources.scratch import staged
-from wardflow.sources.table import Table
+from wardflow.sources.table import Table, gathered
+
+_LEAST_BUCKETS = 8
+_NARROW_BY = ("facility_id", "discharge_year")
 
 
 def silver_rows(bronze: DataFrame, merge_key: Sequence[str] = MERGE_KEY) -> DataFrame:
@@ -44,23 +48,24 @@ def load_silver(lake: Lakehouse, bronze: DataFrame | None = None) -> Change | No
     last, is_first = silver_entry(lake), not lake.silver.exists()
     watermark, bronze_version = None if is_first else last.watermark_value, None
     if bronze is None:
-        bronze, bronze_version = _unread_bronze(lake.bronze, watermark and last.metadata.get("bronze_version"))
+        bronze, bronze_version = lake.bronze.read_since(watermark and last.metadata.get("bronze_version"))
     batch = cleanse(past_watermark(bronze, LOADED_AT, watermark), lake.settings.cleansing)
     if not is_first and last.status == SUCCESS and batch.isEmpty():
         return None
 
     with lake.control.track(last) as run:
         usable_key(batch, lake.settings.merge_key)
-        verdict = admit(lake, batch, F.lit(run.batch_id)).first()
-        change = merge_batch(lake, batch, run)
-        figures = [F.count_if(is_past(LOADED_AT, watermark)), percent(F.count(DIRECTORY_NAME), F.count("*"))]
-        taken_in, coverage = lake.silver.read().agg(*figures).first()
+        admitted = admit(lake, batch, run.batch_id)
+        change = merge_batch(lake, admitted.rows, run)
+        taken_in, coverage = _figures_since(lake.silver.read(), watermark)
+        gates_passed = min((verdict.gates_passed for verdict in admitted.verdicts), default=GATE_COUNT)
         run.succeed(
-            verdict.loaded_until if verdict else watermark,
+            max((verdict.loaded_until for verdict in admitted.verdicts), default=watermark),
             taken_in,
             change.final_rows,
-            gates_passed=verdict and f"{verdict.gates_passed}/{GATE_COUNT}",
-            duplicates_removed=verdict and verdict.total_rows - taken_in,
+            gates_passed=f"{gates_passed}/{GATE_COUNT}",
+            rows_set_aside=sum(verdict.total_rows for verdict in admitted.verdicts) - admitted.count or None,
+            duplicates_removed=admitted.count - taken_in,
             facility_coverage_pct=f"{coverage:.1f}",
             bronze_version=bronze_version,
         )
@@ -75,27 +80,31 @@ def merge_batch(lake: Lakehouse, cleansed: DataFrame, run: Run) -> Change:
         "silver_batch_id": F.lit(run.batch_id),
         "source_system": F.lit(lake.settings.source_system),
     }
-    rows = enrich(newest_by_month(cleansed, key), lake.facilities()).withColumns(stamps)
-    return keep_newest(lake.silver, rows, key)
+    newest = newest_in_folders(lake, cleansed, key, run.last.total_record_count or cleansed.count())
+    return keep_newest(lake.silver, enrich(newest, lake.facilities()).withColumns(stamps), key)
 
 
-def newest_by_month(cleansed: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The newest row per key, with its Silver partition.
+def newest_in_folders(lake: Lakehouse, cleansed: DataFrame, key: Sequence[str], table_rows: int) -> DataFrame:
+    """The newest row per key, gathered by Silver partition and sorted by facility within it.
 
-    Each task's rows are put in the order of the partitions now, so that a write need not sort them
-    after they have been widened.
+    A large partition is split over tasks. This is done before the rows are widened by their
+    facility's details, so that the write need not move or sort them again.
     """
     rows = with_absent_as_null(newest_per_key(cleansed, key, RECENCY), {"replaced_record_id": "bigint"})
-    month = F.year(LOADED_AT) * 100 + F.month(LOADED_AT)
-    return rows.withColumn(SILVER_PARTITION, month).sortWithinPartitions(SILVER_PARTITION)
+    facility = present(rows, ["facility_id", *key])[0]
+    partition = {
+        "load_month": _month_of(F.col(LOADED_AT)),
+        FACILITY_BUCKET: lake.facility_bucket(facility, table_rows, _LEAST_BUCKETS),
+    }
+    return gathered(rows.withColumns(partition), SILVER_PARTITIONS).sortWithinPartitions(*SILVER_PARTITIONS, facility)
 
 
 def keep_newest(table: Table, rows: DataFrame, key: Sequence[str]) -> Change:
-    """Upsert the rows of ``newest_by_month`` into a table; a stored row yields only to a newer one."""
+    """Upsert the rows of ``newest_in_folders`` into a table; a stored row yields only to a newer one."""
     if not table.exists():
         return replace_all_in(table, rows)
     with staged(rows) as source:
-        return upsert_newer_into(table, source, key, RECENCY)
+        return upsert_newer_into(table, source, key, RECENCY, [name for name in _NARROW_BY if name in key])
 
 
 def merge_on_equal_keys(table: Table, cleansed: DataFrame, key: Sequence[str]) -> tuple[Change, int]:
@@ -109,14 +118,13 @@ def merge_on_equal_keys(table: Table, cleansed: DataFrame, key: Sequence[str]) -
         return upsert_into(table, source, key, nulls_match=False), cleansed.count() - source.count()
 
 
-def _unread_bronze(bronze: Table, read_version: str | None) -> tuple[DataFrame, int]:
-    """Bronze without the folders that an earlier run has read, and the version this is taken from.
+def _figures_since(silver: DataFrame, watermark: datetime | None) -> Row:
+    """How many rows were loaded after a watermark, and what percentage of them has a facility's name."""
+    if watermark is not None:
+        months = silver.where(F.col("load_month") >= _month_of(wall_clock(watermark)))
+        silver = past_watermark(months, LOADED_AT, watermark)
+    return silver.agg(F.count("*"), percent(F.count(DIRECTORY_NAME), F.count("*"))).first()
 
-    Spark does not push filters on zoneless timestamps into Parquet, so the watermark alone would
-    still scan all of history.
-    """
-    current = bronze.version()
-    if current is None:
-        raise FileNotFoundError(f"no Bronze table at {bronze.path}")
-    already_read = bronze.version(int(read_version)).folders if read_version else ()
-    return bronze.read(current, sorted(set(current.folders) - set(already_read))), current.number
+
+def _month_of(time: Column) -> Column:
+    return F.year(time) * 100 + F.month(time)

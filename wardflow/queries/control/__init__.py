@@ -1,22 +1,29 @@
 """The daily run, and the control table that lets it pick up where it left off."""
 
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.columns import BRONZE_SCHEMA, LOADED_AT, RECORD_ID
 from wardflow.functions.arithmetic import total
 from wardflow.functions.clock import wall_clock
 from wardflow.operators.joins import join_on
-from wardflow.plans import control_log, drill
+from wardflow.operators.reshape import present
+from wardflow.plans import control_log, drill, lineage
 from wardflow.plans import gold_layout as gold
 from wardflow.plans.daily import advance_layers, run_daily
 from wardflow.plans.facilities import DIRECTORY_NAME
 from wardflow.plans.gold import gold_entry
-from wardflow.plans.lakehouse import SILVER
+from wardflow.plans.lakehouse import BRONZE, GOLD, SILVER
+from wardflow.plans.publishing import rows_in_statistics
 from wardflow.plans.silver import silver_entry
-from wardflow.queries.extract import LATEST_RUN, Extract, new_lakehouse
+from wardflow.queries.extract import LATEST_RUN, Extract, loaded_between, new_lakehouse
+from wardflow.reports.marts import MARTS
+from wardflow.reports.summaries import SUMMARIES
+from wardflow.settings import GateLimits
+from wardflow.sources.scratch import pin
 
 
 def daily_run_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,11 +45,11 @@ def daily_run_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_run_restart(spark: SparkSession, folder: str, since: datetime = LATEST_RUN) -> DataFrame:
-    """Stop a run after its Silver write and its restart during the Gold write, finish it, and sum up both layers."""
+    """Kill a run after its Silver write, fail its restart in the Gold write, finish it, and sum up both layers."""
     extract = Extract(spark, folder)
     lake = extract.replay_lakehouse()
     advance_layers(lake, extract.bronze(before=since))
-    drill.stop_after_silver(lake, extract.bronze())
+    drill.stop_after_silver(lake, extract.bronze(), killed=True)
     drill.stop_during_gold(lake, extract.bronze())
     advance_layers(lake, extract.bronze())
 
@@ -55,6 +62,46 @@ def daily_run_restart(spark: SparkSession, folder: str, since: datetime = LATEST
     )
 
 
+def catalog_publish(spark: SparkSession, folder: str, since: datetime = LATEST_RUN, **settings: object) -> DataFrame:
+    """Make two daily runs, and after each sum up what SQL finds under the names of the published tables.
+
+    Pass ``catalog_schema`` to choose where they are published.
+    """
+    extract = Extract(spark, folder)
+    lake, reports = extract.replay_lakehouse(**settings), []
+    for run, period in enumerate([(None, since), (since, None)], 1):
+        lake.bronze.append(loaded_between(extract.bronze(), *period))
+        run_daily(lake)
+        names = (BRONZE, SILVER, GOLD, *SUMMARIES, *MARTS)
+        tables = [_published_totals(spark, lake.settings.catalog_schema, name) for name in names]
+        reports.append(pin(reduce(DataFrame.union, tables).select(F.lit(run).alias("run"), "*")))
+    return reduce(DataFrame.union, reports)
+
+
+def record_lineage(spark: SparkSession, folder: str, since: datetime = LATEST_RUN) -> DataFrame:
+    """Build the layers in two runs, and trace each record to the rows that stand for it and the runs behind them."""
+    extract, lake = Extract(spark, folder), new_lakehouse(spark, gates=GateLimits(min_first_batch_rows=0))
+    advance_layers(lake, extract.bronze(before=since))
+    first_batch = {"silver_batch_id": silver_entry(lake).last_batch_id, "etl_batch_id": gold_entry(lake).last_batch_id}
+    advance_layers(lake, extract.bronze())
+
+    def run_of(batch_column: str) -> Column:
+        return F.when(F.col(batch_column) == first_batch[batch_column], 1).otherwise(2)
+
+    return lineage.trace_records(extract.cleansed(), lake.silver.read(), lake.gold.read()).select(
+        RECORD_ID,
+        "source_file",
+        "bronze_batch_id",
+        "fate",
+        "silver_record_id",
+        run_of("silver_batch_id").alias("silver_run"),
+        "silver_batch_id",
+        "gold_record_id",
+        run_of("etl_batch_id").alias("gold_run"),
+        "etl_batch_id",
+    )
+
+
 def control_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the log of control writes to an empty control table; each write replaces its row whole."""
     control = new_lakehouse(spark).control
@@ -89,3 +136,17 @@ def _layer_totals(layer: str, rows: DataFrame, status: str | None, watermark: da
         F.lit(status).alias("status"),
         wall_clock(watermark).alias("source_watermark"),
     )
+
+
+def _published_totals(spark: SparkSession, schema: str, name: str) -> DataFrame:
+    rows = spark.table(f"{schema}.{name}")
+    counted = present(rows, ["patient_count", "cases", "discharges"])
+    charges = {SILVER: total("total_charges"), GOLD: total(gold.CHARGES)}.get(name, F.lit(None))
+    statistics_rows = rows_in_statistics(spark, f"{schema}.{name}") if name == GOLD else None
+    return rows.select(
+        F.lit(name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        (F.zeroifnull(F.sum(*counted)) if counted else F.count("*")).alias("encounters"),
+        charges.cast("double").alias("total_charges"),
+        F.lit(statistics_rows).cast("bigint").alias("statistics_rows"),
+    )

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,11 @@ SCHEMAS = {
         genders array<string>, facility_names array<string>, service_areas array<string>,
         admission_types array<string>
     """,
+    "admissions": "record_id bigint, person_id bigint, admission_date date, discharge_date date",
+    "person_records": """
+        record_id bigint, source_system string, local_id bigint, given_name string, family_name string,
+        birth_date date, zip_code string, phone string, insurance_number string, updated_at timestamp_ntz
+    """,
 }
 
 
@@ -81,16 +87,17 @@ class Extract:
         """Put the files of an archive table into a new landing folder."""
         return unpack(self.table(archive), new_folder(self.spark, "landing"))
 
-    def replay_lakehouse(self) -> Lakehouse:
+    def replay_lakehouse(self, **settings: Any) -> Lakehouse:
         """A new lakehouse with the facility dimension. A replay may begin before the first load, so with no rows."""
-        lake = new_lakehouse(self.spark, gates=GateLimits(min_first_batch_rows=0))
+        lake = new_lakehouse(self.spark, gates=GateLimits(min_first_batch_rows=0), **settings)
         refresh_dimension(lake, self.table("facilities"))
         return lake
 
 
 def new_lakehouse(spark: SparkSession, **settings: Any) -> Lakehouse:
-    """An empty lakehouse in the shared folder."""
-    return Lakehouse(spark, Settings(new_folder(spark, "lakehouse"), **settings))
+    """An empty lakehouse in the shared folder, which publishes under a schema of its own unless one is named."""
+    own_schema = {"catalog_schema": f"lakehouse_{uuid4().hex}"}
+    return Lakehouse(spark, Settings(new_folder(spark, "lakehouse"), **own_schema | settings))
 
 
 def loaded_between(rows: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:

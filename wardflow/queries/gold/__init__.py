@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.columns import COHORT_KEY, LOADED_AT, RECORD_ID, SILVER_LOADED_AT
-from wardflow.functions.arithmetic import grand_total, subtotal, total
+from wardflow.functions.arithmetic import total
 from wardflow.functions.clock import as_instant, wall_clock
 from wardflow.operators.merge import delete_from
-from wardflow.plans import arrivals, cohorts, maintenance
+from wardflow.plans import arrivals, cohorts, maintenance, publishing
 from wardflow.plans import gold_layout as gold
 from wardflow.plans.daily import advance_layers
 from wardflow.plans.gold import gold_entry, refresh_gold
@@ -22,6 +22,7 @@ from wardflow.sources.scratch import pin, staged
 from wardflow.sources.table import file_of_row, gathered
 
 _KEY_NAMES = dict(zip(gold.COHORT, COHORT_KEY, strict=True))
+_BY_YEAR_AND_AGE = (gold.YEAR, gold.AGE_PARTITION)
 
 
 def gold_encounters(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,7 +196,7 @@ def gold_delete_patients(spark: SparkSession, folder: str, since: datetime = LAT
     ``deleted_outside_scope`` counts deleted rows of cohorts that have no new encounter. A refresh would
     not bring those back, which is why refreshes delete by cohort and not by patient.
     """
-    table = new_lakehouse(spark).gold
+    table = new_lakehouse(spark).table(GOLD, _BY_YEAR_AND_AGE)
     table.overwrite(gathered(Extract(spark, folder).encounters(), table.partition_by))
     before = table.read()
     delete_from(table, loaded_between(before, since, None), [gold.PATIENT])
@@ -207,7 +208,7 @@ def gold_delete_patients(spark: SparkSession, folder: str, since: datetime = LAT
     per_cohort = both.groupBy(*gold.COHORT).agg(
         F.count_if("before").alias("held"),
         F.count_if(~F.col("before")).alias("left"),
-        subtotal(gold.CHARGES).alias("charges"),
+        total(gold.CHARGES).alias("charges"),
         F.bool_or("is_new").alias("in_scope"),
     )
     deleted = F.col("held") - F.col("left")
@@ -215,14 +216,14 @@ def gold_delete_patients(spark: SparkSession, folder: str, since: datetime = LAT
         F.sum("held").alias("rows_before"),
         F.sum(deleted).alias("rows_deleted"),
         F.sum("left").alias("rows_left"),
-        grand_total("charges").alias("charges_left"),
+        total("charges").alias("charges_left"),
         F.sum(F.when(F.col("in_scope"), 0).otherwise(deleted)).alias("deleted_outside_scope"),
     )
 
 
 def gold_table_maintenance(spark: SparkSession, folder: str) -> DataFrame:
     """Store Gold in monthly appends, compact it, refresh its statistics, and show each partition's rows and files."""
-    table = new_lakehouse(spark).gold
+    table = new_lakehouse(spark).table(GOLD, _BY_YEAR_AND_AGE)
     with staged(gathered(Extract(spark, folder).encounters(), table.partition_by)) as rows:
         for start, end in pairwise([None, FEBRUARY, MARCH, None]):
             table.append(loaded_between(rows, start, end))
@@ -230,7 +231,7 @@ def gold_table_maintenance(spark: SparkSession, folder: str) -> DataFrame:
     old_files = table.read().select(*partition, file_of_row().alias("old_file")).distinct()
 
     maintenance.compact(table)
-    maintenance.publish_in_catalog(table, f"{GOLD}_{uuid4().hex}")
+    publishing.publish(table, f"{GOLD}_{uuid4().hex}", with_statistics=True)
     new_rows = table.read().select(*partition, RECORD_ID, gold.CHARGES, file_of_row().alias("new_file"))
     new_files = new_rows.select(gold.YEAR, gold.AGE, "new_file").distinct()
     files = old_files.unionByName(new_files, allowMissingColumns=True)

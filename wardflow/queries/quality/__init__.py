@@ -1,7 +1,8 @@
 """Quality gates on incoming batches, and tests of the layers and reports."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardflow.plans import gates, validation
 from wardflow.plans.gold import refresh_gold
@@ -9,6 +10,7 @@ from wardflow.plans.silver import load_silver
 from wardflow.queries.extract import CURRENT_YEAR, Extract, new_lakehouse
 from wardflow.reports import consistency, executive
 from wardflow.settings import GateLimits
+from wardflow.sources.scratch import pin
 
 
 def gate_null_rates(spark: SparkSession, folder: str, limits: GateLimits = GateLimits()) -> DataFrame:
@@ -27,10 +29,11 @@ def gate_negative_amounts(spark: SparkSession, folder: str, limits: GateLimits =
 
 
 def gates_per_batch(spark: SparkSession, folder: str, limits: GateLimits = GateLimits()) -> DataFrame:
-    """Run all three gates on every load, and store a verdict for each."""
-    lake, load = new_lakehouse(spark, gates=limits), "bronze_batch_id"
-    verdicts = gates.admit(lake, Extract(spark, folder).cleansed(), F.col(load))
-    return verdicts.withColumnRenamed("batch_id", load).drop("loaded_until")
+    """Load Silver with a verdict on every load. Hard gates keep the failed loads out; others let them through."""
+    lake = new_lakehouse(spark, gates=replace(limits, per_load=True))
+    load_silver(lake, Extract(spark, folder).bronze())
+    verdicts = lake.gate_verdicts.read().drop("duplicate_rows", "loaded_until")
+    return verdicts.withColumnRenamed("batch_id", "bronze_batch_id")
 
 
 def bronze_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +45,7 @@ def silver_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Build Silver and test it for value ranges, gender codes, missing critical values and unique keys."""
     lake = new_lakehouse(spark, gates=GateLimits(min_first_batch_rows=0))
     load_silver(lake, Extract(spark, folder).bronze())
-    return validation.validate_silver(lake.silver.read(), lake.settings.source_system)
+    return validation.validate_silver(lake.silver.read(), lake.settings)
 
 
 def gold_validation(spark: SparkSession, folder: str, current_year: int = CURRENT_YEAR) -> DataFrame:
@@ -59,4 +62,5 @@ def quality_score_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_consistency_checks(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
     """Check, overall and for one year, that breakdowns agree on totals, shares add up and no label is missing."""
-    return consistency.check_breakdowns(Extract(spark, folder).encounters(), year)
+    rows = pin(Extract(spark, folder).encounters().select(*consistency.INPUT_COLUMNS))
+    return consistency.check_breakdowns(consistency.breakdowns(rows, year), rows, year)

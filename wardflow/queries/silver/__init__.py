@@ -19,13 +19,20 @@ from wardflow.functions.clock import as_instant, wall_clock
 from wardflow.operators.dedup import collapse_copies, newest_per_key
 from wardflow.operators.joins import join_on
 from wardflow.plans import cleansing, facilities, profiling
+from wardflow.plans.bronze import column_for, ingest_backlog
 from wardflow.plans.lakehouse import SILVER
 from wardflow.plans.silver import load_silver, merge_on_equal_keys, silver_entry
 from wardflow.queries.extract import LATEST_RUN, Extract, loaded_between, new_lakehouse
 from wardflow.settings import CleanseRules
+from wardflow.sources.values import frame_of
 
 log = logging.getLogger(__name__)
 
+_VERDICT_LAYOUT = "batch_id string, total_rows bigint, duplicate_rows bigint, duplicate_pct double"
+_BATCH_LAYOUT = """
+    batch_id string, batch_date date, extra_columns array<string>, silver_rows bigint, silver_extra_values bigint
+"""
+
 
 def cleanse_discharges(spark: SparkSession, folder: str) -> DataFrame:
     """Type and standardise the values of every raw discharge. Text that cannot be read becomes null."""
@@ -127,3 +134,26 @@ def silver_merge_six_keys(spark: SparkSession, folder: str, since: datetime = LA
     return join_on(records, old_keys, SHORT_MERGE_KEY, "left", nulls_match=False).select(
         RECORD_ID, action.alias("action"), "copies", "facility_id", "total_charges"
     )
+
+
+def silver_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Take each day's files into a Silver table that gains their new columns, and show what each day did to it."""
+    lake, further_columns, batches = new_lakehouse(spark, evolve_schema=True), set(), []
+    for day, names in ingest_backlog(lake, Extract(spark, folder).land("discharge_files")):
+        load_silver(lake)
+        further_columns.update(map(column_for, names))
+        values = sum(map(F.count, further_columns), F.lit(0)).alias("silver_extra_values")
+        figures = lake.silver.read().agg(F.count("*").alias("silver_rows"), values).first().asDict()
+        batch = {"batch_id": silver_entry(lake).last_batch_id, "batch_date": day.isoformat(), "extra_columns": names}
+        batches.append(batch | figures)
+
+    verdicts = lake.gate_verdicts.read() if batches else frame_of(spark, [], _VERDICT_LAYOUT)
+    return frame_of(spark, batches, _BATCH_LAYOUT).join(verdicts, "batch_id").select(
+        "batch_date",
+        "extra_columns",
+        "total_rows",
+        "duplicate_rows",
+        (F.col("duplicate_pct") <= lake.settings.gates.max_duplicate_pct).alias("duplicate_gate_passed"),
+        "silver_rows",
+        "silver_extra_values",
+    )

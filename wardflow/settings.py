@@ -9,7 +9,11 @@ from wardflow.columns import AMOUNT_COLUMNS, COHORT_KEY, CRITICAL_COLUMNS, MERGE
 
 @dataclass(frozen=True)
 class GateLimits:
-    """Thresholds of the quality gates. A failed gate warns, or stops the run if ``hard`` is set."""
+    """Thresholds of the quality gates.
+
+    per_load: judge each Bronze load on its own, instead of all that a run takes in as one batch.
+    hard: judge each load on its own, and keep those that fail out of Silver instead of warning.
+    """
 
     max_null_pct: float = 5.0
     max_duplicate_pct: float = 10.0
@@ -17,6 +21,7 @@ class GateLimits:
     min_first_batch_rows: int = 1
     critical_columns: tuple[str, ...] = CRITICAL_COLUMNS
     amount_columns: tuple[str, ...] = AMOUNT_COLUMNS
+    per_load: bool = False
     hard: bool = False
 
 
@@ -41,6 +46,8 @@ class Settings:
     root: folder that holds each table in a subfolder of its name.
     locations: other folders for single tables, by table name.
     evolve_schema: unknown columns of a file become Bronze columns, instead of rescued JSON.
+    catalog_schema: where in the SQL catalog the daily run publishes the tables; empty for nowhere.
+    rows_per_bucket: Silver and Gold get a further bucket of facilities for every so many rows.
     """
 
     root: str
@@ -50,6 +57,8 @@ class Settings:
     gates: GateLimits = GateLimits()
     cleansing: CleanseRules = CleanseRules()
     evolve_schema: bool = False
+    catalog_schema: str = "wardflow"
+    rows_per_bucket: int = 50_000_000
     source_system: str = "SPARCS"
 
     def __post_init__(self) -> None:

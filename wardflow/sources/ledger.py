@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from wardflow.sources.table import Table, new_write
@@ -35,6 +35,14 @@ class Ledger(Table):
         lines = [json.loads(line) for name in files for line in self._data.child(name).read_text().split("\n") if line]
         return [line | {name: datetime.fromisoformat(line[name]) for name in times if line.get(name)} for line in lines]
 
+    def all_states(self) -> DataFrame:
+        """The rows of the current and of every earlier state."""
+        return self.read(folders=self.partition_folders("write=*"))
+
+    def unused_folders(self) -> list[str]:
+        """None: the earlier states are the ledger's history."""
+        return []
+
     def put_records(self, records: Sequence[Mapping[str, Any]]) -> None:
         """Create the table, or replace all its rows."""
         folder, text = new_write(), "".join(json.dumps(row, default=datetime.isoformat) + "\n" for row in records)

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from wardflow.columns import AMOUNT_COLUMNS, MERGE_KEY, RECENCY
-from wardflow.operators.joins import as_lookup, join_on
+from wardflow.columns import AMOUNT_COLUMNS, MERGE_KEY, RECENCY, SILVER_PARTITIONS
+from wardflow.operators.joins import as_lookup, join_on, within_values_of
 from wardflow.operators.merge import replace_groups_in
 from wardflow.plans.cleansing import cleanse
 from wardflow.plans.cohorts import per_cohort
 from wardflow.plans.encounters import encounters
-from wardflow.plans.lakehouse import SILVER_PARTITION, Lakehouse
-from wardflow.plans.silver import keep_newest, newest_by_month
+from wardflow.plans.lakehouse import Lakehouse
+from wardflow.plans.silver import keep_newest, newest_in_folders
 from wardflow.streaming.feed import BronzeFeed, catch_up
 
 COHORT_MEASURES = "cohort_measures"
@@ -41,9 +41,11 @@ def apply_batch(lake: Lakehouse, bronze: DataFrame) -> None:
     """
     merge_key, cohort_key = lake.settings.merge_key, lake.settings.cohort_key
     batch = cleanse(bronze.select(*dict.fromkeys([*INPUT_COLUMNS, *merge_key])), lake.settings.cleansing)
-    versions = lake.table(f"{COHORT_MEASURES}_inputs", [SILVER_PARTITION])
-    keep_newest(versions, newest_by_month(batch, merge_key), merge_key)
+    versions = lake.table(f"{COHORT_MEASURES}_inputs", SILVER_PARTITIONS)
+    size = (versions.read() if versions.exists() else batch).count()
+    keep_newest(versions, newest_in_folders(lake, batch, merge_key, size), merge_key)
 
     touched = as_lookup(batch.select(*cohort_key).distinct())
-    history = encounters(join_on(versions.read(), touched, cohort_key, "left_semi"))
+    candidates = versions.read().where(within_values_of(touched, cohort_key[:1]))
+    history = encounters(join_on(candidates, touched, cohort_key, "left_semi"))
     replace_groups_in(lake.table(COHORT_MEASURES), touched, cohort_key, per_cohort(history, _MEASURES, cohort_key))
