@@ -24,13 +24,16 @@ class CostModel:
     lowest: float | None
     mean: float | None
     highest: float | None
+    extrapolate: bool = False
 
     @classmethod
-    def fit(cls, silver: DataFrame) -> "CostModel":
+    def fit(cls, silver: DataFrame, extrapolate: bool = False) -> "CostModel":
         """Learn from the encounters with positive costs.
 
         Encounters with equal inputs enter as one weighted row, which leaves least squares unchanged
         and lets the iterations run on far fewer rows than a large table has.
+
+        extrapolate: allow predictions outside the costs that were learnt from, as a mistyped stay gives.
         """
         known = silver.select(*inputs(INPUTS), _log_costs().alias("label")).dropna(subset="label")
         cases = pin(known.groupBy(*INPUTS).agg(F.avg("label").alias("label"), F.count("*").alias("weight")))
@@ -38,7 +41,7 @@ class CostModel:
         if seen[0] is None:
             return cls(None, *seen)
         learner = LinearRegression(weightCol="weight", regParam=_RIDGE, solver="l-bfgs", tol=1e-4)
-        return cls(learner.fit(with_features(cases, INPUTS)), *seen)
+        return cls(learner.fit(with_features(cases, INPUTS)), *seen, extrapolate)
 
     def predict(self, silver: DataFrame) -> DataFrame:
         """Each encounter's ``actual_costs`` and ``predicted_costs``."""
@@ -68,12 +71,12 @@ class CostModel:
         )
 
     def _scored(self, rows: DataFrame) -> DataFrame:
-        """Add the regression's ``unbounded`` log costs, and as ``prediction`` those within the range seen."""
+        """Add the regression's ``unbounded`` log costs, and the ``prediction`` that is made of them."""
         if self.regression is None:
             return rows.withColumns(dict.fromkeys(["unbounded", "prediction"], F.lit(None).cast("double")))
         scored = self.regression.transform(with_features(rows, INPUTS)).withColumnRenamed("prediction", "unbounded")
         bounded = F.least(F.greatest("unbounded", F.lit(self.lowest)), F.lit(self.highest))
-        return scored.withColumn("prediction", bounded)
+        return scored.withColumn("prediction", F.col("unbounded") if self.extrapolate else bounded)
 
 
 def _log_costs() -> Column:

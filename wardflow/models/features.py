@@ -6,7 +6,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.parsing import OPEN_STAY_DAYS, whole_number
+from wardflow.functions.parsing import whole_number
 
 # Inputs that are a code, and inputs that are a label, with the Silver column of each.
 _CODES = {
@@ -54,7 +54,7 @@ def _input(name: str) -> Column:
         return F.lower(F.trim(_LABELS[name]))
     stay = F.col("length_of_stay")
     about_stay = {
-        "stay": F.when(stay >= 0, F.log(F.least(F.greatest(stay, F.lit(1)), F.lit(OPEN_STAY_DAYS)))),
+        "stay": F.when(stay >= 0, F.log(F.greatest(stay, F.lit(1)))),
         "stay_unknown": F.when(stay.isNull() | (stay < 0), "yes"),
     }
     return about_stay[name]

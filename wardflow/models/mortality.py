@@ -29,12 +29,6 @@ INPUTS = (
 # The prior variance of a category's log odds. It keeps rare codes from standing out after one death.
 _PRIOR_VARIANCE = 0.1
 
-# Further passes over the training rows lower the loss by well under one percent.
-_PASSES = 40
-
-# Risks that agree in this many decimals count as tied in the area under the curve.
-_RISK_DECIMALS = 5
-
 
 @dataclass(frozen=True)
 class MortalityModel:
@@ -44,8 +38,11 @@ class MortalityModel:
     base_rate: float
 
     @classmethod
-    def fit(cls, silver: DataFrame) -> "MortalityModel":
-        """Learn from the encounters with a disposition. Equal ones enter as one weighted row."""
+    def fit(cls, silver: DataFrame, max_passes: int = 100, tolerance: float = 1e-4) -> "MortalityModel":
+        """Learn from the encounters with a disposition. Equal ones enter as one weighted row.
+
+        The passes end when the loss has settled to within ``tolerance``, or after ``max_passes``.
+        """
         known = silver.select(*inputs(INPUTS), died("patient_disposition").cast("int").alias("label"))
         cases = pin(known.dropna(subset="label").groupBy(*INPUTS, "label").count())
         rows, deaths = cases.selectExpr("zeroifnull(sum(count))", "zeroifnull(sum(count * label))").first()
@@ -53,7 +50,9 @@ class MortalityModel:
         if deaths in (0, rows):
             return cls(None, base_rate)
         penalty = 1 / (rows * _PRIOR_VARIANCE)
-        learner = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=_PASSES)
+        learner = LogisticRegression(
+            weightCol="count", regParam=penalty, standardization=False, maxIter=max_passes, tol=tolerance
+        )
         return cls(learner.fit(with_features(cases, INPUTS)), base_rate)
 
     def score(self, silver: DataFrame) -> DataFrame:
@@ -65,12 +64,13 @@ class MortalityModel:
         return scored.select(RECORD_ID, "expired", vector_to_array("probability")[1].alias("risk"))
 
 
-def report(scores: DataFrame) -> DataFrame:
+def report(scores: DataFrame, decimals: int = 6) -> DataFrame:
     """One row: the area under the ROC curve, and the mean risk against the observed death rate.
 
     The curve is drawn from a histogram of the risks, whose size does not grow with the rows.
+    Risks that agree in so many ``decimals`` count as tied.
     """
-    levels = scores.groupBy(F.round("risk", _RISK_DECIMALS).alias("level")).agg(
+    levels = scores.groupBy(F.round("risk", decimals).alias("level")).agg(
         F.count_if("expired").cast("double").alias("deaths"),
         F.count_if(~F.col("expired")).cast("double").alias("survivors"),
         F.sum("risk").alias("risk"),
