@@ -3,6 +3,7 @@
 import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from importlib.resources import files
 
 import pytest
 
@@ -10,7 +11,7 @@ from tests.comparison import assert_same_table, run_sql
 from tests.job_runs import all_jobs, started
 from wardflow.columns import BRONZE_AUDIT, DEMOGRAPHICS, DISCHARGE_COLUMNS
 from wardflow.plans.facilities import DETAIL_TYPES
-from wardflow.queries import bronze, dashboards, gold, marts, models, patients, silver
+from wardflow.queries import bronze, control, dashboards, gold, marts, models, patients, silver
 from wardflow.queries.statements import has_statement, over_layers, statement_of
 
 
@@ -144,6 +145,26 @@ def test_clusters_are_those_of_a_plain_graph_search(result, ask):
     assert max(result["cluster_size"].to_pylist()) > 3
 
 
+@checks(control.record_lineage)
+def test_every_record_is_traced_to_its_rows_and_each_run_has_one_batch_id(job, result, ask):
+    expected = ask((files(job.__module__) / "record_fates.sql").read_text())
+    assert_same_table(result.select(expected.column_names), expected)
+    for run, batch in (("silver_run", "silver_batch_id"), ("gold_run", "etl_batch_id")):
+        pairs = set(zip(result[run].to_pylist(), result[batch].to_pylist(), strict=True))
+        assert len(pairs) == len(result[batch].drop_null().unique()) == 2
+
+
+@checks(patients.cross_system_patient_linkage)
+def test_every_record_and_account_belongs_to_exactly_one_person(result, ask):
+    (expected,) = ask("""
+        SELECT count(DISTINCT record_id) AS source_records,
+            count(DISTINCT (source_system, local_id)) FILTER (local_id IS NOT NULL) AS accounts
+        FROM person_records
+    """).to_pylist()
+    assert {name: sum(result[name].to_pylist()) for name in expected} == expected
+    assert len(result["person_id"].unique()) == result.num_rows < expected["accounts"]
+
+
 @checks(dashboards.approx_distinct_counts)
 def test_estimated_counts_are_within_five_percent(result, ask):
     exact = ask("""

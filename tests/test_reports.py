@@ -1,13 +1,15 @@
 """What the SQL comparisons of the reports leave open: their checks, their flags and the linkage of people."""
 
+from datetime import date
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import bronze_frame, discharge, frame, rows_of
 from wardflow.plans import linkage
 from wardflow.plans.cleansing import cleanse
 from wardflow.plans.encounters import encounters
-from wardflow.reports import consistency, patients, star
-from wardflow.sources.values import frame_of
+from wardflow.reports import consistency, patients, readmissions, star
 
 
 def test_a_report_may_be_off_by_a_tenth_of_a_percent(spark):
@@ -41,25 +43,51 @@ def test_only_the_patient_who_keeps_coming_back_unplanned_is_flagged(spark):
     assert readmitted == [("70+_Female_White_Unknown_returns", 3, True)]
 
 
-def test_people_are_linked_through_chains_but_households_are_not(spark):
-    # All names, numbers and addresses are made up.
-    ada, phone = {"full_name": "Ada Quill", "birth_date": "1950-01-02"}, "(555) 010-0001"
-    records = [
-        {"system": "clinic", "medical_record_number": "MRN-1"} | ada,
-        {"system": "billing", "medical_record_number": "mrn 1", "insurance_member_id": "X9", "visits": 2} | ada,
-        {"system": "contact", "insurance_member_id": "x-9", "phone": "+1 555 010 0001"} | ada,
-        {"system": "diary", "phone": phone, "visits": 1} | ada | {"full_name": "QUILL, ADA"},
-        {"system": "diary", "phone": phone, "medical_record_number": " "} | ada | {"full_name": "Bo Quill"},
-        {"system": "diary", "medical_record_number": "-"},
+def test_a_tampered_or_missing_breakdown_is_noticed(spark):
+    rows = encounters(cleanse(bronze_frame(spark, [discharge(1), discharge(2, race="Other")])))
+    groups = consistency.breakdowns(rows, 2020)
+    for tampered in (groups.withColumn("charges", F.col("charges") * 1.002), groups.where("dimension <> 'race'")):
+        with pytest.raises(consistency.InconsistentReport):
+            consistency.check_breakdowns(tampered, rows, 2020)
+
+
+def test_people_are_linked_through_chains_but_households_and_namesakes_are_not(spark):
+    # All names and numbers are made up. The first value is the true person, named by its first record.
+    labelled = [
+        (0, "clinical", 1, "Ada", "Quill", "1950-01-02", "10001", None, "0011"),
+        (0, "billing", 1, " ADA ", "QUIL", "1950-01-02", None, "5550100001", "00-11"),
+        (0, "contact", 7, "Ada", "Marsh", "1950-01-02", "ZZ 20002", "555-010-0001", "N/A"),
+        (0, "contact", 7, "A.", "Marsh", None, "ZZ 30003", "none", None),
+        (4, "clinical", 2, "Bo", "Quill", "1950-01-02", "10001", "(555) 010-0001", "0011"),
+        (4, "billing", 2, "BO", "QUILL", "1905-01-02", "10001", "5550100001", "00-11"),
+        (6, "billing", 7, "Ada", "Quill", "1950-01-02", "40004", "+44 555 010 0001", "N/A"),
+        (7, "contact", None, "Cy", "North", "1900-01-01", "10001", None, None),
+        (8, "contact", None, "Cy", "North", "1900-01-01", "10001", None, None),
+        (9, "clinical", 3, "Unknown", "Quill", "1980-01-01", "10001", None, None),
+        (10, "clinical", 4, "Unknown", "Quill", "1980-01-01", "10001", None, None),
+        *[(11 + n, "billing", 11 + n, "Di", f"Fam{'x' * n}", "1970-01-01", None, "555 0000", None) for n in range(9)],
     ]
-    schema = """
-        system string, source_id int, updated_at int, full_name string, birth_date string, phone string, email string,
-        medical_record_number string, insurance_member_id string, visits int
+    layout = """
+        record_id bigint, updated_at int, truth bigint, source_system string, local_id bigint, given_name string,
+        family_name string, birth_date date, zip_code string, phone string, insurance_number string
     """
-    rows = frame_of(spark, [record | {"source_id": i, "updated_at": i} for i, record in enumerate(records)], schema)
-    people = linkage.unify_people(linkage.identify_people(rows), ["full_name", "insurance_member_id"], ["visits"])
-    assert rows_of(people, "source_records", "full_name", "insurance_member_id", "visits", "systems") == [
-        (1, None, None, 0, "diary"),
-        (1, "Bo Quill", None, 0, "diary"),
-        (4, "QUILL, ADA", "x-9", 3, "billing,clinic,contact,diary"),
+    identified = linkage.identify_people(frame(spark, layout, [(i, i, *row) for i, row in enumerate(labelled)] * 2))
+    assert rows_of(identified, "truth", "person_id") == [(row[0], row[0]) for row in labelled]
+    ada = linkage.unify_people(identified).where("person_id = 0").drop("birth_date")
+    systems = ["billing", "clinical", "contact"]
+    assert rows_of(ada) == [(0, 4, 3, systems, "ada", "marsh", "30003", "5550100001", "0011", 3)]
+
+
+def test_only_unplanned_returns_within_thirty_days_are_readmissions(spark):
+    stays = [
+        (1, "2025-01-01", "2025-01-05", "Emergency"),
+        (1, "2025-01-05", "2025-01-10", "Urgent"),
+        (1, "2025-02-09", "2025-02-09", "Emergency"),
+        (1, "2025-02-12", "2025-02-14", "Elective"),
+        (1, "2025-02-20", "2025-02-28", "Urgent"),
+        (1, "2025-03-31", "2025-04-02", "Emergency"),
+        (2, "2025-01-06", "2025-01-07", "Emergency"),
     ]
+    rows = frame(spark, "person_id int, admission_date date, discharge_date date, type_of_admission string", stays)
+    found = rows_of(readmissions.readmissions_per_person(rows))
+    assert found == [(1, 6, 2, 1 / 3, date(2025, 2, 20), True), (2, 1, 0, 0, None, False)]

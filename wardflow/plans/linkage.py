@@ -1,27 +1,44 @@
 """Find the records that describe one encounter, or one person."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.columns import MERGE_KEY, RECENCY, RECORD_ID
-from wardflow.functions.keys import fingerprint, stable_id
+from wardflow.functions.keys import fingerprint
 from wardflow.functions.picks import last_known
 from wardflow.operators.components import link_by_shared_values
 from wardflow.operators.joins import join_lookup, join_on
-from wardflow.operators.reshape import named
 from wardflow.plans.encounters import BILL_KEY, in_gold_terms
 from wardflow.sources.scratch import pin
 
-# Two records are one person if they agree in all the columns of any one rule. Households share
-# phones and mailboxes, and twins also a birth date, so those count only together with the name.
-PERSON_RULES = {
-    "by_record_number": ("medical_record_number",),
-    "by_insurance": ("insurance_member_id", "birth_date"),
-    "by_phone": ("phone", "full_name", "birth_date"),
-    "by_email": ("email", "full_name"),
-}
+PERSON_DETAILS = ("given_name", "family_name", "birth_date", "zip_code", "phone", "insurance_number")
+
+
+@dataclass(frozen=True)
+class PersonRules:
+    """When records of several systems are one person.
+
+    matches: records are linked if they agree in all the tidied columns of any one of these. Households
+        share family name, address, phone and insurance, and twins the birth date too, so every match
+        on details needs the given name. Namesakes are told apart by needing a number as well.
+    max_families: a phone or insurance number under more family names is a switchboard's or a filler.
+    unknown_names, unknown_birth_date: what clerks enter when they do not know. Initials say too little too.
+    """
+
+    matches: tuple[tuple[str, ...], ...] = (
+        ("source_system", "local_id"),
+        ("given_name", "birth_date", "insurance_number"),
+        ("given_name", "birth_date", "phone"),
+        ("given_name", "family_name", "birth_date", "zip_code"),
+        ("given_name", "family_name", "phone", "insurance_number"),
+    )
+    max_families: int = 8
+    unknown_names: tuple[str, ...] = ("unknown",)
+    unknown_birth_date: date = date(1900, 1, 1)
 
 
 def encounter_clusters(cleansed: DataFrame) -> DataFrame:
@@ -50,57 +67,57 @@ def encounter_clusters(cleansed: DataFrame) -> DataFrame:
     )
 
 
-def identify_people(records: DataFrame, rules: Mapping[str, Sequence[str]] = PERSON_RULES) -> DataFrame:
-    """Add to the records of several systems a ``person`` number, which all records of one person share.
+def identify_people(records: DataFrame, rules: PersonRules = PersonRules()) -> DataFrame:
+    """Each distinct record with its tidied details and a ``person_id``: the smallest record id of its person.
 
-    Each record has the columns that the rules name, null where its system does not know them. Records
-    that share no identifier are still linked through others that do. Those with exactly the same
-    identifiers, such as the bills of one patient, count as one node of the graph. ``records`` is read
-    twice, so pass stored or pinned rows.
+    Records that share no match are still linked through others that do, which follows a person through
+    moves and changes of name. Details that identify nobody become null, and null matches nothing.
     """
-    identifiers = sorted({column for columns in rules.values() for column in columns})
-    links = {name: _link_value(columns) for name, columns in rules.items()}
-    distinct = records.select(*identifiers).distinct()
-    identities = pin(distinct.select("*", F.monotonically_increasing_id().alias("node"), *named(links)))
-    components = link_by_shared_values(identities, "node", list(links))
+    tidied = pin(_without_fillers(pin(_tidied(records.distinct(), rules)), rules.max_families))
+    links = {f"match_{number}": _match_value(columns) for number, columns in enumerate(rules.matches)}
+    components = link_by_shared_values(tidied.withColumns(links), RECORD_ID, list(links))
+    firsts = components.groupBy("component").agg(F.min(RECORD_ID).alias("person_id"))
+    labelled = join_on(tidied, components, [RECORD_ID], "left")
+    labelled = join_lookup(labelled.withColumn("component", F.coalesce("component", RECORD_ID)), firsts, ["component"])
+    return labelled.withColumn("person_id", F.coalesce("person_id", RECORD_ID)).drop("component")
+
+
+def unify_people(identified: DataFrame) -> DataFrame:
+    """One row per person: where its records are, and the value of each detail that was saved last."""
+    return identified.groupBy("person_id").agg(
+        F.count("*").alias("source_records"),
+        F.count_distinct("source_system", "local_id").alias("accounts"),
+        F.sort_array(F.collect_set("source_system")).alias("systems"),
+        *[last_known(F.col(detail), ["updated_at", RECORD_ID]).alias(detail) for detail in PERSON_DETAILS],
+        F.max("updated_at").alias("last_updated"),
+    )
 
-    linkable = identities.where(F.coalesce(*links).isNotNull())
-    people = join_on(linkable, components, ["node"], "left")
-    people = people.select(*identifiers, F.coalesce("component", "node").alias("person"))
-    return join_lookup(records, people, identifiers)
 
+def _tidied(records: DataFrame, rules: PersonRules) -> DataFrame:
+    """Names trimmed and in lower case, and numbers with all their digits and nothing else."""
 
-def unify_people(identified: DataFrame, attributes: Sequence[str], totals: Sequence[str]) -> DataFrame:
-    """One row per person: the newest known value of each attribute, by ``updated_at``, and summed totals.
+    def name(column: str) -> Column:
+        text = F.lower(F.trim(column))
+        return F.when(text.rlike(r"(?s)\p{L}.*\p{L}|\p{Lo}") & ~text.isin(*rules.unknown_names), text)
 
-    A record without a ``person`` number has no usable identifier and stays on its own. The ``person_id``
-    comes from the ``system`` and ``source_id`` of the person's oldest record, so new records keep it.
-    """
-    origin = ["updated_at", "system", "source_id"]
-    alone = F.when(F.isnull("person"), F.struct("system", "source_id"))
-    people = identified.groupBy("person", alone.alias("alone")).agg(
-        F.min(F.struct(*origin)).alias("oldest"),
-        F.count("*").alias("source_records"),
-        F.array_join(F.sort_array(F.collect_set("system")), ",").alias("systems"),
-        *[last_known(F.col(column), origin).alias(column) for column in attributes],
-        *[F.coalesce(F.sum(column), F.lit(0)).alias(column) for column in totals],
-        F.max("updated_at").alias("last_updated"),
+    def digits(column: str) -> Column:
+        return F.nullif(F.regexp_replace(column, "[^0-9]", ""), F.lit(""))
+
+    return records.withColumns(
+        {column: name(column) for column in ("given_name", "family_name")}
+        | {column: digits(column) for column in ("zip_code", "phone", "insurance_number")}
+        | {"birth_date": F.nullif("birth_date", F.lit(rules.unknown_birth_date.isoformat()).cast("date"))}
     )
-    person_id = stable_id(["system", "source_id"]).alias("person_id")
-    return people.select("*", "oldest.*").select(person_id, *people.drop("person", "alone", "oldest").columns)
 
 
-def _link_value(columns: Sequence[str]) -> Column:
-    """The comparable forms of some identifiers, one per line; null if any is missing or blank."""
-    return F.concat(*[F.concat(F.nullif(_comparable(column), F.lit("")), F.lit("\n")) for column in columns])
+def _without_fillers(tidied: DataFrame, max_families: int) -> DataFrame:
+    rows = tidied
+    for column in ("phone", "insurance_number"):
+        uses = tidied.groupBy(column).agg(F.count_distinct("family_name").alias("families"))
+        rows = join_lookup(rows, uses.where(F.col("families") > max_families), [column])
+        rows = rows.withColumn(column, F.when(F.isnull("families"), F.col(column))).drop("families")
+    return rows
 
 
-def _comparable(column: str) -> Column:
-    """An identifier without what systems write differently: case, spacing, punctuation, country code."""
-    text = F.lower(F.col(column).cast("string"))
-    if column == "email":
-        return F.regexp_replace(text, r"\s", "")
-    if column == "phone":
-        return F.right(F.regexp_replace(text, "[^0-9]", ""), F.lit(10))
-    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.array_join(F.sort_array(words), " ") if column == "full_name" else F.array_join(words, "")
+def _match_value(columns: Sequence[str]) -> Column:
+    return F.when(F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns)), fingerprint(columns))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.plans import linkage
-from wardflow.queries.extract import Extract
-from wardflow.reports import patients
+from wardflow.queries.extract import Extract, new_lakehouse
+from wardflow.reports import patients, readmissions
 
 
 def patient_golden_record(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,6 +17,19 @@ def readmission_pattern_flags(spark: SparkSession, folder: str) -> DataFrame:
     return patients.readmission_flags(Extract(spark, folder).encounters())
 
 
+def thirty_day_readmissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Count for each person of the admission register the unplanned returns within 30 days of a discharge."""
+    extract = Extract(spark, folder)
+    stays = readmissions.hospitalisations(extract.bronze(), extract.table("admissions"))
+    return readmissions.readmissions_per_person(stays)
+
+
+def cross_system_patient_linkage(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per person from what four systems hold. The table 'person_links' gets each record's person."""
+    identified = linkage.identify_people(Extract(spark, folder).table("person_records"))
+    return linkage.unify_people(new_lakehouse(spark).replace_table("person_links", identified))
+
+
 def linked_record_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Link all versions of an encounter through chains of corrections to its amounts or its zip code."""
     return linkage.encounter_clusters(Extract(spark, folder).cleansed())
