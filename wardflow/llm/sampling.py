@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.frames import uniform
-from wardflow.sources.values import frame_of
 
 MAX_STRATA = 1000
 
@@ -20,13 +19,9 @@ def bounded_sample(rows: DataFrame, max_rows: int, seed: int, stratum: Column |
     rows, values = rows.withColumn("_stratum", F.lit("") if stratum is None else stratum), rows.columns
     sizes = rows.groupBy("_stratum").count().orderBy(F.desc("count"), "_stratum").take(min(MAX_STRATA, max_rows))
     allowance = max_rows // max(1, len(sizes))
-    shares = [{"_stratum": name, "_share": _OVERDRAW * allowance / size} for name, size in sizes]
-    drawn = (
-        rows.join(F.broadcast(frame_of(rows.sparkSession, shares, "_stratum string, _share double")), "_stratum")
-        .withColumn("_draw", uniform(seed, *map(F.col, values)))
-        .where("_draw < _share")
-        .distinct()
-    )
+    shares = F.create_map(*[F.lit(part) for name, size in sizes for part in (name, _OVERDRAW * allowance / size)])
+    drawn = rows.withColumn("_draw", uniform(seed, *map(F.col, values)))
+    drawn = drawn.where(F.col("_draw") < shares.cast("map<string,double>")[F.col("_stratum")]).distinct()
     place = F.row_number().over(Window.partitionBy("_stratum").orderBy("_draw"))
     return drawn.withColumn("_place", place).where(F.col("_place") <= allowance).select(*values)
 
