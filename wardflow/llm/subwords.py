@@ -53,7 +53,7 @@ class Subwords:
         for length in range(1, self.longest + 1):
             rolling = _mixed(rolling[:-1] + characters[length - 1 :])
             if length >= self.shortest:
-                in_one_word = owner[: len(rolling)] == owner[length - 1 :]
+                in_one_word = owner[: len(rolling)] == owner[length - 1 :] if length > 1 else characters != ord(_EDGE)
                 owners.append(owner[: len(rolling)][in_one_word])
                 hashes.append(rolling[in_one_word])
         return np.concatenate(owners), np.concatenate(hashes) * _ODD_MULTIPLIER >> 32 - self.bucket_bits
@@ -90,7 +90,6 @@ class SubwordClassifier:
 
     subwords: Subwords
     bucket_logits: np.ndarray
-    bias: np.ndarray
 
     def logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each text: its logit per class, and its number of words. Every word of a text counts."""
@@ -103,7 +102,7 @@ class SubwordClassifier:
             return np.bincount(text_numbers, per_word[words.sequence], len(texts))
 
         sums = np.column_stack([sum_per_text(of_class[buckets]) for of_class in self.bucket_logits])
-        return sums / np.maximum(1, sum_per_text(None))[:, None] + self.bias, np.diff(words.bounds)
+        return sums / np.maximum(1, sum_per_text(None))[:, None], np.diff(words.bounds)
 
 
 def fit_classifier(
@@ -111,27 +110,25 @@ def fit_classifier(
 ) -> SubwordClassifier:
     """Learn vectors and output layer by stochastic gradient descent on the cross entropy of the softmax.
 
-    Vectors start at zero, so features that no example has say nothing. The step on the vectors is
-    scaled so that their average moves equally far for short and for long texts.
+    Vectors start at zero and there is no bias, so features that no example has favour no class. The
+    step on the vectors is scaled so that their average moves equally far for short and for long texts.
     """
     bags = [(*subwords.bag(text), label) for text, label in zip(texts, labels, strict=True)]
     bags = [(buckets, shares, label) for buckets, shares, label in bags if len(buckets)]
     random = np.random.default_rng(training.seed)
     vectors = np.zeros((2**subwords.bucket_bits, training.dimensions), np.float32)
     output = random.normal(0, training.dimensions**-0.5, (classes, training.dimensions)).astype(np.float32)
-    bias = np.zeros(classes, np.float32)
 
     order = np.concatenate([random.permutation(len(bags)) for _ in range(training.max_epochs)])[: training.steps]
     for step, example in enumerate(order):
         buckets, shares, label = bags[example]
         rate, own = training.learning_rate * (1 - step / len(order)), vectors.take(buckets, axis=0)
         average = shares @ own
-        error = softmax(output @ average + bias)
+        error = softmax(output @ average)
         error[label] -= 1
         vectors[buckets] = own - np.outer(shares, error @ output * (rate / (shares @ shares)))
         output -= np.outer(error, average) * (rate / training.dimensions / (1 + average @ average))
-        bias -= error * (rate / training.dimensions)
-    return SubwordClassifier(subwords, output @ vectors.T, bias)
+    return SubwordClassifier(subwords, output @ vectors.T)
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
