@@ -250,10 +250,10 @@ def test_a_load_that_a_hard_gate_rejects_stays_out_after_clean_loads(spark, hard
 
 @pytest.fixture(scope="module")
 def one_correction(spark):
-    """A lakehouse of twelve facilities and some awkward age groups, after facility 1 has corrected a row."""
-    lake = new_lakehouse(spark, rows_per_bucket=4)
-    rows = [discharge(i, facility_id=str(i)) for i in range(12)]
-    rows += [discharge(20 + i, facility_id="2", age_group=age) for i, age in enumerate(ODD_AGES)]
+    """A lakehouse of sixty facilities and some awkward age groups, after facility 1 has corrected a row."""
+    lake = new_lakehouse(spark, rows_per_bucket=1)
+    rows = [discharge(i, facility_id=str(i)) for i in range(60)]
+    rows += [discharge(60 + i, facility_id="2", age_group=age) for i, age in enumerate(ODD_AGES)]
     advance_layers(lake, bronze_frame(spark, rows))
     advance_layers(lake, bronze_frame(spark, [discharge(99, day=2, total_charges="7")]))
     return lake
@@ -265,7 +265,7 @@ def test_a_batch_for_one_facility_rewrites_only_files_with_its_rows(one_correcti
         holds_it = dict(before.groupBy(file_of_row()).agg(F.bool_or(F.col(facility) == "1")).collect())
         kept = {file for (file,) in after.select(file_of_row()).collect()}
         assert all((file in kept) != holds for file, holds in holds_it.items())
-        assert after.where(~file_of_row().isin(*holds_it)).count() <= 4
+        assert after.where(~file_of_row().isin(*holds_it)).count() < 15
         assert rows_of(after.where(F.col(facility) == "1"), "record_id") == [(99,)]
 
 

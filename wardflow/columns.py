@@ -63,9 +63,9 @@ RESCUED = "rescued_data"
 BRONZE_AUDIT = (LOADED_AT, "source_file", "bronze_batch_id")
 SILVER_AUDIT = (SILVER_LOADED_AT, "silver_batch_id", "source_system")
 
-# Corrections mostly concern recent loads and come facility by facility, so an upsert leaves other folders alone.
+# A facility corrects few of its earlier deliveries at a time, so an upsert leaves most of these folders alone.
 FACILITY_BUCKET = "facility_bucket"
-SILVER_PARTITIONS = ("load_month", FACILITY_BUCKET)
+SILVER_PARTITIONS = ("load_day", FACILITY_BUCKET)
 
 _LOAD_TYPES = f"{LOADED_AT} timestamp_ntz, source_file string, bronze_batch_id string"
 BRONZE_SCHEMA = f"{RECORD_ID} bigint, {' string, '.join(DISCHARGE_COLUMNS)} string, {_LOAD_TYPES}"

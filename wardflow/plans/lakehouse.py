@@ -55,13 +55,13 @@ class Lakehouse:
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, self.settings.location(name), partition_by)
 
-    def facility_bucket(self, facility: Column | str, table_rows: int, least_buckets: int = 1) -> Column:
-        """The folder for a facility's rows in a table of some size, which limits what a change has to rewrite.
+    def facility_bucket(self, facility: Column | str, partition_rows: int) -> Column:
+        """The folder for a facility's rows in a partition of some size, which limits what a change has to rewrite.
 
-        The buckets double as the table grows, so each new one is part of an old one. Rows are always
-        found by their keys, and so may stay in the bucket that they were written to.
+        The buckets double with the size, so each new one is part of an old one. Rows are always found
+        by their keys, and so may stay in the bucket that they were written to.
         """
-        buckets = max(least_buckets, 2 ** (table_rows // self.settings.rows_per_bucket).bit_length())
+        buckets = 2 ** (partition_rows // self.settings.rows_per_bucket).bit_length()
         return F.pmod(F.xxhash64(facility), buckets).cast("int")
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardflow.columns import FACILITY_BUCKET, LOADED_AT, MERGE_KEY, RECENCY, SILVER_LOADED_AT, SILVER_PARTITIONS
@@ -20,7 +20,6 @@ from wardflow.plans.lakehouse import SILVER, Lakehouse
 from wardflow.sources.scratch import staged
 from wardflow.sources.table import Table, gathered
 
-_LEAST_BUCKETS = 8
 _NARROW_BY = ("facility_id", "discharge_year")
 
 
@@ -80,22 +79,20 @@ def merge_batch(lake: Lakehouse, cleansed: DataFrame, run: Run) -> Change:
         "silver_batch_id": F.lit(run.batch_id),
         "source_system": F.lit(lake.settings.source_system),
     }
-    newest = newest_in_folders(lake, cleansed, key, run.last.total_record_count or cleansed.count())
-    return keep_newest(lake.silver, enrich(newest, lake.facilities()).withColumns(stamps), key)
+    rows = enrich(newest_in_folders(lake, cleansed, key), lake.facilities()).withColumns(stamps)
+    return keep_newest(lake.silver, rows, key)
 
 
-def newest_in_folders(lake: Lakehouse, cleansed: DataFrame, key: Sequence[str], table_rows: int) -> DataFrame:
+def newest_in_folders(lake: Lakehouse, cleansed: DataFrame, key: Sequence[str]) -> DataFrame:
     """The newest row per key, gathered by Silver partition and sorted by facility within it.
 
     A large partition is split over tasks. This is done before the rows are widened by their
     facility's details, so that the write need not move or sort them again.
     """
     rows = with_absent_as_null(newest_per_key(cleansed, key, RECENCY), {"replaced_record_id": "bigint"})
-    facility = present(rows, ["facility_id", *key])[0]
-    partition = {
-        "load_month": _month_of(F.col(LOADED_AT)),
-        FACILITY_BUCKET: lake.facility_bucket(facility, table_rows, _LEAST_BUCKETS),
-    }
+    facility, day = present(rows, ["facility_id", *key])[0], F.col(LOADED_AT).cast("date")
+    largest_day = cleansed.groupBy(day).count().selectExpr("zeroifnull(max(count))").first()[0]
+    partition = {"load_day": day, FACILITY_BUCKET: lake.facility_bucket(facility, largest_day)}
     return gathered(rows.withColumns(partition), SILVER_PARTITIONS).sortWithinPartitions(*SILVER_PARTITIONS, facility)
 
 
@@ -121,10 +118,6 @@ def merge_on_equal_keys(table: Table, cleansed: DataFrame, key: Sequence[str]) -
 def _figures_since(silver: DataFrame, watermark: datetime | None) -> Row:
     """How many rows were loaded after a watermark, and what percentage of them has a facility's name."""
     if watermark is not None:
-        months = silver.where(F.col("load_month") >= _month_of(wall_clock(watermark)))
-        silver = past_watermark(months, LOADED_AT, watermark)
+        days = silver.where(F.col("load_day") >= wall_clock(watermark).cast("date"))
+        silver = past_watermark(days, LOADED_AT, watermark)
     return silver.agg(F.count("*"), percent(F.count(DIRECTORY_NAME), F.count("*"))).first()
-
-
-def _month_of(time: Column) -> Column:
-    return F.year(time) * 100 + F.month(time)

@@ -32,5 +32,7 @@ def local_session(cores: int = 8, memory: str = "8g", options: Mapping[str, str]
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        # A local disk lists this many folders sooner than a job starts.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
     }
     return cluster_session(resources | dict(options or {}))

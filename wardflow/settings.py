@@ -47,7 +47,7 @@ class Settings:
     locations: other folders for single tables, by table name.
     evolve_schema: unknown columns of a file become Bronze columns, instead of rescued JSON.
     catalog_schema: where in the SQL catalog the daily run publishes the tables; empty for nowhere.
-    rows_per_bucket: Silver and Gold get a further bucket of facilities for every so many rows.
+    rows_per_bucket: a partition of Silver or Gold with more rows is split into buckets of facilities.
     """
 
     root: str
@@ -58,7 +58,7 @@ class Settings:
     cleansing: CleanseRules = CleanseRules()
     evolve_schema: bool = False
     catalog_schema: str = "wardflow"
-    rows_per_bucket: int = 50_000_000
+    rows_per_bucket: int = 1_000_000
     source_system: str = "SPARCS"
 
     def __post_init__(self) -> None:

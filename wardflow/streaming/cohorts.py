@@ -42,8 +42,7 @@ def apply_batch(lake: Lakehouse, bronze: DataFrame) -> None:
     merge_key, cohort_key = lake.settings.merge_key, lake.settings.cohort_key
     batch = cleanse(bronze.select(*dict.fromkeys([*INPUT_COLUMNS, *merge_key])), lake.settings.cleansing)
     versions = lake.table(f"{COHORT_MEASURES}_inputs", SILVER_PARTITIONS)
-    size = (versions.read() if versions.exists() else batch).count()
-    keep_newest(versions, newest_in_folders(lake, batch, merge_key, size), merge_key)
+    keep_newest(versions, newest_in_folders(lake, batch, merge_key), merge_key)
 
     touched = as_lookup(batch.select(*cohort_key).distinct())
     candidates = versions.read().where(within_values_of(touched, cohort_key[:1]))
