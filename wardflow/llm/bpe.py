@@ -3,7 +3,7 @@
 import json
 import re
 from collections.abc import Callable, Mapping
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -17,9 +17,11 @@ from wardflow.llm.frames import column
 from wardflow.llm.tokenizer_files import parse_tokenizer, remembering_words
 from wardflow.llm.workers import prepare_workers, with_text_results
 
+Merges = Mapping[tuple[int, int], tuple[int, int]]
+
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
-_REMEMBERED_PIECES = 2**17
+_REMEMBERED_PIECES = 2**16
 
 
 def bpe_encode(docs: DataFrame, tokenizer_file: str, text_column: str = "text", decode: bool = False) -> DataFrame:
@@ -54,7 +56,7 @@ def bpe_decode(rows: DataFrame, tokenizer_file: str, ids_column: str = "token_id
     return rows.withColumn("decoded", decoded(column(ids_column).cast("array<bigint>")))
 
 
-def apply_merges(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int, int]]) -> list[int]:
+def apply_merges(symbols: list[int], merges: Merges) -> list[int]:
     """Merge neighbours, lowest rank first and leftmost first, until no pair has a ``(rank, result)``.
 
     The symbols form a doubly linked list, and a heap holds the pairs that could merge. An entry goes
@@ -112,11 +114,10 @@ class _Encoder:
         self._split_at_special = re.compile(f"({longest_first or '(?!)'})").split
 
         model = parsed["model"]
-        ids = self._ids = model["vocab"]
-        self._word_end = model["end_of_word_suffix"] or ""
+        ids, word_end = model["vocab"], model["end_of_word_suffix"] or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
-        self._ids_of_piece = lru_cache(_REMEMBERED_PIECES)(self._merged)
+        merges = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
+        self._ids_of_piece = lru_cache(_REMEMBERED_PIECES)(partial(self._merged, ids, merges, word_end))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         ids, bounds = [], [0]
@@ -135,9 +136,10 @@ class _Encoder:
                 ids += self._ids_of_piece(piece)
         return ids
 
-    def _merged(self, piece: str) -> tuple[int, ...]:
-        symbols = map(self._ids.get, [*piece[:-1], piece[-1] + self._word_end])
-        return tuple(apply_merges([symbol for symbol in symbols if symbol is not None], self._merges))
+    @staticmethod
+    def _merged(ids: Mapping[str, int], merges: Merges, word_end: str, piece: str) -> tuple[int, ...]:
+        symbols = map(ids.get, [*piece[:-1], piece[-1] + word_end])
+        return tuple(apply_merges([symbol for symbol in symbols if symbol is not None], merges))
 
 
 class _Decoder:

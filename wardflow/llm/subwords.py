@@ -16,6 +16,9 @@ from wardflow.llm.words import Words
 _EDGE, _REPEAT = " ", "\t"
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 
+# A word has dozens of features, so those of a whole batch would take many times its memory.
+_WORDS_AT_ONCE = 2048
+
 
 @dataclass(frozen=True)
 class Subwords:
@@ -94,15 +97,16 @@ class SubwordClassifier:
     def logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each text: its logit per class, and its number of words. Every word of a text counts."""
         words = self.subwords.words(texts)
-        owners, buckets = (numbers.astype(np.intp) for numbers in self.subwords.features(words.distinct))
-        text_numbers = words.text_numbers()
+        per_word = np.empty((len(self.bucket_logits) + 1, len(words.distinct)))
+        for start in range(0, len(words.distinct), _WORDS_AT_ONCE):
+            some = words.distinct.slice(start, _WORDS_AT_ONCE)
+            owners, buckets = (numbers.astype(np.intp) for numbers in self.subwords.features(some))
+            logit_sums = [np.bincount(owners, of_class[buckets]) for of_class in self.bucket_logits]
+            per_word[:, start : start + len(some)] = [*logit_sums, np.bincount(owners)]
 
-        def sum_per_text(per_feature: np.ndarray | None) -> np.ndarray:
-            per_word = np.bincount(owners, per_feature, len(words.distinct))
-            return np.bincount(text_numbers, per_word[words.sequence], len(texts))
-
-        sums = np.column_stack([sum_per_text(of_class[buckets]) for of_class in self.bucket_logits])
-        return sums / np.maximum(1, sum_per_text(None))[:, None], np.diff(words.bounds)
+        text_numbers = words.text_numbers()
+        *sums, features = (np.bincount(text_numbers, values[words.sequence], len(texts)) for values in per_word)
+        return np.column_stack(sums) / np.maximum(1, features)[:, None], np.diff(words.bounds)
 
 
 def fit_classifier(

@@ -41,6 +41,8 @@ def with_text_results(
     def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.StructArray.from_arrays(compute(texts.cast(pa.string())), names=schema.names)
+            # Workers outlive their tasks, and numpy cannot use the memory that Arrow keeps for itself.
+            pa.default_memory_pool().release_unused()
 
     text = F.make_valid_utf8(F.coalesce(column(text_column).cast("string"), F.lit("")))
     # Spark would otherwise compute the results a second time for a filter on them.
