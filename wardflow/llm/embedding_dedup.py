@@ -5,6 +5,7 @@ and others, "SemDeDup", 2023). Each vector joins several cells, so that a border
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +16,15 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.frames import column
 from wardflow.llm.tiles import Forest, Tiles, map_tiles, with_components
-from wardflow.llm.vectors import as_matrix, count_and_width, is_finite, k_means, nearest_centres, sample_matrix
+from wardflow.llm.vectors import (
+    as_matrix,
+    count_and_width,
+    is_finite,
+    k_means,
+    nearest_centres,
+    row_blocks,
+    sample_matrix,
+)
 from wardflow.llm.workers import prepare_workers
 from wardflow.operators.joins import join_lookup
 from wardflow.sources.scratch import pin
@@ -37,7 +46,7 @@ class Cells:
     count: int | None = None
     probes: int = 5
     sample_values: int = 2**21
-    block_rows: int = 1024
+    block_rows: int = 4096
     seed: int = 1
 
 
@@ -105,11 +114,9 @@ def _links_in_cells(min_cosine: float, width: int, tiles: Tiles) -> pa.RecordBat
     earlier_cells = np.where(cells < tiles["group"][:, None], cells, -1)
     links, forest = np.zeros(len(nodes), np.int64), Forest(len(nodes))
 
-    for start in tiles.starts:
-        first, end = tiles.first_partner[start], tiles.end[start]
-        stop = start + np.count_nonzero(tiles.first_partner[start:end] < end)
-        cosines = vectors[start:stop] @ vectors[first:end].T / np.outer(norms[start:stop], norms[first:end])
-        left, right = np.add(np.nonzero(cosines >= min_cosine), [[start], [first]])
+    for rows, partners in _products(tiles):
+        cosines = vectors[rows] @ vectors[partners].T / np.outer(norms[rows], norms[partners])
+        left, right = np.add(np.nonzero(cosines >= min_cosine), [[rows.start], [partners.start]])
         # A pair that shares several cells counts in the first of them only.
         counted = right >= tiles.first_partner[left]
         counted &= ~(earlier_cells[left, :, None] == cells[right, None, :]).any(axis=(1, 2))
@@ -120,6 +127,16 @@ def _links_in_cells(min_cosine: float, width: int, tiles: Tiles) -> pa.RecordBat
     return pa.record_batch({"node": nodes, "root": nodes[forest.roots], "links": links}).filter(links > 0)
 
 
+def _products(tiles: Tiles) -> Iterator[tuple[slice, slice]]:
+    """Ranges of rows and of their partners that cover all tiles, with about a million pairs in each."""
+    for start in tiles.starts:
+        end = tiles.end[start]
+        stop = start + np.count_nonzero(tiles.first_partner[start:end] < end)
+        for block in row_blocks(stop - start, end - start):
+            rows = slice(start + block.start, min(stop, start + block.stop))
+            yield rows, slice(tiles.first_partner[rows.start], end)
+
+
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
     """Doubles near 1, so that squares neither overflow nor vanish. A power of two changes no digit of a cosine."""
     vectors = vectors.astype(float)

@@ -7,7 +7,7 @@ differs in at most one bit, which gives the keys to shuffle by. The longer chain
 under a key before their full distance is counted. No link is missed.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import islice, repeat
 
@@ -32,7 +32,7 @@ class SimHash:
     """What counts as near, and how the work is cut. The last two fields do not change the result.
 
     key_parts: a key leaves out one of so many parts of a chain's second segment. More parts make more
-        but longer keys, and so smaller buckets; 13 suits tens of billions of documents.
+        but longer keys, and so smaller buckets. It is raised as far as the corpus needs.
     block_rows: buckets with more fingerprints are compared in blocks of about this size.
     """
 
@@ -60,6 +60,13 @@ class SimHash:
     def segments(self) -> list[np.ndarray]:
         return np.array_split(np.arange(_BITS), self.max_distance + 1)
 
+    def sized_for(self, fingerprints: int) -> "SimHash":
+        """With keys so long that an average bucket fills half a block at most, or as long as they can be."""
+        bits, parts = _BITS / (self.max_distance + 1), self.key_parts
+        while parts < bits and fingerprints / 2 ** (2 * bits - bits / parts) > self.block_rows / 2:
+            parts += 1
+        return replace(self, key_parts=parts)
+
     def key_masks(self) -> list[tuple[int, int]]:
         """The first segment of a chain, with each set of bits in which two fingerprints may have to agree."""
         ring = self.segments()
@@ -123,7 +130,7 @@ def _grouped(docs: DataFrame, simhash: SimHash, id_column: str, text_column: str
 
     keys = [
         F.struct(F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)).alias("group"), F.lit(start).alias("start"))
-        for start, mask in simhash.key_masks()
+        for start, mask in simhash.sized_for(nodes.count()).key_masks()
     ]
     members = nodes.select("node", F.inline(F.array(*keys)))
     edges = map_tiles(members, simhash.block_rows, partial(_spanning_links, simhash.chains()), "a long, b long")
