@@ -1,10 +1,10 @@
 WITH quantised AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)::BIGINT) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)::BIGINT) AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scored AS (
     SELECT q.vec_id AS query_id, c.vec_id,
-           coalesce(list_sum(list_transform(list_zip(q.vector, c.vector), pair -> pair[1] * pair[2])), 0) AS score
+           coalesce(list_sum(list_transform(list_zip(q.vector, c.vector), lambda pair: pair[1] * pair[2])), 0) AS score
     FROM quantised q JOIN quantised c ON c.vec_id <> q.vec_id
     WHERE q.vec_id % 50 = 0
 )
