@@ -11,7 +11,6 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from functools import cached_property, lru_cache
-from heapq import nlargest
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -48,14 +47,14 @@ class LicenseRules:
 
     templates: the wordings of each license. Each must hold one of the ``cues``.
     min_saving: the share of what a template saves on itself that it must save on a block.
-    winners: how many of the templates with the highest such share at a cue are compared word by word.
+    min_of_best: all templates that come this close to the best such share at a cue are compared word by word.
     min_similarity: twice the words in common over the words of template and notice together.
     """
 
     templates: Mapping[str, Sequence[str]] = field(default_factory=TEMPLATES.copy)
     cues: Sequence[str] = CUES
     min_saving: float = 0.3
-    winners: int = 12
+    min_of_best: float = 0.5
     min_similarity: float = 0.75
 
     def __post_init__(self) -> None:
@@ -129,11 +128,12 @@ class Scanner:
             start = max(0, place - cue_place - _CONTEXT_WORDS)
             block = words[start : place - cue_place + len(template.words) + _CONTEXT_WORDS]
             saved = template.saving(" ".join(block))
-            if saved >= self._rules.min_saving * template.own_saving:
-                candidates.append((saved, template, start, block))
+            candidates.append((saved / template.own_saving, saved, template, start, block))
 
-        winners = nlargest(self._rules.winners, candidates, key=lambda entry: entry[0] / entry[1].own_saving)
-        for saved, template, start, block in winners:
+        candidates.sort(key=lambda candidate: -candidate[0])
+        for share, saved, template, start, block in candidates:
+            if share < max(self._rules.min_saving, self._rules.min_of_best * candidates[0][0]):
+                break
             first, last, missing, added = template.differences(block)
             similarity = 2 * (len(template.words) - len(missing)) / (len(template.words) + last - first)
             negated = start + first > 0 and words[start + first - 1] == "not"
