@@ -37,6 +37,12 @@ def test_null_and_repeated_rows_each_get_a_slot_and_keep_their_columns(spark):
     assert rows_of(sharded, "doc_id", "text", "row") == [(*row, 1) for row in rows]
 
 
+def test_a_key_with_a_third_of_the_rows_is_shuffled_like_the_rest(spark):
+    sharded = shuffle_into_shards(spark.range(9000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id"), 4)
+    assert rows_of(sharded, "shard", "slot") == all_places(9000, 4)
+    assert all(650 < count < 850 for _, count in rows_of(sharded.where("doc_id IS NULL").groupBy("shard").count()))
+
+
 def test_an_empty_table_stays_empty_and_no_shards_are_refused(spark):
     assert shuffle_into_shards(table(spark, TEXTS, []), 4).count() == 0
     with pytest.raises(ValueError, match="shards"):

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.frames import column
+from wardflow.sources.scratch import pin
 from wardflow.sources.values import frame_of
 
 # The matrix has a row per partition and about as many columns, so these bound what is broadcast.
@@ -23,6 +24,7 @@ MAX_PARTITIONS = 1024
 MAX_MATRIX_CELLS = 2**22
 
 _ROWS_PER_PARTITION = 100_000
+_NEVER_CROWDED = 2000
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int, key: Sequence[str] = ("doc_id",), seed: int = 1) -> DataFrame:
@@ -30,8 +32,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, key: Sequence[str] = ("doc
 
     The row counts of the shards are at most one apart. All chance comes from hashes of ``seed`` and
     the rows, so neither partitioning nor a repeated task changes the result. ``key`` spreads the rows
-    over the first partitions, so it should tell most of them apart. Null and repeated keys are
-    allowed, and repeated rows each get a slot. An empty table stays empty. The key is read three times.
+    over the first partitions. Null and repeated keys are allowed, and repeated rows each get a slot;
+    only if one key has thousands of rows can a rerun on other partitions shuffle them differently.
+    An empty table stays empty. The key is read three times.
     """
     if not 1 <= shards <= MAX_MATRIX_CELLS:
         raise ValueError(f"shards must be from 1 to {MAX_MATRIX_CELLS}, not {shards}")
@@ -41,8 +44,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, key: Sequence[str] = ("doc
     piece_sizes = np.array([_even_parts(size, pieces) for size in _even_parts(total, shards)])
 
     partition = F.pmod(F.xxhash64(F.lit(seed), *map(column, key)), partitions).cast("int")
-    packed = rows.select(F.struct("*").alias("row"), partition.alias("partition"))
-    counts = dict(packed.groupBy("partition").count().collect())
+    packed, counts = _balanced(rows.select(F.struct("*").alias("row"), partition.alias("partition")), partitions)
     supplies = np.array([counts.get(number, 0) for number in range(partitions)])
     matrix = communication_matrix(supplies, piece_sizes.ravel(), np.random.default_rng(seed))
     runs = [{"partition": number, "ends": matrix[number].cumsum().tolist()} for number in counts]
@@ -88,6 +90,24 @@ def _hypergeometric(stocks: np.ndarray, wanted: int, random: np.random.Generator
     return taken
 
 
+def _balanced(packed: DataFrame, partitions: int) -> tuple[DataFrame, dict[int, int]]:
+    """The rows and the size of each ``partition``, after those that a hot key crowds have been dealt out.
+
+    Equal rows can only be told apart by where they lie, so that deal is stored before it is counted.
+    """
+
+    def sizes(rows: DataFrame) -> dict[int, int]:
+        return dict(rows.groupBy("partition").count().collect())
+
+    counts = sizes(packed)
+    limit = max(_NEVER_CROWDED, 4 * sum(counts.values()) // partitions)
+    if not (crowded := [partition for partition, count in counts.items() if count > limit]):
+        return packed, counts
+    anywhere, own = F.pmod(F.xxhash64(F.monotonically_increasing_id()), partitions).cast("int"), F.col("partition")
+    dealt = pin(packed.withColumn("partition", F.when(own.isin(crowded), anywhere).otherwise(own)))
+    return dealt, sizes(dealt)
+
+
 def _even_parts(total: int, parts: int) -> np.ndarray:
     return total // parts + (np.arange(parts) < total % parts)
 
