@@ -51,7 +51,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, key: Sequence[str] = ("doc
 
     # Spark cannot hash maps, but any row has a text form.
     content = F.col("row").cast("string") if "map<" in rows.schema.simpleString() else F.col("row")
-    permuted = packed.withColumn("place", _place("partition", F.xxhash64(F.lit(seed + 1), content)))
+    # Rows are numbered first and the numbers permuted, since equal rows hash alike and would stay together.
+    numbered = packed.withColumn("number", _place("partition", F.xxhash64(content)))
+    permuted = numbered.withColumn("place", _place("partition", F.xxhash64(F.lit(seed + 1), "partition", "number")))
     run_ends = F.broadcast(frame_of(rows.sparkSession, runs, "partition int, ends array<long>"))
     dealt = _with_piece(permuted.join(run_ends, "partition"), piece_sizes.size).drop("ends")
 
