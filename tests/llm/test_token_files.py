@@ -1,6 +1,7 @@
 """Elias-Fano coding, and token files written and read back."""
 
 import math
+import zlib
 from itertools import accumulate
 
 import numpy as np
@@ -16,22 +17,27 @@ from wardflow.llm.elias_fano import EliasFano
 from wardflow.llm.token_files import TokenFile, read_token_files, write_token_files
 from wardflow.llm.tokenizer_files import tokenizer_path
 
+
+def by_checksum(texts: list[str]) -> list[str]:
+    return sorted(texts, key=lambda text: zlib.crc32(text.encode()))
+
+
 # In the order in which they are to be stored.
 ROWS = [
     (None, None),
     (None, "no id"),
     (-(2**63), "lowest id"),
     *enumerate(ODD_TEXTS),
-    *[(50, text) for text in ("one id", "one id", "three rows")],
+    *[(50, text) for text in by_checksum(["one id", "one id", "three rows"])],
     (2**63 - 1, "highest id"),
 ]
 
 
-def expected_rows(name: str, end_id: int) -> list[tuple]:
+def expected_rows(name: str, end_id: int, rows: list[tuple] = ROWS) -> list[tuple]:
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for _, text in ROWS]
+    ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for _, text in rows]
     starts = accumulate(map(len, ids), initial=0)
-    return [(row[0], start, len(own), own) for row, start, own in zip(ROWS, starts, ids, strict=False)]
+    return [(row[0], start, len(own), own) for row, start, own in zip(rows, starts, ids, strict=False)]
 
 
 @pytest.fixture(scope="module")
@@ -91,6 +97,15 @@ def test_many_files_and_wide_ids_change_nothing(spark, configure, tmp_path):
     assert rows_of(read_token_files(spark, str(tmp_path))) == expected_rows(name, 70_000)
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_the_rows_of_one_id_are_spread_over_tasks(spark, configure, tmp_path, doc_id):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows, name = [(doc_id, text) for text in by_checksum([f"text {i}" for i in range(800)])], "word_bpe_49k.json"
+    write_token_files(table(spark, TEXTS, rows[::-1]), str(tmp_path), tokenizer_path(name), end_id=2)
+    assert max(rows_of(spark.read.parquet(f"{tmp_path}/manifest"), "documents")) <= (200,)
+    assert rows_of(read_token_files(spark, str(tmp_path))) == expected_rows(name, 2, rows)
+
+
 def test_an_empty_table_gives_an_empty_folder_that_is_not_written_twice(spark, tmp_path):
     arguments = table(spark, TEXTS, []), str(tmp_path), tokenizer_path("word_bpe_49k.json"), 2
     write_token_files(*arguments)

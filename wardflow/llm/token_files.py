@@ -67,8 +67,9 @@ def write_token_files(
     """Encode every whole text, append ``end_id``, and write all ids to a new folder in ascending id order.
 
     A null or empty text is just the end id. Rows without an id come first, and rows of one id are
-    all written, in the order of their texts. Other columns are ignored. An empty table gives an empty
-    manifest. A file is closed after the batch that brings it to ``tokens_per_file``.
+    all written, ordered by the CRC-32 of their texts and then by text, which spreads a frequent id over
+    tasks. Other columns are ignored. An empty table gives an empty manifest. A file is closed after the
+    batch that brings it to ``tokens_per_file``.
     """
     spark, target = docs.sparkSession, Location(docs.sparkSession, folder)
     if target.child("manifest").exists():
@@ -89,7 +90,8 @@ def write_token_files(
 
     text = F.make_valid_utf8(F.coalesce(column(text_column).cast("string"), F.lit("")))
     texts = docs.select(column(id_column).cast("long").alias("id"), text.alias("text"))
-    files = pin(texts.repartitionByRange("id").sortWithinPartitions("id", "text").mapInArrow(write, _FILE_LAYOUT))
+    ranged = texts.withColumn("checksum", F.crc32(F.col("text").cast("binary"))).repartitionByRange("id", "checksum")
+    files = pin(ranged.sortWithinPartitions("id", "checksum", "text").mapInArrow(write, _FILE_LAYOUT))
     manifest = with_sum_before(files, [], [F.col("task"), F.col("number")], "tokens", "start")
     manifest.drop("task", "number").write.parquet(f"{url}/manifest")
 
