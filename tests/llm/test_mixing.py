@@ -50,6 +50,27 @@ def test_documents_are_drawn_in_proportion_to_their_quality(spark, configure):
     assert math.log(left_out[4]) / math.log(left_out[1]) == pytest.approx(4, rel=0.1)
 
 
+@pytest.mark.parametrize("times_corpus", [0.5, 1.5])
+def test_a_source_of_mostly_repeated_rows_still_meets_its_target(spark, configure, times_corpus):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    docs = spark.range(3000).selectExpr(
+        "if(id < 300, id, NULL) doc_id",
+        "if(id % 2 = 0, 'a', NULL) source",
+        "4 size",
+        "1.0 quality",
+        "map('kind', id % 3) notes",
+    )
+    weights, budget = [("a", 1), (None, 1)], Budget(times_corpus, max_epochs=2)
+    first, again = (
+        rows_of(mixed(given, weights, budget).decisions().selectExpr("source", "taken", "doc_id", "notes.kind"))
+        for given in (docs, docs.repartition(5))
+    )
+    assert first == again
+    assert len(first) == 3000
+    for source, _ in weights:
+        assert sum(row[1] for row in first if row[0] == source) == 6000 * times_corpus
+
+
 def test_odd_sizes_qualities_weights_and_columns(spark):
     rows = [
         (None, "a", 4, 1.0),

@@ -34,6 +34,12 @@ def uniform(seed: int, *key: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 12) + 0.5) / float(2**52)
 
 
+def content_hash(rows: DataFrame, name: str) -> Column:
+    """A hash of a column of any type. Spark cannot hash maps, but every value has a text form."""
+    has_map = "map<" in rows.schema[name].dataType.simpleString()
+    return F.xxhash64(column(name).cast("string") if has_map else column(name))
+
+
 def with_sum_before(rows: DataFrame, group: Sequence[str], order: Sequence[Column], value: str, name: str) -> DataFrame:
     """Add the sum of ``value`` over the earlier rows of the group, without bringing a group into one task.
 

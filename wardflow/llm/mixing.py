@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.frames import column, spare_name, uniform, unpacked, with_sum_before
-from wardflow.operators.joins import join_lookup
+from wardflow.llm.frames import column, content_hash, spare_name, uniform, unpacked, with_sum_before
+from wardflow.operators.joins import as_lookup, join_lookup, join_on
 from wardflow.sources.scratch import pin
 
 _LEAST_QUALITY = 1e-9
@@ -88,7 +88,7 @@ def mix_sources(
     Null is a source like any other. A source without a positive weight, or of size 0, gets nothing;
     of several weights the greatest counts. A null or negative size is 0. A quality that is null, NaN or
     not positive puts a document last. Rows that agree in id, source, size and quality draw one key and
-    are taken or left together, like one document. An empty table gives an empty mix.
+    follow each other, but are taken one by one. An empty table gives an empty mix.
 
     Only sources, keys and sizes are sorted, in ranges that split a large source. That gives each
     source a greatest key to take, which a second reading of ``docs`` applies.
@@ -103,17 +103,41 @@ def mix_sources(
     )
     drawn = uniform(budget.seed, F.col("id"), F.col("source"), F.col("size"))
     keyed = measured.withColumn("key", -F.ln(drawn) / F.col("quality"))
-    draws = pin(keyed.groupBy("source", "key").agg(F.sum("size").alias("size")))
-    sources = _targets(draws, weights, budget)
+    draws = pin(keyed.groupBy("source", "key").agg(F.sum("size").alias("size"), F.count("*").alias("rows")))
+    sources = as_lookup(_with_last_keys(_targets(draws, weights, budget), draws))
 
-    in_order = with_sum_before(draws, ["source"], [F.col("key")], "size", "before")
-    chosen = join_lookup(in_order, sources.select("source", "rest"), ["source"]).where("before + size / 2 < rest")
-    sources = join_lookup(sources, chosen.groupBy("source").agg(F.max("key").alias("last_key")), ["source"])
+    judged = join_on(keyed, sources, ["source"], "left").withColumn("chosen", F.col("key") <= F.col("last_key"))
+    if not sources.where("tie IS NOT NULL").isEmpty():
+        judged = _with_ties_broken(judged)
 
-    copies = F.expr("int(epochs + if(key <= last_key, 1, 0))")
+    copies = F.expr("int(epochs + if(chosen, 1, 0))")
     taken = (copies * F.col("size")).alias("taken")
     decision = F.struct("size", "source_size", "target", taken, copies.alias("copies"))
-    return Mix(join_lookup(keyed, sources, ["source"]).select("row", decision.alias("decision")))
+    return Mix(judged.select("row", decision.alias("decision")))
+
+
+def _with_last_keys(sources: DataFrame, draws: DataFrame) -> DataFrame:
+    """Add the ``last_key`` to take. If the rest runs out among the rows of one key, ``tie`` has it and their room."""
+    in_order = with_sum_before(draws, ["source"], [F.col("key")], "size", "before")
+    reached = join_lookup(in_order, sources.select("source", "rest"), ["source"]).where("before < rest")
+    ends = reached.groupBy("source").agg(
+        F.expr("max(key) FILTER (WHERE before + size / 2 < rest) AS last_key"),
+        F.expr("max(struct(key, rest - before AS room)) FILTER (WHERE rows > 1 AND before + size > rest) AS tie"),
+    )
+    return join_on(sources, ends.hint("merge"), ["source"], "left")
+
+
+def _with_ties_broken(judged: DataFrame) -> DataFrame:
+    """Decide singly on the rows of each source's ``tie``, however many they are.
+
+    Equal rows can only be told apart by where they lie, so their places are stored before they are sorted.
+    """
+    is_tied = F.col("key").eqNullSafe(F.col("tie.key"))
+    order = {"content": content_hash(judged, "row"), "place": F.monotonically_increasing_id()}
+    tied = pin(judged.where(is_tied).withColumns(order))
+    in_order = with_sum_before(tied, ["source"], list(map(F.col, order)), "size", "before")
+    decided = in_order.withColumn("chosen", F.expr("before + size / 2 < tie.room"))
+    return judged.where(~is_tied).union(decided.select(judged.columns))
 
 
 def _targets(draws: DataFrame, weights: DataFrame, budget: Budget) -> DataFrame:

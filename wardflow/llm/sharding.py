@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.llm.frames import column
+from wardflow.llm.frames import column, content_hash
 from wardflow.sources.scratch import pin
 from wardflow.sources.values import frame_of
 
@@ -49,10 +49,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, key: Sequence[str] = ("doc
     matrix = communication_matrix(supplies, piece_sizes.ravel(), np.random.default_rng(seed))
     runs = [{"partition": number, "ends": matrix[number].cumsum().tolist()} for number in counts]
 
-    # Spark cannot hash maps, but any row has a text form.
-    content = F.col("row").cast("string") if "map<" in rows.schema.simpleString() else F.col("row")
     # Rows are numbered first and the numbers permuted, since equal rows hash alike and would stay together.
-    numbered = packed.withColumn("number", _place("partition", F.xxhash64(content)))
+    numbered = packed.withColumn("number", _place("partition", content_hash(packed, "row")))
     permuted = numbered.withColumn("place", _place("partition", F.xxhash64(F.lit(seed + 1), "partition", "number")))
     run_ends = F.broadcast(frame_of(rows.sparkSession, runs, "partition int, ends array<long>"))
     dealt = _with_piece(permuted.join(run_ends, "partition"), piece_sizes.size).drop("ends")
