@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.builders import plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, TEXTS, table
-from wardflow.llm.bpe import Codec, apply_merges, bpe_decode, bpe_encode
+from wardflow.llm.bpe import Codec, Merges, bpe_decode, bpe_encode
 from wardflow.llm.tokenizer_files import drops_white_space, tokenizer_path
 from wardflow.llm.words import ID_LISTS, WordMemo
 
@@ -55,7 +55,7 @@ def test_the_heap_merges_like_a_search_for_the_best_pair(symbols, pairs):
     while options := [(merges[pair], place) for place, pair in enumerate(pairwise(expected)) if pair in merges]:
         (_, merged), place = min(options)
         expected[place : place + 2] = [merged]
-    assert apply_merges(symbols, merges) == expected
+    assert Merges([(*pair, result) for pair, (_, result) in merges.items()], 8).apply(symbols) == expected
 
 
 @pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])

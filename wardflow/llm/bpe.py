@@ -2,12 +2,14 @@
 
 import json
 import re
-from collections.abc import Callable, Mapping
+from array import array
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
 from functools import cached_property, lru_cache, partial
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -17,11 +19,11 @@ from wardflow.llm.frames import column
 from wardflow.llm.tokenizer_files import parse_tokenizer, remembering_words
 from wardflow.llm.workers import prepare_workers, with_text_results
 
-Merges = Mapping[tuple[int, int], tuple[int, int]]
-
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 _REMEMBERED_PIECES = 2**16
+_PLACE_BITS = 32
+_PLACE_MASK = 2**_PLACE_BITS - 1
 
 
 def bpe_encode(docs: DataFrame, tokenizer_file: str, text_column: str = "text", decode: bool = False) -> DataFrame:
@@ -56,32 +58,50 @@ def bpe_decode(rows: DataFrame, tokenizer_file: str, ids_column: str = "token_id
     return rows.withColumn("decoded", decoded(column(ids_column).cast("array<bigint>")))
 
 
-def apply_merges(symbols: list[int], merges: Merges) -> list[int]:
-    """Merge neighbours, lowest rank first and leftmost first, until no pair has a ``(rank, result)``.
-
-    The symbols form a doubly linked list, and a heap holds the pairs that could merge. An entry goes
-    stale when one of its symbols is merged otherwise, and is skipped when it comes up. A word of n
-    symbols so takes n log n steps, however long it is.
-    """
-    queue = [(merge, left) for left, merge in enumerate(map(merges.get, pairwise(symbols))) if merge]
-    heapify(queue)
-    # The None at the end is the neighbour of both the first and the last symbol. Merged symbols become None too.
-    chain = [*symbols, None]
-    before, after = list(range(-1, len(symbols))), list(range(1, len(chain) + 1))
-    while queue:
-        merge, left = heappop(queue)
-        right = after[left]
-        if merges.get((chain[left], chain[right])) != merge:
-            continue
-        merged = chain[left] = merge[1]
-        chain[right] = None
-        following = after[left] = after[right]
-        before[following] = left
-        if merge := merges.get((chain[before[left]], merged)):
-            heappush(queue, (merge, before[left]))
-        if merge := merges.get((merged, chain[following])):
-            heappush(queue, (merge, left))
-    return [symbol for symbol in chain if symbol is not None]
+class Merges:
+    """Rules ``(left, right, result)`` in the order of their ranks, over the symbols from 0 to below ``symbols``."""
+
+    def __init__(self, rules: Iterable[tuple[int, int, int]], symbols: int) -> None:
+        self._results, priorities, no_rules = [], defaultdict(dict), {}
+        for rank, (left, right, result) in enumerate(rules):
+            priorities[left][right] = rank << _PLACE_BITS
+            self._results.append(result)
+        self._priorities = [priorities.get(symbol, no_rules) for symbol in range(symbols)]
+
+    def apply(self, symbols: list[int]) -> list[int]:
+        """Merge neighbours, lowest rank first and leftmost first, until no pair has a rule.
+
+        The symbols form a doubly linked list, and a heap holds the pairs that could merge, each as one
+        number of its rank and its place. Every place notes its latest entry; any other is stale, and is
+        skipped when it comes up. A word of n symbols so takes n log n steps, however long it is.
+        """
+        priorities, results, end = self._priorities, self._results, len(symbols)
+        # The None at the end is the neighbour of both the first and the last symbol. Merged symbols become None too.
+        chain, latest, queue = [*symbols, None], [None] * end, []
+        before, after = list(range(-1, end)), list(range(1, end + 1))
+        for left in range(end - 1):
+            if (priority := priorities[chain[left]].get(chain[left + 1])) is not None:
+                latest[left] = entry = priority + left
+                queue.append(entry)
+        heapify(queue)
+
+        while queue:
+            entry = heappop(queue)
+            left = entry & _PLACE_MASK
+            if latest[left] != entry:
+                continue
+            previous, right = before[left], after[left]
+            merged = chain[left] = results[entry >> _PLACE_BITS]
+            chain[right] = latest[previous] = latest[left] = latest[right] = None
+            following = after[left] = after[right]
+            before[following] = left
+            if previous >= 0 and (priority := priorities[chain[previous]].get(merged)) is not None:
+                latest[previous] = entry = priority + previous
+                heappush(queue, entry)
+            if (priority := priorities[merged].get(chain[following])) is not None:
+                latest[left] = entry = priority + left
+                heappush(queue, entry)
+        return [symbol for symbol in chain if symbol is not None]
 
 
 class Codec:
@@ -106,25 +126,26 @@ class _Encoder:
 
     def __init__(self, definition: str) -> None:
         parsed = json.loads(definition)
-        self.tokenizer = parse_tokenizer(definition)
+        model = parsed["model"]
+        # The library only normalises and cuts, so it need not hold the vocabulary and the merges a second time.
+        self.tokenizer = parse_tokenizer(json.dumps(parsed | {"model": model | {"vocab": {}, "merges": []}}))
         self._normalize = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
         self._cut = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self._special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         longest_first = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
         self._split_at_special = re.compile(f"({longest_first or '(?!)'})").split
 
-        model = parsed["model"]
         ids, word_end = model["vocab"], model["end_of_word_suffix"] or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        merges = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
+        merges = Merges(((ids[left], ids[right], ids[left + right]) for left, right in pairs), max(ids.values()) + 1)
         self._ids_of_piece = lru_cache(_REMEMBERED_PIECES)(partial(self._merged, ids, merges, word_end))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        ids, bounds = [], [0]
+        ids, bounds = array("i"), array("i", [0])
         for text in texts.to_pylist():
-            ids += self._ids_of(text)
+            ids.fromlist(self._ids_of(text))
             bounds.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
+        return pa.ListArray.from_arrays(np.asarray(bounds), np.asarray(ids))
 
     def _ids_of(self, text: str) -> list[int]:
         ids = []
@@ -139,7 +160,7 @@ class _Encoder:
     @staticmethod
     def _merged(ids: Mapping[str, int], merges: Merges, word_end: str, piece: str) -> tuple[int, ...]:
         symbols = map(ids.get, [*piece[:-1], piece[-1] + word_end])
-        return tuple(apply_merges([symbol for symbol in symbols if symbol is not None], merges))
+        return tuple(merges.apply([symbol for symbol in symbols if symbol is not None]))
 
 
 class _Decoder:
