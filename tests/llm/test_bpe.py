@@ -1,6 +1,7 @@
 """Byte-pair encoding and decoding, against the tokenizers library and against merging by plain search."""
 
 import json
+import tracemalloc
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
@@ -90,6 +91,20 @@ def test_a_full_memo_encodes_words_again_with_the_same_result(capacity, encoded)
     assert seen == encoded
 
 
+def test_long_runs_of_letters_are_encoded_whole_and_not_kept_in_memory():
+    texts, encode = ["gattaca" * repeats for repeats in range(500, 540)], codec(BYTE_BPE).encode
+    batch = pa.array(texts)
+    encode(batch[:1])
+    tracemalloc.start()
+    try:
+        encode(batch)
+        kept, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kept < batch.nbytes / 4
+    assert encode(batch).to_pylist() == [library(BYTE_BPE).encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_a_tokenizer_that_needs_more_than_plain_merges_is_refused():
     definition = json.loads(library(WORD_BPE).to_str())
     definition["model"]["byte_fallback"] = True

@@ -21,10 +21,13 @@ from wardflow.llm.workers import prepare_workers, with_text_results
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
-_REMEMBERED_PIECES = 2**16
 _PLACE_BITS = 32
 _PLACE_MASK = 2**_PLACE_BITS - 1
 
+# Together these bound the memory of remembered pieces. A piece can be as long as a text without spaces.
+_REMEMBERED_PIECES = 2**16
+_LONGEST_REMEMBERED = 32
+
 
 def bpe_encode(docs: DataFrame, tokenizer_file: str, text_column: str = "text", decode: bool = False) -> DataFrame:
     """Add the ``token_ids`` of each whole text and, if ``decode`` is set, the text ``decoded`` from them.
@@ -138,7 +141,8 @@ class _Encoder:
         ids, word_end = model["vocab"], model["end_of_word_suffix"] or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         merges = Merges(((ids[left], ids[right], ids[left + right]) for left, right in pairs), max(ids.values()) + 1)
-        self._ids_of_piece = lru_cache(_REMEMBERED_PIECES)(partial(self._merged, ids, merges, word_end))
+        self._ids_of_piece = partial(self._merged, ids, merges, word_end)
+        self._remembered_ids = lru_cache(_REMEMBERED_PIECES)(self._ids_of_piece)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         ids, bounds = array("i"), array("i", [0])
@@ -154,7 +158,7 @@ class _Encoder:
                 ids.append(self._special[part])
                 continue
             for piece, _ in self._cut(self._normalize(part)):
-                ids += self._ids_of_piece(piece)
+                ids += self._remembered_ids(piece) if len(piece) <= _LONGEST_REMEMBERED else self._ids_of_piece(piece)
         return ids
 
     @staticmethod
