@@ -15,15 +15,18 @@ from tests.comparison import assert_same_table
 from wardflow.operators.merge import Change
 from wardflow.plans import control_log, drill, validation
 from wardflow.plans import gold_layout as gold
+from wardflow.plans.cohorts import variety
 from wardflow.plans.control import WatermarkRegression
 from wardflow.plans.daily import advance_layers
+from wardflow.plans.encounters import encounters
 from wardflow.plans.facilities import DIRECTORY_NAME, current_facilities, enrich, refresh_dimension
 from wardflow.plans.gates import GateFailure
 from wardflow.plans.gold import gold_entry, refresh_gold
-from wardflow.plans.silver import load_silver, silver_entry
+from wardflow.plans.silver import load_silver, silver_entry, silver_rows
 from wardflow.queries.extract import new_lakehouse
 from wardflow.reports.filters import apply_filters
 from wardflow.settings import CleanseRules, GateLimits
+from wardflow.sources.scratch import staged
 from wardflow.sources.table import file_of_row
 
 DIRECTORY = [{"record_id": 1, "facility_id": " 1 ", "facility_name": " Hill "} | loaded_on(1)]
@@ -288,3 +291,24 @@ def test_an_age_filter_reads_only_that_partition(one_correction, age):
     ((found, partition),) = rows_of(rows, gold.AGE, gold.AGE_PARTITION)
     assert found == age
     assert one_correction.gold.read().where(F.col(gold.AGE_PARTITION).eqNullSafe(partition)).count() == 1
+
+
+@pytest.mark.parametrize(
+    ("cohort", "expected"),
+    [
+        ([gold.FACILITY], [(None, 0, 0, "Unknown", 0), ("1", 2, 1, "Medicaid", 2), ("2", 1, 1, "Medicare", 1)]),
+        ([gold.AGE], [("70+", 2, 2, "Medicare", 2)]),
+    ],
+)
+def test_distinct_counts_and_payers_come_from_one_scan(spark, cohort, expected):
+    columns = ("facility_id", "ccs_diagnosis_code", "payment_typology_1")
+    stays = [("1", "5", "Medicare"), ("1", "6", "Medicaid"), ("1", "6", None), ("1", None, None)]
+    stays += [("2", "5", "Medicare"), (None, None, None)]
+    rows = [
+        discharge(i, discharge_year=str(2018 + i), **dict(zip(columns, stay, strict=True)))
+        for i, stay in enumerate(stays)
+    ]
+    with staged(encounters(silver_rows(bronze_frame(spark, rows)))) as stored:
+        result = variety(stored, cohort)
+        assert plan_of(result).count("FileScan") == 1
+        assert rows_of(result) == expected

@@ -183,6 +183,25 @@ def payer_profile(encounters: DataFrame, cohort: Sequence[str] = gold.COHORT) ->
     )
 
 
+def variety(encounters: DataFrame, cohort: Sequence[str] = gold.COHORT) -> DataFrame:
+    """Per cohort: its ``DISTINCT_COUNTS``, and the ``modal_payer`` and ``unique_payer_count`` of ``payer_profile``.
+
+    One scan tallies the values of all these columns side by side. A tally has null in the other columns.
+    """
+    counted = ["payer", *(column for column in DISTINCT_COUNTS.values() if column not in cohort)]
+    rows = encounters.withColumn("payer", reported(gold.PAYER))
+    tallies = rows.groupingSets([[*cohort, column] for column in counted], *cohort, *counted).count()
+    distinct = {
+        name: F.isnotnull(column).cast("bigint") if column in cohort else F.count(column)
+        for name, column in DISTINCT_COUNTS.items()
+    }
+    return tallies.groupBy(*cohort).agg(
+        *named(distinct),
+        F.coalesce(first_known(F.col("payer"), [-F.col("count")]), F.lit(UNKNOWN)).alias("modal_payer"),
+        F.count("payer").alias("unique_payer_count"),
+    )
+
+
 def with_running_totals(
     encounters: DataFrame,
     cohort: Sequence[str] = gold.COHORT,
