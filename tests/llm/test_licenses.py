@@ -1,7 +1,9 @@
 """License scans. The notices are planted in made-up prose, and some are altered on purpose."""
 
 import random
+import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +52,36 @@ def test_other_terms_and_mere_mentions_are_no_notices(text):
     assert SCANNER.scan(text) == []
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Released under CC BY-NC 4.0", ["CC-BY-NC-4.0"]),
+        ("Text is available under the Creative Commons Attribution-ShareAlike 4.0 License", ["CC-BY-SA-4.0"]),
+        ("This is free and unencumbered software released to the public", ["Unlicense"]),
+        ("Licensed under the GNU General Public License, or at your option only its version 3", ["GPL-3.0"]),
+        ("This is not released under CC BY-NC 4.0", []),
+        ("Text is no longer available under the Creative Commons Attribution-ShareAlike 4.0 License", []),
+        ("Released under CC BY-NC 2.5", []),
+    ],
+)
+def test_reworded_notices_are_judged_by_their_terms(text, expected):
+    (notices,) = SCANNER.scan_all(pa.array([text]))
+    assert [notice.license for notice in notices] == expected
+
+
+@pytest.mark.parametrize("name", TEMPLATES)
+def test_anchors_find_what_anchoring_on_every_word_finds(name):
+    vocabulary = {word for own in TEMPLATES.values() for word in re.findall(r"[A-Za-z]+|\d[\d.]*", " ".join(own))}
+    chance, texts = random.Random(name), []
+    for wording in TEMPLATES[name] * 20:
+        altered = [chance.choices([word, "", "other", f"{word} other"], [12, 1, 1, 1])[0] for word in wording.split()]
+        texts.append(" ".join(altered))
+    everywhere = Scanner(LicenseRules(cues=sorted(vocabulary)))
+    expected = [[notice.license for notice in everywhere.scan(text)] for text in texts]
+    assert [name] in expected
+    assert [[notice.license for notice in notices] for notices in SCANNER.scan_all(pa.array(texts))] == expected
+
+
 def test_whole_texts_of_all_rows_are_scanned(spark):
     long = f"All rights reserved. {'word ' * 100_000} Licensed under CC BY-NC 4.0. ALL RIGHTS RESERVED"
     rows = [(None, long), *enumerate(ODD_TEXTS), *[(99, "Released under the MIT Licence")] * 2]

@@ -53,7 +53,7 @@ TEMPLATES = {name: (*wordings, f"SPDX-License-Identifier: {name}") for name, wor
     "All-Rights-Reserved": ("All rights reserved",)
 }
 
-# Text is examined around these words. Every template has one.
+# Text is examined around these words, and around distinctive words of each template. Every template has a cue.
 CUES = ("license", "licensed", "reserved", "permission", "domain")
 
 # Words that change what a notice means, as do numbers and the words of any identifier.

@@ -1,16 +1,18 @@
 """Find license notices in texts by conditional compression.
 
 A block of text shrinks much more under zstandard when a template that it repeats is the dictionary.
-The blocks around cue words are ranked by that saving, and the winners are confirmed by a word-by-word
-comparison, which also tells apart notices that differ in little but a version or a term.
+The blocks around anchor words are ranked by that saving, and the winners are confirmed by a word-by-word
+comparison, which also tells apart notices that differ in little but a version or a term. Every wording
+that this comparison can accept holds an anchor of its template, and fits into the block around it.
 """
 
+import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from difflib import SequenceMatcher
 from functools import cached_property, lru_cache
+from itertools import product
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,7 +34,7 @@ _LAYOUT = """
 """
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
-_CONTEXT_WORDS = 3
+_DENIALS = NEGATIONS - {"no"}
 _LEVEL = 12
 
 # zstandard starts no match in the last bytes of a dictionary or block, and stores a short block raw or with an
@@ -40,14 +42,18 @@ _LEVEL = 12
 _DICTIONARY_END = b"\1" * 8
 _BLOCK_END = bytes(32) + bytes(range(128, 256))
 
+# For each common word, its places in the template and in the block.
+_Pairs = list[tuple[int, int]]
+
 
 @dataclass(frozen=True)
 class LicenseRules:
     """What to look for.
 
     templates: the wordings of each license. Each must hold one of the ``cues``.
+    cues: words that are anchors wherever a template has them, besides those that it needs to miss no wording.
     min_saving: the share of what a template saves on itself that it must save on a block.
-    min_of_best: all templates that come this close to the best such share at a cue are compared word by word.
+    min_of_best: all templates that come this close to the best such share at an anchor are compared word by word.
     min_similarity: twice the words in common over the words of template and notice together.
     """
 
@@ -58,6 +64,8 @@ class LicenseRules:
     min_similarity: float = 0.75
 
     def __post_init__(self) -> None:
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError(f"min_similarity must be above 0 and at most 1, not {self.min_similarity}")
         cues = set(map(_normal, self.cues))
         for name, wordings in self.templates.items():
             if any(cues.isdisjoint(_words(wording)) for wording in wordings):
@@ -103,14 +111,13 @@ class Scanner:
         self._decisive = NEGATIONS | QUALIFIERS | set(_words(" ".join(rules.templates)))
 
     def scan_all(self, texts: pa.Array) -> list[list[Notice]]:
-        spellings = self._cues | {other for other, usual in _SPELLINGS.items() if usual in self._cues}
-        cued = pc.match_substring_regex(texts, "|".join(map(re.escape, spellings)), ignore_case=True)
-        return [self.scan(text) if text else [] for text in pc.if_else(cued, texts, None).to_pylist()]
+        anchored = pc.match_substring_regex(texts, self._anchor_pattern, ignore_case=True)
+        return [self.scan(text) if text else [] for text in pc.if_else(anchored, texts, None).to_pylist()]
 
     def scan(self, text: str) -> list[Notice]:
-        words = _words(text)
-        cued = (place for place, word in enumerate(words) if word in self._cues)
-        found = [notice for place in cued for notice in self._confirmed_at(words, place)]
+        words, anchors = _words(text), self._templates_by_anchor
+        anchored = (place for place, word in enumerate(words) if word in anchors)
+        found = [notice for place in anchored for notice in self._confirmed_at(words, place)]
         found.sort(key=lambda n: (n.start - n.end + len(n.added), -n.similarity, n.license, -n.saved_bytes))
         claimed, kept = bytearray(len(words)), []
         for notice in found:
@@ -122,39 +129,65 @@ class Scanner:
         return sorted(in_characters, key=lambda notice: notice.start)
 
     def _confirmed_at(self, words: list[str], place: int) -> Iterator[Notice]:
-        """Notices, with their places counted in words, that have the cue at ``place`` where their template has it."""
+        """Notices, with their places counted in words, that have an anchor of their template at ``place``."""
         candidates = []
-        for template, cue_place in self._templates_by_cue[words[place]]:
-            start = max(0, place - cue_place - _CONTEXT_WORDS)
-            block = words[start : place - cue_place + len(template.words) + _CONTEXT_WORDS]
+        for template, anchor in self._templates_by_anchor[words[place]]:
+            start = max(0, place - anchor - template.most_added)
+            block = words[start : place - anchor + len(template.words) + template.most_added]
             saved = template.saving(" ".join(block))
-            candidates.append((saved / template.own_saving, saved, template, start, block))
+            candidates.append((saved / template.own_saving, saved, template, anchor, start, block))
 
         candidates.sort(key=lambda candidate: -candidate[0])
-        for share, saved, template, start, block in candidates:
+        for share, saved, template, anchor, start, block in candidates:
             if share < max(self._rules.min_saving, self._rules.min_of_best * candidates[0][0]):
                 break
-            first, last, missing, added = template.differences(block)
-            similarity = 2 * (len(template.words) - len(missing)) / (len(template.words) + last - first)
-            negated = start + first > 0 and words[start + first - 1] == "not"
-            altered = any(word in self._decisive or word[0].isdigit() for word in missing + added)
-            if similarity >= self._rules.min_similarity and not negated and not altered:
-                yield Notice(template.license, start + first, start + last, saved, similarity, missing, added)
+            common = {own: start + other for own, other in template.aligned(block, anchor, place - start)}
+            if not common:
+                continue
+            first, last = min(common.values()), max(common.values()) + 1
+            missing = [word for own, word in enumerate(template.words) if own not in common]
+            added = [words[other] for other in range(first, last) if other not in common.values()]
+            if not _is_denied(words, first, 0 in common) and not any(map(self._is_decisive, added)):
+                similarity = template.similarity(len(common), last - first)
+                yield Notice(template.license, first, last, saved, similarity, missing, added)
+
+    def _is_decisive(self, word: str) -> bool:
+        return word in self._decisive or word[0].isdigit()
 
     @cached_property
-    def _templates_by_cue(self) -> dict[str, list[tuple["_Template", int]]]:
-        by_cue, plain = defaultdict(list), zstandard.ZstdCompressor(_LEVEL)
+    def _templates_by_anchor(self) -> dict[str, list[tuple["_Template", int]]]:
+        by_anchor, plain = defaultdict(list), zstandard.ZstdCompressor(_LEVEL)
         for name, wordings in self._rules.templates.items():
-            for template in (_Template(name, wording, plain) for wording in wordings):
+            for wording in wordings:
+                template = _Template(name, wording, plain, self._rules.min_similarity, self._is_decisive)
+                anchors = template.anchors()
                 for place, word in enumerate(template.words):
-                    if word in self._cues:
-                        by_cue[word].append((template, place))
-        return by_cue
+                    if place in anchors or word in self._cues:
+                        by_anchor[word].append((template, place))
+        return by_anchor
+
+    @cached_property
+    def _anchor_pattern(self) -> str:
+        """Matches every text with an anchor. A short one, such as 'cc', does not count inside another word."""
+        anchors = self._templates_by_anchor
+        spellings = [*anchors, *(other for other, usual in _SPELLINGS.items() if usual in anchors)]
+        if not all(word.isascii() and word.isalpha() for word in spellings):
+            return ""
+        return f"(?:^|[^a-z])(?:{'|'.join(spellings)})(?:$|[^a-z])"
 
 
 class _Template:
-    def __init__(self, name: str, wording: str, plain: zstandard.ZstdCompressor) -> None:
-        self.license, self.words = name, _words(wording)
+    def __init__(
+        self,
+        name: str,
+        wording: str,
+        plain: zstandard.ZstdCompressor,
+        min_similarity: float,
+        is_decisive: Callable[[str], bool],
+    ) -> None:
+        self.license, self.words, self._min_similarity = name, _words(wording), min_similarity
+        self.most_added = math.ceil(2 * len(self.words) * (1 / min_similarity - 1))
+        self._required = {place for place, word in enumerate(self.words) if is_decisive(word)}
         content = " ".join(self.words)
         raw = f" {content} ".encode() + _DICTIONARY_END
         dictionary = zstandard.ZstdCompressionDict(raw, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -166,13 +199,47 @@ class _Template:
         data = f" {block} ".encode() + _BLOCK_END
         return len(self._plain.compress(data)) - len(self._primed.compress(data))
 
-    def differences(self, block: list[str]) -> tuple[int, int, list[str], list[str]]:
-        """The part of a block from its first to its last common word, and the words it lacks and has in excess."""
-        runs = SequenceMatcher(None, self.words, block, autojunk=False).get_matching_blocks()
-        common = {own + step: other + step for own, other, length in runs for step in range(length)}
-        first, last = min(common.values(), default=0), max(common.values(), default=-1) + 1
-        missing = [word for place, word in enumerate(self.words) if place not in common]
-        return first, last, missing, [block[place] for place in sorted(set(range(first, last)) - set(common.values()))]
+    def similarity(self, common: int, length: int) -> float:
+        return 2 * common / (len(self.words) + length)
+
+    def anchors(self) -> list[int]:
+        """Places of which every acceptable wording keeps one. Long words are preferred, as they are rare.
+
+        A decisive word may never be missing, so one is enough. Failing that, it takes one more than may be missing.
+        """
+        places = sorted(range(len(self.words)), key=lambda own: (self.words[own][0].isdigit(), -len(self.words[own])))
+        most_missing = sum(self.similarity(kept, kept) >= self._min_similarity for kept in range(len(self.words)))
+        return [place for place in places if place in self._required][:1] or places[: most_missing + 1]
+
+    def aligned(self, block: list[str], anchor: int, place: int) -> _Pairs:
+        """The common words of the best wording that has ``anchor`` at ``place``; none if none is similar enough.
+
+        A common word makes up for two added ones, so that a stray word further off does not stretch a notice.
+        """
+        best, best_score = [], (-math.inf, 0)
+        for before, after in product(self._chains(block, anchor, place, -1), self._chains(block, anchor, place, 1)):
+            common, length = len(before) + len(after) - 1, after[-1][1] - before[-1][1] + 1
+            score = 2 * common - (length - common), common
+            if score > best_score and self.similarity(common, length) >= self._min_similarity:
+                best, best_score = before + after[1:], score
+        return best
+
+    def _chains(self, block: list[str], anchor: int, place: int, step: int) -> list[_Pairs]:
+        """On one side of the anchor, the longest chain of common words to each end, with all decisive words."""
+        chains = [[(anchor, place)]]
+        for own in range(len(self.words))[anchor::step][1:]:
+            longer = []
+            for other in (other for other, word in enumerate(block) if word == self.words[own]):
+                if nearer := [chain for chain in chains if (other - chain[-1][1]) * step > 0]:
+                    longer.append([*max(nearer, key=lambda chain: (len(chain), chain[-1][1])), (own, other)])
+            chains = longer if own in self._required else chains + longer
+        return chains
+
+
+def _is_denied(words: list[str], first: int, has_opening: bool) -> bool:
+    """Whether a notice is denied just before it, or before a word that stands in for its template's first."""
+    before = words[max(0, first - 2) : first]
+    return before[-1:] == ["not"] if has_opening else not _DENIALS.isdisjoint(before)
 
 
 def _words(text: str) -> list[str]:
