@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 from hashlib import sha256
 from itertools import accumulate, combinations, cycle
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import numpy as np
@@ -106,6 +107,15 @@ def test_shards_list_every_text_once(columns, docs):
     assert set(columns(queries.shuffled_shards, "slot", "shard")) == {divmod(row, 16) for row in range(len(docs))}
 
 
+def test_the_listed_shards_are_stored_with_whole_documents(spark, folder, docs):
+    listed = queries.shuffled_shards(spark, str(folder))
+    files = [unquote(urlparse(file).path) for file in listed.inputFiles()]
+    stored = pq.read_table(files, partitioning="hive").sort_by("doc_id")
+    places = ["doc_id", "shard", "slot"]
+    assert stored.select(places).to_pylist() == listed.select(places).toArrow().sort_by("doc_id").to_pylist()
+    assert stored.drop_columns(["shard", "slot"]).to_pylist() == docs
+
+
 def test_each_source_ends_near_its_target(columns, docs):
     words, sizes, taken = [len(doc["text"].encode().split()) for doc in docs], Counter(), Counter()
     for doc, size in zip(docs, words, strict=True):

@@ -15,7 +15,7 @@ from wardflow.llm.licenses import scan_licenses
 from wardflow.llm.mixing import Budget, Mix, cycling_weights, mix_sources, prose_quality, word_count
 from wardflow.llm.pivot_search import build_pivot_index, highest_inner_products
 from wardflow.llm.quality import KEEP_FROM, QualityModel, fit_quality_model, score_quality
-from wardflow.llm.sharding import shuffle_into_shards
+from wardflow.llm.sharding import shuffle_into_shards, write_shards
 from wardflow.llm.simhash import SimHash, simhash_groups
 from wardflow.llm.token_files import read_token_files, write_token_files
 from wardflow.llm.tokenizer_files import tokenizer_path
@@ -55,14 +55,17 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard and slot of every document, with the size and checksum of its text.
+    """Write all documents as shuffled shards, and give the shard, slot, size and checksum of each as read back.
 
     The shards are equal in rows. They do not follow from a key, so there is no ``grown_shard``.
     """
+    sharded, target = shuffle_into_shards(_table(spark, folder, "documents"), SHARDS), new_folder(spark, "shards")
+    write_shards(sharded, target)
+    stored = spark.read.schema(sharded.schema).parquet(target)
     raw = F.coalesce("text", F.lit("")).cast("binary")
     measures = (F.length(raw).cast("long") + 1).alias("size"), F.crc32(raw).alias("text_crc32")
-    listed = _table(spark, folder, "documents").select("doc_id", *measures, F.lit("rows").alias("law"))
-    return shuffle_into_shards(listed, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
+    listed = stored.select("doc_id", *measures, F.lit("rows").alias("law"), "shard", "slot")
+    return listed.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
