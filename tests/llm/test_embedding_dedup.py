@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.builders import rows_of
@@ -35,6 +36,17 @@ def test_nearly_all_pairs_just_above_the_threshold_are_found_and_none_below(spar
     assert links.sum() >= 0.97 * true_links.sum() > 0
 
 
+def test_pairs_just_above_the_threshold_are_still_found_among_thousands_of_cells(spark):
+    random, pairs = np.random.default_rng(3), 12_000
+    originals, noise = unit(random.normal(size=(pairs, 64))), random.normal(size=(pairs, 64))
+    sideways = unit(noise - originals * (noise * originals).sum(axis=1, keepdims=True))
+    vectors = np.vstack([originals, 0.9001 * originals + math.sqrt(1 - 0.9001**2) * sideways])
+    embeddings = spark.createDataFrame(pa.table({"vec_id": np.arange(2 * pairs), "embedding": list(vectors)}))
+
+    groups = embedding_groups(embeddings, cells=Cells(count=4096, sample_values=4096 * 64))
+    assert groups.where(f"component_id = vec_id - {pairs}").count() >= 0.99 * pairs
+
+
 def test_odd_vectors_ids_and_columns(spark):
     unusable = [None, None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [-math.inf]]
     usable = [(20, [1.0]), (20, [1.0]), (21, [1e300, 1e290, 0.0]), (None, [1e-300, 0.0]), (None, [0.0, 1.0])]

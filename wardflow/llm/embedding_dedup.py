@@ -38,17 +38,22 @@ class Cells:
     """How vectors are dealt to cells.
 
     count: the number of cells; by default twice the square root of the number of distinct vectors.
-    probes: how many of its nearest cells a vector joins. More find more pairs, at more work.
+    probes: how many of its nearest cells a vector joins. More find more pairs, at more work. Smaller cells
+        part more pairs, so by default it is the natural logarithm of their number, rounded up, and at least five.
     sample_values: k-means is fitted on a sample with at most this many components in all.
     block_rows: cells with more vectors are compared in blocks of about this size.
     """
 
     count: int | None = None
-    probes: int = 5
+    probes: int | None = None
     sample_values: int = 2**21
     block_rows: int = 4096
     seed: int = 1
 
+    def probes_among(self, count: int) -> int:
+        """How many of ``count`` cells a vector joins."""
+        return min(count, self.probes or max(5, math.ceil(math.log(count))))
+
 
 def embedding_groups(
     embeddings: DataFrame,
@@ -96,7 +101,7 @@ def _in_cells(nodes: DataFrame, count: int, width: int, cells: Cells) -> DataFra
     sample = _directions(sample_matrix(nodes, width, cells.sample_values, cells.seed))
     centres = k_means(sample, cells.count or math.ceil(2 * math.sqrt(count)), spherical=True)
     prepare_workers(nodes.sparkSession)
-    shared, probes = nodes.sparkSession.sparkContext.broadcast(centres), min(cells.probes, len(centres))
+    shared, probes = nodes.sparkSession.sparkContext.broadcast(centres), cells.probes_among(len(centres))
 
     @F.arrow_udf("array<int>")
     def cells_of(vectors: pa.Array) -> pa.Array:
