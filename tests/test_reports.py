@@ -78,6 +78,26 @@ def test_people_are_linked_through_chains_but_households_and_namesakes_are_not(s
     assert rows_of(ada) == [(0, 4, 3, systems, "ada", "marsh", "30003", "5550100001", "0011", 3)]
 
 
+def test_the_many_spellings_of_one_person_do_not_make_a_number_a_filler(spark):
+    # All names and numbers are made up. Ada's name is often mistyped, Bo's often changes, and the Cys are strangers.
+    slips = ["Quill", "Quill", "Quil", "Qill", "Uill", "Qiull", "Quell", "Quilt", "Quiill", "Qwill", "Squill"]
+    names = ["Ash", "Birch", "Cedar", "Elm", "Fir", "Hazel", "Maple", "Oak", "Pine", "Rowan"]
+    people = [("Ada", name, "1950-01-02", None, "5550100001", None) for name in slips]
+    people += [("Bo", name, "1960-03-04", "10001", None, "0022") for name in names]
+    people += [("Cy", name, f"197{n // 2}-05-06", None, "5550000", None) for n, name in enumerate(names)]
+    layout = """
+        record_id bigint, updated_at int, local_id bigint, source_system string, given_name string,
+        family_name string, birth_date date, zip_code string, phone string, insurance_number string
+    """
+    records = frame(spark, layout, [(i, i, i, "billing", *person) for i, person in enumerate(people)])
+    unified = linkage.unify_people(linkage.identify_people(records))
+    assert rows_of(unified, "given_name", "source_records", "phone", "insurance_number") == [
+        ("ada", 11, "5550100001", None),
+        ("bo", 10, None, "0022"),
+        *[("cy", 1, None, None)] * 10,
+    ]
+
+
 def test_only_unplanned_returns_within_thirty_days_are_readmissions(spark):
     stays = [
         (1, "2025-01-01", "2025-01-05", "Emergency"),

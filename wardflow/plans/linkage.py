@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.columns import MERGE_KEY, RECENCY, RECORD_ID
@@ -17,6 +17,13 @@ from wardflow.sources.scratch import pin
 
 PERSON_DETAILS = ("given_name", "family_name", "birth_date", "zip_code", "phone", "insurance_number")
 
+# Family names under one number count once if their records agree in all the columns of any one of these.
+_SAME_BEARER = (
+    ("source_system", "local_id"),
+    ("given_name", "birth_date", "zip_code"),
+    ("given_name", "birth_date", "phone", "insurance_number"),
+)
+
 
 @dataclass(frozen=True)
 class PersonRules:
@@ -26,6 +33,7 @@ class PersonRules:
         share family name, address, phone and insurance, and twins the birth date too, so every match
         on details needs the given name. Namesakes are told apart by needing a number as well.
     max_families: a phone or insurance number under more family names is a switchboard's or a filler.
+        Typing slips of a commoner name, and the further names of one person, do not count.
     unknown_names, unknown_birth_date: what clerks enter when they do not know. Initials say too little too.
     """
 
@@ -113,11 +121,34 @@ def _tidied(records: DataFrame, rules: PersonRules) -> DataFrame:
 def _without_fillers(tidied: DataFrame, max_families: int) -> DataFrame:
     rows = tidied
     for column in ("phone", "insurance_number"):
-        uses = tidied.groupBy(column).agg(F.count_distinct("family_name").alias("families"))
+        named = tidied.dropna(subset=[column, "family_name"])
+        spellings = named.groupBy(column).agg(F.count_distinct("family_name").alias("spellings"))
+        suspects = join_lookup(named, spellings.where(F.col("spellings") > max_families), [column], "left_semi")
+        uses = _families_per_number(suspects, column)
         rows = join_lookup(rows, uses.where(F.col("families") > max_families), [column])
         rows = rows.withColumn(column, F.when(F.isnull("families"), F.col(column))).drop("families")
     return rows
 
 
+def _families_per_number(records: DataFrame, number: str) -> DataFrame:
+    """How many ``families`` use each number: its names, less those that a tie connects to a higher-ranking one.
+
+    Names one slip apart become equal when each loses at most one letter, so no pairs need comparing.
+    Such a tie alone does not merge equally common names, which may well be those of two families.
+    """
+    shortened = F.expr("""
+        transform(sequence(0, length(family_name)), i -> concat(left(family_name, i), substring(family_name, i + 2)))
+    """)
+    names = records.groupBy(number, "family_name").count()
+    slips = names.withColumn("tie", F.explode(shortened.cast("array<binary>"))).withColumn("order", F.lit(""))
+    bearers = records.select(number, "family_name", F.explode(F.array(*map(_match_value, _SAME_BEARER))).alias("tie"))
+    bearers = bearers.dropna().distinct().join(names, [number, "family_name"]).withColumn("order", F.col("family_name"))
+
+    rank = F.struct("count", "order")
+    ties = slips.unionByName(bearers).withColumn("leads", rank == F.max(rank).over(Window.partitionBy(number, "tie")))
+    leading = ties.groupBy(number, "family_name").agg(F.every("leads").alias("leads"))
+    return leading.groupBy(number).agg(F.count_if("leads").alias("families"))
+
+
 def _match_value(columns: Sequence[str]) -> Column:
     return F.when(F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns)), fingerprint(columns))
