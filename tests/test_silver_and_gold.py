@@ -27,7 +27,7 @@ from wardflow.queries.extract import new_lakehouse
 from wardflow.reports.filters import apply_filters
 from wardflow.settings import CleanseRules, GateLimits
 from wardflow.sources.scratch import staged
-from wardflow.sources.table import file_of_row
+from wardflow.sources.table import Table, file_of_row
 
 DIRECTORY = [{"record_id": 1, "facility_id": " 1 ", "facility_name": " Hill "} | loaded_on(1)]
 FIRST_DAY = [
@@ -135,6 +135,21 @@ def test_every_finished_gold_run_is_logged(story):
     assert runs == [(0, "create", 3, 0, 0, 4, 4, 4), (1, "replace", 2, 4, 3, 4, 5, 1), (2, "none", 0, 5, 0, 0, 5, 0)]
 
 
+def test_a_gold_run_stores_only_its_own_row_of_the_log(story):
+    assert rows_of(story[0].gold_runs.all_states(), "version") == [(0,), (1,), (2,)]
+
+
+def test_new_rows_are_found_without_reading_earlier_versions(spark, story, lake, monkeypatch):
+    version = Table.version
+    monkeypatch.setattr(Table, "version", lambda table: version(table))
+    refresh_dimension(lake, directory_frame(spark, DIRECTORY))
+    for day in (FIRST_DAY, SECOND_DAY):
+        lake.bronze.append(bronze_frame(spark, day))
+        advance_layers(lake)
+    assert load_silver(lake) is None
+    assert_same_table(story[0].gold.read().drop(*gold.RUN_STAMPS), lake.gold.read().drop(*gold.RUN_STAMPS))
+
+
 def test_the_refreshed_table_equals_a_rebuild_from_silver_without_load_times(spark, story, lake):
     refresh_dimension(lake, directory_frame(spark, DIRECTORY))
     refresh_gold(lake, story[0].silver.read().drop("silver_load_timestamp"))

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.clock import utc_now, wall_clock
 from wardflow.operators.dedup import newest_per_key
+from wardflow.operators.joins import within_values_of
 from wardflow.operators.merge import upsert_small
+from wardflow.operators.reshape import present
 from wardflow.sources.ledger import Ledger
 
 log = logging.getLogger(__name__)
@@ -148,6 +150,18 @@ def past_watermark(rows: DataFrame, column: str, watermark: datetime | None) ->
     return rows.where(is_past(column, watermark))
 
 
+def batches_past_watermark(stored: DataFrame, batch_column: str, column: str, watermark: datetime | None) -> DataFrame:
+    """The rows of a stored table past a watermark, with a filter that lets the scan skip all other batches.
+
+    Spark does not push filters on zoneless timestamps into Parquet, so the new batches are looked up
+    first. Of the earlier ones, only the id and the time are read, and only once.
+    """
+    if watermark is None:
+        return stored
+    new = past_watermark(stored, column, watermark)
+    return new.where(within_values_of(new, present(stored, [batch_column])))
+
+
 def _key_of(row: Mapping[str, object]) -> tuple:
     return tuple(row[column] for column in CONTROL_KEY)
 

@@ -13,7 +13,7 @@ from wardflow.operators.dedup import newest_per_key
 from wardflow.operators.merge import Change, replace_all_in, upsert_into, upsert_newer_into, usable_key
 from wardflow.operators.reshape import present, with_absent_as_null
 from wardflow.plans.cleansing import cleanse
-from wardflow.plans.control import SUCCESS, ControlEntry, Run, past_watermark
+from wardflow.plans.control import SUCCESS, ControlEntry, Run, batches_past_watermark, past_watermark
 from wardflow.plans.facilities import DIRECTORY_NAME, enrich
 from wardflow.plans.gates import GATE_COUNT, admit
 from wardflow.plans.lakehouse import SILVER, Lakehouse
@@ -45,9 +45,9 @@ def load_silver(lake: Lakehouse, bronze: DataFrame | None = None) -> Change | No
     None if nothing is new.
     """
     last, is_first = silver_entry(lake), not lake.silver.exists()
-    watermark, bronze_version = None if is_first else last.watermark_value, None
+    watermark = None if is_first else last.watermark_value
     if bronze is None:
-        bronze, bronze_version = lake.bronze.read_since(watermark and last.metadata.get("bronze_version"))
+        bronze = batches_past_watermark(lake.bronze.read(), "bronze_batch_id", LOADED_AT, watermark)
     batch = cleanse(past_watermark(bronze, LOADED_AT, watermark), lake.settings.cleansing)
     if not is_first and last.status == SUCCESS and batch.isEmpty():
         return None
@@ -66,7 +66,6 @@ def load_silver(lake: Lakehouse, bronze: DataFrame | None = None) -> Change | No
             rows_set_aside=sum(verdict.total_rows for verdict in admitted.verdicts) - admitted.count or None,
             duplicates_removed=admitted.count - taken_in,
             facility_coverage_pct=f"{coverage:.1f}",
-            bronze_version=bronze_version,
         )
     return change
 

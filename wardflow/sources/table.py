@@ -71,19 +71,6 @@ class Table:
             return reader.load(urls)
         return reader.option("basePath", self._data.url).load(urls).selectExpr(*map(quoted, version.schema.names))
 
-    def read_since(self, number: int | str | None) -> tuple[DataFrame, int]:
-        """The current rows that were written after a version, or all of them, and the current version's number.
-
-        Spark does not push filters on zoneless timestamps into Parquet, so a watermark alone would
-        still scan all of history.
-        """
-        current = self.version()
-        if current is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        earlier = set() if number is None else set(map(_write_of, self.version(int(number)).folders))
-        later = [folder for folder in current.folders if _write_of(folder) not in earlier]
-        return self.read(current, later), current.number
-
     def overwrite(self, rows: DataFrame) -> None:
         """Create the table, or replace all its rows and columns."""
         self.publish(self._successor(self.version(), rows.schema, [self._write(rows)]))
@@ -180,10 +167,6 @@ def _is_own(folder: str) -> bool:
     return folder.startswith("write=")
 
 
-def _write_of(folder: str) -> str:
-    return folder.partition("/")[0] if _is_own(folder) else folder
-
-
 def _version_file(number: int) -> str:
     return f"{number:012d}.json"
 
