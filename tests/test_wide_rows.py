@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import bronze_frame, discharge, frame, plan_of, rows_of
-from wardflow.operators import code_lists
+from wardflow.operators import code_lists, merge
 from wardflow.operators.dedup import newest_in_place, newest_per_key
-from wardflow.operators.joins import BROADCAST_LIMIT_SETTING
+from wardflow.operators.joins import BROADCAST_LIMIT_SETTING, as_lookup
 from wardflow.operators.places import MANY_ROWS_SETTING
 from wardflow.operators.running import SLICE_ROWS_SETTING, running_totals
 from wardflow.plans.encounters import encounters
+from wardflow.plans.maintenance import compact
 from wardflow.plans.silver import silver_rows
 from wardflow.sources.scratch import staged
 
@@ -64,3 +65,12 @@ def test_only_large_partitions_are_cut_into_several_files(spark, configure, lake
     files = table.read().inputFiles()
     assert sum("year=1" in file for file in files) == 1 < sum("year=0" in file for file in files)
     assert spark.conf.getAll == options
+
+
+def test_replacing_most_groups_leaves_nothing_to_compact(spark, lake):
+    rows = spark.range(0, 800, 1, 8).selectExpr("id", "int(id % 100 = 0) AS cohort", "2020 AS year")
+    table, changed = lake.table("cohorts", ["year"]), rows.where("cohort = 0")
+    table.overwrite(rows)
+    merge.replace_groups_in(table, as_lookup(changed.select("cohort").distinct()), ["cohort"], changed.coalesce(1))
+    assert compact(table, slack=2) == 0
+    assert rows_of(table.read()) == rows_of(rows)
