@@ -1,9 +1,12 @@
 """Large tables are deduplicated, merged and gathered without moving their wide rows. All rows are made up."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import bronze_frame, discharge, frame, plan_of, rows_of
+from wardflow.columns import MERGE_KEY
 from wardflow.operators import code_lists, merge
 from wardflow.operators.dedup import newest_in_place, newest_per_key
 from wardflow.operators.joins import BROADCAST_LIMIT_SETTING, as_lookup
@@ -11,7 +14,7 @@ from wardflow.operators.places import MANY_ROWS_SETTING
 from wardflow.operators.running import SLICE_ROWS_SETTING, running_totals
 from wardflow.plans.encounters import encounters
 from wardflow.plans.maintenance import compact
-from wardflow.plans.silver import silver_rows
+from wardflow.plans.silver import newest_in_folders, silver_rows
 from wardflow.sources.scratch import staged
 
 LABELS = "id int, first string, second string"
@@ -74,3 +77,11 @@ def test_replacing_most_groups_leaves_nothing_to_compact(spark, lake):
     merge.replace_groups_in(table, as_lookup(changed.select("cohort").distinct()), ["cohort"], changed.coalesce(1))
     assert compact(table, slack=2) == 0
     assert rows_of(table.read()) == rows_of(rows)
+
+
+def test_silver_rows_are_shuffled_once_and_as_codes(spark, lake):
+    with staged(bronze_frame(spark, [discharge(1), discharge(2), discharge(3, race=None)])) as stored:
+        rows = newest_in_folders(lake, stored, MERGE_KEY)
+        assert re.findall(r"hashpartitioning\((\w+)", plan_of(rows)) == ["load_day"]
+        assert "_code_0" in plan_of(rows)
+        assert rows_of(rows, *stored.columns) == rows_of(stored.where("record_id > 1"))

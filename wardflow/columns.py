@@ -79,6 +79,25 @@ RECENCY = (LOADED_AT, RECORD_ID)
 
 AMOUNT_COLUMNS = ("total_charges", "total_costs")
 
+# Columns of a discharge that describe one thing together, and so have few combinations of values.
+LABEL_GROUPS = (
+    DISCHARGE_COLUMNS[:6],
+    ("age_group", "gender", "race", "ethnicity", "discharge_year"),
+    ("ccs_diagnosis_code", "ccs_diagnosis_description"),
+    ("ccs_procedure_code", "ccs_procedure_description"),
+    ("apr_drg_code", "apr_drg_description", "apr_mdc_code", "apr_mdc_description", "apr_medical_surgical_description"),
+    (
+        "apr_severity_of_illness_code",
+        "apr_severity_of_illness_description",
+        "apr_risk_of_mortality",
+        "type_of_admission",
+        "patient_disposition",
+        "emergency_department_indicator",
+        "abortion_edit_indicator",
+    ),
+    ("payment_typology_1", "payment_typology_2", "payment_typology_3"),
+)
+
 # Columns whose share of nulls is gated.
 CRITICAL_COLUMNS = ("facility_id", "facility_name", "discharge_year", "age_group", "gender", "patient_disposition")
 

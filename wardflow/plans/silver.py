@@ -6,9 +6,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wardflow.columns import FACILITY_BUCKET, LOADED_AT, MERGE_KEY, RECENCY, SILVER_LOADED_AT, SILVER_PARTITIONS
+from wardflow.columns import (
+    FACILITY_BUCKET,
+    LABEL_GROUPS,
+    LOADED_AT,
+    MERGE_KEY,
+    RECENCY,
+    SILVER_LOADED_AT,
+    SILVER_PARTITIONS,
+)
 from wardflow.functions.arithmetic import percent
 from wardflow.functions.clock import wall_clock
+from wardflow.operators.code_lists import gathered_as_codes
 from wardflow.operators.dedup import newest_in_place, newest_per_key
 from wardflow.operators.merge import Change, replace_all_in, upsert_into, upsert_newer_into, usable_key
 from wardflow.operators.reshape import present, with_absent_as_null
@@ -18,7 +27,7 @@ from wardflow.plans.facilities import DIRECTORY_NAME, enrich
 from wardflow.plans.gates import GATE_COUNT, admit
 from wardflow.plans.lakehouse import SILVER, Lakehouse
 from wardflow.sources.scratch import staged
-from wardflow.sources.table import Table, gathered
+from wardflow.sources.table import Table
 
 _NARROW_BY = ("facility_id", "discharge_year")
 
@@ -88,11 +97,12 @@ def newest_in_folders(lake: Lakehouse, cleansed: DataFrame, key: Sequence[str])
     A large partition is split over tasks. This is done before the rows are widened by their
     facility's details, so that the write need not move or sort them again.
     """
-    rows = with_absent_as_null(newest_per_key(cleansed, key, RECENCY), {"replaced_record_id": "bigint"})
+    rows = with_absent_as_null(newest_in_place(cleansed, key, RECENCY), {"replaced_record_id": "bigint"})
     facility, day = present(rows, ["facility_id", *key])[0], F.col(LOADED_AT).cast("date")
     largest_day = cleansed.groupBy(day).count().selectExpr("zeroifnull(max(count))").first()[0]
     partition = {"load_day": day, FACILITY_BUCKET: lake.facility_bucket(facility, largest_day)}
-    return gathered(rows.withColumns(partition), SILVER_PARTITIONS).sortWithinPartitions(*SILVER_PARTITIONS, facility)
+    together = gathered_as_codes(rows.withColumns(partition), SILVER_PARTITIONS, LABEL_GROUPS)
+    return together.sortWithinPartitions(*SILVER_PARTITIONS, facility)
 
 
 def keep_newest(table: Table, rows: DataFrame, key: Sequence[str]) -> Change:
