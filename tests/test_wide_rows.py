@@ -16,6 +16,7 @@ from wardflow.plans.encounters import encounters
 from wardflow.plans.maintenance import compact
 from wardflow.plans.silver import newest_in_folders, silver_rows
 from wardflow.sources.scratch import staged
+from wardflow.sources.table import Table
 
 LABELS = "id int, first string, second string"
 ODD_LABELS = [(0, None, None), (1, None, "a"), (2, "a", None), (3, "", "a"), (4, "a", ""), (5, "a", "")]
@@ -26,6 +27,20 @@ def any_table_counts_as_large(configure):
     configure(MANY_ROWS_SETTING, 0)
 
 
+@pytest.fixture
+def write_plans(monkeypatch) -> list[str]:
+    """The plans of all writes to partitioned tables."""
+    plans, write = [], Table._write
+
+    def noted(table, rows):
+        if table.partition_by:
+            plans.append(plan_of(rows))
+        return write(table, rows)
+
+    monkeypatch.setattr(Table, "_write", noted)
+    return plans
+
+
 def test_stored_versions_and_bills_are_thinned_out_by_a_scan(spark):
     rows = [discharge(1), discharge(2), discharge(3, zip_code_3_digits="200"), *[discharge(4, gender=None)] * 2]
     with staged(bronze_frame(spark, rows)) as stored:
@@ -85,3 +100,14 @@ def test_silver_rows_are_shuffled_once_and_as_codes(spark, lake):
         assert re.findall(r"hashpartitioning\((\w+)", plan_of(rows)) == ["load_day"]
         assert "_code_0" in plan_of(rows)
         assert rows_of(rows, *stored.columns) == rows_of(stored.where("record_id > 1"))
+
+
+def test_many_corrections_do_not_shuffle_the_stored_rows(spark, configure, lake, write_plans):
+    configure(BROADCAST_LIMIT_SETTING, 10_000)
+    table = lake.table("versions", ["day"])
+    table.overwrite(spark.range(0, 2000, 1, 1).selectExpr("id", "id AS key", "1 AS day"))
+    source = spark.range(1000).selectExpr("id + 2000 AS id", "2 * id AS key", "2 AS day")
+    assert merge.upsert_newer_into(table, source, ["key"], ["day", "id"]) == merge.Change(2000, 1000, 1000)
+    assert write_plans[-1].count("SortMergeJoin") == 1
+    expected = [(key, key, None) if key % 2 else (key, 2000 + key // 2, key) for key in range(2000)]
+    assert rows_of(table.read(), "key", "id", "replaced_id") == expected
