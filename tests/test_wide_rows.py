@@ -111,3 +111,12 @@ def test_many_corrections_do_not_shuffle_the_stored_rows(spark, configure, lake,
     assert write_plans[-1].count("SortMergeJoin") == 1
     expected = [(key, key, None) if key % 2 else (key, 2000 + key // 2, key) for key in range(2000)]
     assert rows_of(table.read(), "key", "id", "replaced_id") == expected
+
+
+def test_compaction_shuffles_labels_as_codes(spark, lake, write_plans):
+    table = lake.table("labelled", ["id"])
+    for _ in range(2):
+        table.append(frame(spark, LABELS, ODD_LABELS))
+    assert compact(table, labels=[["first", "second"]]) == len(table.read().inputFiles()) == len(ODD_LABELS)
+    assert "_code_0" in write_plans[-1]
+    assert rows_of(table.read()) == [row for row in ODD_LABELS for _ in range(2)]
