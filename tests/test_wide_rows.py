@@ -17,6 +17,8 @@ from wardflow.plans.maintenance import compact
 from wardflow.plans.silver import newest_in_folders, silver_rows
 from wardflow.sources.scratch import staged
 from wardflow.sources.table import Table
+from wardflow.streaming.feed import BronzeFeed
+from wardflow.streaming.silver import upsert_silver
 
 LABELS = "id int, first string, second string"
 ODD_LABELS = [(0, None, None), (1, None, "a"), (2, "a", None), (3, "", "a"), (4, "a", ""), (5, "a", "")]
@@ -120,3 +122,10 @@ def test_compaction_shuffles_labels_as_codes(spark, lake, write_plans):
     assert compact(table, labels=[["first", "second"]]) == len(table.read().inputFiles()) == len(ODD_LABELS)
     assert "_code_0" in write_plans[-1]
     assert rows_of(table.read()) == [row for row in ODD_LABELS for _ in range(2)]
+
+
+def test_a_micro_batch_is_deduplicated_in_place(spark, lake, tmp_path, write_plans):
+    bronze_frame(spark, [discharge(1), discharge(2)]).write.parquet(str(tmp_path / "feed"))
+    upsert_silver(lake, BronzeFeed(str(tmp_path / "feed")))
+    assert "Window" not in write_plans[-1]
+    assert rows_of(lake.silver.read(), "record_id") == [(2,)]
