@@ -15,6 +15,7 @@ from wardflow.operators.running import SLICE_ROWS_SETTING, running_totals
 from wardflow.plans.encounters import encounters
 from wardflow.plans.maintenance import compact
 from wardflow.plans.silver import newest_in_folders, silver_rows
+from wardflow.queries.gold import gold_delete_patients
 from wardflow.sources.scratch import staged
 from wardflow.sources.table import Table
 from wardflow.streaming.feed import BronzeFeed
@@ -129,3 +130,9 @@ def test_a_micro_batch_is_deduplicated_in_place(spark, lake, tmp_path, write_pla
     upsert_silver(lake, BronzeFeed(str(tmp_path / "feed")))
     assert "Window" not in write_plans[-1]
     assert rows_of(lake.silver.read(), "record_id") == [(2,)]
+
+
+def test_patients_are_deleted_from_a_table_that_was_gathered_as_codes(spark, tmp_path, write_plans):
+    bronze_frame(spark, [discharge(1), discharge(2, race=None)]).write.parquet(str(tmp_path / "discharges.parquet"))
+    assert rows_of(gold_delete_patients(spark, str(tmp_path))) == [("1", 2, 0, 2, 200.0, 0)]
+    assert "_code_0" in write_plans[0]

@@ -20,7 +20,7 @@ from wardflow.plans.lakehouse import GOLD
 from wardflow.plans.validation import reconcile
 from wardflow.queries.extract import CURRENT_YEAR, FEBRUARY, LATEST_RUN, MARCH, Extract, loaded_between, new_lakehouse
 from wardflow.sources.scratch import pin, staged
-from wardflow.sources.table import file_of_row, gathered
+from wardflow.sources.table import file_of_row
 
 _KEY_NAMES = dict(zip(gold.COHORT, COHORT_KEY, strict=True))
 _BY_YEAR_AND_AGE = (gold.YEAR, gold.AGE_PARTITION)
@@ -198,7 +198,7 @@ def gold_delete_patients(spark: SparkSession, folder: str, since: datetime = LAT
     not bring those back, which is why refreshes delete by cohort and not by patient.
     """
     table = new_lakehouse(spark).table(GOLD, _BY_YEAR_AND_AGE)
-    table.overwrite(gathered(Extract(spark, folder).encounters(), table.partition_by))
+    table.overwrite(gathered_as_codes(Extract(spark, folder).encounters(), table.partition_by, gold.LABEL_GROUPS))
     before = table.read()
     delete_from(table, loaded_between(before, since, None), [gold.PATIENT])
 
