@@ -136,3 +136,10 @@ def test_patients_are_deleted_from_a_table_that_was_gathered_as_codes(spark, tmp
     bronze_frame(spark, [discharge(1), discharge(2, race=None)]).write.parquet(str(tmp_path / "discharges.parquet"))
     assert rows_of(gold_delete_patients(spark, str(tmp_path))) == [("1", 2, 0, 2, 200.0, 0)]
     assert "_code_0" in write_plans[0]
+
+
+def test_an_upsert_finds_the_untouched_rows_by_their_keys_alone(spark):
+    with staged(frame(spark, LABELS, ODD_LABELS)) as target:
+        merged = merge.upsert(target, frame(spark, LABELS, [(8, "a", "b"), (9, None, "c")]), ["first"], False)
+        assert plan_of(merged).count("LeftAnti") == 1
+        assert rows_of(merged, "id") == [(0,), (1,), (3,), (8,), (8,), (8,), (9,)]

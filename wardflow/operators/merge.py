@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.keys import short_fingerprint
 from wardflow.operators.joins import as_lookup, join_on, within_values_of
-from wardflow.operators.places import PLACE, except_at, with_place
+from wardflow.operators.places import PLACE, except_at, thinned, with_place
 from wardflow.operators.reshape import present
 from wardflow.sources.scratch import pin
 from wardflow.sources.table import Table, file_of_row, folder_of_file, gathered
@@ -64,7 +64,7 @@ def upsert(target: DataFrame, source: DataFrame, key: Sequence[str], nulls_match
     The source has one row per key. If the target has several, the source row appears that often. A
     hot key of the target is always on a side of a join that adaptive execution can split.
     """
-    untouched = join_on(target, source.select(*key), key, "left_anti", nulls_match)
+    untouched = thinned(target, lambda rows: join_on(rows, source.select(*key), key, "left_anti", nulls_match))
     updated = join_on(source, target.select(*key), key, "inner", nulls_match)
     inserted = join_on(source, target.select(*key).distinct(), key, "left_anti", nulls_match)
     return untouched.unionByName(updated.union(inserted), allowMissingColumns=True)

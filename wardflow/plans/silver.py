@@ -18,7 +18,7 @@ from wardflow.columns import (
 from wardflow.functions.arithmetic import percent
 from wardflow.functions.clock import wall_clock
 from wardflow.operators.code_lists import gathered_as_codes
-from wardflow.operators.dedup import newest_in_place, newest_per_key
+from wardflow.operators.dedup import newest_in_place
 from wardflow.operators.merge import Change, replace_all_in, upsert_into, upsert_newer_into, usable_key
 from wardflow.operators.reshape import present, with_absent_as_null
 from wardflow.plans.cleansing import cleanse
@@ -120,7 +120,7 @@ def merge_on_equal_keys(table: Table, cleansed: DataFrame, key: Sequence[str]) -
     source rows were dropped to leave one per key.
     """
     key = usable_key(cleansed, key)
-    with staged(newest_per_key(cleansed, key, RECENCY)) as source:
+    with staged(newest_in_place(cleansed, key, RECENCY)) as source:
         return upsert_into(table, source, key, nulls_match=False), cleansed.count() - source.count()
 
 

@@ -16,7 +16,7 @@ from wardflow.columns import (
     SILVER_LOADED_AT,
 )
 from wardflow.functions.clock import as_instant, wall_clock
-from wardflow.operators.dedup import collapse_copies, newest_per_key
+from wardflow.operators.dedup import collapse_copies, newest_in_place
 from wardflow.operators.joins import join_on
 from wardflow.plans import cleansing, facilities, profiling
 from wardflow.plans.bronze import column_for, ingest_backlog
@@ -122,7 +122,7 @@ def silver_incremental_merge(spark: SparkSession, folder: str, since: datetime =
 def silver_merge_six_keys(spark: SparkSession, folder: str, since: datetime = LATEST_RUN) -> DataFrame:
     """Upsert the newer loads on the short merge key, and count how many stored rows each new row overwrites."""
     rows, table = Extract(spark, folder).cleansed(), new_lakehouse(spark).table(SILVER)
-    table.overwrite(newest_per_key(loaded_between(rows, None, since), DISCHARGE_COLUMNS, RECENCY))
+    table.overwrite(newest_in_place(loaded_between(rows, None, since), DISCHARGE_COLUMNS, RECENCY))
     old_keys = table.read().select(*SHORT_MERGE_KEY, F.lit(True).alias("was_stored")).distinct()
     change, dropped = merge_on_equal_keys(table, loaded_between(rows, since, None), SHORT_MERGE_KEY)
     log.info("dropped %d source rows to leave one per key; %s", dropped, change)
