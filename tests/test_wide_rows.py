@@ -18,6 +18,7 @@ from wardflow.plans.silver import newest_in_folders, silver_rows
 from wardflow.queries.gold import gold_delete_patients
 from wardflow.sources.scratch import staged
 from wardflow.sources.table import Table
+from wardflow.streaming.cohorts import COHORT_MEASURES, apply_batch
 from wardflow.streaming.feed import BronzeFeed
 from wardflow.streaming.silver import upsert_silver
 
@@ -143,3 +144,9 @@ def test_an_upsert_finds_the_untouched_rows_by_their_keys_alone(spark):
         merged = merge.upsert(target, frame(spark, LABELS, [(8, "a", "b"), (9, None, "c")]), ["first"], False)
         assert plan_of(merged).count("LeftAnti") == 1
         assert rows_of(merged, "id") == [(0,), (1,), (3,), (8,), (8,), (8,), (9,)]
+
+
+def test_cohort_inputs_are_cleansed_once_and_deduplicated_in_place(spark, lake, write_plans):
+    apply_batch(lake, bronze_frame(spark, [discharge(1), discharge(2, total_charges="7")]))
+    assert not re.search("Window|regexp_replace", write_plans[-1])
+    assert rows_of(lake.table(COHORT_MEASURES).read(), "lifetime_total_charges") == [(7.0,)]

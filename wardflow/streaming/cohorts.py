@@ -10,6 +10,7 @@ from wardflow.plans.cohorts import per_cohort
 from wardflow.plans.encounters import encounters
 from wardflow.plans.lakehouse import Lakehouse
 from wardflow.plans.silver import keep_newest, newest_in_folders
+from wardflow.sources.scratch import staged
 from wardflow.streaming.feed import BronzeFeed, catch_up
 
 COHORT_MEASURES = "cohort_measures"
@@ -40,11 +41,12 @@ def apply_batch(lake: Lakehouse, bronze: DataFrame) -> None:
     summed up again from there. Repeating this, also after a stop between the two writes, is harmless.
     """
     merge_key, cohort_key = lake.settings.merge_key, lake.settings.cohort_key
-    batch = cleanse(bronze.select(*dict.fromkeys([*INPUT_COLUMNS, *merge_key])), lake.settings.cleansing)
+    cleansed = cleanse(bronze.select(*dict.fromkeys([*INPUT_COLUMNS, *merge_key])), lake.settings.cleansing)
     versions = lake.table(f"{COHORT_MEASURES}_inputs", SILVER_PARTITIONS)
-    keep_newest(versions, newest_in_folders(lake, batch, merge_key), merge_key)
+    with staged(cleansed) as batch:
+        keep_newest(versions, newest_in_folders(lake, batch, merge_key), merge_key)
+        touched = as_lookup(batch.select(*cohort_key).distinct())
 
-    touched = as_lookup(batch.select(*cohort_key).distinct())
     candidates = versions.read().where(within_values_of(touched, cohort_key[:1]))
     history = encounters(join_on(candidates, touched, cohort_key, "left_semi"))
     replace_groups_in(lake.table(COHORT_MEASURES), touched, cohort_key, per_cohort(history, _MEASURES, cohort_key))
