@@ -56,6 +56,12 @@ def test_files_hold_their_rows_in_slot_order(spark, tmp_path):
     assert sorted(slot for own in slots for slot in own) == list(range(50))
 
 
+def test_shards_are_compressed_with_zstandard(spark, tmp_path):
+    write_shards(shuffle_into_shards(spark.range(10), 2, key=["id"]), str(tmp_path / "shards"))
+    files = tmp_path.glob("shards/*/*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
 def test_the_matrix_follows_the_hypergeometric_law():
     random = np.random.default_rng(1)
     drawn = Counter(communication_matrix(np.array([3, 3]), np.array([3, 2, 1]), random)[0, 0] for _ in range(4000))

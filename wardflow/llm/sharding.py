@@ -64,8 +64,11 @@ def shuffle_into_shards(rows: DataFrame, shards: int, key: Sequence[str] = ("doc
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write a new folder per shard. Every file holds its rows in the order of their slots."""
-    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    """Write a new folder per shard. Every file holds its rows in the order of their slots.
+
+    Shards are mostly text, which Zstandard stores in much less room than Parquet's default codec.
+    """
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder, compression="zstd")
 
 
 def communication_matrix(supplies: np.ndarray, demands: np.ndarray, random: np.random.Generator) -> np.ndarray:
