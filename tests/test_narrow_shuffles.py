@@ -9,6 +9,9 @@ from wardflow.operators.joins import BROADCAST_LIMIT_SETTING
 from wardflow.operators.places import MANY_ROWS_SETTING, maybe_among
 from wardflow.plans import lineage
 from wardflow.plans.cleansing import cleanse
+from wardflow.plans.gold import refresh_gold
+from wardflow.plans.silver import load_silver
+from wardflow.sources import scratch
 from wardflow.sources.scratch import staged
 
 
@@ -49,3 +52,33 @@ def test_the_filter_before_a_join_loses_no_match(spark, configure, limit, kind,
     passed = maybe_among(rows, rows.where("id % 10 = 0").select(F.col("key").cast(kind)), ["key"])
     assert passed.where("id % 10 = 0").count() == 4000
     assert passed.count() <= most
+
+
+@pytest.fixture
+def copies(monkeypatch) -> list[str]:
+    """The folders in which rows were staged."""
+    folders, new_folder = [], scratch.new_folder
+
+    def noted(spark, purpose):
+        folders.append(new_folder(spark, purpose))
+        return folders[-1]
+
+    monkeypatch.setattr(scratch, "new_folder", noted)
+    return folders
+
+
+@pytest.fixture
+def extract(spark, tmp_path) -> str:
+    """An extract of one cohort: a corrected stay, a later one, and a last one without a diagnosis."""
+    later = {"discharge_year": "2021", "ccs_diagnosis_code": "6", "ccs_diagnosis_description": "Asthma"}
+    last = {"discharge_year": "2022", "ccs_diagnosis_code": None}
+    rows = [discharge(1), discharge(2), discharge(3, **later), discharge(4, **last)]
+    bronze_frame(spark, rows).write.parquet(str(tmp_path / "discharges.parquet"))
+    return str(tmp_path)
+
+
+def test_gold_is_built_from_stored_silver_without_a_staged_copy(spark, lake, extract, copies):
+    load_silver(lake, spark.read.parquet(f"{extract}/discharges.parquet"))
+    refresh_gold(lake)
+    assert not copies
+    assert rows_of(lake.gold.read(), "record_id", "cumulative_charges") == [(2, 100), (3, 200), (4, 300)]
