@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import bronze_frame, discharge, frame, rows_of
 from wardflow.functions import keys
+from wardflow.operators.code_lists import CodeLists
 from wardflow.operators.joins import BROADCAST_LIMIT_SETTING
 from wardflow.operators.places import MANY_ROWS_SETTING, maybe_among
 from wardflow.plans import lineage
@@ -82,3 +83,11 @@ def test_gold_is_built_from_stored_silver_without_a_staged_copy(spark, lake, ext
     refresh_gold(lake)
     assert not copies
     assert rows_of(lake.gold.read(), "record_id", "cumulative_charges") == [(2, 100), (3, 200), (4, 300)]
+
+
+def test_the_codes_of_several_groups_share_a_column(spark):
+    labels = {f"label_{size}": F.expr(f"string(nullif(id % {size}, 0))") for size in (1, *range(508, 516))}
+    rows = spark.range(2000).withColumns(labels)
+    codes = CodeLists.of(rows, [[name] for name in labels])
+    assert codes.encode(rows).columns == ["id", "_code_0", "_code_1"]
+    assert rows_of(codes.decode(codes.encode(rows))) == rows_of(rows)
