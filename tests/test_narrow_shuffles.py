@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import bronze_frame, discharge, frame, rows_of
+from tests.builders import bronze_frame, discharge, frame, plan_of, rows_of
 from wardflow.functions import keys
 from wardflow.operators.code_lists import CodeLists
 from wardflow.operators.joins import BROADCAST_LIMIT_SETTING
 from wardflow.operators.places import MANY_ROWS_SETTING, maybe_among
+from wardflow.operators.running import running_totals
 from wardflow.plans import lineage
 from wardflow.plans.cleansing import cleanse
 from wardflow.plans.gold import refresh_gold
@@ -91,3 +92,10 @@ def test_the_codes_of_several_groups_share_a_column(spark):
     codes = CodeLists.of(rows, [[name] for name in labels])
     assert codes.encode(rows).columns == ["id", "_code_0", "_code_1"]
     assert rows_of(codes.decode(codes.encode(rows))) == rows_of(rows)
+
+
+def test_summands_are_worked_out_after_the_shuffle(spark):
+    rows = frame(spark, "year int, id int, amount int", [(None, 3, -1), (2020, 1, None), (2020, 2, -5), (2021, 0, 2)])
+    result = running_totals(rows, [], ["year", "id"], {"so_far": F.abs("amount")})
+    assert "abs(" in plan_of(result).partition("Exchange")[0]
+    assert rows_of(result) == [(None, 3, -1, 1), (2020, 1, None, 1), (2020, 2, -5, 6), (2021, 0, 2, 8)]
