@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import bronze_frame, discharge, frame, plan_of, rows_of
 from wardflow.functions import keys
+from wardflow.operators import merge
 from wardflow.operators.code_lists import CodeLists
 from wardflow.operators.joins import BROADCAST_LIMIT_SETTING
 from wardflow.operators.places import MANY_ROWS_SETTING, maybe_among
@@ -99,3 +100,12 @@ def test_summands_are_worked_out_after_the_shuffle(spark):
     result = running_totals(rows, [], ["year", "id"], {"so_far": F.abs("amount")})
     assert "abs(" in plan_of(result).partition("Exchange")[0]
     assert rows_of(result) == [(None, 3, -1, 1), (2020, 1, None, 1), (2020, 2, -5, 6), (2021, 0, 2, 8)]
+
+
+def test_an_upsert_pairs_only_stored_rows_that_may_match(spark, lake, monkeypatch):
+    table, layout = lake.table("versions", ["day"]), "id int, key string, day int"
+    table.overwrite(frame(spark, layout, [(1, "a", 1), (2, None, 1), (3, "untouched", 1), (4, "b", 3)]))
+    forbid_digest(monkeypatch, "key = 'untouched'")
+    source = frame(spark, layout, [(5, "a", 2), (6, None, 2), (7, "b", 2), (8, "c", 2)])
+    assert merge.upsert_newer_into(table, source, ["key"], ["day", "id"]) == merge.Change(4, 2, 3)
+    assert rows_of(table.read(), "id", "replaced_id") == [(3, None), (4, None), (5, 1), (6, 2), (8, None)]

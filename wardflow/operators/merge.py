@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.keys import short_fingerprint
 from wardflow.operators.joins import as_lookup, join_on, within_values_of
-from wardflow.operators.places import PLACE, except_at, thinned, with_place
+from wardflow.operators.places import PLACE, except_at, maybe_among, thinned, with_place
 from wardflow.operators.reshape import present
 from wardflow.sources.scratch import pin
 from wardflow.sources.table import Table, file_of_row, folder_of_file, gathered
@@ -119,11 +119,13 @@ def upsert_newer_into(
 
     Both sides have one row per key, and the last ``recency`` column identifies a row. A row that
     replaces another notes that id in ``replaced_<column>``. Only digests of the keys and ids are shuffled
-    to pair the versions; outdated rows are then dropped where they lie. Pass a stored or pinned source.
+    to pair the versions, and only of the stored rows that may have a match; outdated rows are then dropped
+    where they lie. Pass a stored or pinned source.
     """
     row_id, base = recency[-1], table.version()
     stored = table.read(base)
-    candidates, digest = with_place(stored.where(within_values_of(source, narrow_by))), short_fingerprint(key)
+    candidates = with_place(maybe_among(stored.where(within_values_of(source, narrow_by)), source, key))
+    digest = short_fingerprint(key)
     old = candidates.select(digest.alias("key"), F.struct(*recency).alias("old"), file_of_row().alias("file"), *PLACE)
     pairs = old.join(source.select(digest.alias("key"), F.struct(*recency).alias("new")).hint("merge"), "key")
     pairs = pin(pairs.selectExpr("file", *PLACE, f"old.{row_id} AS old", f"new.{row_id} AS new", "new > old AS wins"))
