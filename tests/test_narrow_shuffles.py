@@ -109,3 +109,11 @@ def test_an_upsert_pairs_only_stored_rows_that_may_match(spark, lake, monkeypatc
     source = frame(spark, layout, [(5, "a", 2), (6, None, 2), (7, "b", 2), (8, "c", 2)])
     assert merge.upsert_newer_into(table, source, ["key"], ["day", "id"]) == merge.Change(4, 2, 3)
     assert rows_of(table.read(), "id", "replaced_id") == [(3, None), (4, None), (5, 1), (6, 2), (8, None)]
+
+
+@pytest.mark.parametrize("partition_by", [[], ["year"]])
+def test_tables_are_compressed_with_zstandard(spark, lake, partition_by):
+    table = lake.table("compressed", partition_by)
+    table.overwrite(frame(spark, "id int, year int", [(1, 2020)]))
+    assert {file.split(".")[-2] for file in table.read().inputFiles()} == {"zstd"}
+    assert rows_of(table.read()) == [(1, 2020)]

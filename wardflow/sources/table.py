@@ -52,7 +52,11 @@ class Table:
     """A stored table at a path. Writes keep the tasks they are given; see ``gathered``."""
 
     file_format = "parquet"
-    write_options = {"maxRecordsPerFile": ROWS_PER_FILE, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    write_options = {
+        "compression": "zstd",
+        "maxRecordsPerFile": ROWS_PER_FILE,
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    }
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
         self.spark = spark
