@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import bronze_frame, discharge, frame, plan_of, rows_of
+from wardflow.columns import MERGE_KEY
 from wardflow.functions import keys
 from wardflow.operators import merge
 from wardflow.operators.code_lists import CodeLists
@@ -13,7 +14,7 @@ from wardflow.operators.running import running_totals
 from wardflow.plans import lineage
 from wardflow.plans.cleansing import cleanse
 from wardflow.plans.gold import refresh_gold
-from wardflow.plans.silver import load_silver
+from wardflow.plans.silver import load_silver, newest_in_folders
 from wardflow.sources import scratch
 from wardflow.sources.scratch import staged
 
@@ -117,3 +118,11 @@ def test_tables_are_compressed_with_zstandard(spark, lake, partition_by):
     table.overwrite(frame(spark, "id int, year int", [(1, 2020)]))
     assert {file.split(".")[-2] for file in table.read().inputFiles()} == {"zstd"}
     assert rows_of(table.read()) == [(1, 2020)]
+
+
+def test_silver_rows_are_sorted_before_they_get_their_labels_back(spark, lake):
+    rows = [discharge(i, facility_id=facility) for i, facility in enumerate(["3", "1", None, "20", "2"])]
+    with staged(bronze_frame(spark, rows)) as stored:
+        result = newest_in_folders(lake, stored, MERGE_KEY)
+        assert 0 < plan_of(result).find("BroadcastHashJoin") < plan_of(result).find("Sort [load_day")
+        assert [row.facility_id for row in result.collect()] == [None, "1", "2", "20", "3"]

@@ -96,6 +96,8 @@ LABEL_GROUPS = (
         "abortion_edit_indicator",
     ),
     ("payment_typology_1", "payment_typology_2", "payment_typology_3"),
+    ("zip_code_3_digits", "length_of_stay"),
+    BRONZE_AUDIT,
 )
 
 # Columns whose share of nulls is gated.

@@ -94,23 +94,37 @@ class CodeLists:
             words[codes.word] = words.get(codes.word, 0) + F.shiftleft(f"{codes.name}_number", codes.shift)
         return rows.select("_row.*", *named(words))
 
-    def decode(self, rows: DataFrame) -> DataFrame:
-        """Put the groups back, behind the other columns. No row is moved."""
+    def decode(self, rows: DataFrame, sorted_by: Sequence[str] = ()) -> DataFrame:
+        """Put the groups back, behind the other columns. No row is moved, and Spark still sees them ``sorted_by``."""
         if not self.lists:
             return rows
         numbers = {codes.name: codes.number for codes in self.lists}
-        rows = _packed(rows, numbers, [codes.word for codes in self.lists])
+        order = {name: F.col(quoted(name)) for name in sorted_by}
+        rows = _packed(rows, order | numbers, [*order, *(codes.word for codes in self.lists)])
         for codes in self.lists:
             values = f"struct({', '.join(map(quoted, codes.columns))}) AS {codes.name}_values"
             lookup = codes.entries.selectExpr(f"_number AS {codes.name}", values)
             rows = rows.join(F.broadcast(lookup), codes.name, "left")
-        return rows.select("_row.*", *[f"{name}_values.*" for name in numbers])
+        return rows.select("_row.*", *order.values(), *[f"{name}_values.*" for name in numbers])
 
+    def sort_key(self, column: str) -> Column:
+        """What puts encoded rows in the order of a column that has no code, or comes first in its group."""
+        return next((codes.number for codes in self.lists if column in codes.columns), F.col(quoted(column)))
 
-def gathered_as_codes(rows: DataFrame, partition_by: Sequence[str], groups: Groups) -> DataFrame:
-    """``gathered``, with some groups of columns shuffled as codes. Pass rows that are cheap to read again."""
+
+def gathered_as_codes(
+    rows: DataFrame, partition_by: Sequence[str], groups: Groups, sort_by: str | None = None
+) -> DataFrame:
+    """``gathered``, with some groups of columns shuffled as codes. Pass rows that are cheap to read again.
+
+    With ``sort_by``, each partition's rows are also sorted by that column while they are still narrow.
+    """
+    groups = [sorted(group, key=lambda name: name != sort_by) for group in groups]
     codes = CodeLists.of(rows, groups, keep=partition_by)
-    return codes.decode(gathered(codes.encode(rows), partition_by)).selectExpr(*map(quoted, rows.columns))
+    together = gathered(codes.encode(rows), partition_by)
+    if sort_by:
+        together = _as_own_step(together.sortWithinPartitions(*partition_by, codes.sort_key(sort_by)))
+    return codes.decode(together, partition_by if sort_by else ()).selectExpr(*map(quoted, rows.columns))
 
 
 def _packed(rows: DataFrame, keys: dict[str, Column], without: Sequence[str]) -> DataFrame:

@@ -101,8 +101,7 @@ def newest_in_folders(lake: Lakehouse, cleansed: DataFrame, key: Sequence[str])
     facility, day = present(rows, ["facility_id", *key])[0], F.col(LOADED_AT).cast("date")
     largest_day = cleansed.groupBy(day).count().selectExpr("zeroifnull(max(count))").first()[0]
     partition = {"load_day": day, FACILITY_BUCKET: lake.facility_bucket(facility, largest_day)}
-    together = gathered_as_codes(rows.withColumns(partition), SILVER_PARTITIONS, LABEL_GROUPS)
-    return together.sortWithinPartitions(*SILVER_PARTITIONS, facility)
+    return gathered_as_codes(rows.withColumns(partition), SILVER_PARTITIONS, LABEL_GROUPS, sort_by=facility)
 
 
 def keep_newest(table: Table, rows: DataFrame, key: Sequence[str]) -> Change:
