@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from tests.builders import bronze_frame, discharge, frame, plan_of, rows_of
 from wardflow.columns import MERGE_KEY
 from wardflow.functions import keys
-from wardflow.operators import merge
+from wardflow.operators import dedup, merge
 from wardflow.operators.code_lists import CodeLists
 from wardflow.operators.joins import BROADCAST_LIMIT_SETTING
 from wardflow.operators.places import MANY_ROWS_SETTING, maybe_among
 from wardflow.operators.running import running_totals
-from wardflow.plans import lineage
+from wardflow.plans import lineage, validation
 from wardflow.plans.cleansing import cleanse
 from wardflow.plans.gold import refresh_gold
 from wardflow.plans.silver import load_silver, newest_in_folders
@@ -126,3 +126,19 @@ def test_silver_rows_are_sorted_before_they_get_their_labels_back(spark, lake):
         result = newest_in_folders(lake, stored, MERGE_KEY)
         assert 0 < plan_of(result).find("BroadcastHashJoin") < plan_of(result).find("Sort [load_day")
         assert [row.facility_id for row in result.collect()] == [None, "1", "2", "20", "3"]
+
+
+def test_unique_merge_keys_are_checked_without_digests(spark, lake, monkeypatch):
+    rows = cleanse(bronze_frame(spark, [discharge(1, race=None), discharge(2, race=None), discharge(3)]))
+    audit = ["now() AS silver_load_timestamp", "'s' AS silver_batch_id", "'SPARCS' AS source_system"]
+    forbid_digest(monkeypatch, "record_id = 3")
+    with staged(rows.selectExpr("*", *audit)) as silver:
+        report = validation.validate_silver(silver, lake.settings)
+        assert rows_of(report.where("NOT passed")) == [("merge_key_unique", 3, 1, False)]
+
+
+def test_keys_that_share_a_hash_are_still_counted_apart(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "_HASH_BITS", 8)
+    with staged(spark.range(400).selectExpr("nullif(id % 300, 0) AS key")) as stored:
+        rows, distinct = dedup.counting_distinct(stored, ["key"])
+        assert rows_of(rows.agg(distinct)) == [(300,)]
