@@ -11,10 +11,11 @@ from wardflow.operators.code_lists import CodeLists
 from wardflow.operators.joins import BROADCAST_LIMIT_SETTING
 from wardflow.operators.places import MANY_ROWS_SETTING, maybe_among
 from wardflow.operators.running import running_totals
-from wardflow.plans import lineage, validation
+from wardflow.plans import gates, lineage, validation
 from wardflow.plans.cleansing import cleanse
 from wardflow.plans.gold import refresh_gold
 from wardflow.plans.silver import load_silver, newest_in_folders
+from wardflow.settings import GateLimits
 from wardflow.sources import scratch
 from wardflow.sources.scratch import staged
 
@@ -142,3 +143,11 @@ def test_keys_that_share_a_hash_are_still_counted_apart(spark, monkeypatch):
     with staged(spark.range(400).selectExpr("nullif(id % 300, 0) AS key")) as stored:
         rows, distinct = dedup.counting_distinct(stored, ["key"])
         assert rows_of(rows.agg(distinct)) == [(300,)]
+
+
+def test_the_gates_take_digests_only_of_rows_that_may_repeat(spark, monkeypatch):
+    rows = [discharge(1), discharge(2), discharge(3, race=None), discharge(4, day=2)]
+    forbid_digest(monkeypatch, "record_id = 3")
+    with staged(bronze_frame(spark, rows)) as stored:
+        report = gates.all_gates(cleanse(stored), GateLimits(), F.day("bronze_load_timestamp"))
+        assert rows_of(report, "batch_id", "total_rows", "duplicate_rows") == [(1, 3, 1), (2, 1, 0)]
