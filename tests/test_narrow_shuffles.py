@@ -15,6 +15,7 @@ from wardflow.plans import gates, lineage, validation
 from wardflow.plans.cleansing import cleanse
 from wardflow.plans.gold import refresh_gold
 from wardflow.plans.silver import load_silver, newest_in_folders
+from wardflow.queries.marts import fact_encounter
 from wardflow.settings import GateLimits
 from wardflow.sources import scratch
 from wardflow.sources.scratch import staged
@@ -151,3 +152,8 @@ def test_the_gates_take_digests_only_of_rows_that_may_repeat(spark, monkeypatch)
     with staged(bronze_frame(spark, rows)) as stored:
         report = gates.all_gates(cleanse(stored), GateLimits(), F.day("bronze_load_timestamp"))
         assert rows_of(report, "batch_id", "total_rows", "duplicate_rows") == [(1, 3, 1), (2, 1, 0)]
+
+
+def test_the_star_is_built_without_a_staged_copy(spark, extract, copies):
+    assert rows_of(fact_encounter(spark, extract), "record_id", "diagnosis_code") == [(2, 5), (3, 6), (4, None)]
+    assert not copies

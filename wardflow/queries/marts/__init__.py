@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardflow.operators.places import rereadable
+from wardflow.plans.silver import silver_rows
 from wardflow.queries.extract import CURRENT_YEAR, Extract, new_lakehouse
 from wardflow.reports import benchmarks, marts, star
-from wardflow.sources.scratch import pin, staged
+from wardflow.sources.scratch import pin
 
 
 def mart_billing(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +68,7 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_encounter(spark: SparkSession, folder: str) -> DataFrame:
     """Build the encounter fact with its five dimensions, and check that every key finds its member."""
-    with staged(Extract(spark, folder).silver().select(*star.SOURCE_COLUMNS)) as silver:
+    with rereadable(Extract(spark, folder).bronze().select(*star.SOURCE_COLUMNS), silver_rows) as silver:
         return star.refresh_star(new_lakehouse(spark), silver, CURRENT_YEAR)
 
 
