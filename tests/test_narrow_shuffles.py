@@ -15,6 +15,7 @@ from wardflow.plans import gates, lineage, validation
 from wardflow.plans.cleansing import cleanse
 from wardflow.plans.gold import refresh_gold
 from wardflow.plans.silver import load_silver, newest_in_folders
+from wardflow.queries.gold import cohort_most_recent
 from wardflow.queries.marts import fact_encounter
 from wardflow.settings import GateLimits
 from wardflow.sources import scratch
@@ -157,3 +158,25 @@ def test_the_gates_take_digests_only_of_rows_that_may_repeat(spark, monkeypatch)
 def test_the_star_is_built_without_a_staged_copy(spark, extract, copies):
     assert rows_of(fact_encounter(spark, extract), "record_id", "diagnosis_code") == [(2, 5), (3, 6), (4, None)]
     assert not copies
+
+
+@pytest.fixture
+def small_split_plans(monkeypatch) -> list[str]:
+    """The plans of all results that were pinned while the scans had small splits."""
+    plans, pin = [], scratch.pin
+
+    def noted(rows):
+        if rows.sparkSession.conf.get("spark.sql.files.maxPartitionBytes") == "32m":
+            plans.append(plan_of(rows))
+        return pin(rows)
+
+    monkeypatch.setattr(scratch, "pin", noted)
+    return plans
+
+
+def test_latest_values_are_picked_in_small_splits(spark, extract, small_split_plans):
+    options, years = spark.conf.getAll, cohort_most_recent(spark, extract)
+    assert "most_recent_diagnosis" in small_split_plans[-1]
+    expected = [(2020, "Not Specified"), (2021, "Asthma"), (2022, "Asthma")]
+    assert rows_of(years, "encounter_discharge_year", "most_recent_diagnosis") == expected
+    assert spark.conf.getAll == options

@@ -96,6 +96,14 @@ def rereadable(source: DataFrame, thin: Callable[[DataFrame], DataFrame]) -> Abs
     return nullcontext(rows)
 
 
+def summed_up(rows: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``summarise(rows)``, for a short summary with minima or maxima of texts or structs.
+
+    Spark sorts each task's rows for those. Many rows are therefore summed up now, in splits that fit in memory.
+    """
+    return summarise(rows) if rows.count() < many_rows(rows) else pin_in_small_splits(summarise(rows))
+
+
 def maybe_among(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """All rows whose key occurs in ``others``, and some more: a filter to put before a join that shuffles.
 

@@ -12,6 +12,7 @@ from wardflow.functions.arithmetic import total
 from wardflow.functions.clock import as_instant, wall_clock
 from wardflow.operators.code_lists import gathered_as_codes
 from wardflow.operators.merge import delete_from
+from wardflow.operators.places import summed_up
 from wardflow.plans import arrivals, cohorts, maintenance, publishing
 from wardflow.plans import gold_layout as gold
 from wardflow.plans.daily import advance_layers
@@ -91,7 +92,7 @@ def cohort_most_recent(spark: SparkSession, folder: str) -> DataFrame:
         "most_recent_disposition",
         "most_frequent_payer",
     ]
-    years = cohorts.cohort_cells(Extract(spark, folder).encounters(), measures)
+    years = summed_up(Extract(spark, folder).encounters(), lambda rows: cohorts.cohort_cells(rows, measures))
     return years.drop("encounters").withColumnsRenamed(_KEY_NAMES)
 
 
