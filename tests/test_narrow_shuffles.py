@@ -180,3 +180,16 @@ def test_latest_values_are_picked_in_small_splits(spark, extract, small_split_pl
     expected = [(2020, "Not Specified"), (2021, "Asthma"), (2022, "Asthma")]
     assert rows_of(years, "encounter_discharge_year", "most_recent_diagnosis") == expected
     assert spark.conf.getAll == options
+
+
+def test_only_rows_with_a_rival_are_ranked(spark, monkeypatch):
+    forbid_digest(monkeypatch, "key = 'single'")
+    rows = frame(spark, "key string, age int", [("single", 1), (None, 1), (None, 2), ("copy", 1), ("copy", 1)])
+    with staged(rows) as stored:
+        assert rows_of(dedup.newest_in_place(stored, ["key"], ["age"])) == [(None, 2), ("copy", 1), ("single", 1)]
+
+
+def test_keys_that_share_a_hash_each_keep_their_newest_row(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "_HASH_BITS", 8)
+    with staged(spark.range(400).selectExpr("id", "id % 300 AS key")) as stored:
+        assert rows_of(dedup.newest_in_place(stored, ["key"], ["id"]), "id") == [(i,) for i in range(100, 400)]

@@ -26,13 +26,16 @@ def newest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str])
 def newest_in_place(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """``newest_per_key`` for wide rows.
 
-    If they are many and come from Parquet files, the newest are chosen now, by a digest of the key.
-    The result is then a filtered scan, so the rows themselves are neither sorted nor shuffled.
+    If they are many and come from Parquet files, the newest are chosen now: a short hash shows most keys
+    to have a single row, and only the other rows are compared, by a digest of the key. The result is
+    then a filtered scan, so the rows themselves are neither sorted nor shuffled.
     """
     placed = placed_if_many(rows)
     if placed is None:
         return newest_per_key(rows, key, recency)
-    return only_at(placed, newest_per_key(placed.withColumn("_key", short_fingerprint(key)), ["_key"], recency))
+    alone = _places_without_rival(placed, key)
+    rivals = flagged(placed, alone, "_alone").where("NOT _alone").withColumn("_key", short_fingerprint(key))
+    return only_at(placed, newest_per_key(rivals, ["_key"], recency), besides=alone)
 
 
 def counting_distinct(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Column]:
