@@ -17,6 +17,7 @@ from wardflow.plans.gold import refresh_gold
 from wardflow.plans.silver import load_silver, newest_in_folders
 from wardflow.queries.gold import cohort_most_recent
 from wardflow.queries.marts import fact_encounter
+from wardflow.queries.patients import patient_golden_record
 from wardflow.settings import GateLimits
 from wardflow.sources import scratch
 from wardflow.sources.scratch import staged
@@ -193,3 +194,10 @@ def test_keys_that_share_a_hash_each_keep_their_newest_row(spark, monkeypatch):
     monkeypatch.setattr(dedup, "_HASH_BITS", 8)
     with staged(spark.range(400).selectExpr("id", "id % 300 AS key")) as stored:
         assert rows_of(dedup.newest_in_place(stored, ["key"], ["id"]), "id") == [(i,) for i in range(100, 400)]
+
+
+def test_lifetime_records_sort_each_row_once(spark, extract, small_split_plans):
+    records = patient_golden_record(spark, extract)
+    assert "patient_surrogate_id" in small_split_plans[-1]
+    assert "Expand" not in small_split_plans[-1]
+    assert rows_of(records, "encounters", "facilities_visited", "unique_diagnoses") == [(3, 1, 2)]

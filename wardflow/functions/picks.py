@@ -11,6 +11,15 @@ def candidate(value: Column, order: Sequence[Column | str]) -> Column:
     return F.when(value.isNotNull(), F.struct(*order, value.alias("value")))
 
 
+def count_codes(column: str) -> Column:
+    """How many different non-null values a group has of a code list, such as the facilities or diagnoses.
+
+    Each task sends one set per group. ``count_distinct`` would send all other aggregates once per value,
+    and with two such counts sort three copies of every row.
+    """
+    return F.size(F.collect_set(column)).cast("bigint")
+
+
 def first_known(value: Column, order: Sequence[Column | str]) -> Column:
     """The non-null value that comes first in an order. Ties go to the smallest value."""
     return F.min(candidate(value, order))["value"]

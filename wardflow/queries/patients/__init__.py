@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardflow.operators.places import summed_up
 from wardflow.plans import linkage
 from wardflow.queries.extract import Extract, new_lakehouse
 from wardflow.reports import patients, readmissions
@@ -9,7 +10,7 @@ from wardflow.reports import patients, readmissions
 
 def patient_golden_record(spark: SparkSession, folder: str) -> DataFrame:
     """One lifetime record per patient across all facilities, with a flag for extreme mortality risk."""
-    return patients.golden_records(Extract(spark, folder).encounters())
+    return summed_up(Extract(spark, folder).encounters(), patients.golden_records)
 
 
 def readmission_pattern_flags(spark: SparkSession, folder: str) -> DataFrame:

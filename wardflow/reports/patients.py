@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions import clinical
 from wardflow.functions.arithmetic import ratio
+from wardflow.functions.picks import count_codes
 from wardflow.operators.joins import join_lookup
 from wardflow.plans import gold_layout as gold
 from wardflow.plans.cohorts import measures
@@ -17,8 +18,8 @@ def golden_records(rows: DataFrame) -> DataFrame:
     charges, costs = measures(["lifetime_total_charges", "lifetime_total_costs"], patient)
     return rows.groupBy(*patient).agg(
         F.count("*").alias("encounters"),
-        F.count_distinct(gold.FACILITY).alias("facilities_visited"),
-        F.count_distinct(gold.DIAGNOSIS_CODE).alias("unique_diagnoses"),
+        count_codes(gold.FACILITY).alias("facilities_visited"),
+        count_codes(gold.DIAGNOSIS_CODE).alias("unique_diagnoses"),
         F.min(gold.YEAR).alias("first_year"),
         F.max(gold.YEAR).alias("last_year"),
         charges.alias("lifetime_charges"),
