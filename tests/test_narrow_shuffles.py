@@ -15,7 +15,7 @@ from wardflow.plans import gates, lineage, validation
 from wardflow.plans.cleansing import cleanse
 from wardflow.plans.gold import refresh_gold
 from wardflow.plans.silver import load_silver, newest_in_folders
-from wardflow.queries.gold import cohort_most_recent
+from wardflow.queries.gold import cohort_clinical_profile, cohort_most_recent
 from wardflow.queries.marts import fact_encounter
 from wardflow.queries.patients import patient_golden_record
 from wardflow.settings import GateLimits
@@ -201,3 +201,9 @@ def test_lifetime_records_sort_each_row_once(spark, extract, small_split_plans):
     assert "patient_surrogate_id" in small_split_plans[-1]
     assert "Expand" not in small_split_plans[-1]
     assert rows_of(records, "encounters", "facilities_visited", "unique_diagnoses") == [(3, 1, 2)]
+
+
+def test_clinical_profiles_shuffle_one_row_per_cohort_and_task(spark, extract, small_split_plans):
+    profiles = cohort_clinical_profile(spark, extract)
+    assert small_split_plans[-1].count("hashpartitioning(current_encounter_facility_id") == 1
+    assert rows_of(profiles, "unique_diagnoses_count", "unique_facilities_visited") == [(2, 1)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wardflow.columns import COHORT_KEY, UNKNOWN
 from wardflow.functions import clinical
 from wardflow.functions.arithmetic import Amount, rounded_ratio
-from wardflow.functions.picks import candidate, first_known
+from wardflow.functions.picks import candidate, count_codes, first_known
 from wardflow.operators.joins import join_lookup
 from wardflow.operators.reshape import named
 from wardflow.operators.running import running_totals
@@ -156,9 +156,8 @@ def measures(names: Sequence[str], group: Sequence[str]) -> list[Column]:
     def aggregate(name: str) -> Column:
         if name in MEASURES:
             return MEASURES[name](History())
-        # Every further distinct count copies the rows before the shuffle, so it is spared where it can be.
         column = DISTINCT_COUNTS[name]
-        return F.isnotnull(column).cast("bigint") if column in group else F.count_distinct(column)
+        return F.isnotnull(column).cast("bigint") if column in group else count_codes(column)
 
     return [aggregate(name).alias(name) for name in names]
 

@@ -106,7 +106,7 @@ def cohort_clinical_profile(spark: SparkSession, folder: str) -> DataFrame:
         "unique_diagnoses_count",
         "unique_facilities_visited",
     ]
-    return cohorts.per_cohort(Extract(spark, folder).encounters(), measures)
+    return summed_up(Extract(spark, folder).encounters(), lambda rows: cohorts.per_cohort(rows, measures))
 
 
 def cohort_outcomes(spark: SparkSession, folder: str) -> DataFrame:
